@@ -1,8 +1,8 @@
 """Dates, times and calendar attributes.
 
 Bookings carry wall-clock times, so everything here is ``timestamp_ntz`` and no result depends
-on the session's time zone. That rules out ``date_trunc`` and ``date_format``, which pass
-through the zone and shift the hour that daylight saving skips.
+on the session's time zone. That rules out ``date_trunc``, ``date_format`` and ``timestamp_diff``,
+which pass through the zone and shift the hour that daylight saving skips.
 """
 
 from __future__ import annotations
@@ -61,9 +61,14 @@ def hour_start(moment: Column) -> Column:
     return add_hours(moment.cast("date").cast("timestamp_ntz"), F.hour(moment))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``."""
+    return (end - start).cast("bigint")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 60_000_000
+    return (end - start).cast("decimal(18,6)").cast("double") / 60
 
 
 def weekday_from_sunday(moment: Column) -> Column:

@@ -76,6 +76,9 @@ def choose_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> Cuts:
         firsts = np.arange(1, len(own))
         if len(own) > bins:
             weights = np.sqrt(counts)
+            # A range cannot be cut, so weight beyond one bin's share would only waste bins.
+            for _ in range(bins):
+                weights = np.minimum(weights, weights.sum() / bins)
             middles = (weights.cumsum() - weights / 2) / weights.sum()
             firsts = np.flatnonzero(np.diff(np.floor(middles * bins))) + 1
         return (highs[firsts - 1] / 2 + lows[firsts] / 2).tolist()
@@ -102,8 +105,8 @@ def with_cells(rows: DataFrame, cuts: Cuts) -> DataFrame:
 def _resample(cells: pa.Table, target: str) -> Callable:
     """A function that draws one bootstrap sample: each cell's number of rows and their mean.
 
-    A cell of n rows is drawn Poisson(n) times. The mean of the draws is taken from the normal
-    distribution of the right mean and variance, which for a cell of one row is exact.
+    The numbers are those of drawing rows with replacement. The mean of a cell's draws comes from
+    the normal distribution of the right mean and variance, which for a single row is exact.
     """
 
     def statistic(name: str) -> np.ndarray:
@@ -115,7 +118,7 @@ def _resample(cells: pa.Table, target: str) -> Callable:
     mean, deviation, low, high = map(statistic, ("avg", "stddev_pop", "min", "max"))
 
     def draw(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        weight = random.poisson(sizes).astype(float)
+        weight = random.multinomial(sizes.sum(), sizes / sizes.sum()).astype(float)
         noise = random.standard_normal(len(sizes)) / np.sqrt(np.maximum(weight, 1))
         return weight, np.clip(mean + deviation * noise, low, high)
 

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridemill.functions.text import is_completed, name_key
-from ridemill.functions.times import add_hours, at_time, calendar_features, hour_start
+from ridemill.functions.times import (
+    add_hours,
+    at_time,
+    calendar_features,
+    hour_start,
+    seconds_between,
+)
 from ridemill.operators.joins import lookup
 from ridemill.operators.numbering import number_rows
 from ridemill.operators.ranking import first_per_group
@@ -236,10 +242,11 @@ def fill_gaps(series: DataFrame) -> DataFrame:
         .withColumn("ts_hour", add_hours(F.col("day").cast("timestamp_ntz"), F.col("hour")))
         .where(F.col("ts_hour").between(F.col("first_hour"), F.col("last_hour")))
         .join(series.drop("day"), ["series", "ts_hour"], "left")
-        .withColumn("age", F.timestamp_diff("HOUR", "first_hour", "ts_hour"))
+        .withColumn("age", seconds_between(F.col("first_hour"), F.col("ts_hour")))
     )
 
-    def hours_before(back: int) -> Column:
+    def hours_before(hours_back: int) -> Column:
+        back = hours_back * 3600
         that_hour = Window.partitionBy("series").orderBy("age").rangeBetween(-back, -back)
         return F.when(F.col("age") >= back, F.zeroifnull(F.max("trips").over(that_hour)))
 

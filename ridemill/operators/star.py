@@ -12,7 +12,13 @@ from ridemill.errors import require_columns
 from ridemill.fields import TABLE_TO_STRICT, UNKNOWN
 from ridemill.functions.numbers import zero_to_null
 from ridemill.functions.text import name_key
-from ridemill.functions.times import at_time, hour_start, is_weekend, weekday_from_sunday
+from ridemill.functions.times import (
+    at_time,
+    hour_start,
+    is_weekend,
+    seconds_between,
+    weekday_from_sunday,
+)
 from ridemill.operators.joins import Lookup, lookup
 from ridemill.operators.merging import new_rows
 from ridemill.operators.numbering import number_rows
@@ -121,7 +127,7 @@ def product_members(conformed: DataFrame) -> DataFrame:
 
 def time_id(moment: Column) -> Column:
     """A rebuilt time dimension's id: seconds since year 1, so that facts find it without a join."""
-    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '0001-01-01'"), moment) + 1
+    return seconds_between(F.expr("TIMESTAMP_NTZ '0001-01-01'"), moment) + 1
 
 
 def with_unique_ids(rows: DataFrame, name: str) -> DataFrame:

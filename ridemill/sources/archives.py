@@ -31,9 +31,9 @@ _MEMBER = pa.schema(
     }
 )
 
-# What damaged, encrypted or exotic archives raise. Storage errors are not among them: those
-# fail the task, and Spark retries it.
+# What damaged, encrypted or exotic archives raise.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 
 class Unpacked(NamedTuple):
@@ -69,7 +69,10 @@ def _unpack_share(uri: str, share: int, shares: int, suffix: str, folder: str) -
                             }
                         while member.read(1 << 20):
                             pass
-        except _DAMAGE as damage:
+        except (*_DAMAGE, OSError) as damage:
+            # A storage error is not the archive's fault: it fails the task, and Spark retries.
+            if isinstance(damage, OSError) and str(damage) != _BZIP2_DAMAGE:
+                raise
             yield {"error": f"{type(damage).__name__}: {damage}"}
 
 

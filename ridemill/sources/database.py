@@ -40,6 +40,10 @@ def _listed(names: Sequence[str], template: str = "{0}", separator: str = ", ")
     return separator.join(template.format(quoted(name)) for name in names)
 
 
+def _same_key(key: Sequence[str]) -> str:
+    return _listed(key, "t.{0} = s.{0}", " AND ")
+
+
 class Database:
     """A database that at most ``connections`` tasks talk to at a time."""
 
@@ -103,8 +107,7 @@ class Database:
                 return
             changes = _listed([name for name in rows.columns if name not in key], "{0} = s.{0}")
             self._transact(
-                f"MERGE INTO {quoted(table)} t USING {stage} s"
-                f" ON {_listed(key, 't.{0} = s.{0}', ' AND ')}"
+                f"MERGE INTO {quoted(table)} t USING {stage} s ON {_same_key(key)}"
                 + (f" WHEN MATCHED THEN UPDATE SET {changes}" if changes else "")
                 + f" WHEN NOT MATCHED THEN INSERT ({_listed(rows.columns)})"
                 f" VALUES ({_listed(rows.columns, 's.{0}')})"
@@ -124,20 +127,25 @@ class Database:
 
     @contextmanager
     def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
-        """A table of this call's own that holds each of the rows exactly once."""
-        stage = quoted(f"stage_{uuid.uuid4().hex}")
-        serial = '"_serial" BIGINT GENERATED ALWAYS AS IDENTITY'
-        self._transact(f"CREATE TABLE {stage} ({self._column_definitions(rows)}, {serial})")
+        """A table of this call's own that holds each of the rows exactly once.
+
+        A task that commits and is then lost runs again and writes its rows a second time. Each
+        copy carries a fresh random draw, unlike ``rand()``, by which all but one are deleted.
+        """
+        name = f"stage_{uuid.uuid4().hex}"
+        stage = quoted(name)
+        draw = F.java_method(F.lit("java.lang.Math"), F.lit("random")).cast("double")
+        drawn = rows.withColumn("_draw", draw)
+        self._transact(f"CREATE TABLE {stage} ({self._column_definitions(drawn)})")
         try:
-            writer = rows.write.options(numPartitions=self._connections, batchsize=5000)
+            writer = drawn.write.options(numPartitions=self._connections, batchsize=5000)
             writer.jdbc(self._url, stage, mode="append")
-            # A task that commits and is then lost runs again and writes its rows a second time.
-            repeats = f"SELECT {_listed(key)} FROM {stage} GROUP BY {_listed(key)}"
-            if self._first_row(f"SELECT COUNT(*) FROM ({repeats} HAVING COUNT(*) > 1) r")[0]:
-                firsts = f'SELECT MIN("_serial") FROM {stage} GROUP BY {_listed(key)}'
+            keys = f"SELECT {_listed(key)} FROM {stage} GROUP BY {_listed(key)}"
+            if self._first_row(f"SELECT COUNT(*) FROM ({keys} HAVING COUNT(*) > 1) repeats")[0]:
                 self._transact(
-                    f'DELETE FROM {stage} WHERE "_serial" IN'
-                    f' (SELECT "_serial" FROM {stage} EXCEPT {firsts})'
+                    f"CREATE INDEX {quoted(name + '_key')} ON {stage} ({_listed(key)})",
+                    f"DELETE FROM {stage} t WHERE EXISTS (SELECT 1 FROM {stage} s"
+                    f' WHERE {_same_key(key)} AND s."_draw" < t."_draw")',
                 )
             yield stage
         finally:

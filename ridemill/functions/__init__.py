@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but ``clean_text`` are Spark's own functions and run in the JVM."""

@@ -51,7 +51,9 @@ def read_money(text: Column, decimal_mark: str = ".") -> Column:
     if decimal_mark not in (".", ","):
         raise ValueError(f"The decimal mark must be a point or a comma, not {decimal_mark!r}")
     kept = F.regexp_replace(text, rf"[^\d{decimal_mark}-]++", "")
-    return read_number(kept if decimal_mark == "." else F.translate(kept, ",", "."))
+    pointed = kept if decimal_mark == "." else F.replace(kept, F.lit(","), F.lit("."))
+    amount = F.regexp_substr(pointed, F.lit(_NUMBER)).try_cast("double")
+    return F.nullif(F.nullif(amount, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def zero_to_null(value: Column) -> Column:

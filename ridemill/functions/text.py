@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # What spreadsheets and data tools write in place of a missing value.
 MISSING_MARKERS = (
@@ -20,10 +23,8 @@ NULL_WORDS = ("nan", "none", "null")
 
 QUOTE_MARKS = "\"'“”‘’"
 
-_SPACE = r"\p{IsWhite_Space}"
-_NOT_SPACE = r"\P{IsWhite_Space}"
-# Printable ASCII words without quote marks, one space apart: cleaning only lower-cases these.
-_TIDY = r"\A[!#-&(-~]++(?: [!#-&(-~]++)*+\z"
+# Unicode's white space, spelled so that both Java's and Arrow's patterns understand it.
+_SPACES = r"\t-\r\x{85}\p{Z}"
 
 
 def is_one_of(text: Column, words: Iterable[str]) -> Column:
@@ -36,14 +37,22 @@ def present(text: Column) -> Column:
     return F.when(is_one_of(text, MISSING_MARKERS), None).otherwise(text)
 
 
+def _starts_visibly(text: Column) -> Column:
+    """A quick test, without a pattern, that the first character is printable ASCII."""
+    return text.between("!", "\x7f")
+
+
 def filled(text: Column) -> Column:
     """The text as written, or null if it is a missing marker or only white space."""
-    return F.when(text.rlike(_NOT_SPACE), present(text))
+    return F.when(_starts_visibly(text) | text.rlike(f"[^{_SPACES}]"), present(text))
 
 
 def strip(text: Column) -> Column:
     """Remove outer white space of every kind; ``trim`` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    space = f"[{_SPACES}]"
+    stripped = F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(stripped)
 
 
 def name_key(text: Column) -> Column:
@@ -56,27 +65,27 @@ def is_completed(status: Column) -> Column:
     return F.lower(status) == "completed"
 
 
-def ascii_fold(text: Column) -> Column:
-    """Decompose (NFKD) and drop what is not ASCII: ``ñ`` gives ``n``, ``ß`` vanishes.
-
-    Spark has no normalization function but ships ICU, so calling that keeps text in the JVM.
-    """
-    normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    decomposed = F.java_method(normalizer, F.lit("decompose"), text, F.lit(True))
-    return F.when(F.isnotnull(text), F.regexp_replace(decomposed, r"\P{ASCII}++", ""))
+def _clean_batch(text: pa.Array) -> pa.Array:
+    encoded = text.dictionary_encode()
+    values = pc.replace_substring_regex(encoded.dictionary, f"[{QUOTE_MARKS}]", "")
+    values = pc.ascii_trim(pc.replace_substring_regex(values, f"[{_SPACES}]+", " "), " ")
+    values = pc.utf8_normalize(pc.utf8_lower(values), "NFKD")
+    values = pc.replace_substring_regex(values, "[[:^ascii:]]+", "")
+    is_filled = pc.and_not(
+        pc.match_substring_regex(encoded.dictionary, f"[^{_SPACES}]"),
+        pc.is_in(encoded.dictionary, pa.array(MISSING_MARKERS)),
+    )
+    return pc.if_else(is_filled, values, None).take(encoded.indices)
 
 
 def clean_text(text: Column) -> Column:
     """Unquoted, single-spaced, lower-case ASCII; null for missing or blank text.
 
-    Folding comes last and nothing is repeated after it, so the result may be empty.
+    The last step decomposes (NFKD) and drops what is not ASCII, so ``ñ`` gives ``n``, ``ß``
+    vanishes, and the result may be empty. Spark cannot decompose text, so Arrow's kernels do the
+    work, once for each distinct value of a batch.
     """
-    spaced = F.trim(F.regexp_replace(F.translate(text, QUOTE_MARKS, ""), f"{_SPACE}++", " "))
-    return (
-        F.when(is_one_of(text, MISSING_MARKERS), None)
-        .when(text.rlike(_TIDY), F.lower(text))
-        .when(text.rlike(_NOT_SPACE), ascii_fold(F.lower(spaced)))
-    )
+    return F.arrow_udf(_clean_batch, StringType())(text)
 
 
 def read_boolean(cleaned: Column) -> Column:

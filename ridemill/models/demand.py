@@ -94,7 +94,7 @@ def forecast_recursively(series: DataFrame, predict: Predictor, horizon: int = W
     return (
         tail_stats(series, WEEK)
         .select("series", "last_hour", "tail.trips")
-        .repartition(series.sparkSession.sparkContext.defaultParallelism, "series")
+        .repartition(series.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(roll, "series string, last_hour timestamp_ntz, ahead array<double>")
         .select("series", "last_hour", F.posexplode("ahead").alias("index", "trips_pred"))
         .withColumn("step", F.col("index") + 1)

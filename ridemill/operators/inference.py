@@ -86,6 +86,9 @@ def infer_types(
     def has_fraction(number: Column) -> Column:
         return F.coalesce(F.max(F.pmod(number, F.lit(1.0))) > WHOLE_TOLERANCE, F.lit(False))
 
+    def as_money(mark: str) -> Column:
+        return F.when(cleaned.contains(mark), read_money(cleaned, mark))
+
     values = melt(rows, names, by).withColumns(
         {"cleaned": clean_text(F.col("value")), "number": read_number(F.col("value"))}
     )
@@ -99,8 +102,8 @@ def infer_types(
             F.bool_and(is_one_of(cleaned, TRUE_WORDS + FALSE_WORDS + NULL_WORDS)).alias("yes_no"),
             _decimal_mark(cleaned).alias("mark"),
             has_fraction(F.col("number")).alias("plain_fraction"),
-            has_fraction(read_money(cleaned, ".")).alias("point_fraction"),
-            has_fraction(read_money(cleaned, ",")).alias("comma_fraction"),
+            has_fraction(as_money(".")).alias("point_fraction"),
+            has_fraction(as_money(",")).alias("comma_fraction"),
         )
     )
 

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridemill.functions.text import is_completed, name_key
-from ridemill.functions.times import (
-    add_hours,
-    at_time,
-    calendar_features,
-    hour_start,
-    seconds_between,
-)
+from ridemill.functions.times import add_hours, at_time, calendar_features, hour_start
 from ridemill.operators.joins import lookup
 from ridemill.operators.numbering import number_rows
 from ridemill.operators.ranking import first_per_group
@@ -236,24 +230,29 @@ def fill_gaps(series: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.min("day_no"), F.max("day_no"))).alias("day_no"),
         )
     )
-    hours = (
-        lookup(spans, days, "day_no")
+    grid = (
+        lookup(spans.repartition(series.sparkSession.sparkContext.defaultParallelism), days, "day_no")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1))))
         .withColumn("ts_hour", add_hours(F.col("day").cast("timestamp_ntz"), F.col("hour")))
         .where(F.col("ts_hour").between(F.col("first_hour"), F.col("last_hour")))
-        .join(series.drop("day"), ["series", "ts_hour"], "left")
-        .withColumn("age", seconds_between(F.col("first_hour"), F.col("ts_hour")))
     )
 
-    def hours_before(hours_back: int) -> Column:
-        back = hours_back * 3600
-        that_hour = Window.partitionBy("series").orderBy("age").rangeBetween(-back, -back)
-        return F.when(F.col("age") >= back, F.zeroifnull(F.max("trips").over(that_hour)))
-
-    return hours.select(
-        "series",
-        "ts_hour",
-        F.zeroifnull("trips").alias("trips"),
-        hours_before(DAY).alias("trips_day_before"),
-        hours_before(WEEK).alias("trips_week_before"),
+    # Each count is sent ahead to the three hours that show it, so one join fills all columns.
+    delays = {"trips": 0, "trips_day_before": DAY, "trips_week_before": WEEK}
+    counts = (
+        series.withColumn("delay", F.explode(F.lit(list(delays.values()))))
+        .groupBy("series", add_hours(F.col("ts_hour"), F.col("delay")).alias("ts_hour"))
+        .agg(
+            *(
+                F.max(F.when(F.col("delay") == delay, F.col("trips"))).alias(name)
+                for name, delay in delays.items()
+            )
+        )
     )
+
+    def count_or_zero(name: str) -> Column:
+        has_begun = F.col("ts_hour") >= add_hours(F.col("first_hour"), delays[name])
+        return F.when(has_begun, F.zeroifnull(name)).alias(name)
+
+    filled = grid.join(counts, ["series", "ts_hour"], "left")
+    return filled.select("series", "ts_hour", *map(count_or_zero, delays))

@@ -14,13 +14,17 @@ from ridemill.functions.names import column
 TRACKED_VALUES = 10_000
 
 
-def distinct_estimate(value: Column, precision_bits: int) -> Column:
-    """Aggregate: distinct non-null values, with a standard error of ``2 ** (-bits / 2)``.
+def hashed(value: Column) -> Column:
+    """A 64-bit stand-in for counting a value; null stays null."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
 
-    The sketch is all but exact for few values. It skips empty text, so values go in hashed.
+
+def distinct_estimate(hashes: Column, precision_bits: int) -> Column:
+    """Aggregate: distinct ``hashed`` values, with a standard error of ``2 ** (-bits / 2)``.
+
+    The sketch is all but exact for few values. Given text itself, it would skip empty strings.
     """
-    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, precision_bits))
 
 
 def quantile_estimates(

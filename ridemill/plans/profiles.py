@@ -18,14 +18,14 @@ from ridemill.sources.tables import EXPORT_FIELDS, read_table
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: type, filled and missing counts, and distinct values."""
-    return profiling.quality_report(read_table(spark, data_dir, "staged_bookings"))
+    return profiling.quality_report(read_table(spark, data_dir, "staged_bookings", spread=True))
 
 
 def worst_columns(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The emptiest columns across the raw feeds."""
 
     def profile(table: str, names: tuple[str, ...]) -> DataFrame:
-        counts = profiling.column_counts(read_table(spark, data_dir, table), names, raw_text=True)
+        counts = profiling.column_counts(read_table(spark, data_dir, table, spread=True), names, raw_text=True)
         return counts.select(F.lit(table).alias("table_name"), "*").drop("non_null")
 
     both = profile("bookings_raw", TABLE_FIELDS).union(profile("trip_exports", EXPORT_FIELDS))
@@ -71,7 +71,7 @@ def missing_model_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Each raw field's first filled values in input order: what type inference looks at."""
-    raw = read_table(spark, data_dir, "bookings_raw")
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
     first = profiling.first_values(raw, TABLE_FIELDS, ["row_id"], limit)
     return first.select("column_name", "value_no", "row_id", F.col("value").alias("field_value"))
 
@@ -79,15 +79,16 @@ def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed in one scan: exact missing counts, distinct counts to about 1%."""
 
-    def counts(value: Column) -> list[Column]:
+    def counts(hashes: Column) -> list[Column]:
         return [
-            F.count(value).alias("non_null"),
-            F.count_if(F.isnull(value)).alias("n_null"),
-            sketches.distinct_estimate(value, precision_bits=14).alias("approx_unique"),
+            F.count(hashes).alias("non_null"),
+            (F.count("*") - F.count(hashes)).alias("n_null"),
+            sketches.distinct_estimate(hashes, precision_bits=14).alias("approx_unique"),
         ]
 
-    raw = convert(read_table(spark, data_dir, "bookings_raw"), dict.fromkeys(TABLE_FIELDS, filled))
-    return sketches.per_column(raw, TABLE_FIELDS, counts)
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    hashes = convert(raw, dict.fromkeys(TABLE_FIELDS, lambda text: sketches.hashed(filled(text))))
+    return sketches.per_column(hashes, TABLE_FIELDS, counts)
 
 
 def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
         estimates = sketches.quantile_estimates(value, quantiles, rank_error=0.0001)
         return [F.count(value).alias("n_values"), *estimates]
 
-    raw = convert(read_table(spark, data_dir, "bookings_raw"), dict.fromkeys(MEASURES, read_number))
+    raw = convert(read_table(spark, data_dir, "bookings_raw", spread=True), dict.fromkeys(MEASURES, read_number))
     profiles = sketches.per_column(raw, MEASURES, limits)
     return profiles.withColumnRenamed("column_name", "measure_name")
 
@@ -107,7 +108,7 @@ def approx_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct customers and the fare quartiles of every pickup zone."""
     fare = finite(F.col("booking_value"))
     quartiles = {"fare_p25": 0.25, "fare_p50": 0.5, "fare_p75": 0.75}
-    customers = sketches.distinct_estimate(F.col("customer_id"), precision_bits=13)
+    customers = sketches.distinct_estimate(sketches.hashed(F.col("customer_id")), 13)
     return (
         read_table(spark, data_dir, "staged_bookings")
         .groupBy(name_key(F.col("pickup_location")).alias("zone_name"))
@@ -126,7 +127,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cut lies a little lower, so that the sketch's error cannot hide such a value.
     """
-    values = profiling.filled_values(read_table(spark, data_dir, "bookings_raw"), TEXT_FIELDS)
+    values = profiling.filled_values(read_table(spark, data_dir, "bookings_raw", spread=True), TEXT_FIELDS)
     frequent = sketches.frequent_values(values, "column_name", min_share=0.0075)
     return frequent.select(
         "column_name", F.col("value").alias("field_value"), "n_values", "approx_count"

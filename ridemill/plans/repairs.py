@@ -57,7 +57,7 @@ def clean_bookings_generic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage bookings of every status: text cleaned, repeats gone, outliers clipped, gaps filled."""
-    raw = read_table(spark, data_dir, "bookings_raw").select(*TABLE_FIELDS)
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select(*TABLE_FIELDS)
     repaired = repaired_bookings(raw.withColumnsRenamed(TABLE_TO_GENERIC))
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
@@ -90,13 +90,13 @@ def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = No
 
 def clean_booking_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the text fields of raw bookings to unquoted, single-spaced, lower-case ASCII."""
-    raw = read_table(spark, data_dir, "bookings_raw")
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
     return inference.clean_columns(raw.select("row_id", *TEXT_FIELDS), TEXT_FIELDS)
 
 
 def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the raw bookings that are equal once cleaned, with its number of copies."""
-    cleaned = inference.clean_columns(read_table(spark, data_dir, "bookings_raw"), TABLE_FIELDS)
+    cleaned = inference.clean_columns(read_table(spark, data_dir, "bookings_raw", spread=True), TABLE_FIELDS)
     first = F.min(F.struct("row_id", "source_file", "booking_id")).alias("first")
     originals = checkpoint(
         cleaned.groupBy(fingerprint(F.array(*TABLE_FIELDS)))
@@ -109,7 +109,7 @@ def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_measures(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "bookings_raw").select("row_id", *MEASURES, *kept)
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select("row_id", *MEASURES, *kept)
     return inference.convert(raw, dict.fromkeys(MEASURES, read_number))
 
 
@@ -130,7 +130,7 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether each export column holds timestamps, numbers, money, booleans or text."""
-    exports = read_table(spark, data_dir, "trip_exports")
+    exports = read_table(spark, data_dir, "trip_exports", spread=True)
     return inference.infer_types(exports, EXPORT_FIELDS, ["row_id"])
 
 

@@ -22,9 +22,9 @@ QUARANTINE = "quarantine"
 _TIME_COLUMNS = ("ts_exact", "ts_hour", "hour", "dow", "is_weekend", "month", "year")
 
 
-def raw_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_bookings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The raw booking table under the strict field names."""
-    return strict.with_strict_names(read_table(spark, data_dir, "bookings_raw"))
+    return strict.with_strict_names(read_table(spark, data_dir, "bookings_raw", spread))
 
 
 def stage_clean_trips(bookings: DataFrame, input_order: Sequence[str], store: Store) -> DataFrame:
@@ -38,7 +38,7 @@ def clean_bookings_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage the typed, completed, plausible trips with calendar columns and a stable number."""
-    bookings = raw_bookings(spark, data_dir).select("row_id", *STRICT_FIELDS)
+    bookings = raw_bookings(spark, data_dir, spread=True).select("row_id", *STRICT_FIELDS)
     staged = stage_clean_trips(bookings, ["row_id"], Store(spark, output))
     measures = [TABLE_TO_STRICT[name] for name in MEASURES]
     others = [name for name in STRICT_FIELDS if name not in measures]
@@ -47,7 +47,7 @@ def clean_bookings_strict(
 
 def rejected_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the raw bookings that strict cleaning drops, and list each with its reason."""
-    rejected = strict.rejected_trips(raw_bookings(spark, data_dir))
+    rejected = strict.rejected_trips(raw_bookings(spark, data_dir, spread=True))
     booking_id = present(F.col("booking_id")).alias("booking_id")
     quarantine = Store(spark, output).replace(QUARANTINE, rejected)
     return quarantine.select("row_id", "source_file", booking_id, "reason", "rules_failed")
@@ -55,10 +55,10 @@ def rejected_bookings(spark: SparkSession, data_dir: str, output: str | None = N
 
 def parse_booking_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every raw booking's date and time, keeping the rows where that fails."""
-    parsed = strict.with_booking_times(raw_bookings(spark, data_dir))
+    parsed = strict.with_booking_times(raw_bookings(spark, data_dir, spread=True))
     return parsed.select("row_id", "date", "time", *_TIME_COLUMNS)
 
 
 def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a load: per source file, the rows read, left after each stage, and repeated."""
-    return strict.cleaning_funnel(raw_bookings(spark, data_dir), "source_file", "row_id")
+    return strict.cleaning_funnel(raw_bookings(spark, data_dir, spread=True), "source_file", "row_id")

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridemill.session import compilable_stages
 from ridemill.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,4 +39,5 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, save them on shared storage and continue from there."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with compilable_stages(rows.sparkSession):
+        return rows.checkpoint()

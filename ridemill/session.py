@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of over 8,000 bytes, yet Spark by default fuses a stage into
+# methods of up to 65,535. Wide rows reach that size, and then run about ten times slower.
+_METHOD_LIMIT_SETTING, _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 DEFAULT_SETTINGS = {
+    _METHOD_LIMIT_SETTING: _METHOD_LIMIT,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,3 +32,16 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def compilable_stages(spark: SparkSession) -> Iterator[None]:
+    """Apply the method size limit for the block, in a session that does not set its own."""
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT_SETTING)

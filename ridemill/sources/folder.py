@@ -19,6 +19,10 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 
+    def size_bytes(self) -> int:
+        """The total length of all files at or below the folder's address."""
+        return self._filesystem.getContentSummary(self._path_class(self.uri)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path components of the entries that match a glob pattern, sorted."""
         matches = self._filesystem.globStatus(self._path(pattern)) or ()

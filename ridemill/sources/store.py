@@ -19,12 +19,20 @@ from pyspark.sql.types import StructType
 
 from ridemill.errors import ConcurrentWriteError
 from ridemill.scratch import scratch_folder
+from ridemill.session import compilable_stages
 from ridemill.sources.folder import Folder
 
 MAX_BUCKETS = 1024
 _BUCKET = "store_bucket"
 
 
+def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    with compilable_stages(rows.sparkSession):
+        # The commit file already says which folders are complete.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(path, partitionBy=partition_by)
+
+
 class Snapshot:
     """The tables of a store as of one commit, and the small ``properties`` committed with them."""
 
@@ -106,11 +114,10 @@ class Transaction(Snapshot):
         path = f"{self._folder.uri}/{part}"
         buckets = table["bucket_by_folder"]
         if table["bucket_by"] is None:
-            rows.to(schema).write.parquet(path)
+            _write(rows.to(schema), path)
             buckets[path] = None
         else:
-            bucketed = rows.to(schema).withColumn(_BUCKET, self._bucket(name))
-            bucketed.write.partitionBy(_BUCKET).parquet(path)
+            _write(rows.to(schema).withColumn(_BUCKET, self._bucket(name)), path, _BUCKET)
             for child in self._folder.names(f"{part}/{_BUCKET}=*"):
                 buckets[f"{path}/{child}"] = int(child.partition("=")[2])
         for folder in instead_of:

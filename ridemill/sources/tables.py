@@ -8,6 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.fields import MEASURES, TABLE_FIELDS
+from ridemill.sources.folder import Folder
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 200_000
 
 EXPORT_FIELDS = (
     "pickup_datetime",
@@ -63,6 +67,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one input table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Open one input table of a data folder.
+
+    Jobs that work hard on each row ask for ``spread``. A table too small for Spark to split
+    among the cores is then dealt out to them; a larger one is never shuffled.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread:
+        size, cores = Folder(spark, path).size_bytes(), spark.sparkContext.defaultParallelism
+        if 2 * _BYTES_WORTH_A_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return rows.repartition(min(cores, size // _BYTES_WORTH_A_TASK))
+    return rows

@@ -38,8 +38,8 @@ def present(text: Column) -> Column:
 
 
 def _starts_visibly(text: Column) -> Column:
-    """A quick test, without a pattern, that the first character is printable ASCII."""
-    return text.between("!", "\x7f")
+    """A cheap test that passes most text whose first character is not white space, and no other."""
+    return text.between("!", "~")
 
 
 def filled(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.errors import NotEnoughDataError
@@ -32,28 +32,27 @@ PRIOR_KM = 300.0
 PENALTY = 0.001
 
 
+def _category_rates(train: DataFrame) -> DataFrame:
+    """Per category ``column_name`` and ``value``: each target's excess per kilometre."""
+    distance = F.col("ride_distance_km")
+
+    def line(target: str) -> Column:
+        base = F.coalesce(F.regr_intercept(target, distance), F.avg(target))
+        return F.array(base, F.zeroifnull(F.regr_slope(target, distance)))
+
+    def rate(target: str, average_trip: list[float]) -> Column:
+        base, per_km = average_trip
+        excess = F.sum(F.col(target) - base - per_km * distance)
+        return (excess / (F.sum(distance) + PRIOR_KM)).alias(target)
+
+    lines = train.agg(*map(line, TARGETS)).first()
+    categories = melt(train, CATEGORIES, ["ride_distance_km", *TARGETS])
+    return categories.groupBy("column_name", "value").agg(*map(rate, TARGETS, lines))
+
+
 def _with_category_effects(trips: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``<target>_by_<category>``: the category's rate times the trip's distance, or 0."""
-    distance = F.col("ride_distance_km")
-    lines = train.agg(
-        *(
-            F.array(
-                F.coalesce(F.regr_intercept(target, distance), F.avg(target)),
-                F.zeroifnull(F.regr_slope(target, distance)),
-            )
-            for target in TARGETS
-        )
-    ).first()
-    rates = checkpoint(
-        melt(train, CATEGORIES, ["ride_distance_km", *TARGETS])
-        .groupBy("column_name", "value")
-        .agg(
-            *(
-                (F.sum(F.col(target) - base - slope * distance) / (F.sum(distance) + PRIOR_KM)).alias(target)
-                for target, (base, slope) in zip(TARGETS, lines)
-            )
-        )
-    )
+    rates, distance = checkpoint(_category_rates(train)), F.col("ride_distance_km")
     for category in CATEGORIES:
         effects = [f"{target}_by_{category}" for target in TARGETS]
         own = rates.where(F.col("column_name") == category).drop("column_name")

@@ -21,6 +21,8 @@ from ridemill.scratch import checkpoint
 # From an array with a row of the seven demand features per hour, to the predicted trips.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
+DEMAND_FOREST = ForestSettings()
+
 # A week of rows fills the lags; then one row is needed to train on and one to test.
 MIN_FOREST_ROWS = WEEK + 2
 
@@ -33,7 +35,7 @@ class DemandForest(NamedTuple):
     accuracy: Accuracy
 
 
-def fit_demand_forest(series: DataFrame, settings: ForestSettings = ForestSettings()) -> DemandForest:
+def fit_demand_forest(series: DataFrame, settings: ForestSettings = DEMAND_FOREST) -> DemandForest:
     """Fit a forest on a random 80% of one series' training rows, and test it on the rest.
 
     The accuracy is optimistic: test hours lie between training hours, and the rolling mean

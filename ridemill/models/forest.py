@@ -27,6 +27,7 @@ from ridemill.operators.profiling import melt
 from ridemill.scratch import checkpoint
 
 MAX_GRID_CELLS = 1_000_000
+_CELL_STATISTICS = ("avg", "stddev_pop", "min", "max")
 
 # For each feature, the rising values at which a new bin begins.
 Cuts = Mapping[str, Sequence[float]]
@@ -115,7 +116,7 @@ def _resample(cells: pa.Table, target: str) -> Callable:
         return np.ldexp(mantissa.astype(np.float32).astype(float), exponent)
 
     sizes = cells["n"].to_numpy()
-    mean, deviation, low, high = map(statistic, ("avg", "stddev_pop", "min", "max"))
+    mean, deviation, low, high = map(statistic, _CELL_STATISTICS)
 
     def draw(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         weight = random.multinomial(sizes.sum(), sizes / sizes.sum()).astype(float)
@@ -168,9 +169,10 @@ class Forest:
             for batch in batches:
                 trees = batch.to_pylist()
                 for target in {tree["target"] for tree in trees}:
-                    own = Trees.unpack([tree["nodes"] for tree in trees if tree["target"] == target], depth)
+                    own = [tree["nodes"] for tree in trees if tree["target"] == target]
                     labels = pa.repeat(target, len(cells))
-                    yield pa.record_batch({"target": labels, "cell": cells, "total": own.total(bins)})
+                    total = Trees.unpack(own, depth).total(bins)
+                    yield pa.record_batch({"target": labels, "cell": cells, "total": total})
 
         totals = self.trees.mapInArrow(descend, "target string, cell bigint, total double")
         share = F.col("total") / self.settings.trees
@@ -182,29 +184,13 @@ class Forest:
         )
 
 
-def grow_forest(
-    rows: DataFrame,
-    features: Sequence[str],
-    targets: Sequence[str],
-    settings: ForestSettings = ForestSettings(),
-) -> Forest:
-    """Fit a forest for each target. Features and targets must be finite numbers.
-
-    The same rows and seed give the same trees, however many tasks grow them.
-    """
-    cuts = choose_cuts(rows, features, settings.bins)
+def _grow_trees(
+    cells: DataFrame, n_cells: int, cuts: Cuts, targets: Sequence[str], settings: ForestSettings
+) -> DataFrame:
+    """Share the trees out among tasks, and send each task the shard of cells that its trees use."""
     shape = _grid_shape(cuts)
-    statistics = [
-        F.expr(f"{name}(double({target}))").alias(f"{name}({target})")
-        for target in targets
-        for name in ("avg", "stddev_pop", "min", "max")
-    ]
-    cells = checkpoint(with_cells(rows, cuts).groupBy("cell").agg(F.count("*").alias("n"), *statistics))
-    extremes = [F.array(F.min(f"min({target})"), F.max(f"max({target})")) for target in targets]
-    n_cells, *ranges = cells.agg(F.count("*"), *extremes).first()
-
     shards = min(math.ceil(n_cells / settings.cells_per_task), settings.trees)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = cells.sparkSession.sparkContext.defaultParallelism
     tasks = shards * max(min(cores, settings.trees) // shards, 1)
 
     def grow(shard: pa.Table) -> pa.Table:
@@ -221,10 +207,30 @@ def grow_forest(
         return pa.Table.from_pylist(grown)
 
     first_task = F.pmod(F.hash("cell"), F.lit(shards))
-    trees = (
+    return (
         cells.withColumn("task", F.explode(F.sequence(first_task, F.lit(tasks - 1), F.lit(shards))))
         .repartitionById(tasks, "task")
         .groupBy("task")
         .applyInArrow(grow, "target string, tree_no bigint, nodes binary")
     )
+
+
+def grow_forest(
+    rows: DataFrame, features: Sequence[str], targets: Sequence[str], settings: ForestSettings
+) -> Forest:
+    """Fit a forest for each target. Features and targets must be finite numbers.
+
+    The same rows and seed give the same trees, however many tasks grow them.
+    """
+    cuts = choose_cuts(rows, features, settings.bins)
+    statistics = [
+        F.expr(f"{name}(double({target}))").alias(f"{name}({target})")
+        for target in targets
+        for name in _CELL_STATISTICS
+    ]
+    by_cell = with_cells(rows, cuts).groupBy("cell")
+    cells = checkpoint(by_cell.agg(F.count("*").alias("n"), *statistics))
+    extremes = [F.array(F.min(f"min({target})"), F.max(f"max({target})")) for target in targets]
+    n_cells, *ranges = cells.agg(F.count("*"), *extremes).first()
+    trees = _grow_trees(cells, n_cells, cuts, targets, settings)
     return Forest(trees, cuts, dict(zip(targets, map(tuple, ranges))), settings)

@@ -25,44 +25,51 @@ def grow_tree(
     by it. Throughout, ``order[f]`` lists the cells of the level's nodes, node by node, still
     sorted by that feature, so that running sums score every possible split at once.
     """
-    n_features = len(bins)
-    order = by_bin[weight[by_bin] > 0].reshape(n_features, -1)
+    n_features, n_cells = bins.shape
+    feature_starts = np.arange(n_features)[:, None] * n_cells
+    order = by_bin[weight.take(by_bin) > 0].reshape(n_features, -1)
     nodes = np.zeros(2 * order.shape[1], NODE)
     nodes["child"], nodes["threshold"] = np.arange(len(nodes)), MAX_BINS - 1
     level, sizes, n_nodes = np.array([0]), np.array([order.shape[1]]), 1
 
     for depth in range(max_depth + 1):
         starts, owner = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        w, y = weight[order], target[order]
+        w, y = weight.take(order), target.take(order)
         node_weight = np.add.reduceat(w[0], starts)
         nodes["value"][level] = mean = np.add.reduceat(w[0] * y[0], starts) / node_weight
         if depth == max_depth:
             break
 
+        # How much the squared error falls if a node is cut after each position. Residuals sum
+        # to zero within a node, so their running sum starts afresh by itself.
         left_weight = w.cumsum(axis=1) - (node_weight.cumsum() - node_weight)[owner]
         balance = left_weight * (node_weight[owner] - left_weight)
-        left_excess = (w * (y - mean[owner])).cumsum(axis=1)
-        sorted_bins = np.take_along_axis(bins, order, axis=1)
+        left_residual = (w * (y - mean[owner])).cumsum(axis=1)
+        sorted_bins = bins.take(order + feature_starts)
         next_bins = np.roll(sorted_bins, -1, axis=1)
-        gain = left_excess**2 / np.maximum(balance, 1) * ((balance > 0) & (sorted_bins < next_bins))
+        gain = np.square(left_residual) / np.maximum(balance, 1)
+        gain *= (balance > 0) & (sorted_bins < next_bins)
 
-        best = gain.max(axis=0)
+        # Each node's best cut, with the threshold half way between the two bins.
+        positions, best = np.arange(len(owner)), gain.max(axis=0)
         node_best = np.maximum.reduceat(best, starts)
-        cut = np.maximum.reduceat(np.arange(len(best)) * (best == node_best[owner]), starts)
+        cut = np.maximum.reduceat(positions * (best == node_best[owner]), starts)
         feature = gain[:, cut].argmax(axis=0)
         threshold = (sorted_bins[feature, cut].astype(int) + next_bins[feature, cut]) // 2
         varies = np.minimum.reduceat(y[0], starts) < np.maximum.reduceat(y[0], starts)
         splits = (node_best > 0) & varies
         if not splits.any():
             break
-
         parents, children = level[splits], n_nodes + 2 * np.arange(splits.sum())
         nodes["feature"][parents], nodes["threshold"][parents] = feature[splits], threshold[splits]
         nodes["child"][parents] = children
-        side = np.zeros(len(weight), np.int8)
-        side[order[0]] = splits[owner] * (1 + (bins[feature[owner], order[0]] > threshold[owner]))
-        sides = side[order]
-        order = np.hstack([order[sides == each].reshape(n_features, -1) for each in (1, 2)])
+
+        # Cells are done (0), go left (1) or go right (2). All left children come first.
+        side = np.zeros(n_cells, np.int8)
+        in_cut_order = order.take(feature[owner] * len(owner) + positions)
+        side[in_cut_order] = splits[owner].view(np.int8) << (positions > cut[owner])
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == to).reshape(n_features, -1) for to in (1, 2)])
         left_sizes = (cut - starts + 1)[splits]
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
         level, n_nodes = np.concatenate([children, children + 1]), n_nodes + 2 * len(children)

@@ -122,7 +122,7 @@ class TripModels:
 def fit_trip_models(
     trips: DataFrame, settings: ForestSettings = TRIP_FOREST
 ) -> tuple[TripModels, DataFrame]:
-    """Fit both forests on one random 80% of the trips. Returns them, and the trips with ``is_test``."""
+    """Fit both forests on one random 80% of the trips. Also returns the trips with ``is_test``."""
     require_columns(trips, ["trip_id", *TRIP_FEATURES, *TARGETS])
     holdout = split(checkpoint(trips), "trip_id", seed=settings.seed)
     forest = grow_forest(holdout.train, TRIP_FEATURES, TARGETS, settings)

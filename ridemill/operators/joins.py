@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.names import column
 from ridemill.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -40,11 +39,11 @@ def salted_join(
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
-    # A retried task must salt its rows the same way, so the salt is a hash and not a draw.
-    # The input partition is part of it to pull identical rows apart too.
-    scatter = F.xxhash64(F.spark_partition_id(), *map(column, rows.columns))
+    # Input partitions are of bounded size, so their numbers spread even identical rows evenly,
+    # and unlike a random draw they are the same when a lost task is run again.
+    scatter = F.spark_partition_id()
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 

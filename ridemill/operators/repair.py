@@ -82,7 +82,9 @@ def winsorize(rows: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
     )
 
 
-def impute(rows: DataFrame, limits: Mapping[str, Limits], exclude: Collection[str] = ()) -> DataFrame:
+def impute(
+    rows: DataFrame, limits: Mapping[str, Limits], exclude: Collection[str] = ()
+) -> DataFrame:
     """Fill null numbers with their median, text with ``unknown`` and booleans with false."""
     fill_by_type = {"string": UNKNOWN, "boolean": False}
     fills = {name: fill_by_type.get(dtype) for name, dtype in rows.dtypes}

@@ -147,9 +147,8 @@ def horizon_features(series: DataFrame, horizon: int = WEEK) -> DataFrame:
     extended = (
         series.withColumn("steps", F.when(is_last, horizon).otherwise(0))
         .withColumn("step", F.explode(F.sequence(F.lit(0), "steps")))
-        .withColumns(
-            {"ts_hour": add_hours(F.col("ts_hour"), step), "trips": F.when(step == 0, F.col("trips"))}
-        )
+        .withColumn("ts_hour", add_hours(F.col("ts_hour"), step))
+        .withColumn("trips", F.when(step == 0, F.col("trips")))
     )
     is_training = (step == 0) & F.isnotnull("trips_lag168")
 
@@ -213,30 +212,38 @@ def fold_summary(series: DataFrame, folds: int = FOLDS) -> DataFrame:
     ).where(F.col("fold_no") >= 0)
 
 
-def fill_gaps(series: DataFrame) -> DataFrame:
-    """Give each series its empty hours as 0, and lags of exactly one day and one week.
+def _every_hour(series: DataFrame) -> DataFrame:
+    """Each series' hours from its ``first_hour`` to its last, on days when any series has a row.
 
-    Days on which no series has a row are outages and are left out. Series step through the
-    numbered active days, so a stray booking centuries away adds one day and not all between.
+    Series step through the numbered active days, so a stray booking centuries away adds one day
+    and not all those between.
     """
-    series = checkpoint(series.withColumn("day", F.col("ts_hour").cast("date")))
-    days = number_rows(series.select("day").distinct(), "day_no", ["day"])
+    dated = series.withColumn("day", F.col("ts_hour").cast("date"))
+    days = number_rows(dated.select("day").distinct(), "day_no", ["day"])
     spans = (
-        lookup(series, days, "day")
+        lookup(dated, days, "day")
         .groupBy("series")
         .agg(
             F.min("ts_hour").alias("first_hour"),
             F.max("ts_hour").alias("last_hour"),
             F.explode(F.sequence(F.min("day_no"), F.max("day_no"))).alias("day_no"),
         )
+        .repartition(series.sparkSession.sparkContext.defaultParallelism)
     )
-    grid = (
-        lookup(spans.repartition(series.sparkSession.sparkContext.defaultParallelism), days, "day_no")
+    return (
+        lookup(spans, days, "day_no")
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1))))
         .withColumn("ts_hour", add_hours(F.col("day").cast("timestamp_ntz"), F.col("hour")))
         .where(F.col("ts_hour").between(F.col("first_hour"), F.col("last_hour")))
     )
 
+
+def fill_gaps(series: DataFrame) -> DataFrame:
+    """Give each series its empty hours as 0, and lags of exactly one day and one week.
+
+    Days on which no series has a row are outages, and are left out.
+    """
+    series = checkpoint(series)
     # Each count is sent ahead to the three hours that show it, so one join fills all columns.
     delays = {"trips": 0, "trips_day_before": DAY, "trips_week_before": WEEK}
     counts = (
@@ -254,5 +261,5 @@ def fill_gaps(series: DataFrame) -> DataFrame:
         has_begun = F.col("ts_hour") >= add_hours(F.col("first_hour"), delays[name])
         return F.when(has_begun, F.zeroifnull(name)).alias(name)
 
-    filled = grid.join(counts, ["series", "ts_hour"], "left")
+    filled = _every_hour(series).join(counts, ["series", "ts_hour"], "left")
     return filled.select("series", "ts_hour", *map(count_or_zero, delays))

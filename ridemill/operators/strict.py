@@ -45,13 +45,13 @@ def trip_rules(bookings: DataFrame) -> dict[str, Column]:
     A feed without a status column is taken to hold completed trips only.
     """
     require_columns(bookings, REQUIRED_COLUMNS)
-    has_status = "booking_status" in bookings.columns
+    status = F.col("booking_status") if "booking_status" in bookings.columns else F.lit("completed")
     rules = {
         "bad_timestamp": F.isnotnull(at_time(read_date(F.col("date")), F.col("time"))),
         "bad_distance": _in_bounds("ride_distance_km", DISTANCE_BOUNDS),
         "bad_value": _in_bounds("booking_value", FARE_BOUNDS),
         "bad_duration": _in_bounds("avg_ctat_min", DURATION_BOUNDS),
-        "not_completed": is_completed(strip(F.col("booking_status"))) if has_status else F.lit(True),
+        "not_completed": is_completed(strip(status)),
     }
     return {fault: F.coalesce(passes, F.lit(False)) for fault, passes in rules.items()}
 
@@ -74,10 +74,14 @@ def with_booking_times(bookings: DataFrame) -> DataFrame:
     )
 
 
+def _read_label(text: Column) -> Column:
+    return F.when(F.isnotnull(present(text)), strip(text))
+
+
 def typed_bookings(bookings: DataFrame) -> DataFrame:
     """Give every booking its types and calendar columns. What is unreadable becomes null."""
     readers = {name: present for name in STRICT_FIELDS if name not in ("date", "time")}
-    readers.update({name: lambda text: strip(present(text)) for name in LABELS})
+    readers.update({name: _read_label for name in LABELS})
     readers.update({TABLE_TO_STRICT[name]: read_number for name in MEASURES})
     values = {name: read(F.col(name)) for name, read in readers.items() if name in bookings.columns}
     return with_booking_times(bookings.withColumns(values))

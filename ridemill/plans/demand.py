@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.operators import series
 from ridemill.operators.strict import clean_trips
+from ridemill.plans.registry import job
 from ridemill.plans.validation import raw_bookings
 from ridemill.sources.tables import read_table
 
@@ -30,26 +31,31 @@ def by_zone(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("series", "zone_name")
 
 
+@job
 def hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count valid, completed trips per hour, straight from raw bookings: one scan, one shuffle."""
     return series.with_calendar(clean_trip_demand(spark, data_dir)).drop("series")
 
 
+@job
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's hourly demand with calendar, lag and rolling-mean features."""
     return series.with_features(clean_trip_demand(spark, data_dir)).drop("series")
 
 
+@job
 def zone_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup zone's hourly demand with calendar, lag and rolling-mean features."""
     return by_zone(series.with_features(zone_demand(spark, data_dir)))
 
 
+@job
 def zone_demand_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's demand with empty hours as zero, so that lags mean one day and one week."""
     return by_zone(series.fill_gaps(zone_demand(spark, data_dir)))
 
 
+@job
 def zone_future_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's next week of hours, with its recent mean as the forecast of last resort."""
     hours = series.future_hours(series.tail_stats(zone_demand(spark, data_dir)))
@@ -58,11 +64,13 @@ def zone_future_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def demand_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's feature rows for a direct forecast of the warehouse's demand."""
     return series.horizon_features(warehouse_demand(spark, data_dir)).drop("series")
 
 
+@job
 def standardize_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's training rows with all seven features centred and scaled."""
     scaled = series.standardize(series.training_rows(warehouse_demand(spark, data_dir)))
@@ -70,6 +78,7 @@ def standardize_demand_features(spark: SparkSession, data_dir: str) -> DataFrame
     return scaled.withColumnsRenamed(names).drop("series")
 
 
+@job
 def zone_time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each zone's series into five expanding folds that never train on the future."""
     return by_zone(series.fold_summary(zone_demand(spark, data_dir)))

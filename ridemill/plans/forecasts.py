@@ -9,7 +9,7 @@ from ridemill.errors import NotEnoughDataError
 from ridemill.functions.numbers import finite
 from ridemill.functions.times import add_hours, minutes_between
 from ridemill.models import ridge
-from ridemill.models.demand import fit_demand_forest, forecast_recursively
+from ridemill.models.demand import DEMAND_FOREST, fit_demand_forest, forecast_recursively
 from ridemill.models.forest import grow_forest
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.ranking import latest_per_key
@@ -23,6 +23,7 @@ from ridemill.operators.series import (
     training_rows,
 )
 from ridemill.plans.demand import by_zone, clean_trip_demand, warehouse_demand, zone_demand
+from ridemill.plans.registry import job
 from ridemill.scratch import checkpoint
 from ridemill.sources.keyed import KeyedTable, by_month
 from ridemill.sources.store import Store
@@ -74,6 +75,7 @@ def _publish_zone_forecast(forecast: DataFrame, store: Store) -> DataFrame:
     return forecast
 
 
+@job
 def forecast_demand_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -81,17 +83,17 @@ def forecast_demand_forest(
     return publish_forest_forecast(clean_trip_demand(spark, data_dir), Store(spark, output))[0]
 
 
+@job
 def demand_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the demand forest's prediction for every hour, and its accuracy on the test hours."""
     forest = fit_demand_forest(clean_trip_demand(spark, data_dir))
-    return forest.scored.select("ts_hour", "trips", "is_test", "trips_pred").withColumns(
-        {
-            "mae": F.lit(forest.accuracy.mae).cast("double"),
-            "r2": F.lit(forest.accuracy.r2).cast("double"),
-        }
-    )
+    _, mae, r2 = forest.accuracy
+    # A single test hour has no R squared of its own and is judged like constant counts.
+    figures = {"mae": F.lit(mae), "r2": F.lit(float(mae == 0) if r2 is None else r2)}
+    return forest.scored.select("ts_hour", "trips", "is_test", "trips_pred").withColumns(figures)
 
 
+@job
 def forecast_demand_ridge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -102,17 +104,17 @@ def forecast_demand_ridge(
     return forecast.join(stored, "ts_hour")
 
 
+@job
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every candidate penalty by five-fold time-series validation, and mark the best."""
     model = _fit_ridge(warehouse_demand(spark, data_dir))
+    scores = model.select("alpha", F.posexplode("mean_r2").alias("alpha_no", "mean_r2"))
     candidate = F.get(F.lit(list(ridge.ALPHAS)), "alpha_no")
-    return model.select(
-        F.col("alpha").alias("best"), F.posexplode("mean_r2").alias("alpha_no", "mean_r2")
-    ).select(
-        "alpha_no", candidate.alias("alpha"), "mean_r2", (candidate == F.col("best")).alias("is_best")
-    )
+    is_best = candidate == F.col("alpha")
+    return scores.select("alpha_no", candidate.alias("alpha"), "mean_r2", is_best.alias("is_best"))
 
 
+@job
 def ridge_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tuned ridge model term by term, with its scaling and its training error."""
     series = checkpoint(warehouse_demand(spark, data_dir))
@@ -130,16 +132,18 @@ def ridge_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def zone_forecast_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Forecast every zone's next week recursively with one forest that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
-    forest = grow_forest(checkpoint(padded_rows(series)), FEATURES, ["trips"])
+    forest = grow_forest(checkpoint(padded_rows(series)), FEATURES, ["trips"], DEMAND_FOREST)
     forecast = forecast_recursively(series, forest.predictor("trips"))
     return _publish_zone_forecast(forecast, Store(spark, output))
 
 
+@job
 def zone_forecast_ridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast every zone with a ridge model of its own, or its recent mean if it is too quiet."""
     series = checkpoint(zone_demand(spark, data_dir))
@@ -151,12 +155,14 @@ def zone_forecast_ridge(spark: SparkSession, data_dir: str, output: str | None =
     return _publish_zone_forecast(forecast, Store(spark, output))
 
 
+@job
 def zone_forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every zone's next week recursively with one ridge model that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
     return by_zone(forecast_recursively(series, ridge.fit_shared(padded_rows(series)).predict))
 
 
+@job
 def backtest_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forest, ridge and last week's demand on a final week that none has seen."""
     series = checkpoint(warehouse_demand(spark, data_dir))
@@ -179,6 +185,7 @@ def backtest_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared
 
 
+@job
 def forecast_accuracy_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare past zone forecasts with the demand that came, by run and by days ahead."""
     key = list(ZONE_FORECAST.key)

@@ -13,25 +13,33 @@ from ridemill.operators.inference import convert
 from ridemill.operators.ranking import first_ranked
 from ridemill.operators.repair import CLIP_HIGH, CLIP_LOW
 from ridemill.operators.series import CITY, fact_series
+from ridemill.plans.registry import job
 from ridemill.sources.tables import EXPORT_FIELDS, read_table
 
 
+def _raw(spark: SparkSession, data_dir: str, table: str = "bookings_raw") -> DataFrame:
+    return read_table(spark, data_dir, table, spread=True)
+
+
+@job
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: type, filled and missing counts, and distinct values."""
     return profiling.quality_report(read_table(spark, data_dir, "staged_bookings", spread=True))
 
 
+@job
 def worst_columns(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The emptiest columns across the raw feeds."""
 
     def profile(table: str, names: tuple[str, ...]) -> DataFrame:
-        counts = profiling.column_counts(read_table(spark, data_dir, table, spread=True), names, raw_text=True)
+        counts = profiling.column_counts(_raw(spark, data_dir, table), names, raw_text=True)
         return counts.select(F.lit(table).alias("table_name"), "*").drop("non_null")
 
     both = profile("bookings_raw", TABLE_FIELDS).union(profile("trip_exports", EXPORT_FIELDS))
     return first_ranked(both, [*profiling.emptiest_first(), "table_name", "column_name"], limit)
 
 
+@job
 def describe_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the distribution of completed trips per hour, in one row even without hours."""
     hours = fact_series(read_table(spark, data_dir, "wh_trip"))
@@ -40,6 +48,7 @@ def describe_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(counts.union(no_count), ["series"]).drop("series")
 
 
+@job
 def common_hourly_counts(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most frequent numbers of completed trips per hour."""
     hours = fact_series(read_table(spark, data_dir, "wh_trip"))
@@ -47,6 +56,7 @@ def common_hourly_counts(spark: SparkSession, data_dir: str, limit: int = 10) ->
     return first_ranked(counts, [F.desc("n_hours"), "trips"], limit)
 
 
+@job
 def describe_measures_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of each staged measure for each vehicle type."""
     product = F.coalesce(name_key(F.col("vehicle_type")), F.lit(UNKNOWN))
@@ -56,12 +66,14 @@ def describe_measures_by_product(spark: SparkSession, data_dir: str) -> DataFram
     return summary.withColumnRenamed("column_name", "measure_name")
 
 
+@job
 def top_value_counts(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most frequent values of each text field of the staging table."""
     top = profiling.top_values(read_table(spark, data_dir, "staged_bookings"), TEXT_FIELDS, limit)
     return top.select("column_name", "rank_no", F.col("value").alias("field_value"), "n_rows")
 
 
+@job
 def missing_model_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing features, targets and predictions of each prediction run."""
     names = ("ride_distance_km", "booking_value", "avg_ctat_min", "fare_pred", "duration_pred_min")
@@ -69,13 +81,15 @@ def missing_model_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_numbers(batches, names, by=["run_no"])
 
 
+@job
 def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Each raw field's first filled values in input order: what type inference looks at."""
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    raw = _raw(spark, data_dir)
     first = profiling.first_values(raw, TABLE_FIELDS, ["row_id"], limit)
     return first.select("column_name", "value_no", "row_id", F.col("value").alias("field_value"))
 
 
+@job
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed in one scan: exact missing counts, distinct counts to about 1%."""
 
@@ -86,11 +100,12 @@ def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             sketches.distinct_estimate(hashes, precision_bits=14).alias("approx_unique"),
         ]
 
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    raw = _raw(spark, data_dir)
     hashes = convert(raw, dict.fromkeys(TABLE_FIELDS, lambda text: sketches.hashed(filled(text))))
     return sketches.per_column(hashes, TABLE_FIELDS, counts)
 
 
+@job
 def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw measure's clipping limits and median, to within 0.01% of the ranks."""
 
@@ -99,11 +114,12 @@ def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
         estimates = sketches.quantile_estimates(value, quantiles, rank_error=0.0001)
         return [F.count(value).alias("n_values"), *estimates]
 
-    raw = convert(read_table(spark, data_dir, "bookings_raw", spread=True), dict.fromkeys(MEASURES, read_number))
+    raw = convert(_raw(spark, data_dir), dict.fromkeys(MEASURES, read_number))
     profiles = sketches.per_column(raw, MEASURES, limits)
     return profiles.withColumnRenamed("column_name", "measure_name")
 
 
+@job
 def approx_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct customers and the fare quartiles of every pickup zone."""
     fare = finite(F.col("booking_value"))
@@ -122,12 +138,13 @@ def approx_zone_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that make up 1% or more of a raw text field, such as hot zones.
 
     The cut lies a little lower, so that the sketch's error cannot hide such a value.
     """
-    values = profiling.filled_values(read_table(spark, data_dir, "bookings_raw", spread=True), TEXT_FIELDS)
+    values = profiling.filled_values(_raw(spark, data_dir), TEXT_FIELDS)
     frequent = sketches.frequent_values(values, "column_name", min_share=0.0075)
     return frequent.select(
         "column_name", F.col("value").alias("field_value"), "n_values", "approx_count"

@@ -70,7 +70,8 @@ EMPTIEST_RAW_COLUMNS = f"""
         table_name, column_name, n_null, null_pct, n_unique
     FROM ({stacked(TABLE_FIELDS + EXPORT_FIELDS, _raw_counts)}) QUALIFY rank_no <= 20"""
 
-HOURLY_DEMAND_SUMMARY = f"SELECT {_SUMMARY} FROM (SELECT trips::DOUBLE AS v FROM {WAREHOUSE_SERIES})"
+HOURLY_DEMAND_SUMMARY = f"""
+    SELECT {_SUMMARY} FROM (SELECT trips::DOUBLE AS v FROM {WAREHOUSE_SERIES})"""
 
 COMMON_HOURLY_COUNTS = f"""
     SELECT row_number() OVER (ORDER BY count(*) DESC, trips)::INT AS rank_no,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.fields import FLAGS, LABELS, MEASURES, TABLE_FIELDS, TABLE_TO_GENERIC, TEXT_FIELDS
@@ -14,6 +14,7 @@ from ridemill.functions.text import filled, fingerprint, read_boolean
 from ridemill.functions.times import read_date, read_timestamp
 from ridemill.operators import inference, repair
 from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
+from ridemill.plans.registry import job
 from ridemill.plans.validation import STAGING
 from ridemill.scratch import checkpoint
 from ridemill.sources.csv import POSITION
@@ -32,13 +33,17 @@ EXPORT_BOOLEANS = ("shared_ride", "paid_online")
 EXPORT_TEXT = ("pickup_zone", "child_seat", "gate_code", "driver_note")
 
 
+def _raw(spark: SparkSession, data_dir: str, table: str = "bookings_raw") -> DataFrame:
+    return read_table(spark, data_dir, table, spread=True)
+
+
 def _repaired(typed: DataFrame, row_id: str | None = None) -> DataFrame:
     repaired = repair.repair(typed, row_id)
     logger.info("Removed %d repeated rows", repaired.repeats_removed)
     return repaired.rows
 
 
-def _as_doubles(*names: str) -> list:
+def _as_doubles(*names: str) -> list[Column]:
     """Stored numbers are integers wherever the data allows; results keep one schema."""
     return [F.col(name).cast("double") for name in names]
 
@@ -50,14 +55,16 @@ def repaired_bookings(bookings: DataFrame) -> DataFrame:
         "time": inference.read_exact_time,
         **dict.fromkeys(MEASURES + FLAGS, read_money),
     }
-    return _repaired(inference.convert(inference.clean_columns(bookings, bookings.columns), readers))
+    cleaned = inference.clean_columns(bookings, bookings.columns)
+    return _repaired(inference.convert(cleaned, readers))
 
 
+@job
 def clean_bookings_generic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage bookings of every status: text cleaned, repeats gone, outliers clipped, gaps filled."""
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select(*TABLE_FIELDS)
+    raw = _raw(spark, data_dir).select(*TABLE_FIELDS)
     repaired = repaired_bookings(raw.withColumnsRenamed(TABLE_TO_GENERIC))
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
@@ -71,6 +78,7 @@ def clean_bookings_generic(
     )
 
 
+@job
 def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stage a tree of CSV files of unknown layout, inferring each file's column types.
 
@@ -88,15 +96,17 @@ def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = No
         return transaction.replace(STAGING, _repaired(typed.drop(*lineage)))
 
 
+@job
 def clean_booking_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the text fields of raw bookings to unquoted, single-spaced, lower-case ASCII."""
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    raw = _raw(spark, data_dir)
     return inference.clean_columns(raw.select("row_id", *TEXT_FIELDS), TEXT_FIELDS)
 
 
+@job
 def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the raw bookings that are equal once cleaned, with its number of copies."""
-    cleaned = inference.clean_columns(read_table(spark, data_dir, "bookings_raw", spread=True), TABLE_FIELDS)
+    cleaned = inference.clean_columns(_raw(spark, data_dir), TABLE_FIELDS)
     first = F.min(F.struct("row_id", "source_file", "booking_id")).alias("first")
     originals = checkpoint(
         cleaned.groupBy(fingerprint(F.array(*TABLE_FIELDS)))
@@ -109,16 +119,18 @@ def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_measures(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select("row_id", *MEASURES, *kept)
+    raw = _raw(spark, data_dir).select("row_id", *MEASURES, *kept)
     return inference.convert(raw, dict.fromkeys(MEASURES, read_number))
 
 
+@job
 def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip each measure of the raw bookings to its exact 1st and 99th percentile."""
     measures = _raw_measures(spark, data_dir)
     return repair.winsorize(measures, repair.column_limits(measures, MEASURES))
 
 
+@job
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing measures with their exact medians and missing labels with ``unknown``."""
     rows = inference.convert(_raw_measures(spark, data_dir, *LABELS), dict.fromkeys(LABELS, filled))
@@ -128,14 +140,15 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.impute(rows.withColumn("n_filled", n_filled), limits)
 
 
+@job
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether each export column holds timestamps, numbers, money, booleans or text."""
-    exports = read_table(spark, data_dir, "trip_exports", spread=True)
+    exports = _raw(spark, data_dir, "trip_exports")
     return inference.infer_types(exports, EXPORT_FIELDS, ["row_id"])
 
 
 def _typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = inference.clean_columns(read_table(spark, data_dir, "trip_exports"), EXPORT_FIELDS)
+    cleaned = inference.clean_columns(_raw(spark, data_dir, "trip_exports"), EXPORT_FIELDS)
     readers = {
         **dict.fromkeys(EXPORT_TIMESTAMPS, read_timestamp),
         **dict.fromkeys(("trip_distance", *EXPORT_COUNTS), read_number),
@@ -145,20 +158,23 @@ def _typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.convert(cleaned, readers)
 
 
+@job
 def convert_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the exports' money, distance and yes/no columns, and blank impossible negatives."""
     typed = repair.blank_negatives(_typed_exports(spark, data_dir))
     return typed.select("row_id", *EXPORT_MONEY, "trip_distance", *EXPORT_BOOLEANS)
 
 
+@job
 def derive_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar features and the trip's duration from the exports' written timestamps."""
     ends = ("pickup_datetime", "dropoff_datetime")
-    exports = read_table(spark, data_dir, "trip_exports").select("row_id", *ends)
+    exports = _raw(spark, data_dir, "trip_exports").select("row_id", *ends)
     typed = inference.convert(exports, dict.fromkeys(ends, read_timestamp))
     return typed.withColumns(repair.time_features(typed))
 
 
+@job
 def clean_trip_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the trip exports after the whole repairing recipe."""
     repaired = _repaired(_typed_exports(spark, data_dir), "row_id")

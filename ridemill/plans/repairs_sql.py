@@ -19,7 +19,7 @@ IMPUTED_VALUES = f"""
     SELECT row_id,
         {each(MEASURES, lambda name: f"coalesce(b.{name}, median(b.{name}) OVER ())")},
         {each(LABELS, lambda name: f"coalesce(b.{name}, 'unknown')")},
-        {" + ".join(f"(b.{name} IS NULL AND count(b.{name}) OVER () > 0)::INT" for name in MEASURES)}
+        {" + ".join(f"(b.{m} IS NULL AND count(b.{m}) OVER () > 0)::INT" for m in MEASURES)}
         + {" + ".join(f"(b.{name} IS NULL)::INT" for name in LABELS)} AS n_filled
     FROM {_READ_BOOKINGS} b"""
 

@@ -16,6 +16,7 @@ from ridemill.operators.joins import lookup
 from ridemill.operators.ranking import first_per_group
 from ridemill.operators.series import with_calendar, zone_series
 from ridemill.operators.star import with_place_names
+from ridemill.plans.registry import job
 from ridemill.sources.tables import read_table
 
 
@@ -33,16 +34,18 @@ def _mean(measure: str) -> Column:
     return F.try_divide(F.sum(f"sum_{measure}"), F.sum(f"n_{measure}"))
 
 
+@job
 def daily_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings per day and product, with the completed trips' revenue, distance and means."""
     days = read_table(spark, data_dir, "wh_datetime").select("datetime_hour_id", "cal_date")
+    measures = ("booking_value", "ride_distance_km", "duration_min", "driver_ratings")
     hourly = (
         read_table(spark, data_dir, "wh_trip")
         .groupBy("datetime_hour_id", "product_id")
         .agg(
             F.count("*").alias("bookings"),
             F.count_if(is_completed(F.col("booking_status"))).alias("completed"),
-            *_completed_totals("booking_value", "ride_distance_km", "duration_min", "driver_ratings"),
+            *_completed_totals(*measures),
         )
     )
     dated = lookup(hourly, days, "datetime_hour_id").where(F.isnotnull("cal_date"))
@@ -61,6 +64,7 @@ def daily_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_routes(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Each pickup place's busiest destinations, with their mean fare and duration."""
     by_ids = (
@@ -83,6 +87,7 @@ def top_routes(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     return busiest.select("pickup_name", "rank_no", *routes.columns[1:])
 
 
+@job
 def zone_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each pickup zone's bookings end, and the reason its drivers give most for cancelling."""
     by_customer, by_driver, incomplete = (F.col(flag) == "1" for flag in FLAGS)
@@ -113,6 +118,7 @@ def zone_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's completed trips by weekday and hour, as shares, with its one peak marked."""
     hours = with_calendar(zone_series(read_table(spark, data_dir, "staged_bookings")))

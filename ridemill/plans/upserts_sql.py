@@ -38,4 +38,5 @@ CURRENT_BOOKINGS = f"""
     SELECT booking_id, row_id, received_at, booking_status, ts_exact, booking_value,
         count(*) OVER (PARTITION BY booking_id) AS n_versions
     FROM {JUDGED_BOOKINGS} WHERE booking_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY received_at DESC, row_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY booking_id
+                               ORDER BY received_at DESC, row_id DESC) = 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridemill.fields import MEASURES, STRICT_FIELDS, TABLE_TO_STRICT
 from ridemill.functions.text import present
 from ridemill.operators import strict
+from ridemill.plans.registry import job
 from ridemill.sources.store import Store
 from ridemill.sources.tables import read_table
 
@@ -20,6 +21,9 @@ STAGING = "staging"
 QUARANTINE = "quarantine"
 
 _TIME_COLUMNS = ("ts_exact", "ts_hour", "hour", "dow", "is_weekend", "month", "year")
+_MEASURES = [TABLE_TO_STRICT[name] for name in MEASURES]
+_OTHER_FIELDS = [name for name in STRICT_FIELDS if name not in _MEASURES]
+STAGING_COLUMNS = ("trip_id", "row_id", *_OTHER_FIELDS, *_MEASURES, *_TIME_COLUMNS)
 
 
 def raw_bookings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -34,17 +38,16 @@ def stage_clean_trips(bookings: DataFrame, input_order: Sequence[str], store: St
     return staged
 
 
+@job
 def clean_bookings_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage the typed, completed, plausible trips with calendar columns and a stable number."""
     bookings = raw_bookings(spark, data_dir, spread=True).select("row_id", *STRICT_FIELDS)
-    staged = stage_clean_trips(bookings, ["row_id"], Store(spark, output))
-    measures = [TABLE_TO_STRICT[name] for name in MEASURES]
-    others = [name for name in STRICT_FIELDS if name not in measures]
-    return staged.select("trip_id", "row_id", *others, *measures, *_TIME_COLUMNS)
+    return stage_clean_trips(bookings, ["row_id"], Store(spark, output)).select(*STAGING_COLUMNS)
 
 
+@job
 def rejected_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the raw bookings that strict cleaning drops, and list each with its reason."""
     rejected = strict.rejected_trips(raw_bookings(spark, data_dir, spread=True))
@@ -53,12 +56,15 @@ def rejected_bookings(spark: SparkSession, data_dir: str, output: str | None = N
     return quarantine.select("row_id", "source_file", booking_id, "reason", "rules_failed")
 
 
+@job
 def parse_booking_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every raw booking's date and time, keeping the rows where that fails."""
     parsed = strict.with_booking_times(raw_bookings(spark, data_dir, spread=True))
     return parsed.select("row_id", "date", "time", *_TIME_COLUMNS)
 
 
+@job
 def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a load: per source file, the rows read, left after each stage, and repeated."""
-    return strict.cleaning_funnel(raw_bookings(spark, data_dir, spread=True), "source_file", "row_id")
+    bookings = raw_bookings(spark, data_dir, spread=True)
+    return strict.cleaning_funnel(bookings, "source_file", "row_id")

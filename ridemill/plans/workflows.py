@@ -20,6 +20,7 @@ from ridemill.operators.series import clean_trip_series, fact_series
 from ridemill.operators.star import hourly_demand
 from ridemill.plans import forecasts, predictions
 from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
+from ridemill.plans.registry import job
 from ridemill.plans.repairs import repaired_bookings
 from ridemill.plans.validation import STAGING, stage_clean_trips
 from ridemill.plans.warehouse import DEMAND_VIEW, DIMENSIONS, FACTS, TIMES, rebuild_star
@@ -39,6 +40,7 @@ def _stack(parts: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+@job
 def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn a folder of booking CSV files into clean trips, a demand forecast and trip predictions.
 
@@ -74,6 +76,7 @@ def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+@job
 def run_warehouse_workflow(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

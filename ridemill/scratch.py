@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridemill.session import compilable_stages
+from ridemill.session import COMPILABLE_STAGES, preferring
 from ridemill.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,5 +39,5 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, save them on shared storage and continue from there."""
     shared_folder(rows.sparkSession)
-    with compilable_stages(rows.sparkSession):
+    with preferring(rows.sparkSession, COMPILABLE_STAGES):
         return rows.checkpoint()

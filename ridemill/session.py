@@ -9,16 +9,18 @@ from pyspark.sql import SparkSession
 
 # The JVM never compiles a method of over 8,000 bytes, yet Spark by default fuses a stage into
 # methods of up to 65,535. Wide rows reach that size, and then run about ten times slower.
-_METHOD_LIMIT_SETTING, _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 DEFAULT_SETTINGS = {
-    _METHOD_LIMIT_SETTING: _METHOD_LIMIT,
+    **COMPILABLE_STAGES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A whole workflow generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every operator triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,13 +37,13 @@ def build_session(
 
 
 @contextmanager
-def compilable_stages(spark: SparkSession) -> Iterator[None]:
-    """Apply the method size limit for the block, in a session that does not set its own."""
-    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT_SETTING, _METHOD_LIMIT)
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block, except those that the session sets itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -25,7 +25,8 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for an address as Spark writes it, without escapes."""
     scheme, authority, path = _URI.fullmatch(uri).groups(default="")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str, recursive: bool) -> DataFrame:

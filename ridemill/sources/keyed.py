@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.operators.merging import new_rows, upsert
@@ -22,13 +23,27 @@ def by_month(name: str) -> str:
 class KeyedTable(NamedTuple):
     """A table's name and key. ``bucket_by`` must depend on nothing but what the key determines.
 
-    Every merge creates the table if it is absent, and expects a batch without repeated keys.
+    Every merge creates the table if it is absent.
     """
 
     name: str
     key: Sequence[str]
     bucket_by: str | None = None
 
+    @property
+    def has_key(self) -> Column:
+        """Whether no part of a row's key is null."""
+        return F.least(F.lit(True), *map(F.isnotnull, self.key))
+
+    @property
+    def rejects(self) -> str:
+        """The name of the table that holds the rows that this one could not take."""
+        return f"{self.name}_rejected"
+
+    def set_aside(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Keep rejected rows, as they were sent."""
+        transaction.append(self.rejects, rows)
+
     def ensure(self, transaction: Transaction, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not transaction.has(self.name):
@@ -46,7 +61,7 @@ class KeyedTable(NamedTuple):
         transaction.append(self.name, merged, instead_of=touched)
 
     def upsert(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Insert new keys, and overwrite the batch's columns of the existing ones."""
+        """Insert new keys and overwrite the batch's columns of others. Keys may not repeat."""
         self.merge(transaction, batch, lambda stored, rows: upsert(stored, rows, self.key))
 
     def keep_latest(
@@ -60,7 +75,7 @@ class KeyedTable(NamedTuple):
         )
 
     def insert_new(self, transaction: Transaction, batch: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Nothing is rewritten."""
+        """Append the rows whose key is not stored yet, rewriting nothing. Keys may not repeat."""
         batch, touched = self._prepare(transaction, batch)
         stored = transaction.read(self.name, touched)
         transaction.append(self.name, new_rows(stored, batch, self.key))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ridemill.errors import ConcurrentWriteError
 from ridemill.scratch import scratch_folder
-from ridemill.session import compilable_stages
+from ridemill.session import COMPILABLE_STAGES, preferring
 from ridemill.sources.folder import Folder
 
 MAX_BUCKETS = 1024
@@ -27,7 +27,7 @@ _BUCKET = "store_bucket"
 
 
 def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    with compilable_stages(rows.sparkSession):
+    with preferring(rows.sparkSession, COMPILABLE_STAGES):
         # The commit file already says which folders are complete.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(path, partitionBy=partition_by)

@@ -2,6 +2,12 @@
 
 from ridemill.fields import FLAGS, MEASURES, TEXT_FIELDS
 from ridemill.plans.terms_sql import JUDGED_BOOKINGS, KEYED_STAGING, each, finite
+from ridemill.plans.validation_sql import STAGED_CLEAN_TRIPS
+
+STREAMED_CLEAN_TRIPS = f"""
+    SELECT row_id, booking_id, vehicle_type, pickup_location, drop_location, ts_exact, ts_hour,
+        ride_distance_km, booking_value, avg_ctat_min
+    FROM ({STAGED_CLEAN_TRIPS})"""
 
 DISTINCT_BOOKINGS = f"""
     SELECT DISTINCT booking_date, booking_time, {", ".join(TEXT_FIELDS + FLAGS)},

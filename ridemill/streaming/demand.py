@@ -13,7 +13,6 @@ from ridemill.models import ridge
 from ridemill.operators import series, strict
 from ridemill.operators.repair import blank_non_finite
 from ridemill.plans.forecasts import ZONE_FORECAST
-from ridemill.plans.upserts import has_key, rejects_of
 from ridemill.scratch import checkpoint
 from ridemill.sources.keyed import KeyedTable
 from ridemill.sources.store import Snapshot, Transaction
@@ -50,7 +49,8 @@ def track_zone_tails(staged: DataFrame) -> StreamJob:
         total = totals.groupBy("series").agg(F.sum("total_trips").alias("total_trips"))
         ZONE_TAILS.upsert(transaction, series.tail_stats(merged).join(total, "series"))
 
-    return StreamJob("zone_tails", staged, update)
+    needed = staged.select("booking_date", "booking_time", "booking_status", "pickup_location")
+    return StreamJob("zone_tails", needed, update)
 
 
 def refresh_forecast(facts: DataFrame) -> StreamJob:
@@ -76,11 +76,11 @@ def coming_week(snapshot: Snapshot) -> DataFrame:
 
 def keep_newest_forecasts(sent: DataFrame) -> StreamJob:
     """Apply forecast rows so that the newest run wins, in whatever order they arrive."""
-    accepted = has_key(NEWEST_FORECASTS)
+    accepted, version = NEWEST_FORECASTS.has_key, ["run_no", "write_id"]
 
     def merge(transaction: Transaction, batch: DataFrame) -> None:
-        rows = batch.where(accepted).select(*NEWEST_FORECASTS.key, "run_no", "write_id", "trips_pred")
-        NEWEST_FORECASTS.keep_latest(transaction, blank_non_finite(rows), ["run_no", "write_id"])
-        transaction.append(rejects_of(NEWEST_FORECASTS), batch.where(~accepted))
+        rows = batch.where(accepted).select(*NEWEST_FORECASTS.key, *version, "trips_pred")
+        NEWEST_FORECASTS.keep_latest(transaction, blank_non_finite(rows), version)
+        NEWEST_FORECASTS.set_aside(transaction, batch.where(~accepted))
 
     return StreamJob("newest_forecasts", sent, merge)

@@ -1,7 +1,10 @@
 """What the demand streams have written once all input has arrived, in DuckDB's SQL."""
 
+from ridemill.plans.demand_sql import HOURLY_TRIPS
 from ridemill.plans.terms_sql import ZONE_SERIES, finite
 
+HOURLY_COUNTS = f"SELECT ts_hour, trips FROM ({HOURLY_TRIPS})"
+
 NEWEST_FORECASTS = f"""
     SELECT zone_name, ts_hour, run_no, write_id, {finite("trips_pred")} AS trips_pred
     FROM forecast_batches WHERE zone_name IS NOT NULL AND ts_hour IS NOT NULL

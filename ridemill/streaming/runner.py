@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from ridemill.session import preferring
 from ridemill.sources.folder import Folder
 from ridemill.sources.store import Store, Transaction
 from ridemill.sources.tables import SCHEMAS
 
 # Spark would skip files dated over a week before the newest, as copied backfills often are.
 _ANY_AGE = "36500d"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _watch(spark: SparkSession) -> DataStreamReader:
@@ -68,13 +70,16 @@ class StreamJob(NamedTuple):
                 transaction.properties[progress] = batch_no
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{store.location}/_streams/{self.name}")
-            .foreachBatch(commit)
-            .trigger(**trigger)
-            .start()
-        )
+        # Left alone, Spark starts a task of its own to look up each file of a batch.
+        listing = {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}
+        with preferring(store.spark, listing):
+            return (
+                self.rows.writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{store.location}/_streams/{self.name}")
+                .foreachBatch(commit)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, store: Store) -> None:
         """Process all that has arrived since the last run, and return."""

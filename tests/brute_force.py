@@ -33,7 +33,7 @@ def clean(text: str | None) -> str | None:
 
 
 def number(text: str | None) -> float | None:
-    if text is None or not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text, re.A | re.I):
+    if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text or "", re.A | re.I):
         return None
     return float(text) if math.isfinite(float(text)) else None
 
@@ -71,7 +71,7 @@ def exact_time(text: str | None) -> time | None:
 
 
 def repair(rows: list[dict], clipped: Iterable[str], start: str, text: Iterable[str]) -> list[dict]:
-    """Drop repeats, blank negatives, clip, add time features and fill. ``row_id`` is not compared."""
+    """Drop repeats, blank negatives, clip, add time features and fill."""
     distinct = {}
     for row in sorted(rows, key=lambda row: row.get("row_id", 0)):
         distinct.setdefault(tuple(v for k, v in row.items() if k != "row_id"), dict(row))
@@ -152,7 +152,8 @@ def scaler(x: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
 def ridge(z: np.ndarray, y: np.ndarray, alpha: float) -> np.ndarray:
     """The weights and then the intercept, by least squares on rows extended with the penalty."""
     width = z.shape[1]
-    design = np.vstack([np.column_stack([z, np.ones(len(z))]), alpha**0.5 * np.eye(width, width + 1)])
+    penalty = alpha**0.5 * np.eye(width, width + 1)
+    design = np.vstack([np.column_stack([z, np.ones(len(z))]), penalty])
     return np.linalg.lstsq(design, np.concatenate([y, np.zeros(width)]))[0]
 
 

@@ -54,7 +54,8 @@ NUMBERS = ["0", "-0", "60", "60.01", "240", "2000", "2001", "7.", ".5", "+1e1",
 NUMBERS += ["7d", "7,5", "0x1p3", "1e999", "inf", "NaN", "٣", "１２", ".", "-", "", "1-2", None]
 DATES = ["02/29/2024", "2023-02-29", "2024-1-05", " 2024-01-05", "0000-01-01", "13/01/2024"]
 DATES += ["2024-01-05 10:00:00", "2024-01-05\n", '"2024-01-05"', None]
-TIMES = ["9:5", "9:5:7", "23:59:59", "24:00", "10:60", "10:00:60", "10:00:00.5", "10:00 ", "10", None]
+TIMES = ["9:5", "9:5:7", "23:59:59", "24:00", "10:60", "10:00:60"]
+TIMES += ["10:00:00.5", "10:00 ", "10", None]
 STATUSES = [" completed\t", " COMPLETED　", "completed ", "Completed.", "", "null", None]
 NAMES = ["", " ", "\t ", "NA", " NA", "'nan'", "“San  José”", "San José", "Straße", "東京"]
 NAMES += ["™ ½ ﬁ", "a 東 b", " UNKNOWN ", "😀", "～", "two\nlines", "x " * 20_000, None]
@@ -72,7 +73,8 @@ def _numbered(name: str, rows: list[dict]) -> list[dict]:
 
 
 def _odd_rows() -> dict[str, list[dict]]:
-    moments = ["2024-03-10t2:30", "03/10/2024", "2024-03-10 ", "2024-03-10T03:01:30", "2024-03-10x1:1"]
+    moments = ["2024-03-10t2:30", "03/10/2024", "2024-03-10 "]
+    moments += ["2024-03-10T03:01:30", "2024-03-10x1:1"]
     hour = {"ts_hour": SKIPPED_HOUR.replace(minute=0), "cal_date": date(2024, 3, 10), "cal_hour": 2}
     forecast = {"origin_hour": datetime(2024, 3, 9, 2), "ts_hour": hour["ts_hour"]}
     guesses = [2.999, 2.0**31, 2.0**31 - 0.5, *DOUBLES]

@@ -17,8 +17,8 @@ from tests.helpers import assert_same_records, assert_same_rows, records, write_
 
 FILES = {
     "plain.csv": b"Date,Booking ID,Ride Distance\n2024-01-01,a,1\n2024-01-01,a,1\n2024-01-02,NA,\n",
-    "reordered (copy) [1] 100%.csv": b"Ride Distance,Date\r\n\r\n2,2024-01-03\r\n3\r\n4,x,extra\r\n5,,",
-    "_marked.csv": '\N{BYTE ORDER MARK}"Date",Pickup Location\nd," Bogotá, ""old""\r\ntown "'.encode(),
+    "reordered [1] 100%.csv": b"Ride Distance,Date\r\n\r\n2,2024-01-03\r\n3\r\n4,x,extra\r\n5,,",
+    "_marked.csv": '\ufeff"Date",Pickup Location\nd," Bogotá, ""old""\r\ntown "'.encode(),
     "latin.csv": "Pickup Location,Peaje (Señal)\nÃ©,ok\nBogotá,2\n".encode("latin-1"),
     "latin_marked.csv": b"\xef\xbb\xbfDate\n\xff\n",
     "names.csv": b"\n\nRide Distance ,date,Date,,File Path,Tip %,a.b\n1,2,3,4,5,6,7\n \n\"\"\n",
@@ -87,9 +87,9 @@ def test_audit_counts_records_per_file(spark, folder):
 def test_header_names_are_listed_as_written(spark, folder):
     known = ("Date", "Time", "Booking ID", "Ride Distance", "Pickup Location", "Vehicle Type")
     expected = [
-        (path, n, name, name in known, brute_force.strict_name(name), brute_force.generic_name(name))
+        (path, n, h, h in known, brute_force.strict_name(h), brute_force.generic_name(h))
         for path, content in CSV_FILES.items()
-        for n, name in enumerate(brute_force.parse_csv(content)[1], start=1)
+        for n, h in enumerate(brute_force.parse_csv(content)[1], start=1)
     ]
     assert_same_rows(ingest.csv_header_names(spark, folder).collect(), expected)
 
@@ -142,7 +142,8 @@ def test_archives_give_all_their_members_or_none(spark, tmp_path, store):
         "bzip.zip": zipped(members, zipfile.ZIP_BZIP2).replace(b"BZh", b"XXh"),
         "nested/skipped.zip": zipped(members),
     }
-    result = ingest.ingest_zip_archives(spark, write_files(tmp_path / "in", archives), store.location)
+    folder = write_files(tmp_path / "in", archives)
+    result = ingest.ingest_zip_archives(spark, folder, store.location)
 
     expected = expected_records(members, brute_force.generic_name, "member_name")
     assert_same_records(result, [row | {"file_path": "good.zip"} for row in expected])

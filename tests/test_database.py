@@ -14,8 +14,9 @@ def test_jobs_refuse_to_run_without_a_configured_database(spark, small_dir, monk
 
 
 def test_values_come_back_unchanged_and_replacing_changes_the_schema(spark, database):
+    skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 1)
     rows = [
-        (-(2**63), "it's \"東京\" 😀 ", 5e-324, datetime(2024, 3, 10, 2, 30, 0, 1), date(2024, 2, 29), True),
+        (-(2**63), "it's \"東京\" 😀 ", 5e-324, skipped_hour, date(2024, 2, 29), True),
         (2**63 - 1, "x" * 70_000, -1.7976931348623157e308, datetime(1, 1, 1), None, False),
         (None, "", 0.1, None, None, None),
         (None, "", 0.1, None, None, None),

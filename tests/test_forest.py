@@ -40,7 +40,8 @@ def test_a_tree_equals_exhaustive_search(n_cells, depth, outlier):
 
     drawn = weight > 0
     predicted = Trees.unpack([nodes.tobytes()] * 2, depth).total(bins.T[drawn]) / 2
-    assert predicted == pytest.approx(best_tree(bins[:, drawn], weight[drawn], target[drawn], depth))
+    expected = best_tree(bins[:, drawn], weight[drawn], target[drawn], depth)
+    assert predicted == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
@@ -60,9 +61,11 @@ def predictions(rows, x, settings=SMALL) -> np.ndarray:
 def test_the_forest_is_as_accurate_as_that_of_mllib(spark, sample):
     train, x, truth = sample
     vectors = VectorAssembler(inputCols=["km", "hour", "one"], outputCol="features")
-    theirs = RandomForestRegressor(labelCol="y", numTrees=24, maxDepth=7, featureSubsetStrategy="all")
+    theirs = RandomForestRegressor(
+        labelCol="y", numTrees=24, maxDepth=7, featureSubsetStrategy="all", seed=42
+    )
     test = vectors.transform(spark.createDataFrame(x.tolist(), ["km", "hour", "one"]))
-    scored = theirs.setSeed(42).fit(vectors.transform(train)).transform(test)
+    scored = theirs.fit(vectors.transform(train)).transform(test)
     their_error = mean_error(truth, [row.prediction for row in scored.collect()])
     assert mean_error(truth, predictions(train, x)) < 1.1 * their_error
 
@@ -85,9 +88,11 @@ def test_sharded_cells_still_give_every_tree_and_a_good_fit(sample):
 def test_the_prediction_table_agrees_with_the_trees(spark, sample):
     train, x, _ = sample
     forest = grow_forest(train, ["km", "hour", "one"], ["y"], SMALL)
-    x = np.vstack([x, [[cut, 8.5, 1] for cut in forest.cuts["km"]], [[-5, 99, -1e300], [1e308, 0, 1e308]]])
+    on_the_cuts = [[cut, 8.5, 1] for cut in forest.cuts["km"]]
+    x = np.vstack([x, on_the_cuts, [[-5, 99, -1e300], [1e308, 0, 1e308]]])
     cells = with_cells(spark.createDataFrame(x.tolist(), list(forest.cuts)), forest.cuts)
-    looked_up = np.array(cells.join(forest.tabulate(), "cell", "left").drop("cell").collect(), float)
+    joined = cells.join(forest.tabulate(), "cell", "left").drop("cell")
+    looked_up = np.array(joined.collect(), float)
     assert looked_up[:, -1] == pytest.approx(forest.predictor("y")(looked_up[:, :-1]))
 
 

@@ -49,7 +49,7 @@ def test_strip_and_filled_know_all_white_space(apply):
 
 
 def test_name_key_trims_only_plain_spaces(apply):
-    assert apply(text.name_key, [" Old Mill ", "\tA", "  ", "NA"]) == ["old mill", "\ta", None, "na"]
+    assert apply(text.name_key, [" Mill ", "\tA", "  ", "NA"]) == ["mill", "\ta", None, "na"]
 
 
 def test_read_number_accepts_only_finite_decimals(apply):

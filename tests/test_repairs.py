@@ -70,7 +70,8 @@ def test_export_values_are_converted(spark, odd_dir):
 
 def test_exports_are_repaired(spark, odd_dir, store):
     numeric = ("trip_distance", *repairs.EXPORT_MONEY, *repairs.EXPORT_COUNTS)
-    expected = brute_force.repair(typed_exports(odd_dir), numeric, "pickup_datetime", repairs.EXPORT_TEXT)
+    typed = typed_exports(odd_dir)
+    expected = brute_force.repair(typed, numeric, "pickup_datetime", repairs.EXPORT_TEXT)
     assert_same_records(repairs.clean_trip_exports(spark, odd_dir, store.location), expected)
     stored = dict(store.read(STAGING).dtypes)
     assert (stored["passenger_count"], stored["price"]) == ("bigint", "double")
@@ -116,7 +117,8 @@ def test_inference_at_its_thresholds(spark):
         (n, *(values[n] if n < len(values) else None for values, _ in columns.values()))
         for n in reversed(range(261))
     ]
-    types = inference.infer_types(spark.createDataFrame(table, ["n", *columns]), list(columns), ["n"])
+    rows = spark.createDataFrame(table, ["n", *columns])
+    types = inference.infer_types(rows, list(columns), ["n"])
     found = {row.column_name: row.inferred_type for row in types.collect()}
     assert found == {name: dtype for name, (_, dtype) in columns.items()}
 
@@ -139,7 +141,8 @@ def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
     files = {
         "us.csv": b'Pickup DateTime,Fare,Paid?,Note\n2024-01-06 10:30,"$1,234.50",Yes,Caf\xe9\n'
         b"01/08/2024 09:00,$12.00,no,\n2024-01-09,$-5.00,,7\n",
-        "eu/one.csv": 'pickup_datetime,FARE,Seats\n2024-01-07 1:00,"€1.000,50",2\n,"7,5",4.0\n'.encode(),
+        "eu/one.csv": 'pickup_datetime,FARE,Seats\n'
+        '2024-01-07 1:00,"€1.000,50",2\n,"7,5",4.0\n'.encode(),
         "eu/copy.csv": 'FARE,Seats\n"7,5",4\n'.encode(),
         "eu/junk.csv": b"Fare,Note\nfree,ask at desk\nx,y,z\n",
     }

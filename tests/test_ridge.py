@@ -1,4 +1,5 @@
 from datetime import datetime
+from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -31,8 +32,9 @@ def test_penalty_search_equals_least_squares_on_the_rows(spark, odd_dir, city):
 
 
 def test_model_terms_equal_least_squares_on_the_rows(spark, odd_dir, city):
-    accuracy = [measure(city.y, city.fitted) for measure in (brute_force.mean_error, brute_force.r_squared)]
-    terms = zip([*FEATURES, "intercept"], city.terms, [*city.x.mean(0), None], [*city.x.std(0), None])
+    measures = (brute_force.mean_error, brute_force.r_squared)
+    accuracy = [measure(city.y, city.fitted) for measure in measures]
+    terms = zip_longest([*FEATURES, "intercept"], city.terms, city.x.mean(0), city.x.std(0))
     expected = [(*term, city.alpha, *accuracy) for term in terms]
     assert_same_rows(forecasts.ridge_demand_model(spark, odd_dir).collect(), expected)
 
@@ -67,7 +69,8 @@ def test_each_zone_gets_its_own_model_or_its_recent_mean(spark, odd_dir, store):
             hour = max(series) + step * HOUR
             outcome = (float(model.alpha), model.forecast[hour]) if model else (None, recent)
             expected.append((zone, hour, step, *outcome))
-    assert_same_rows(forecasts.zone_forecast_ridge(spark, odd_dir, store.location).collect(), expected)
+    result = forecasts.zone_forecast_ridge(spark, odd_dir, store.location)
+    assert_same_rows(result.collect(), expected)
     assert store.read(forecasts.ZONE_FORECAST.name).count() == len(expected)
 
 

@@ -12,11 +12,12 @@ from tests.helpers import table_records
 @pytest.fixture(scope="module")
 def raw_values(odd_dir) -> dict[str, list]:
     """Each raw field's values, with None for missing and blank ones."""
+
+    def filled(text: str | None) -> str | None:
+        return text if (brute_force.present(text) or "").strip() else None
+
     rows = table_records(odd_dir, "bookings_raw")
-    return {
-        name: [row[name] if (brute_force.present(row[name]) or "").strip() else None for row in rows]
-        for name in TABLE_FIELDS
-    }
+    return {name: [filled(row[name]) for row in rows] for name in TABLE_FIELDS}
 
 
 def assert_near_ranks(estimates, values: list[float], shares, error: float) -> None:

@@ -69,7 +69,7 @@ def test_merges_survive_a_stop_and_a_repeat(spark, sample_dir, store, job, table
         job(spark, sample_dir, store.location)
     job(spark, sample_dir, store.location)
     assert_matches_sql(job(spark, sample_dir, store.location), sample_dir, statement)
-    rejected = store.read(upserts.rejects_of(table))
+    rejected = store.read(table.rejects)
     assert rejected.count() == rejected.distinct().count() > 0
 
 
@@ -105,7 +105,8 @@ def test_increments_load_each_booking_once_and_keep_all_ids(spark, tables, store
 
 def test_inserting_locations_again_changes_nothing(spark, small_dir, store):
     first = warehouse.insert_new_locations(spark, small_dir, store.location).collect()
-    assert_same_rows(warehouse.insert_new_locations(spark, small_dir, store.location).collect(), first)
+    again = warehouse.insert_new_locations(spark, small_dir, store.location).collect()
+    assert_same_rows(again, first)
 
 
 def test_the_demand_view_sees_facts_that_arrive_later(spark, tables):

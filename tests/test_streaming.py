@@ -7,15 +7,15 @@ from ridemill.models import trips
 from ridemill.models.forest import ForestSettings
 from ridemill.operators import strict
 from ridemill.operators.star import FACT_KEYS
-from ridemill.plans import demand_sql, ingest, predictions, validation, warehouse
+from ridemill.plans import ingest, predictions, validation, warehouse
 from ridemill.plans.demand import by_zone
-from ridemill.streaming import bookings, bookings_sql, demand
-from ridemill.streaming import demand_sql as streamed_demand_sql
+from ridemill.streaming import bookings, bookings_sql, demand, demand_sql
 from ridemill.streaming.runner import watch_files, watch_table
 from tests.brute_force import TunedRidge
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    run_sql,
     stopped_at_commit,
     warehouse_series,
     write_files,
@@ -62,7 +62,8 @@ def test_csv_files_are_ingested_once_each(spark, store, tmp_path):
     run_with_stops(job, store, lambda number: write_files(folder, dict(files[number::3])))
 
     at_once = ingest.ingest_csv_tree(spark, str(folder))
-    assert_same_rows(store.read(ingest.BOOKINGS).select(at_once.columns).collect(), at_once.collect())
+    streamed = store.read(ingest.BOOKINGS).select(at_once.columns)
+    assert_same_rows(streamed.collect(), at_once.collect())
     assert store.read(ingest.MALFORMED).count() == 2
 
 
@@ -71,14 +72,15 @@ def test_every_booking_ends_in_staging_or_quarantine(spark, store, odd_dir, stre
     raw = validation.raw_bookings(spark, odd_dir)
     staged, rejected = store.read(validation.STAGING), store.read(validation.QUARANTINE)
     assert_same_rows(staged.collect(), strict.clean_trips(raw).collect())
+    stated = run_sql(odd_dir, bookings_sql.STREAMED_CLEAN_TRIPS).column_names
+    assert_matches_sql(staged.select(stated), odd_dir, bookings_sql.STREAMED_CLEAN_TRIPS)
     both = staged.select("row_id").union(rejected.select("row_id"))
     assert sorted(both.collect()) == sorted(raw.select("row_id").collect())
 
 
 def test_hourly_counts_include_late_bookings(store, odd_dir, stream):
     stream("bookings_raw", demand.count_hourly_trips)
-    expected = f"SELECT ts_hour, trips FROM ({demand_sql.HOURLY_TRIPS})"
-    assert_matches_sql(store.read(demand.HOURLY_TRIPS.name), odd_dir, expected)
+    assert_matches_sql(store.read(demand.HOURLY_TRIPS.name), odd_dir, demand_sql.HOURLY_COUNTS)
 
 
 def test_copies_are_dropped_across_batches(store, odd_dir, stream):
@@ -97,13 +99,13 @@ def test_facts_take_the_lowest_matching_ids(spark, store, odd_dir, stream):
 def test_the_newest_run_wins_in_any_order(store, odd_dir, stream):
     stream("forecast_batches", demand.keep_newest_forecasts)
     newest = store.read(demand.NEWEST_FORECASTS.name)
-    assert_matches_sql(newest, odd_dir, streamed_demand_sql.NEWEST_FORECASTS)
+    assert_matches_sql(newest, odd_dir, demand_sql.NEWEST_FORECASTS)
 
 
 def test_zone_tails_equal_those_of_the_whole_table(store, odd_dir, stream):
     stream("staged_bookings", demand.track_zone_tails)
     tails = by_zone(store.read(demand.ZONE_TAILS.name).drop("tail"))
-    assert_matches_sql(tails, odd_dir, streamed_demand_sql.ZONE_TAILS)
+    assert_matches_sql(tails, odd_dir, demand_sql.ZONE_TAILS)
 
 
 def test_streamed_scores_equal_batch_scores(spark, store, odd_dir, stream):
@@ -125,5 +127,6 @@ def test_the_last_refresh_is_the_forecast_from_all_facts(store, odd_dir, stream)
 
 
 def test_a_short_series_is_not_forecast(store, tables, stream):
-    stream("wh_trip", demand.refresh_forecast, tables(wh_trip=[{**FACT, "trip_id": n} for n in range(3)]))
+    facts = [{**FACT, "trip_id": number} for number in range(3)]
+    stream("wh_trip", demand.refresh_forecast, tables(wh_trip=facts))
     assert demand.coming_week(store.snapshot()).isEmpty()

@@ -41,7 +41,8 @@ def test_the_batch_run_can_be_stopped_and_repeated(spark, tmp_path, store):
     folder = write_files(tmp_path / "in", files)
     with stopped_at_commit(4):
         workflows.run_booking_etl(spark, folder, store.location)
-    result = {row[0]: row[1:] for row in workflows.run_booking_etl(spark, folder, store.location).collect()}
+    summary = workflows.run_booking_etl(spark, folder, store.location)
+    result = {row.output_name: row[1:] for row in summary.collect()}
 
     last = START + HOURS * HOUR - timedelta(minutes=30)
     assert result["staging"] == (3 * HOURS + 1, START, last, None, None)
@@ -85,7 +86,8 @@ def test_the_warehouse_run_gives_the_same_from_copies_and_from_archives(spark, t
         "trip_predictions": 3 * HOURS + 1,
     }
     for folder in (tree, archives):
-        assert dict(workflows.run_warehouse_workflow(spark, folder, store.location).collect()) == expected
+        counts = workflows.run_warehouse_workflow(spark, folder, store.location)
+        assert dict(counts.collect()) == expected
 
     assert store.read(workflows.QUALITY_REPORT).count() == len(store.read(STAGING).columns)
     assert store.snapshot().properties[workflows.ACCURACY]["fare"]["r2"] > 0.95

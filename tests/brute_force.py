@@ -129,6 +129,21 @@ def csv_records(content: bytes, naming: Callable[[str], str]) -> list[dict]:
     return [{name: present(row[names.index(name)]) for name in names} for row in padded]
 
 
+def csv_audit(content: bytes) -> tuple:
+    """A file's encoding and its numbers of bytes, columns, records, malformed ones and repeats."""
+    encoding, header, rows = parse_csv(content)
+    good = [row + [""] * (len(header) - len(row)) for row in rows if len(row) <= len(header)]
+    repeats = len(good) - len({tuple(map(present, row)) for row in good})
+    return encoding, len(content), len(header), len(good), len(rows) - len(good), repeats
+
+
+def csv_headers(content: bytes) -> list[tuple]:
+    return [
+        (number, header, header in STRICT_NAME_BY_HEADER, strict_name(header), generic_name(header))
+        for number, header in enumerate(parse_csv(content)[1], start=1)
+    ]
+
+
 def calendar(moment: datetime) -> list[int]:
     return [moment.hour, moment.weekday(), int(moment.weekday() >= 5), moment.month]
 

@@ -74,23 +74,13 @@ def test_tree_keeps_unknown_columns_as_other_fields(spark, folder):
 
 
 def test_audit_counts_records_per_file(spark, folder):
-    expected = []
-    for path, content in CSV_FILES.items():
-        encoding, header, rows = brute_force.parse_csv(content)
-        good = [row + [""] * (len(header) - len(row)) for row in rows if len(row) <= len(header)]
-        repeats = len(good) - len({tuple(map(brute_force.present, row)) for row in good})
-        sizes = (len(content), len(header), len(good), len(rows) - len(good), repeats)
-        expected.append((path, encoding, *sizes))
+    expected = [(path, *brute_force.csv_audit(content)) for path, content in CSV_FILES.items()]
     assert_same_rows(ingest.csv_file_audit(spark, folder).collect(), expected)
 
 
 def test_header_names_are_listed_as_written(spark, folder):
-    known = ("Date", "Time", "Booking ID", "Ride Distance", "Pickup Location", "Vehicle Type")
-    expected = [
-        (path, n, h, h in known, brute_force.strict_name(h), brute_force.generic_name(h))
-        for path, content in CSV_FILES.items()
-        for n, h in enumerate(brute_force.parse_csv(content)[1], start=1)
-    ]
+    headers = {path: brute_force.csv_headers(content) for path, content in CSV_FILES.items()}
+    expected = [(path, *header) for path in headers for header in headers[path]]
     assert_same_rows(ingest.csv_header_names(spark, folder).collect(), expected)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridemill.errors import NotEnoughDataError
 from ridemill.functions.times import add_hours
-from ridemill.models.forest import ForestSettings, grow_forest
+from ridemill.models.forest import FULL_FOREST, ForestSettings, grow_forest
 from ridemill.models.holdout import split
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.series import DAY, FEATURES, WEEK, tail_stats, training_rows
@@ -21,8 +21,6 @@ from ridemill.scratch import checkpoint
 # From an array with a row of the seven demand features per hour, to the predicted trips.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-DEMAND_FOREST = ForestSettings()
-
 # A week of rows fills the lags; then one row is needed to train on and one to test.
 MIN_FOREST_ROWS = WEEK + 2
 
@@ -35,7 +33,7 @@ class DemandForest(NamedTuple):
     accuracy: Accuracy
 
 
-def fit_demand_forest(series: DataFrame, settings: ForestSettings = DEMAND_FOREST) -> DemandForest:
+def fit_demand_forest(series: DataFrame, settings: ForestSettings = FULL_FOREST) -> DemandForest:
     """Fit a forest on a random 80% of one series' training rows, and test it on the rest.
 
     The accuracy is optimistic: test hours lie between training hours, and the rolling mean

@@ -52,6 +52,9 @@ class ForestSettings:
             raise ValueError(f"A feature can have 2 to {MAX_BINS} bins, not {self.bins}")
 
 
+FULL_FOREST = ForestSettings()
+
+
 def choose_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> Cuts:
     """Cut each feature into at most ``bins`` bins. Few enough values each get their own.
 

@@ -11,7 +11,7 @@ from ridemill.errors import require_columns
 from ridemill.functions.numbers import DISTANCE_BOUNDS, DURATION_BOUNDS, FARE_BOUNDS, clip, finite
 from ridemill.functions.text import is_completed
 from ridemill.functions.times import weekday_from_sunday
-from ridemill.models.forest import Cuts, ForestSettings, grow_forest, with_cells
+from ridemill.models.forest import FULL_FOREST, Cuts, ForestSettings, grow_forest, with_cells
 from ridemill.models.holdout import split
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.joins import lookup
@@ -27,9 +27,6 @@ TRIP_TARGETS = {
 }
 TARGETS, PREDICTIONS = zip(*TRIP_TARGETS.values())
 
-# Distance decides nearly everything, so it gets bins of a few hundred metres.
-TRIP_FOREST = ForestSettings(bins=128)
-
 MODEL_TABLE = "trip_models"
 
 
@@ -120,7 +117,7 @@ class TripModels:
 
 
 def fit_trip_models(
-    trips: DataFrame, settings: ForestSettings = TRIP_FOREST
+    trips: DataFrame, settings: ForestSettings = FULL_FOREST
 ) -> tuple[TripModels, DataFrame]:
     """Fit both forests on one random 80% of the trips. Also returns the trips with ``is_test``."""
     require_columns(trips, ["trip_id", *TRIP_FEATURES, *TARGETS])

@@ -9,8 +9,8 @@ from ridemill.errors import NotEnoughDataError
 from ridemill.functions.numbers import finite
 from ridemill.functions.times import add_hours, minutes_between
 from ridemill.models import ridge
-from ridemill.models.demand import DEMAND_FOREST, fit_demand_forest, forecast_recursively
-from ridemill.models.forest import grow_forest
+from ridemill.models.demand import fit_demand_forest, forecast_recursively
+from ridemill.models.forest import FULL_FOREST, grow_forest
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.ranking import latest_per_key
 from ridemill.operators.series import (
@@ -138,7 +138,7 @@ def zone_forecast_forest(
 ) -> DataFrame:
     """Forecast every zone's next week recursively with one forest that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
-    forest = grow_forest(checkpoint(padded_rows(series)), FEATURES, ["trips"], DEMAND_FOREST)
+    forest = grow_forest(checkpoint(padded_rows(series)), FEATURES, ["trips"], FULL_FOREST)
     forecast = forecast_recursively(series, forest.predictor("trips"))
     return _publish_zone_forecast(forecast, Store(spark, output))
 

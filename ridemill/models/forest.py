@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from ridemill.functions.numbers import clip
 from ridemill.models.holdout import SEED
 from ridemill.models.trees import MAX_BINS, Trees, grow_tree
 from ridemill.operators.profiling import melt
-from ridemill.scratch import checkpoint
+from ridemill.scratch import checkpoint, scratch_folder
+from ridemill.sources.files import locate
 
 MAX_GRID_CELLS = 1_000_000
 _CELL_STATISTICS = ("avg", "stddev_pop", "min", "max")
@@ -124,11 +126,18 @@ def _resample(cells: pa.Table, target: str) -> Callable:
     def draw(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         weight = random.multinomial(sizes.sum(), sizes / sizes.sum()).astype(float)
         noise = random.standard_normal(len(sizes)) / np.sqrt(np.maximum(weight, 1))
-        return weight, np.clip(mean + deviation * noise, low, high)
+        # Unlike clip, these also replace the NaN that comes of an overflowing variance.
+        return weight, np.fmin(np.fmax(mean + deviation * noise, low), high)
 
     return draw
 
 
+def _load_trees(folder: str, depth: int) -> Trees:
+    filesystem, path = locate(folder)
+    packed = pq.read_table(path, filesystem=filesystem).sort_by("tree_no")["nodes"].to_pylist()
+    return Trees.unpack(packed, depth)
+
+
 @dataclass(frozen=True)
 class Forest:
     """One forest per target. ``trees`` has a row per target and tree, and grows when it is used."""
@@ -141,19 +150,21 @@ class Forest:
     def predictor(self, target: str) -> Callable[[np.ndarray], np.ndarray]:
         """A function for use in tasks, from rows of features to their predictions.
 
-        The trees are broadcast. Their size is bounded by their number and depth: 14 bytes for
-        each of fewer than ``2 ** (depth + 1)`` nodes.
+        The trees go from the tasks that grow them to shared storage, and a task loads them when
+        it first predicts. Each has under ``2 ** (depth + 1)`` nodes of 14 bytes, whatever the data.
         """
-        packed = self.trees.where(F.col("target") == target).toArrow().sort_by("tree_no")
-        trees = Trees.unpack(packed["nodes"].to_pylist(), self.settings.depth)
-        shared = self.trees.sparkSession.sparkContext.broadcast(tuple(trees))
-        cuts, n_trees = list(self.cuts.values()), self.settings.trees
+        folder = scratch_folder(self.trees.sparkSession, "forest")
+        self.trees.where(F.col("target") == target).write.parquet(folder)
+        cuts, settings = list(self.cuts.values()), self.settings
         low, high = self.target_ranges[target]
+        trees = None
 
         def predict(features: np.ndarray) -> np.ndarray:
+            nonlocal trees
+            trees = trees or _load_trees(folder, settings.depth)
             bins = [np.searchsorted(*pair, side="right") for pair in zip(cuts, features.T)]
-            total = Trees(*shared.value).total(np.column_stack(bins).astype(np.uint8))
-            return np.clip(total / n_trees, low, high)
+            total = trees.total(np.column_stack(bins).astype(np.uint8))
+            return np.clip(total / settings.trees, low, high)
 
         return predict
 

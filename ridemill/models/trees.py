@@ -26,6 +26,7 @@ def grow_tree(
     sorted by that feature, so that running sums score every possible split at once.
     """
     n_features, n_cells = bins.shape
+    scale = 1 / max(np.abs(target).max(), 1)
     feature_starts = np.arange(n_features)[:, None] * n_cells
     order = by_bin[weight.take(by_bin) > 0].reshape(n_features, -1)
     nodes = np.zeros(2 * order.shape[1], NODE)
@@ -47,7 +48,7 @@ def grow_tree(
         left_residual = (w * (y - mean[owner])).cumsum(axis=1)
         sorted_bins = bins.take(order + feature_starts)
         next_bins = np.roll(sorted_bins, -1, axis=1)
-        gain = np.square(left_residual) / np.maximum(balance, 1)
+        gain = np.square(left_residual * scale) / np.maximum(balance, 1)
         gain *= (balance > 0) & (sorted_bins < next_bins)
 
         # Each node's best cut, with the threshold half way between the two bins.

@@ -34,6 +34,10 @@ def with_strict_names(bookings: DataFrame) -> DataFrame:
     return bookings.withColumnsRenamed(TABLE_TO_STRICT)
 
 
+def _booked_at() -> Column:
+    return at_time(read_date(F.col("date")), F.col("time"))
+
+
 def _in_bounds(name: str, bounds: Bounds) -> Column:
     text = F.col(name)
     return looks_numeric(text) & bounds.holds(text.try_cast("double"))
@@ -47,7 +51,7 @@ def trip_rules(bookings: DataFrame) -> dict[str, Column]:
     require_columns(bookings, REQUIRED_COLUMNS)
     status = F.col("booking_status") if "booking_status" in bookings.columns else F.lit("completed")
     rules = {
-        "bad_timestamp": F.isnotnull(at_time(read_date(F.col("date")), F.col("time"))),
+        "bad_timestamp": F.isnotnull(_booked_at()),
         "bad_distance": _in_bounds("ride_distance_km", DISTANCE_BOUNDS),
         "bad_value": _in_bounds("booking_value", FARE_BOUNDS),
         "bad_duration": _in_bounds("avg_ctat_min", DURATION_BOUNDS),
@@ -112,16 +116,17 @@ def with_fallback_ids(bookings: DataFrame, input_order: Sequence[str]) -> DataFr
     return numbered.withColumn("booking_id", F.col("booking_id").cast("string"))
 
 
-def with_trip_ids(trips: DataFrame, input_order: Sequence[str]) -> DataFrame:
-    """Number clean trips 1..n by time, booking id and input order: the same on every run."""
-    order = ["ts_exact", F.asc_nulls_last("booking_id"), *input_order]
-    return number_rows(trips, "trip_id", order)
-
-
 def staged_trips(bookings: DataFrame, input_order: Sequence[str]) -> DataFrame:
-    """The whole strict recipe. ``input_order`` names columns that order the records uniquely."""
-    require_columns(bookings, REQUIRED_COLUMNS)
-    return with_trip_ids(clean_trips(with_fallback_ids(bookings, input_order)), input_order)
+    """The whole strict recipe: clean trips, with a ``trip_id`` that is the same on every run.
+
+    Trips are numbered 1..n by time, booking id and ``input_order``, which names columns that
+    order the records uniquely. Typing comes last, because a sort computes its input twice.
+    """
+    is_clean = _all_of(*trip_rules(bookings).values())
+    trips = with_fallback_ids(bookings, input_order).where(is_clean)
+    keys = {"_moment": _booked_at(), "_id": present(F.col("booking_id"))}
+    order = ["_moment", F.asc_nulls_last("_id"), *input_order]
+    return typed_bookings(number_rows(trips.withColumns(keys), "trip_id", order).drop(*keys))
 
 
 def cleaning_funnel(bookings: DataFrame, by: str, input_order: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that fit demand models, forecast the next week, and judge forecasts."""
+"""Jobs that fit demand models, forecast the next week, and measure forecast errors."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ def demand_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the demand forest's prediction for every hour, and its accuracy on the test hours."""
     forest = fit_demand_forest(clean_trip_demand(spark, data_dir))
     _, mae, r2 = forest.accuracy
-    # A single test hour has no R squared of its own and is judged like constant counts.
+    # A single test hour has no R squared of its own and is scored like constant counts.
     figures = {"mae": F.lit(mae), "r2": F.lit(float(mae == 0) if r2 is None else r2)}
     return forest.scored.select("ts_hour", "trips", "is_test", "trips_pred").withColumns(figures)
 

@@ -84,7 +84,7 @@ def calendar(moment: str) -> str:
 COMPLETED = "lower(booking_status) = 'completed'"
 
 # The raw bookings with missing values as null, measures as numbers, and each rule's verdict.
-JUDGED_BOOKINGS = f"""(
+CHECKED_BOOKINGS = f"""(
     SELECT *,
         ts_exact IS NOT NULL AS has_timestamp,
         coalesce(ride_distance > 0 AND ride_distance <= 60, false) AS has_distance,
@@ -99,7 +99,7 @@ JUDGED_BOOKINGS = f"""(
             {each(TABLE_FIELDS, lambda name: number(name) if name in MEASURES else present(name))}
         FROM bookings_raw))"""
 
-CLEAN_TRIPS = f"(SELECT * FROM {JUDGED_BOOKINGS} WHERE is_clean)"
+CLEAN_TRIPS = f"(SELECT * FROM {CHECKED_BOOKINGS} WHERE is_clean)"
 
 # The staged bookings with their timestamp and name keys.
 KEYED_STAGING = f"""(

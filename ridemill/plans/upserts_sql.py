@@ -1,6 +1,6 @@
 """What the tables hold once all deliveries are merged, in DuckDB's SQL."""
 
-from ridemill.plans.terms_sql import JUDGED_BOOKINGS, each, finite
+from ridemill.plans.terms_sql import CHECKED_BOOKINGS, each, finite
 
 _NEWEST_FIRST = "ORDER BY run_no DESC NULLS LAST, write_id DESC"
 _MEASURES = ("ride_distance_km", "booking_value", "avg_ctat_min")
@@ -37,6 +37,6 @@ NEWEST_PREDICTION_COLUMNS = f"""
 CURRENT_BOOKINGS = f"""
     SELECT booking_id, row_id, received_at, booking_status, ts_exact, booking_value,
         count(*) OVER (PARTITION BY booking_id) AS n_versions
-    FROM {JUDGED_BOOKINGS} WHERE booking_id IS NOT NULL
+    FROM {CHECKED_BOOKINGS} WHERE booking_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY booking_id
                                ORDER BY received_at DESC, row_id DESC) = 1"""

@@ -1,7 +1,7 @@
 """What the jobs of the strict recipe return, in DuckDB's SQL."""
 
 from ridemill.fields import LABELS, MEASURES, TABLE_TO_STRICT
-from ridemill.plans.terms_sql import CLEAN_TRIPS, JUDGED_BOOKINGS, calendar, date, stripped, time
+from ridemill.plans.terms_sql import CHECKED_BOOKINGS, CLEAN_TRIPS, calendar, date, stripped, time
 
 _TIME_COLUMNS = f"""ts_exact, date_trunc('hour', ts_exact) AS ts_hour,
     {calendar("ts_exact")}, year(ts_exact)::INT AS year"""
@@ -29,7 +29,7 @@ REJECTED_BOOKINGS = f"""
              ELSE 'not_completed' END AS reason,
         5 - has_timestamp::INT - has_distance::INT - has_value::INT - has_duration::INT
           - is_completed::INT AS rules_failed
-    FROM {JUDGED_BOOKINGS} WHERE NOT is_clean"""
+    FROM {CHECKED_BOOKINGS} WHERE NOT is_clean"""
 
 FUNNEL_BY_FILE = f"""
     SELECT source_file, count(*) AS rows_read,
@@ -38,5 +38,5 @@ FUNNEL_BY_FILE = f"""
             AS within_bounds,
         count(*) FILTER (is_clean) AS rows_kept,
         count(*) FILTER (row_id > first_row_id) AS n_repeats
-    FROM (SELECT *, min(row_id) OVER (PARTITION BY content) AS first_row_id FROM {JUDGED_BOOKINGS})
+    FROM (SELECT *, min(row_id) OVER (PARTITION BY content) AS first_row_id FROM {CHECKED_BOOKINGS})
     GROUP BY source_file"""

@@ -50,7 +50,10 @@ class Snapshot:
         return name in self._tables
 
     def folders(self, name: str, like: DataFrame | None = None) -> list[str]:
-        """The table's Parquet folders; with ``like``, only those in the buckets of its rows."""
+        """The table's Parquet folders; with ``like``, only those in the buckets of its rows.
+
+        They are relative to the store, so that it can be moved. Only adopted ones are full URIs.
+        """
         buckets = self._table(name)["bucket_by_folder"]
         if like is None or all(bucket is None for bucket in buckets.values()):
             return list(buckets)
@@ -61,8 +64,9 @@ class Snapshot:
         """The rows of the table, or of some of its folders. Later commits do not change them."""
         folders = self.folders(name) if folders is None else folders
         if not folders:
-            return self.spark.createDataFrame([], self._schema(name)).limit(0)
-        return self.spark.read.schema(self._schema(name)).parquet(*folders)
+            return self.spark.range(0).select().to(self._schema(name)).limit(0)
+        paths = [folder if ":" in folder else f"{self._folder.uri}/{folder}" for folder in folders]
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)
 
     def _table(self, name: str) -> dict:
         if not self.has(name):
@@ -115,14 +119,18 @@ class Transaction(Snapshot):
         buckets = table["bucket_by_folder"]
         if table["bucket_by"] is None:
             _write(rows.to(schema), path)
-            buckets[path] = None
+            buckets[part] = None
         else:
             _write(rows.to(schema).withColumn(_BUCKET, self._bucket(name)), path, _BUCKET)
             for child in self._folder.names(f"{part}/{_BUCKET}=*"):
-                buckets[f"{path}/{child}"] = int(child.partition("=")[2])
+                buckets[f"{part}/{child}"] = int(child.partition("=")[2])
         for folder in instead_of:
             del buckets[folder]
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table in files of a good size, as is due after many small appends."""
+        self.append(name, self.read(name).hint("rebalance"), instead_of=self.folders(name))
+
     def commit(self) -> None:
         """Publish every change with one rename."""
         version = self.version + 1

@@ -1,7 +1,7 @@
 """What the booking streams have written once all input has arrived, in DuckDB's SQL."""
 
 from ridemill.fields import FLAGS, MEASURES, TEXT_FIELDS
-from ridemill.plans.terms_sql import JUDGED_BOOKINGS, KEYED_STAGING, each, finite
+from ridemill.plans.terms_sql import CHECKED_BOOKINGS, KEYED_STAGING, each, finite
 from ridemill.plans.validation_sql import STAGED_CLEAN_TRIPS
 
 STREAMED_CLEAN_TRIPS = f"""
@@ -30,4 +30,4 @@ KEYED_FACTS = f"""
 SCORABLE_BOOKINGS = f"""
     SELECT row_id, ts_exact, ride_distance AS ride_distance_km, booking_value,
         avg_ctat AS avg_ctat_min
-    FROM {JUDGED_BOOKINGS} WHERE has_timestamp AND has_distance"""
+    FROM {CHECKED_BOOKINGS} WHERE has_timestamp AND has_distance"""

@@ -28,7 +28,7 @@ NEWEST_FORECASTS = ZONE_FORECAST._replace(name="newest_zone_forecasts")
 def count_hourly_trips(raw: DataFrame) -> StreamJob:
     """Keep the hourly count of clean trips up to date, upserting the hours that change."""
     counts = series.clean_trip_series(strict.clean_trips(strict.with_strict_names(raw)))
-    return StreamJob("hourly_trips", counts.drop("series"), HOURLY_TRIPS.upsert, "update")
+    return StreamJob("hourly_trips", counts.drop("series"), HOURLY_TRIPS.upsert, counts_hours=True)
 
 
 def track_zone_tails(staged: DataFrame) -> StreamJob:
@@ -65,7 +65,7 @@ def refresh_forecast(facts: DataFrame) -> StreamJob:
         forecast = ridge.forecast_directly(history, ridge.fit_per_series(history))
         LIVE_FORECAST.upsert(transaction, forecast.select("ts_hour", "trips_pred"))
 
-    return StreamJob("live_forecast", series.fact_series(facts), refresh, "update")
+    return StreamJob("live_forecast", series.fact_series(facts), refresh, counts_hours=True)
 
 
 def coming_week(snapshot: Snapshot) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from ridemill.session import preferring
+from ridemill.session import overriding, preferring
 from ridemill.sources.folder import Folder
 from ridemill.sources.store import Store, Transaction
 from ridemill.sources.tables import SCHEMAS
@@ -18,6 +18,9 @@ from ridemill.sources.tables import SCHEMAS
 _ANY_AGE = "36500d"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A state of one row per hour stays small, while each of its partitions writes files every batch.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def _watch(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
@@ -48,13 +51,14 @@ class StreamJob(NamedTuple):
     """A stream, and how each of its batches changes a store.
 
     A batch's changes and its number are committed together. Spark may hand a batch over again
-    after a stop; it is then recognized and skipped.
+    after a stop; it is then recognized and skipped. With ``counts_hours``, the stream is a running
+    count per hour, and its batches hold the hours that changed.
     """
 
     name: str
     rows: DataFrame
     apply_batch: Callable[[Transaction, DataFrame], None]
-    output_mode: str = "append"
+    counts_hours: bool = False
 
     def start(self, store: Store, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input is used up."""
@@ -72,9 +76,10 @@ class StreamJob(NamedTuple):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # Left alone, Spark starts a task of its own to look up each file of a batch.
         listing = {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}
-        with preferring(store.spark, listing):
+        state = _FEW_STATE_PARTITIONS if self.counts_hours else {}
+        with preferring(store.spark, listing), overriding(store.spark, state):
             return (
-                self.rows.writeStream.outputMode(self.output_mode)
+                self.rows.writeStream.outputMode("update" if self.counts_hours else "append")
                 .option("checkpointLocation", f"{store.location}/_streams/{self.name}")
                 .foreachBatch(commit)
                 .trigger(**trigger)

@@ -96,6 +96,12 @@ def test_the_prediction_table_agrees_with_the_trees(spark, sample):
     assert looked_up[:, -1] == pytest.approx(forest.predictor("y")(looked_up[:, :-1]))
 
 
+def test_an_absurd_target_gives_no_missing_predictions(spark, sample):
+    train, x, _ = sample
+    absurd = train.limit(2).withColumn("y", F.lit(1e300))
+    assert np.isfinite(predictions(train.union(absurd), x)).all()
+
+
 def test_rare_large_values_keep_bins_of_their_own(spark):
     counts = F.when(F.col("id") < 99_000, F.col("id") % 2).otherwise(F.col("id") - 98_000)
     cuts = choose_cuts(spark.range(100_000).select(counts.alias("n")), ["n"], bins=16)["n"]

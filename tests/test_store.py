@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -46,6 +47,16 @@ def test_appending_aligns_by_name_and_refuses_other_columns(spark, store):
     assert_same_rows(store.read("t").collect(), [(1, 2), (None, 4)])
 
 
+def test_a_store_can_be_compacted_and_copied(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        for start in range(3):
+            transaction.append("t", spark.range(start, 9, 3))
+        transaction.compact("t")
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy"))).read("t")
+    assert ["/copy/" in path for path in copy.inputFiles()] == [True]
+    assert sorted(row.id for row in copy.collect()) == list(range(9))
+
+
 def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, store):
     table = KeyedTable("t", ["id"], bucket_by="id div 10")
     with store.transaction() as first:

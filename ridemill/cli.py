@@ -66,7 +66,7 @@ def _stream_job(arguments: argparse.Namespace, store: Store) -> StreamJob:
 
 def _run_stream(arguments: argparse.Namespace) -> None:
     store = Store(build_session(), arguments.output)
-    _stream_job(arguments, store).start(store, arguments.every).awaitTermination()
+    _stream_job(arguments, store).run(store, arguments.every)
 
 
 def _publish(arguments: argparse.Namespace) -> None:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # Stricter than a cast, which would also accept "7d", "inf" and hexadecimal floats.
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
+# A number without an exponent, and with few enough digits to be finite.
+_AMOUNT = r"\A-?(?=\.?\d)0*+\d{0,308}+(?:\.\d*+)?\z"
+
 
 class Bounds(NamedTuple):
     """The plausible range of a measure. The upper end always belongs to it."""
@@ -52,8 +55,7 @@ def read_money(text: Column, decimal_mark: str = ".") -> Column:
         raise ValueError(f"The decimal mark must be a point or a comma, not {decimal_mark!r}")
     kept = F.regexp_replace(text, rf"[^\d{decimal_mark}-]++", "")
     pointed = kept if decimal_mark == "." else F.replace(kept, F.lit(","), F.lit("."))
-    amount = F.regexp_substr(pointed, F.lit(_NUMBER)).try_cast("double")
-    return F.nullif(F.nullif(amount, F.lit(math.inf)), F.lit(-math.inf))
+    return F.get(F.regexp_extract_all(pointed, F.lit(_AMOUNT), 0), 0).try_cast("double")
 
 
 def zero_to_null(value: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -27,14 +25,9 @@ QUOTE_MARKS = "\"'“”‘’"
 _SPACES = r"\t-\r\x{85}\p{Z}"
 
 
-def is_one_of(text: Column, words: Iterable[str]) -> Column:
-    """Like ``isin``, with the words as one constant, which keeps wide plans quick to build."""
-    return F.array_contains(F.split(F.lit("\n".join(words)), "\n"), text)
-
-
 def present(text: Column) -> Column:
     """The text as written, or null if it is a missing marker."""
-    return F.when(is_one_of(text, MISSING_MARKERS), None).otherwise(text)
+    return F.when(text.isin(*MISSING_MARKERS), None).otherwise(text)
 
 
 def _starts_visibly(text: Column) -> Column:

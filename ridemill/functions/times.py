@@ -27,20 +27,25 @@ def read_date(text: Column) -> Column:
     )
 
 
-def _on_epoch_day(time_text: Column, require_seconds: bool = False) -> Column:
-    pattern = rf"\A{_HOUR_MINUTE}{_SECOND}{'' if require_seconds else '?'}\z"
-    moment = F.concat(F.lit("1970-01-01 "), time_text).try_cast("timestamp_ntz")
-    return F.when(time_text.rlike(pattern), moment)
+def _is_time(text: Column, require_seconds: bool = False) -> Column:
+    return text.rlike(rf"\A{_HOUR_MINUTE}{_SECOND}{'' if require_seconds else '?'}\z")
+
+
+def _on_epoch_day(time_text: Column) -> Column:
+    return F.concat(F.lit("1970-01-01 "), time_text).try_cast("timestamp_ntz")
 
 
 def read_time(text: Column, require_seconds: bool = False) -> Column:
     """A time written ``H:M:S`` or ``H:M`` as ``HH:mm:ss``, else null."""
-    return F.substring(_on_epoch_day(text, require_seconds).cast("string"), 12, 8)
+    rewritten = F.substring(_on_epoch_day(text).cast("string"), 12, 8)
+    padded = F.when(F.octet_length(text) == 8, text).otherwise(rewritten)
+    return F.when(_is_time(text, require_seconds), padded)
 
 
 def at_time(date: Column, time_text: Column) -> Column:
     """The timestamp of a date and a written time; null if either is null or unreadable."""
-    return F.timestamp_add("DAY", F.unix_date(date), _on_epoch_day(time_text))
+    moment = F.timestamp_add("DAY", F.unix_date(date), _on_epoch_day(time_text))
+    return F.when(_is_time(time_text), moment)
 
 
 def read_timestamp(text: Column) -> Column:

@@ -10,17 +10,10 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.names import column
 from ridemill.functions.numbers import read_money, read_number
-from ridemill.functions.text import (
-    FALSE_WORDS,
-    NULL_WORDS,
-    TRUE_WORDS,
-    clean_text,
-    is_one_of,
-    read_boolean,
-)
+from ridemill.functions.text import FALSE_WORDS, NULL_WORDS, TRUE_WORDS, clean_text, read_boolean
 from ridemill.functions.times import read_time, read_timestamp
 from ridemill.operators.joins import lookup
-from ridemill.operators.profiling import first_values, melt
+from ridemill.operators.profiling import filled_values, first_values, with_every_column
 from ridemill.operators.repair import WHOLE_TOLERANCE
 from ridemill.scratch import checkpoint
 
@@ -80,6 +73,7 @@ def infer_types(
     The first that fits wins: ``time`` or ``timestamp`` by the column's name; numeric if every
     value is a number; numeric money by the first values in ``order_by``; ``boolean`` if every
     value is a yes/no word; else ``string``. Numeric is ``bigint`` if all numbers are whole.
+    A group of ``by`` gets no row for a column in which it has no value.
     """
     name, cleaned = F.col("column_name"), F.col("cleaned")
 
@@ -89,9 +83,11 @@ def infer_types(
     def as_money(mark: str) -> Column:
         return F.when(cleaned.contains(mark), read_money(cleaned, mark))
 
-    values = melt(rows, names, by).withColumns(
+    values = filled_values(rows, names, by).withColumns(
         {"cleaned": clean_text(F.col("value")), "number": read_number(F.col("value"))}
     )
+    if not by:
+        values = with_every_column(values, names)
     evidence = (
         values.unionByName(_money_share(rows, names, order_by, by), allowMissingColumns=True)
         .groupBy(*by, "column_name")
@@ -99,7 +95,7 @@ def infer_types(
             F.count(cleaned).alias("n_values"),
             F.count("number").alias("n_numbers"),
             F.avg("sampled_money").alias("money_share"),
-            F.bool_and(is_one_of(cleaned, TRUE_WORDS + FALSE_WORDS + NULL_WORDS)).alias("yes_no"),
+            F.bool_and(cleaned.isin(*TRUE_WORDS, *FALSE_WORDS, *NULL_WORDS)).alias("yes_no"),
             _decimal_mark(cleaned).alias("mark"),
             has_fraction(F.col("number")).alias("plain_fraction"),
             has_fraction(as_money(".")).alias("point_fraction"),
@@ -134,7 +130,7 @@ def _agreed_types(types: DataFrame) -> dict[str, str]:
     """One type per column: that of the sources holding over 60% of its values, else string."""
     kind = F.replace(F.col("inferred_type"), F.lit("bigint"), F.lit("double"))
     votes = types.groupBy("column_name", kind.alias("kind")).agg(F.sum("n_values").alias("votes"))
-    is_clear = (F.max("votes") > F.sum("votes") * MAJORITY) | (F.count("*") == 1)
+    is_clear = F.max("votes") > F.sum("votes") * MAJORITY
     winner = F.when(is_clear, F.max_by("kind", "votes")).otherwise("string")
     return dict(votes.groupBy("column_name").agg(winner).collect())
 
@@ -146,7 +142,7 @@ def convert_by_source(
 
     Types are inferred for each ``source`` on its own, so one file may write ``1,234.50`` and
     the next ``1.234,50``. The table then takes the type that most of a column's values have, so
-    a few odd files cannot turn a column of numbers into text.
+    a few odd files cannot turn a column of numbers into text. An empty column counts as numeric.
     """
     types = checkpoint(infer_types(rows, names, order_by, by=[source]))
 
@@ -166,9 +162,10 @@ def convert_by_source(
         .agg(columns_with(".").alias("_point_money"), columns_with(",").alias("_comma_money"))
     )
     fixed = {"time": read_exact_time, "timestamp": read_timestamp, "boolean": read_boolean}
+    kinds = dict.fromkeys(names, "double") | _agreed_types(types)
     readers = {
         name: fixed.get(kind) or number_reader(name)
-        for name, kind in _agreed_types(types).items()
+        for name, kind in kinds.items()
         if kind != "string"
     }
     cleaned = clean_columns(lookup(rows, money, source), names)

@@ -26,6 +26,13 @@ def filled_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (
     return melt(rows, names, keep).where(F.isnotnull(filled(F.col("value"))))
 
 
+def with_every_column(melted: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add an all-null row per name, so that grouping by ``column_name`` misses no empty column."""
+    one_row = melted.sparkSession.range(1, numPartitions=1)
+    labels = one_row.select(F.explode(F.lit(list(names))).alias("column_name"))
+    return melted.unionByName(labels, allowMissingColumns=True)
+
+
 def column_counts(rows: DataFrame, names: Sequence[str], raw_text: bool = False) -> DataFrame:
     """Per text column: ``non_null``, ``n_null``, ``null_pct`` and the exact ``n_unique``.
 
@@ -35,17 +42,15 @@ def column_counts(rows: DataFrame, names: Sequence[str], raw_text: bool = False)
     counts = melt(rows, names).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     if raw_text:
         counts = counts.withColumn("value", filled(F.col("value")))
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(names))).alias("column_name"), F.lit(0).alias("n")
-    )
-    n_null = F.sum(F.when(F.isnull("value"), F.col("n")))
+    n_rows = F.zeroifnull(F.sum("n"))
+    n_null = F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("n"))))
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        with_every_column(counts, names)
         .groupBy("column_name")
         .agg(
-            (F.sum("n") - n_null).alias("non_null"),
+            (n_rows - n_null).alias("non_null"),
             n_null.alias("n_null"),
-            percentage(n_null, F.sum("n")).alias("null_pct"),
+            percentage(n_null, n_rows).alias("null_pct"),
             F.count("value").alias("n_unique"),
         )
     )

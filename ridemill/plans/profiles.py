@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.fields import MEASURES, TABLE_FIELDS, TEXT_FIELDS, UNKNOWN
 from ridemill.functions.numbers import finite, read_number
 from ridemill.functions.text import filled, name_key
 from ridemill.operators import profiling, sketches
-from ridemill.operators.inference import convert
 from ridemill.operators.ranking import first_ranked
 from ridemill.operators.repair import CLIP_HIGH, CLIP_LOW
 from ridemill.operators.series import CITY, fact_series
@@ -92,31 +91,34 @@ def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100
 @job
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed in one scan: exact missing counts, distinct counts to about 1%."""
-
-    def counts(hashes: Column) -> list[Column]:
-        return [
-            F.count(hashes).alias("non_null"),
-            (F.count("*") - F.count(hashes)).alias("n_null"),
-            sketches.distinct_estimate(hashes, precision_bits=14).alias("approx_unique"),
-        ]
-
-    raw = _raw(spark, data_dir)
-    hashes = convert(raw, dict.fromkeys(TABLE_FIELDS, lambda text: sketches.hashed(filled(text))))
-    return sketches.per_column(hashes, TABLE_FIELDS, counts)
+    values = profiling.melt(_raw(spark, data_dir), TABLE_FIELDS)
+    hashes = values.select(
+        "column_name", F.lit(1).alias("seen"), sketches.hashed(filled(F.col("value"))).alias("hash")
+    )
+    return (
+        profiling.with_every_column(hashes, TABLE_FIELDS)
+        .groupBy("column_name")
+        .agg(
+            F.count("hash").alias("non_null"),
+            (F.count("seen") - F.count("hash")).alias("n_null"),
+            sketches.distinct_estimate(F.col("hash"), precision_bits=14).alias("approx_unique"),
+        )
+    )
 
 
 @job
 def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw measure's clipping limits and median, to within 0.01% of the ranks."""
-
-    def limits(value: Column) -> list[Column]:
-        quantiles = {"p01": CLIP_LOW, "p50": 0.5, "p99": CLIP_HIGH}
-        estimates = sketches.quantile_estimates(value, quantiles, rank_error=0.0001)
-        return [F.count(value).alias("n_values"), *estimates]
-
-    raw = convert(_raw(spark, data_dir), dict.fromkeys(MEASURES, read_number))
-    profiles = sketches.per_column(raw, MEASURES, limits)
-    return profiles.withColumnRenamed("column_name", "measure_name")
+    value, quantiles = F.col("value"), {"p01": CLIP_LOW, "p50": 0.5, "p99": CLIP_HIGH}
+    texts = profiling.melt(_raw(spark, data_dir), MEASURES)
+    return (
+        profiling.with_every_column(texts.withColumn("value", read_number(value)), MEASURES)
+        .groupBy(F.col("column_name").alias("measure_name"))
+        .agg(
+            F.count(value).alias("n_values"),
+            *sketches.quantile_estimates(value, quantiles, rank_error=0.0001),
+        )
+    )
 
 
 @job

@@ -74,10 +74,7 @@ class StreamJob(NamedTuple):
                 transaction.properties[progress] = batch_no
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Left alone, Spark starts a task of its own to look up each file of a batch.
-        listing = {_LISTING_TASKS: str(store.spark.sparkContext.defaultParallelism)}
-        state = _FEW_STATE_PARTITIONS if self.counts_hours else {}
-        with preferring(store.spark, listing), overriding(store.spark, state):
+        with overriding(store.spark, _FEW_STATE_PARTITIONS if self.counts_hours else {}):
             return (
                 self.rows.writeStream.outputMode("update" if self.counts_hours else "append")
                 .option("checkpointLocation", f"{store.location}/_streams/{self.name}")
@@ -86,6 +83,9 @@ class StreamJob(NamedTuple):
                 .start()
             )
 
-    def catch_up(self, store: Store) -> None:
-        """Process all that has arrived since the last run, and return."""
-        self.start(store).awaitTermination()
+    def run(self, store: Store, every: str | None = None) -> None:
+        """``start`` and wait. Without ``every``, that is to process what has arrived and return."""
+        # Left alone, Spark starts a task of its own to look up each file of a batch.
+        cores = store.spark.sparkContext.defaultParallelism
+        with preferring(store.spark, {_LISTING_TASKS: str(cores)}):
+            self.start(store, every).awaitTermination()

@@ -27,15 +27,15 @@ from tests.test_csv import FILES
 def run_with_stops(job, store, deliver) -> None:
     """The second batch dies before its commit; the third after it, before Spark notes that."""
     deliver(0)
-    job.catch_up(store)
+    job.run(store)
     deliver(1)
     with stopped_at_commit(1):
-        job.catch_up(store)
-    job.catch_up(store)
+        job.run(store)
+    job.run(store)
     deliver(2)
     with stopped_at_commit(1, published=True):
-        job.catch_up(store)
-    job.catch_up(store)
+        job.run(store)
+    job.run(store)
 
 
 @pytest.fixture

@@ -25,8 +25,9 @@ from ridemill.operators.series import (
 from ridemill.plans.demand import by_zone, clean_trip_demand, warehouse_demand, zone_demand
 from ridemill.plans.registry import job
 from ridemill.scratch import checkpoint
+from ridemill.session import together
 from ridemill.sources.keyed import KeyedTable, by_month
-from ridemill.sources.store import Store
+from ridemill.sources.store import Store, Transaction
 from ridemill.sources.tables import read_table
 
 FOREST_FORECAST = KeyedTable("hourly_demand_pred", ["ts_hour"])
@@ -34,13 +35,14 @@ RIDGE_FORECAST = KeyedTable("hourly_demand_forecast", ["ts_hour"])
 ZONE_FORECAST = KeyedTable("zone_demand_forecast", ["zone_name", "ts_hour"], by_month("ts_hour"))
 
 
-def publish_forest_forecast(series: DataFrame, store: Store) -> tuple[DataFrame, Accuracy]:
+def publish_forest_forecast(
+    series: DataFrame, transaction: Transaction
+) -> tuple[DataFrame, Accuracy]:
     """Fit the forest on one series, and upsert its recursive forecast of the next week."""
     series = checkpoint(series)
     forest = fit_demand_forest(series)
     forecast = checkpoint(forecast_recursively(series, forest.predict).drop("series"))
-    with store.transaction() as transaction:
-        FOREST_FORECAST.upsert(transaction, forecast.drop("step"))
+    FOREST_FORECAST.upsert(transaction, forecast.drop("step"))
     return forecast, forest.accuracy
 
 
@@ -57,14 +59,15 @@ def _training_accuracy(series: DataFrame, model: DataFrame) -> Accuracy:
     return report_accuracy(fitted, {"demand": ("trips", "trips_pred")}, "training")["demand"]
 
 
-def publish_ridge_forecast(series: DataFrame, store: Store) -> tuple[DataFrame, Accuracy]:
+def publish_ridge_forecast(
+    series: DataFrame, transaction: Transaction
+) -> tuple[DataFrame, Accuracy]:
     """Fit the ridge model on one series, and upsert its forecast as whole numbers of trips."""
     series = checkpoint(series)
     model = _fit_ridge(series)
     forecast = checkpoint(ridge.forecast_directly(series, model).drop("series", "alpha"))
     whole_trips = F.floor("trips_pred").cast("int").alias("trips_pred")
-    with store.transaction() as transaction:
-        RIDGE_FORECAST.upsert(transaction, forecast.select("ts_hour", whole_trips))
+    RIDGE_FORECAST.upsert(transaction, forecast.select("ts_hour", whole_trips))
     return forecast, _training_accuracy(series, model)
 
 
@@ -80,7 +83,9 @@ def forecast_demand_forest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Forecast the city's next week hour by hour with a random forest, and upsert the forecast."""
-    return publish_forest_forecast(clean_trip_demand(spark, data_dir), Store(spark, output))[0]
+    with Store(spark, output).transaction() as transaction:
+        forecast, _ = publish_forest_forecast(clean_trip_demand(spark, data_dir), transaction)
+    return forecast
 
 
 @job
@@ -99,7 +104,8 @@ def forecast_demand_ridge(
 ) -> DataFrame:
     """Forecast the warehouse's next week at once with ridge, and upsert whole trip counts."""
     store = Store(spark, output)
-    forecast, _ = publish_ridge_forecast(warehouse_demand(spark, data_dir), store)
+    with store.transaction() as transaction:
+        forecast, _ = publish_ridge_forecast(warehouse_demand(spark, data_dir), transaction)
     stored = store.read(RIDGE_FORECAST.name).withColumnRenamed("trips_pred", "trips_stored")
     return forecast.join(stored, "ts_hour")
 
@@ -168,8 +174,9 @@ def backtest_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     series = checkpoint(warehouse_demand(spark, data_dir))
     cutoff = series.agg(add_hours(F.max("ts_hour"), -WEEK)).scalar()
     history = checkpoint(series.where(F.col("ts_hour") <= cutoff))
-    direct = ridge.forecast_directly(history, _fit_ridge(history))
-    recursive = forecast_recursively(history, fit_demand_forest(history).predict)
+    model, forest = together(spark, lambda: _fit_ridge(history), lambda: fit_demand_forest(history))
+    direct = ridge.forecast_directly(history, model)
+    recursive = forecast_recursively(history, forest.predict)
     a_week_on = history.withColumn("ts_hour", add_hours(F.col("ts_hour"), WEEK))
 
     compared = checkpoint(

@@ -90,10 +90,10 @@ def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = No
     lineage = [*csv.origin, *POSITION]
     names = [name for name in records.columns if name not in lineage]
     typed, types = inference.convert_by_source(checkpoint(records), names, "file_path", POSITION)
+    staging = _repaired(typed.drop(*lineage))
     with Store(spark, output).transaction() as transaction:
-        transaction.replace(COLUMN_TYPES, types)
-        transaction.replace(MALFORMED, csv.malformed())
-        return transaction.replace(STAGING, _repaired(typed.drop(*lineage)))
+        transaction.replace_all({STAGING: staging, COLUMN_TYPES: types, MALFORMED: csv.malformed()})
+    return transaction.read(STAGING)
 
 
 @job

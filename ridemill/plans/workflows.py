@@ -1,7 +1,7 @@
 """The two end-to-end runs, from a folder of delivered files to published predictions.
 
-Every step commits on its own and gives the same keys when it is repeated, so a run that was
-stopped is simply started again.
+Each run makes two commits: the cleaned data, and then everything the models produce. Both give
+the same keys when they are repeated, so a run that was stopped is simply started again.
 """
 
 from __future__ import annotations
@@ -23,17 +23,24 @@ from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
 from ridemill.plans.registry import job
 from ridemill.plans.repairs import repaired_bookings
 from ridemill.plans.validation import STAGING, stage_clean_trips
-from ridemill.plans.warehouse import DEMAND_VIEW, DIMENSIONS, FACTS, TIMES, rebuild_star
+from ridemill.plans.warehouse import (
+    DEMAND_VIEW,
+    DIMENSIONS,
+    FACTS,
+    TIMES,
+    rebuild_star,
+    register_views,
+)
+from ridemill.session import together
 from ridemill.sources.csv import POSITION
-from ridemill.sources.store import Store
+from ridemill.sources.store import Store, Transaction
 
 QUALITY_REPORT = "staging_quality"
 ACCURACY = "model_accuracy"
 
 
-def _record_accuracy(store: Store, accuracy: Mapping[str, Accuracy]) -> None:
-    with store.transaction() as transaction:
-        transaction.properties[ACCURACY] = {name: each._asdict() for name, each in accuracy.items()}
+def _record_accuracy(transaction: Transaction, accuracy: Mapping[str, Accuracy]) -> None:
+    transaction.properties[ACCURACY] = {name: each._asdict() for name, each in accuracy.items()}
 
 
 def _stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -50,10 +57,15 @@ def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None)
     store = Store(spark, output)
     csv = open_csv_files(spark, folder, recursive=False)
     staged = stage_clean_trips(all_columns(csv, strict_name), [*csv.origin, *POSITION], store)
-    store.replace(MALFORMED, csv.malformed())
-    _, demand = forecasts.publish_forest_forecast(clean_trip_series(staged), store)
-    accuracy = {"demand": demand, **predictions.publish_clean_trip_predictions(staged, store)}
-    _record_accuracy(store, accuracy)
+    with store.transaction() as transaction:
+        (_, demand), trips, _ = together(
+            spark,
+            lambda: forecasts.publish_forest_forecast(clean_trip_series(staged), transaction),
+            lambda: predictions.publish_clean_trip_predictions(staged, transaction),
+            lambda: transaction.replace(MALFORMED, csv.malformed()),
+        )
+        accuracy = {"demand": demand, **trips}
+        _record_accuracy(transaction, accuracy)
 
     def summary(name: str, table: str, moment: str) -> DataFrame:
         _, mae, r2 = accuracy.get(name, Accuracy())
@@ -90,14 +102,22 @@ def run_warehouse_workflow(
     records = all_columns(csv, generic_name, GENERIC_FIELDS).drop(*csv.origin, *POSITION)
     with store.transaction() as transaction:
         staged = transaction.replace(STAGING, repaired_bookings(records))
-        transaction.replace(QUALITY_REPORT, quality_report(staged))
-        transaction.replace(MALFORMED, csv.malformed())
-
-    warehouse = rebuild_star(staged.select(*GENERIC_FIELDS), store, stable_ids=True)
-    facts, times = warehouse.read(FACTS), warehouse.read(TIMES)
-    _, demand = forecasts.publish_ridge_forecast(fact_series(facts), store)
-    _, trips = predictions.publish_warehouse_predictions(facts, times, store)
-    _record_accuracy(store, {"demand": demand, **trips})
+        together(
+            spark,
+            lambda: rebuild_star(staged.select(*GENERIC_FIELDS), transaction, stable_ids=True),
+            lambda: transaction.replace(QUALITY_REPORT, quality_report(staged)),
+            lambda: transaction.replace(MALFORMED, csv.malformed()),
+        )
+    register_views(store.snapshot())
+
+    with store.transaction() as transaction:
+        facts, times = transaction.read(FACTS), transaction.read(TIMES)
+        (_, demand), (_, trips) = together(
+            spark,
+            lambda: forecasts.publish_ridge_forecast(fact_series(facts), transaction),
+            lambda: predictions.publish_warehouse_predictions(facts, times, transaction),
+        )
+        _record_accuracy(transaction, {"demand": demand, **trips})
 
     published = store.snapshot()
     keyed = (forecasts.RIDGE_FORECAST.name, predictions.TRIP_PREDICTIONS.name)

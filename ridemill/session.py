@@ -1,10 +1,13 @@
-"""The Spark session that the command line uses. The library itself works in any session."""
+"""Starting a session, and getting the most out of any session that the library is given."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The JVM never compiles a method of over 8,000 bytes, yet Spark by default fuses a stage into
@@ -56,3 +59,14 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> AbstractCont
     """Like ``overriding``, but leave alone what the session sets itself."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     return overriding(spark, {name: settings[name] for name in unset})
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that each one's small stages leave no executor idle.
+
+    Returns their results in order. If steps fail, all still end, and the first error is raised.
+    """
+    in_this_job = inheritable_thread_target(spark)
+    with preferring(spark, COMPILABLE_STAGES), ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(in_this_job(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

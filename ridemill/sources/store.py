@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ridemill.errors import ConcurrentWriteError
 from ridemill.scratch import scratch_folder
-from ridemill.session import COMPILABLE_STAGES, preferring
+from ridemill.session import COMPILABLE_STAGES, preferring, together
 from ridemill.sources.folder import Folder
 
 MAX_BUCKETS = 1024
@@ -81,7 +82,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes to any number of tables. It reads its own writes; nobody else does yet."""
+    """Changes to any number of tables. It reads its own writes; nobody else does yet.
+
+    Threads may share a transaction as long as they change different tables.
+    """
 
     def create(self, name: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Start an empty table, in place of any that has this name.
@@ -106,6 +110,14 @@ class Transaction(Snapshot):
         self.append(name, rows)
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``replace`` several tables at the same time."""
+        together(self.spark, *(partial(self.replace, *table) for table in tables.items()))
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``append`` to several tables at the same time."""
+        together(self.spark, *(partial(self.append, *table) for table in tables.items()))
+
     def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if absent, and let go of the folders ``instead_of``."""
         if not self.has(name):

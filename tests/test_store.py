@@ -86,14 +86,16 @@ def test_merges_survive_a_stop_and_a_repeat(spark, sample_dir, store, job, table
 
 def test_a_star_that_breaks_its_rules_is_not_published(spark, small_dir, store, monkeypatch):
     staging = strict.clean_trips(validation.raw_bookings(spark, small_dir))
-    built = warehouse.rebuild_star(staging, store)
-    assert built.read(warehouse.FACTS).where("duration_min > 0").count() == staging.count()
-    assert spark.table(warehouse.DEMAND_VIEW).agg(F.sum("bookings")).first()[0] <= staging.count()
+    with store.transaction() as transaction:
+        warehouse.rebuild_star(staging, transaction)
+    warehouse.register_views(store.snapshot())
+    assert spark.table(warehouse.FACTS).where("duration_min > 0").count() == staging.count()
+    assert spark.table(warehouse.DEMAND_VIEW).agg(F.sum("trips")).first()[0] == staging.count()
 
     monkeypatch.setattr(star, "time_id", lambda moment: F.year(moment).cast("bigint"))
-    with pytest.raises(ConstraintViolationError, match="primary_key"):
-        warehouse.rebuild_star(staging, store)
-    assert store.snapshot().version == built.version
+    with pytest.raises(ConstraintViolationError, match="primary_key"), store.transaction() as again:
+        warehouse.rebuild_star(staging, again)
+    assert store.snapshot().version == 1
 
 
 def test_increments_load_each_booking_once_and_keep_all_ids(spark, tables, store):

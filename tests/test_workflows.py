@@ -39,7 +39,7 @@ def test_the_batch_run_can_be_stopped_and_repeated(spark, tmp_path, store):
         "sub/ignored.csv": csv_file(HEADER, booking_lines()),
     }
     folder = write_files(tmp_path / "in", files)
-    with stopped_at_commit(4):
+    with stopped_at_commit(2, published=True):
         workflows.run_booking_etl(spark, folder, store.location)
     summary = workflows.run_booking_etl(spark, folder, store.location)
     result = {row.output_name: row[1:] for row in summary.collect()}

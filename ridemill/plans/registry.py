@@ -6,10 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+Job = Callable[..., DataFrame]
 
+JOBS: dict[str, Job] = {}
 
-def job[Job: Callable[..., DataFrame]](function: Job) -> Job:
+
+def job(function: Job) -> Job:
     """Offer a function of a session and an input path on the command line, under its own name."""
     JOBS[function.__name__] = function
     return function

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.errors import require_columns
 from ridemill.fields import MEASURES, STRICT_FIELDS, TABLE_TO_STRICT
 from ridemill.functions.text import present
 from ridemill.operators import strict
 from ridemill.plans.registry import job
 from ridemill.sources.store import Store
-from ridemill.sources.tables import read_table
+from ridemill.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +28,13 @@ STAGING_COLUMNS = ("trip_id", "row_id", *_OTHER_FIELDS, *_MEASURES, *_TIME_COLUM
 
 
 def raw_bookings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The raw booking table under the strict field names."""
+    """The raw booking table under the strict field names.
+
+    Its declared schema would read an absent column as nulls and so reject every booking. The
+    files' own columns are therefore checked first.
+    """
+    as_stored = spark.read.parquet(table_path(data_dir, "bookings_raw"))
+    require_columns(strict.with_strict_names(as_stored), strict.REQUIRED_COLUMNS)
     return strict.with_strict_names(read_table(spark, data_dir, "bookings_raw", spread))
 
 

@@ -15,6 +15,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ridemill.errors import ConcurrentWriteError, ConstraintViolationError
+from ridemill.errors import ConcurrentWriteError, ConstraintViolationError, MissingColumnsError
 from ridemill.operators import star, strict
 from ridemill.plans import upserts, upserts_sql, validation, warehouse
 from ridemill.sources.keyed import KeyedTable
@@ -84,6 +84,14 @@ def test_merges_survive_a_stop_and_a_repeat(spark, sample_dir, store, job, table
     assert rejected.count() == rejected.distinct().count() > 0
 
 
+def test_a_feed_that_lost_a_required_column_stages_nothing(spark, small_dir, store, tmp_path):
+    raw = read_table(spark, small_dir, "bookings_raw")
+    raw.drop("avg_ctat").write.parquet(str(tmp_path / "bookings_raw.parquet"))
+    with pytest.raises(MissingColumnsError, match="avg_ctat"):
+        validation.clean_bookings_strict(spark, str(tmp_path), store.location)
+    assert not store.snapshot().has(validation.STAGING)
+
+
 def test_a_star_that_breaks_its_rules_is_not_published(spark, small_dir, store, monkeypatch):
     staging = strict.clean_trips(validation.raw_bookings(spark, small_dir))
     with store.transaction() as transaction:

@@ -65,6 +65,7 @@ def test_csv_files_are_ingested_once_each(spark, store, tmp_path):
     streamed = store.read(ingest.BOOKINGS).select(at_once.columns)
     assert_same_rows(streamed.collect(), at_once.collect())
     assert store.read(ingest.MALFORMED).count() == 2
+    assert bookings.arrived_bookings(store.snapshot()).count() == at_once.count()
 
 
 def test_every_booking_ends_in_staging_or_quarantine(spark, store, odd_dir, stream):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ MONEY_SAMPLE_SIZE = 100
 MAJORITY = 0.6
 
 # A column whose name contains one of these words holds timestamps.
-TIMESTAMP_NAMES = "date|timestamp"
+TIMESTAMP_WORDS = ("date", "timestamp")
 
 Reader = Callable[[Column], Column]
 
@@ -57,6 +58,12 @@ def money_readers(cleaned: DataFrame, names: Sequence[str]) -> dict[str, Reader]
     }
 
 
+def _types_by_name(names: Sequence[str]) -> dict[str, str]:
+    """The types of those columns whose name alone settles it."""
+    types = {name: "timestamp" for name in names if any(word in name for word in TIMESTAMP_WORDS)}
+    return types | ({"time": "time"} if "time" in names else {})
+
+
 def _money_share(
     rows: DataFrame, names: Sequence[str], order_by: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
@@ -65,17 +72,11 @@ def _money_share(
     return sample.select(*by, "column_name", is_money.cast("int").alias("sampled_money"))
 
 
-def infer_types(
-    rows: DataFrame, names: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+def _evidence(
+    rows: DataFrame, names: Sequence[str], order_by: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """Decide the type of each named text column, separately for each group of ``by``.
-
-    The first that fits wins: ``time`` or ``timestamp`` by the column's name; numeric if every
-    value is a number; numeric money by the first values in ``order_by``; ``boolean`` if every
-    value is a yes/no word; else ``string``. Numeric is ``bigint`` if all numbers are whole.
-    A group of ``by`` gets no row for a column in which it has no value.
-    """
-    name, cleaned = F.col("column_name"), F.col("cleaned")
+    """One row per group and column, with everything that the choice of its type depends on."""
+    cleaned = F.col("cleaned")
 
     def has_fraction(number: Column) -> Column:
         return F.coalesce(F.max(F.pmod(number, F.lit(1.0))) > WHOLE_TOLERANCE, F.lit(False))
@@ -88,7 +89,7 @@ def infer_types(
     )
     if not by:
         values = with_every_column(values, names)
-    evidence = (
+    return (
         values.unionByName(_money_share(rows, names, order_by, by), allowMissingColumns=True)
         .groupBy(*by, "column_name")
         .agg(
@@ -103,7 +104,20 @@ def infer_types(
         )
     )
 
-    by_name = F.when(name == "time", "time").when(name.rlike(TIMESTAMP_NAMES), "timestamp")
+
+def infer_types(
+    rows: DataFrame, names: Sequence[str], order_by: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Decide the type of each named text column, separately for each group of ``by``.
+
+    The first that fits wins: ``time`` or ``timestamp`` by the column's name; numeric if every
+    value is a number; numeric money by the first values in ``order_by``; ``boolean`` if every
+    value is a yes/no word; else ``string``. Numeric is ``bigint`` if all numbers are whole.
+    A group of ``by`` gets no row for a column in which it has no value.
+    """
+    name = F.col("column_name")
+    settled = F.from_json(F.lit(json.dumps(_types_by_name(names))), "map<string, string>")
+    by_name = F.try_element_at(settled, name)
     is_plain = F.col("n_numbers") == F.col("n_values")
     is_money = F.isnull(by_name) & ~is_plain & (F.col("money_share") > MAJORITY)
     fractional = (
@@ -116,7 +130,7 @@ def infer_types(
         .when(F.col("yes_no"), "boolean")
         .otherwise("string")
     )
-    return evidence.select(
+    return _evidence(rows, names, order_by, by).select(
         *by,
         name,
         F.coalesce(by_name, by_values).alias("inferred_type"),
@@ -135,6 +149,31 @@ def _agreed_types(types: DataFrame) -> dict[str, str]:
     return dict(votes.groupBy("column_name").agg(winner).collect())
 
 
+def _read_numbers_by_source(
+    cleaned: DataFrame, names: Sequence[str], source: str, types: DataFrame
+) -> DataFrame:
+    """Read each value as money with its own source's decimal mark, or else as a plain number."""
+    entries = F.collect_list(F.struct("column_name", "decimal_mark"))
+    marks = types.where("is_money").groupBy(source).agg(F.map_from_entries(entries).alias("_marks"))
+
+    def read(name: Column, text: Column) -> Column:
+        mark = F.try_element_at("_marks", name)
+        return (
+            F.when(F.isnull(mark), read_number(text))
+            .when(mark == ".", read_money(text, "."))
+            .otherwise(read_money(text, ","))
+        )
+
+    # One expression over an array serves all columns, however many the files turn out to have.
+    numbers = F.zip_with(F.lit(list(names)), F.array(*map(column, names)), read)
+    return (
+        lookup(cleaned, marks, source)
+        .withColumn("_numbers", numbers)
+        .withColumns({name: F.get("_numbers", index) for index, name in enumerate(names)})
+        .drop("_marks", "_numbers")
+    )
+
+
 def convert_by_source(
     rows: DataFrame, names: Sequence[str], source: str, order_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -145,28 +184,12 @@ def convert_by_source(
     a few odd files cannot turn a column of numbers into text. An empty column counts as numeric.
     """
     types = checkpoint(infer_types(rows, names, order_by, by=[source]))
-
-    def columns_with(mark: str) -> Column:
-        return F.collect_list(F.when(F.col("decimal_mark") == mark, F.col("column_name")))
-
-    def number_reader(name: str) -> Reader:
-        return lambda text: (
-            F.when(F.array_contains("_point_money", name), read_money(text, "."))
-            .when(F.array_contains("_comma_money", name), read_money(text, ","))
-            .otherwise(read_number(text))
-        )
-
-    money = (
-        types.where("is_money")
-        .groupBy(source)
-        .agg(columns_with(".").alias("_point_money"), columns_with(",").alias("_comma_money"))
+    kinds = dict.fromkeys(names, "double") | _agreed_types(types) | _types_by_name(names)
+    readers = {"time": read_exact_time, "timestamp": read_timestamp, "boolean": read_boolean}
+    typed = convert(
+        clean_columns(rows, names),
+        {name: readers[kind] for name, kind in kinds.items() if kind in readers},
     )
-    fixed = {"time": read_exact_time, "timestamp": read_timestamp, "boolean": read_boolean}
-    kinds = dict.fromkeys(names, "double") | _agreed_types(types)
-    readers = {
-        name: fixed.get(kind) or number_reader(name)
-        for name, kind in kinds.items()
-        if kind != "string"
-    }
-    cleaned = clean_columns(lookup(rows, money, source), names)
-    return convert(cleaned, readers).drop("_point_money", "_comma_money"), types
+    if numeric := [name for name, kind in kinds.items() if kind == "double"]:
+        typed = _read_numbers_by_source(typed, numeric, source, types)
+    return typed, types

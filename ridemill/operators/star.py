@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from ridemill.functions.times import (
 from ridemill.operators.joins import Lookup, lookup
 from ridemill.operators.merging import new_rows
 from ridemill.operators.numbering import number_rows
+from ridemill.scratch import checkpoint
+from ridemill.session import together
 
 Grain = Literal["exact", "hour"]
 
@@ -59,7 +62,7 @@ HOURLY_DEMAND_VIEW = """
 
 
 class Dimensions(NamedTuple):
-    """The three dimension tables."""
+    """The three dimension tables. The first column of each is its id."""
 
     times: DataFrame
     locations: DataFrame
@@ -164,6 +167,11 @@ def new_members(
     return number_rows(new_rows(dimension, candidates, key), id_name, start=first_id)
 
 
+def _lowest_ids(dimension: DataFrame, key: str, booking_key: str, fact_id: str) -> Lookup:
+    by_key = dimension.groupBy(F.col(key).alias(booking_key))
+    return Lookup(checkpoint(by_key.agg(F.min(dimension.columns[0]).alias(fact_id))), [booking_key])
+
+
 class FactBuilder:
     """Turns conformed bookings into facts by looking up their keys in written dimensions.
 
@@ -173,28 +181,24 @@ class FactBuilder:
     """
 
     def __init__(self, dimensions: Dimensions, computed_time_ids: bool = False):
-        def lowest_ids(rows: DataFrame, key: str, new_key: str, new_id: str) -> Lookup:
-            ids = rows.groupBy(F.col(key).alias(new_key)).agg(F.min(rows.columns[0]).alias(new_id))
-            return Lookup(ids, [new_key])
-
         times, locations, products = dimensions
-        self._steps = [lowest_ids(products, "product_name", "product_name", "product_id")]
+        keys = [partial(_lowest_ids, products, "product_name", "product_name", "product_id")]
         for role in ROLES:
             places = locations.where(F.col("location_type") == role)
-            self._steps.append(
-                lowest_ids(places, "location_name", f"{role}_name", f"{role}_location_id")
-            )
-        self._steps.append(
-            (lambda rows: rows.withColumn("datetime_hour_id", time_id(F.col("ts_hour"))))
-            if computed_time_ids
-            else lowest_ids(times, "ts_hour", "ts_hour", "datetime_hour_id")
-        )
+            names = (f"{role}_name", f"{role}_location_id")
+            keys.append(partial(_lowest_ids, places, "location_name", *names))
+        if not computed_time_ids:
+            keys.append(partial(_lowest_ids, times, "ts_hour", "ts_hour", "datetime_hour_id"))
+        self._lookups = together(times.sparkSession, *keys)
+        self._computed_time_ids = computed_time_ids
 
     def __call__(self, conformed: DataFrame, *kept: str) -> DataFrame:
         """One fact per booking that has a timestamp, led by the ``kept`` columns."""
         rows = dated(conformed)
-        for step in self._steps:
-            rows = step(rows)
+        for add_id in self._lookups:
+            rows = add_id(rows)
+        if self._computed_time_ids:
+            rows = rows.withColumn("datetime_hour_id", time_id(F.col("ts_hour")))
         return rows.select(*kept, *FACT_COLUMNS)
 
 

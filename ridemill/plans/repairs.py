@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.errors import MissingColumnsError
 from ridemill.fields import FLAGS, LABELS, MEASURES, TABLE_FIELDS, TABLE_TO_GENERIC, TEXT_FIELDS
 from ridemill.functions.names import generic_name
 from ridemill.functions.numbers import read_money, read_number
@@ -89,6 +90,8 @@ def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = No
     records = all_columns(csv, generic_name)
     lineage = [*csv.origin, *POSITION]
     names = [name for name in records.columns if name not in lineage]
+    if not names:
+        raise MissingColumnsError(f"All CSV files in {folder} are empty")
     typed, types = inference.convert_by_source(checkpoint(records), names, "file_path", POSITION)
     staging = _repaired(typed.drop(*lineage))
     with Store(spark, output).transaction() as transaction:

@@ -38,7 +38,7 @@ def watch_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     senders can upload under such a name and then rename.
     """
     root = Folder(spark, folder).uri
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
     found = _watch(spark).load(root, "binaryFile", schema, pathGlobFilter=f"*{suffix}")
     return found.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),

@@ -23,6 +23,7 @@ FILES = {
     "latin_marked.csv": b"\xef\xbb\xbfDate\n\xff\n",
     "names.csv": b"\n\nRide Distance ,date,Date,,File Path,Tip %,a.b\n1,2,3,4,5,6,7\n \n\"\"\n",
     "stray.csv": b'Booking ID,Vehicle Type\n5" rims,van\nnext,"a"b\n',
+    "short_repeats.csv": b'Date,Time\nd\nd,\nd,NA\n"d",""\nd, \n',
     "header_only.csv": b"Date,Time",
     "empty.csv": b"",
     "depot=1/late/deep.csv": b"BOOKING-ID,Zeta,Alpha\nb,z,a\nc,null,\n",

@@ -144,7 +144,7 @@ def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
         "eu/one.csv": 'pickup_datetime,FARE,Seats\n'
         '2024-01-07 1:00,"€1.000,50",2\n,"7,5",4.0\n'.encode(),
         "eu/copy.csv": 'FARE,Seats\n"7,5",4\n'.encode(),
-        "eu/junk.csv": b"Fare,Note\nfree,ask at desk\nx,y,z\n",
+        "eu/junk.csv": b"Fare,Note,Due Date\nfree,ask at desk\nw,x,y,z\n",
     }
     result = repairs.clean_any_csv_tree(spark, write_files(tmp_path / "in", files), store.location)
     assert_same_rows(
@@ -158,6 +158,7 @@ def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
             (None, 506.25, False, "ask at desk", 3, 0),
         ],
     )
+    assert dict(result.dtypes)["due_date"] == "timestamp_ntz"
     marks = records(store.read(repairs.COLUMN_TYPES).where("column_name = 'fare'"))
     assert {row["file_path"]: row["decimal_mark"] for row in marks} == {
         "us.csv": ".",

@@ -40,7 +40,7 @@ class ForestSettings:
     """The size of a forest. Every split considers all features.
 
     Beyond ``cells_per_task`` cells, they are dealt at random into shards of about that size and
-    each tree grows on one shard. Every row still counts, in some of the trees.
+    each tree grows on one shard (Breiman's "pasting"). Every row still counts, in some trees.
     """
 
     trees: int = 300

@@ -12,12 +12,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.errors import require_columns
 from ridemill.fields import GENERIC_FIELDS
 from ridemill.functions.names import generic_name, strict_name
 from ridemill.models.metrics import Accuracy
 from ridemill.operators.profiling import quality_report
 from ridemill.operators.series import clean_trip_series, fact_series
 from ridemill.operators.star import hourly_demand
+from ridemill.operators.strict import REQUIRED_COLUMNS
 from ridemill.plans import forecasts, predictions
 from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
 from ridemill.plans.registry import job
@@ -31,6 +33,7 @@ from ridemill.plans.warehouse import (
     rebuild_star,
     register_views,
 )
+from ridemill.scratch import checkpoint
 from ridemill.session import together
 from ridemill.sources.csv import POSITION
 from ridemill.sources.store import Store, Transaction
@@ -56,7 +59,9 @@ def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None)
     """
     store = Store(spark, output)
     csv = open_csv_files(spark, folder, recursive=False)
-    staged = stage_clean_trips(all_columns(csv, strict_name), [*csv.origin, *POSITION], store)
+    records = all_columns(csv, strict_name)
+    require_columns(records, REQUIRED_COLUMNS)
+    staged = stage_clean_trips(checkpoint(records), [*csv.origin, *POSITION], store)
     with store.transaction() as transaction:
         (_, demand), trips, _ = together(
             spark,

@@ -7,7 +7,6 @@ the rows into place. The SQL is standard, written for PostgreSQL 15 or later and
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -51,7 +50,6 @@ class Database:
         self._spark = spark
         self._url = url
         self._connections = connections
-        self._types = _SQL_TYPES | ({"string": "CLOB"} if re.match("jdbc:derby:", url) else {})
 
     @classmethod
     def from_configuration(cls, spark: SparkSession) -> Database:
@@ -113,15 +111,21 @@ class Database:
                 f" VALUES ({_listed(rows.columns, 's.{0}')})"
             )
 
-    def _column_definitions(self, rows: DataFrame) -> str:
-        return ", ".join(f"{quoted(name)} {self._types[dtype]}" for name, dtype in rows.dtypes)
+    def _column_definitions(self, rows: DataFrame, key: Sequence[str]) -> str:
+        def sql_type(name: str, dtype: str) -> str:
+            if dtype == "string" and self._url.startswith("jdbc:derby:"):
+                # Derby has no TEXT, and its unbounded type cannot be compared.
+                return "VARCHAR(1000)" if name in key else "CLOB"
+            return _SQL_TYPES[dtype]
+
+        return ", ".join(f"{quoted(name)} {sql_type(name, dtype)}" for name, dtype in rows.dtypes)
 
     def _create_from(
         self, stage: str, table: str, rows: DataFrame, key: Sequence[str] = ()
     ) -> list[str]:
         primary_key = f", PRIMARY KEY ({_listed(key)})" if key else ""
         return [
-            f"CREATE TABLE {quoted(table)} ({self._column_definitions(rows)}{primary_key})",
+            f"CREATE TABLE {quoted(table)} ({self._column_definitions(rows, key)}{primary_key})",
             f"INSERT INTO {quoted(table)} SELECT {_listed(rows.columns)} FROM {stage}",
         ]
 
@@ -136,7 +140,7 @@ class Database:
         stage = quoted(name)
         draw = F.java_method(F.lit("java.lang.Math"), F.lit("random")).cast("double")
         drawn = rows.withColumn("_draw", draw)
-        self._transact(f"CREATE TABLE {stage} ({self._column_definitions(drawn)})")
+        self._transact(f"CREATE TABLE {stage} ({self._column_definitions(drawn, key)})")
         try:
             writer = drawn.write.options(numPartitions=self._connections, batchsize=5000)
             writer.jdbc(self._url, stage, mode="append")

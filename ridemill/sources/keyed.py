@@ -45,8 +45,10 @@ class KeyedTable(NamedTuple):
         transaction.append(self.rejects, rows)
 
     def ensure(self, transaction: Transaction, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
-        if not transaction.has(self.name):
+        """Create the table, empty, or give the existing one any columns that it lacks."""
+        if transaction.has(self.name):
+            transaction.widen(self.name, schema)
+        else:
             transaction.create(self.name, schema, self.bucket_by)
 
     def merge(

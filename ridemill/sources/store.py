@@ -104,6 +104,12 @@ class Transaction(Snapshot):
         self.create(name, schema, bucket_by)
         self._table(name)["bucket_by_folder"][Folder(self.spark, path).uri] = None
 
+    def widen(self, name: str, schema: StructType) -> None:
+        """Add those columns of ``schema`` that the table lacks. Stored rows read them as null."""
+        stored = self._schema(name)
+        added = [field for field in schema.toNullable() if field.name not in stored.names]
+        self._table(name)["schema"] = StructType([*stored, *added]).jsonValue()
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table, schema included, and return it as written."""
         self.create(name, rows.schema)

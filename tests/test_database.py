@@ -38,6 +38,13 @@ def test_upsert_keeps_other_columns_and_tolerates_rows_written_twice(spark, data
     assert_same_rows(database.read_table("t").collect(), expected)
 
 
+def test_a_key_may_have_several_columns_and_hold_text(spark, database):
+    forecast = "SELECT 'pier' AS zone, TIMESTAMP_NTZ '2024-01-01' AS hour, {}d AS trips"
+    for trips in (1, 2):
+        database.upsert("t", spark.sql(forecast.format(trips)), ["zone", "hour"])
+    assert database.read_table("t").collect() == [("pier", datetime(2024, 1, 1), 2)]
+
+
 def test_a_failing_upsert_changes_nothing(spark, database):
     database.upsert("t", spark.sql("SELECT id, 0 AS n FROM range(3)"), ["id"])
     with pytest.raises(Exception, match="outside the range"):

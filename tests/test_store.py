@@ -67,6 +67,14 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, store):
     assert sorted(store.read("t").collect()) == [(n, "old" if n < 28 else "new") for n in range(32)]
 
 
+def test_an_upsert_with_new_columns_widens_the_table(spark, store):
+    table = KeyedTable("t", ["id"], bucket_by="id")
+    with store.transaction() as transaction:
+        table.upsert(transaction, spark.sql("SELECT id, 'a' AS old FROM range(2)"))
+        table.upsert(transaction, spark.sql("SELECT 'b' AS new, id FROM range(1, 3)"))
+    assert sorted(store.read("t").collect()) == [(0, "a", None), (1, "a", "b"), (2, None, "b")]
+
+
 @pytest.mark.parametrize(
     "job, table, statement",
     [

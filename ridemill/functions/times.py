@@ -27,7 +27,8 @@ def read_date(text: Column) -> Column:
     )
 
 
-def _is_time(text: Column, require_seconds: bool = False) -> Column:
+def is_time(text: Column, require_seconds: bool = False) -> Column:
+    """Whether the text is a time of day, written ``H:M:S`` or ``H:M``."""
     return text.rlike(rf"\A{_HOUR_MINUTE}{_SECOND}{'' if require_seconds else '?'}\z")
 
 
@@ -39,13 +40,13 @@ def read_time(text: Column, require_seconds: bool = False) -> Column:
     """A time written ``H:M:S`` or ``H:M`` as ``HH:mm:ss``, else null."""
     rewritten = F.substring(_on_epoch_day(text).cast("string"), 12, 8)
     padded = F.when(F.octet_length(text) == 8, text).otherwise(rewritten)
-    return F.when(_is_time(text, require_seconds), padded)
+    return F.when(is_time(text, require_seconds), padded)
 
 
 def at_time(date: Column, time_text: Column) -> Column:
     """The timestamp of a date and a written time; null if either is null or unreadable."""
     moment = F.timestamp_add("DAY", F.unix_date(date), _on_epoch_day(time_text))
-    return F.when(_is_time(time_text), moment)
+    return F.when(is_time(time_text), moment)
 
 
 def read_timestamp(text: Column) -> Column:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from ridemill.fields import UNKNOWN
 from ridemill.functions.names import column
@@ -59,12 +59,14 @@ def numeric_columns(rows: DataFrame, exclude: Collection[str] = ()) -> list[str]
     return [name for name in numeric if name not in exclude]
 
 
-def column_limits(rows: DataFrame, names: Sequence[str]) -> dict[str, Limits]:
+def column_limits(
+    rows: DataFrame, names: Sequence[str], low: float = CLIP_LOW, high: float = CLIP_HIGH
+) -> dict[str, Limits]:
     """The exact clipping quantiles and the median of each named column, in one scan."""
     limits = dict.fromkeys(names, Limits())
     if names:
         numbers = rows.select(*(column(name).cast("double").alias(name) for name in names))
-        quantiles = {"low": CLIP_LOW, "median": 0.5, "high": CLIP_HIGH}
+        quantiles = {"low": low, "median": 0.5, "high": high}
         summary = summarize(melt(numbers, names), ["column_name"], quantiles)
         for name, *values in summary.select("column_name", *Limits._fields).collect():
             limits[name] = Limits(*values)
@@ -158,13 +160,14 @@ def narrow_integers(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame
     def needs_double(number: Column) -> Column:
         return F.bool_or((F.pmod(number, F.lit(1)) > WHOLE_TOLERANCE) | (F.abs(number) >= 2.0**63))
 
+    def narrowed(name: str, fractional: bool | None) -> Column:
+        if fractional:
+            return column(name).cast("double")
+        is_integer = isinstance(rows.schema[name].dataType, IntegralType)
+        return (column(name) if is_integer else F.rint(column(name))).cast("bigint")
+
     verdicts = rows.agg(*(needs_double(column(name)) for name in names)).first()
-    return rows.withColumns(
-        {
-            name: column(name).cast("double") if fractional else F.floor(column(name))
-            for name, fractional in zip(names, verdicts)
-        }
-    )
+    return rows.withColumns(dict(zip(names, map(narrowed, names, verdicts))))
 
 
 def repair(rows: DataFrame, row_id: str | None = None, exclude: Collection[str] = ()) -> Repaired:

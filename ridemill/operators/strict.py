@@ -23,7 +23,14 @@ from ridemill.functions.numbers import (
     read_number,
 )
 from ridemill.functions.text import fingerprint, is_completed, present, strip
-from ridemill.functions.times import at_time, calendar_features, hour_start, read_date, read_time
+from ridemill.functions.times import (
+    at_time,
+    calendar_features,
+    hour_start,
+    is_time,
+    read_date,
+    read_time,
+)
 from ridemill.operators.numbering import number_rows
 
 REQUIRED_COLUMNS = ("date", "time", "ride_distance_km", "booking_value", "avg_ctat_min")
@@ -34,10 +41,6 @@ def with_strict_names(bookings: DataFrame) -> DataFrame:
     return bookings.withColumnsRenamed(TABLE_TO_STRICT)
 
 
-def _booked_at() -> Column:
-    return at_time(read_date(F.col("date")), F.col("time"))
-
-
 def _in_bounds(name: str, bounds: Bounds) -> Column:
     text = F.col(name)
     return looks_numeric(text) & bounds.holds(text.try_cast("double"))
@@ -51,7 +54,7 @@ def trip_rules(bookings: DataFrame) -> dict[str, Column]:
     require_columns(bookings, REQUIRED_COLUMNS)
     status = F.col("booking_status") if "booking_status" in bookings.columns else F.lit("completed")
     rules = {
-        "bad_timestamp": F.isnotnull(_booked_at()),
+        "bad_timestamp": is_time(F.col("time")) & F.isnotnull(read_date(F.col("date"))),
         "bad_distance": _in_bounds("ride_distance_km", DISTANCE_BOUNDS),
         "bad_value": _in_bounds("booking_value", FARE_BOUNDS),
         "bad_duration": _in_bounds("avg_ctat_min", DURATION_BOUNDS),
@@ -124,7 +127,8 @@ def staged_trips(bookings: DataFrame, input_order: Sequence[str]) -> DataFrame:
     """
     is_clean = _all_of(*trip_rules(bookings).values())
     trips = with_fallback_ids(bookings, input_order).where(is_clean)
-    keys = {"_moment": _booked_at(), "_id": present(F.col("booking_id"))}
+    moment = at_time(read_date(F.col("date")), F.col("time"))
+    keys = {"_moment": moment, "_id": present(F.col("booking_id"))}
     order = ["_moment", F.asc_nulls_last("_id"), *input_order]
     return typed_bookings(number_rows(trips.withColumns(keys), "trip_id", order).drop(*keys))
 

@@ -79,8 +79,9 @@ class KeyedTable(NamedTuple):
     def insert_new(self, transaction: Transaction, batch: DataFrame) -> None:
         """Append the rows whose key is not stored yet, rewriting nothing. Keys may not repeat."""
         batch, touched = self._prepare(transaction, batch)
-        stored = transaction.read(self.name, touched)
-        transaction.append(self.name, new_rows(stored, batch, self.key))
+        # Finding the batch's keys first lets Spark leave the table in place if the batch is small.
+        known = transaction.read(self.name, touched).join(batch, list(self.key), "left_semi")
+        transaction.append(self.name, new_rows(known, batch, self.key))
 
     def _prepare(self, transaction: Transaction, batch: DataFrame) -> tuple[DataFrame, list[str]]:
         self.ensure(transaction, batch.schema)

@@ -137,6 +137,13 @@ def test_excluded_columns_keep_outliers_and_gaps_and_huge_numbers_stay_doubles(s
     assert_same_rows(repaired.rows.collect(), rows.collect())
 
 
+def test_nearly_whole_numbers_become_the_nearest_integer(spark):
+    rows = spark.sql("SELECT -1e-20 AS a, -2.999999999d AS b, 9007199254740993 AS c, 2.5d AS d")
+    narrowed = repair.narrow_integers(rows)
+    assert narrowed.first() == (0, -3, 9007199254740993, 2.5)
+    assert [dtype for _, dtype in narrowed.dtypes] == ["bigint"] * 3 + ["double"]
+
+
 def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
     files = {
         "us.csv": b'Pickup DateTime,Fare,Paid?,Note\n2024-01-06 10:30,"$1,234.50",Yes,Caf\xe9\n'

@@ -90,6 +90,13 @@ def test_folder_without_own_csv_files_is_refused(spark, tmp_path):
         ingest.ingest_csv_folder(spark, write_files(tmp_path, {"a.txt": b"", "sub/b.csv": b"x"}))
 
 
+def test_what_an_unclosed_quote_swallows_is_set_aside(spark, tmp_path, store):
+    folder = write_files(tmp_path / "in", {"cut.csv": b'Date,Time\na,"b"\nc,"d\ne,f\n'})
+    result = ingest.ingest_csv_folder(spark, folder, store.location)
+    assert [row.date for row in result.collect()] == ["a"]
+    assert [row["record"] for row in records(store.read(ingest.MALFORMED))] == ['c,"d\ne,f\n']
+
+
 def random_file(seed: int) -> bytes:
     """Records whose quoted fields hold line breaks and text that looks like further records."""
     draw = random.Random(seed)

@@ -16,10 +16,6 @@ from ridemill.plans.registry import job
 from ridemill.sources.tables import EXPORT_FIELDS, read_table
 
 
-def _raw(spark: SparkSession, data_dir: str, table: str = "bookings_raw") -> DataFrame:
-    return read_table(spark, data_dir, table, spread=True)
-
-
 @job
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: type, filled and missing counts, and distinct values."""
@@ -31,7 +27,8 @@ def worst_columns(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFr
     """The emptiest columns across the raw feeds."""
 
     def profile(table: str, names: tuple[str, ...]) -> DataFrame:
-        counts = profiling.column_counts(_raw(spark, data_dir, table), names, raw_text=True)
+        feed = read_table(spark, data_dir, table, spread=True)
+        counts = profiling.column_counts(feed, names, raw_text=True)
         return counts.select(F.lit(table).alias("table_name"), "*").drop("non_null")
 
     both = profile("bookings_raw", TABLE_FIELDS).union(profile("trip_exports", EXPORT_FIELDS))
@@ -83,7 +80,7 @@ def missing_model_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Each raw field's first filled values in input order: what type inference looks at."""
-    raw = _raw(spark, data_dir)
+    raw = read_table(spark, data_dir, "bookings_raw")
     first = profiling.first_values(raw, TABLE_FIELDS, ["row_id"], limit)
     return first.select("column_name", "value_no", "row_id", F.col("value").alias("field_value"))
 
@@ -91,7 +88,7 @@ def first_values_per_column(spark: SparkSession, data_dir: str, limit: int = 100
 @job
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw feed in one scan: exact missing counts, distinct counts to about 1%."""
-    values = profiling.melt(_raw(spark, data_dir), TABLE_FIELDS)
+    values = profiling.melt(read_table(spark, data_dir, "bookings_raw"), TABLE_FIELDS)
     hashes = values.select(
         "column_name", F.lit(1).alias("seen"), sketches.hashed(filled(F.col("value"))).alias("hash")
     )
@@ -110,7 +107,7 @@ def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_repair_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw measure's clipping limits and median, to within 0.01% of the ranks."""
     value, quantiles = F.col("value"), {"p01": CLIP_LOW, "p50": 0.5, "p99": CLIP_HIGH}
-    texts = profiling.melt(_raw(spark, data_dir), MEASURES)
+    texts = profiling.melt(read_table(spark, data_dir, "bookings_raw"), MEASURES)
     return (
         profiling.with_every_column(texts.withColumn("value", read_number(value)), MEASURES)
         .groupBy(F.col("column_name").alias("measure_name"))
@@ -146,7 +143,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The cut lies a little lower, so that the sketch's error cannot hide such a value.
     """
-    values = profiling.filled_values(_raw(spark, data_dir), TEXT_FIELDS)
+    values = profiling.filled_values(read_table(spark, data_dir, "bookings_raw"), TEXT_FIELDS)
     frequent = sketches.frequent_values(values, "column_name", min_share=0.0075)
     return frequent.select(
         "column_name", F.col("value").alias("field_value"), "n_values", "approx_count"

@@ -34,10 +34,6 @@ EXPORT_BOOLEANS = ("shared_ride", "paid_online")
 EXPORT_TEXT = ("pickup_zone", "child_seat", "gate_code", "driver_note")
 
 
-def _raw(spark: SparkSession, data_dir: str, table: str = "bookings_raw") -> DataFrame:
-    return read_table(spark, data_dir, table, spread=True)
-
-
 def _repaired(typed: DataFrame, row_id: str | None = None) -> DataFrame:
     repaired = repair.repair(typed, row_id)
     logger.info("Removed %d repeated rows", repaired.repeats_removed)
@@ -65,7 +61,7 @@ def clean_bookings_generic(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage bookings of every status: text cleaned, repeats gone, outliers clipped, gaps filled."""
-    raw = _raw(spark, data_dir).select(*TABLE_FIELDS)
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select(*TABLE_FIELDS)
     repaired = repaired_bookings(raw.withColumnsRenamed(TABLE_TO_GENERIC))
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
@@ -102,14 +98,15 @@ def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = No
 @job
 def clean_booking_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the text fields of raw bookings to unquoted, single-spaced, lower-case ASCII."""
-    raw = _raw(spark, data_dir)
+    raw = read_table(spark, data_dir, "bookings_raw")
     return inference.clean_columns(raw.select("row_id", *TEXT_FIELDS), TEXT_FIELDS)
 
 
 @job
 def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the raw bookings that are equal once cleaned, with its number of copies."""
-    cleaned = inference.clean_columns(_raw(spark, data_dir), TABLE_FIELDS)
+    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    cleaned = inference.clean_columns(raw, TABLE_FIELDS)
     first = F.min(F.struct("row_id", "source_file", "booking_id")).alias("first")
     originals = checkpoint(
         cleaned.groupBy(fingerprint(F.array(*TABLE_FIELDS)))
@@ -122,7 +119,7 @@ def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_measures(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
-    raw = _raw(spark, data_dir).select("row_id", *MEASURES, *kept)
+    raw = read_table(spark, data_dir, "bookings_raw").select("row_id", *MEASURES, *kept)
     return inference.convert(raw, dict.fromkeys(MEASURES, read_number))
 
 
@@ -146,12 +143,12 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether each export column holds timestamps, numbers, money, booleans or text."""
-    exports = _raw(spark, data_dir, "trip_exports")
+    exports = read_table(spark, data_dir, "trip_exports")
     return inference.infer_types(exports, EXPORT_FIELDS, ["row_id"])
 
 
-def _typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = inference.clean_columns(_raw(spark, data_dir, "trip_exports"), EXPORT_FIELDS)
+def _typed_exports(exports: DataFrame) -> DataFrame:
+    cleaned = inference.clean_columns(exports, EXPORT_FIELDS)
     readers = {
         **dict.fromkeys(EXPORT_TIMESTAMPS, read_timestamp),
         **dict.fromkeys(("trip_distance", *EXPORT_COUNTS), read_number),
@@ -164,7 +161,7 @@ def _typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def convert_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the exports' money, distance and yes/no columns, and blank impossible negatives."""
-    typed = repair.blank_negatives(_typed_exports(spark, data_dir))
+    typed = repair.blank_negatives(_typed_exports(read_table(spark, data_dir, "trip_exports")))
     return typed.select("row_id", *EXPORT_MONEY, "trip_distance", *EXPORT_BOOLEANS)
 
 
@@ -172,7 +169,7 @@ def convert_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive calendar features and the trip's duration from the exports' written timestamps."""
     ends = ("pickup_datetime", "dropoff_datetime")
-    exports = _raw(spark, data_dir, "trip_exports").select("row_id", *ends)
+    exports = read_table(spark, data_dir, "trip_exports").select("row_id", *ends)
     typed = inference.convert(exports, dict.fromkeys(ends, read_timestamp))
     return typed.withColumns(repair.time_features(typed))
 
@@ -180,7 +177,8 @@ def derive_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def clean_trip_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage the trip exports after the whole repairing recipe."""
-    repaired = _repaired(_typed_exports(spark, data_dir), "row_id")
+    exports = read_table(spark, data_dir, "trip_exports", spread=True)
+    repaired = _repaired(_typed_exports(exports), "row_id")
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
         "row_id",

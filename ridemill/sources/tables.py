@@ -70,8 +70,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Open one input table of a data folder.
 
-    Jobs that work hard on each row ask for ``spread``. A table too small for Spark to split
-    among the cores is then dealt out to them; a larger one is never shuffled.
+    Jobs that work hard on each row before a shuffle ask for ``spread``. A table of a few megabytes,
+    too small for Spark to split among the cores, is then dealt out to them. Others stay in place.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -41,6 +41,21 @@ def test_stages_are_compilable_and_free_of_cross_joins_and_row_wise_python(spark
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        repairs.clean_booking_text,
+        repairs.convert_export_values,
+        repairs.derive_trip_times,
+        repairs.impute_missing_values,
+        repairs.winsorize_measures,
+        validation.parse_booking_times,
+    ],
+)
+def test_row_by_row_jobs_shuffle_no_rows(spark, sample_dir, job):
+    assert "Exchange" not in physical_plan(job(spark, sample_dir))
+
+
 def test_hourly_trips_reads_seven_columns_and_shuffles_once(spark, small_dir):
     result = demand.hourly_trips(spark, small_dir)
     plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

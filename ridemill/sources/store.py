@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.errors import ConcurrentWriteError
+from ridemill.functions.names import column
 from ridemill.scratch import scratch_folder
 from ridemill.session import COMPILABLE_STAGES, preferring, together
 from ridemill.sources.folder import Folder
 
 MAX_BUCKETS = 1024
+_FEW_BUCKETS = 8
 _BUCKET = "store_bucket"
 
 
@@ -139,7 +141,12 @@ class Transaction(Snapshot):
             _write(rows.to(schema), path)
             buckets[part] = None
         else:
-            _write(rows.to(schema).withColumn(_BUCKET, self._bucket(name)), path, _BUCKET)
+            bucketed = rows.to(schema).withColumn(_BUCKET, self._bucket(name))
+            replaced = {buckets[folder] for folder in instead_of}
+            if None in replaced or len(replaced) > _FEW_BUCKETS:
+                # Otherwise every task could leave a tiny file in every bucket.
+                bucketed = bucketed.repartitionByRange(_BUCKET, F.hash(*map(column, schema.names)))
+            _write(bucketed, path, _BUCKET)
             for child in self._folder.names(f"{part}/{_BUCKET}=*"):
                 buckets[f"{part}/{child}"] = int(child.partition("=")[2])
         for folder in instead_of:

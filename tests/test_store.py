@@ -67,6 +67,15 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, store):
     assert sorted(store.read("t").collect()) == [(n, "old" if n < 28 else "new") for n in range(32)]
 
 
+def test_a_scattered_batch_does_not_leave_a_file_per_task_and_bucket(spark, store):
+    table = KeyedTable("t", ["id"], bucket_by="id div 100")
+    with store.transaction() as transaction:
+        table.upsert(transaction, spark.range(1000).withColumn("v", F.lit(0)))
+        table.upsert(transaction, spark.range(1000).withColumn("v", F.lit(1)).repartition(6))
+    assert len(store.read("t").inputFiles()) < 20
+    assert store.read("t").groupBy("v").count().collect() == [(1, 1000)]
+
+
 def test_an_upsert_with_new_columns_widens_the_table(spark, store):
     table = KeyedTable("t", ["id"], bucket_by="id")
     with store.transaction() as transaction:

@@ -6,7 +6,7 @@ import pytest
 
 from ridemill.errors import NotEnoughDataError
 from ridemill.operators.series import FEATURES
-from ridemill.plans import forecasts
+from ridemill.plans import forecasts, relational
 from tests import brute_force
 from tests.brute_force import HOUR, TunedRidge
 from tests.helpers import assert_same_rows, series_by_zone, warehouse_series
@@ -48,6 +48,14 @@ def test_forecast_is_stored_truncated_beside_older_hours(spark, odd_dir, tables,
     assert [row.trips_pred for row in older] == [1] * 168
 
 
+def test_the_database_gets_whole_trips_and_keeps_other_hours(spark, odd_dir, database, city):
+    stored = {datetime(2020, 1, 1): 7, min(city.forecast): 9999}
+    older = spark.createDataFrame(list(stored.items()), "ts_hour timestamp_ntz, trips_pred int")
+    database.upsert(forecasts.RIDGE_FORECAST.name, older, ["ts_hour"])
+    expected = stored | {hour: int(guess) for hour, guess in city.forecast.items()}
+    assert dict(relational.upsert_forecast_in_database(spark, odd_dir).collect()) == expected
+
+
 def test_constant_demand_gives_a_flat_model_and_the_smallest_penalty(spark, tables):
     terms = forecasts.ridge_demand_model(spark, tables(wh_trip=one_trip_an_hour(180))).collect()
     assert {(t.term, t.weight) for t in terms if t.weight} == {("intercept", 1.0)}

@@ -15,6 +15,17 @@ from ridemill.scratch import checkpoint
 _POSITION_BITS = 33
 
 
+def total_before(rows: DataFrame, partition: Column, size: Column) -> Column:
+    """For each row, the sum of ``size`` over all rows with a lower ``partition`` number.
+
+    One total per partition is collected, so ``rows`` must give the same rows when read again.
+    """
+    totals = dict(rows.groupBy(partition).agg(F.sum(size)).collect())
+    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    offsets = json.dumps(list(itertools.accumulate(in_order, initial=0)))
+    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), partition)
+
+
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
 ) -> DataFrame:
@@ -31,8 +42,4 @@ def number_rows(
 
     partition = F.shiftright(name, _POSITION_BITS).cast("int")
     position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    sizes = dict(marked.groupBy(partition).count().collect())
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    offsets = json.dumps(list(itertools.accumulate(in_order, initial=start)))
-    offset = F.get(F.from_json(F.lit(offsets), "array<bigint>"), partition)
-    return marked.withColumn(name, offset + position)
+    return marked.withColumn(name, start + total_before(marked, partition, F.lit(1)) + position)

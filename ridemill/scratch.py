@@ -12,6 +12,9 @@ from ridemill.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Otherwise shuffle files stay on the executors' disks until the JVM happens to collect garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -41,3 +44,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     with preferring(rows.sparkSession, COMPILABLE_STAGES):
         return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet: later steps read only the columns they use.
+
+    Nothing can need the shuffles behind a written table again, so Spark is told to free them.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    with preferring(spark, {**COMPILABLE_STAGES, **_FREE_SHUFFLES}):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)

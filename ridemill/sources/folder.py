@@ -33,20 +33,28 @@ class Folder:
         matches = self._filesystem.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._filesystem.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
     def publish_text(self, name: str, text: str) -> bool:
+        """Like ``publish_bytes``, in UTF-8."""
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
         """Make a small file appear whole, by renaming a draft. False if the name is taken."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._filesystem.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.rename(draft, name)

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+import random
+import threading
 import uuid
 
 import pytest
 
-from ridemill.session import build_session
+from ridemill.session import build_session, overriding
 from ridemill.sources.database import URL_SETTING, Database
 from ridemill.sources.store import Store
 from tests import odd_tables
@@ -67,3 +69,31 @@ def database(spark):
     spark.conf.set(URL_SETTING, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     yield Database.from_configuration(spark)
     spark.conf.unset(URL_SETTING)
+
+
+@pytest.fixture
+def losing_shuffles(spark):
+    """Forget one map task's output of every shuffle, as happens when its executor dies."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done, draw, hit = threading.Event(), random.Random(1), set()
+
+    def shuffle_ids() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    def lose_outputs(older: set[int]) -> None:
+        while not done.wait(0.005):
+            for shuffle_id in shuffle_ids() - older - hit:
+                found = tracker.shuffleStatuses().get(shuffle_id)
+                if found.isDefined() and found.get().findMissingPartitions().isEmpty():
+                    outputs = found.get().mapStatuses()
+                    lost = draw.randrange(len(outputs))
+                    tracker.unregisterMapOutput(shuffle_id, lost, outputs[lost].location())
+                    hit.add(shuffle_id)
+
+    saboteur = threading.Thread(target=lose_outputs, args=[shuffle_ids()])
+    saboteur.start()
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+    done.set()
+    saboteur.join()
+    assert hit

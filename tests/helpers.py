@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import itertools
 import math
+import re
 import zipfile
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,7 +21,6 @@ from pyspark.sql import DataFrame
 
 from ridemill.plans.terms_sql import WAREHOUSE_SERIES, ZONE_SERIES
 from ridemill.sources.store import Transaction
-from ridemill.sources.tables import SCHEMAS
 
 
 def records(rows: DataFrame) -> list[dict]:
@@ -34,9 +34,9 @@ def table_records(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the data folder's tables under their names."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if name in statement:
-                connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", statement):
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(statement))
 
 

@@ -1,10 +1,5 @@
 """Jobs whose ids or slices depend on partitions, while Spark keeps losing their shuffle output."""
 
-import random
-import threading
-
-import pytest
-
 from ridemill.plans import (
     upserts,
     upserts_sql,
@@ -13,38 +8,9 @@ from ridemill.plans import (
     warehouse,
     warehouse_sql,
 )
-from ridemill.session import overriding
 from tests.helpers import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Forget one map task's output of every shuffle, as happens when its executor dies."""
-    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    done, draw, hit = threading.Event(), random.Random(1), set()
-
-    def shuffle_ids() -> set[int]:
-        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
-
-    def lose_outputs(older: set[int]) -> None:
-        while not done.wait(0.005):
-            for shuffle_id in shuffle_ids() - older - hit:
-                found = tracker.shuffleStatuses().get(shuffle_id)
-                if found.isDefined() and found.get().findMissingPartitions().isEmpty():
-                    outputs = found.get().mapStatuses()
-                    lost = draw.randrange(len(outputs))
-                    tracker.unregisterMapOutput(shuffle_id, lost, outputs[lost].location())
-                    hit.add(shuffle_id)
-
-    saboteur = threading.Thread(target=lose_outputs, args=[shuffle_ids()])
-    saboteur.start()
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-    done.set()
-    saboteur.join()
-    assert hit
-
-
 def test_trip_numbers_survive(spark, odd_dir, losing_shuffles):
     result = validation.clean_bookings_strict(spark, odd_dir)
     assert_matches_sql(result, odd_dir, validation_sql.STAGED_CLEAN_TRIPS)

@@ -66,7 +66,7 @@ class Block(NamedTuple):
         return Words(starts, np.flatnonzero(is_edge & before), np.searchsorted(starts, self.bounds))
 
     def cut_out(self, starts: np.ndarray, stops: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        """Remove sorted, disjoint spans of ``data``. Gives each document's spans and other bytes."""
+        """Remove sorted, disjoint spans of ``data``. Gives each document's spans and the rest."""
         span_bounds = np.searchsorted(starts, self.bounds)
         origin = np.repeat(self.bounds[:-1], np.diff(span_bounds))
         spans = pa.StructArray.from_arrays([starts - origin, stops - origin], ["start", "stop"])
@@ -91,7 +91,8 @@ def partitions_for(spark: SparkSession, size_bytes: int, least_bytes: int = BLOC
 class Blocks:
     """The documents that have an id, dealt by its hash into blocks of about ``block_bytes``.
 
-    Copies, sources and neighbouring ids are thus spread over all blocks.
+    Copies, sources and neighbouring ids are thus spread over all blocks. Only rows that repeat one
+    id stay together, so ids should be unique or nearly so.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):

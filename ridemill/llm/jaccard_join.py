@@ -1,6 +1,6 @@
 """Exact groups of near duplicates, by a Jaccard self-join on word shingles.
 
-Every link is found by a count-vector R-tree and verified (see ``count_tree``). One tree over a whole
+Every link is found by a count-vector R-tree and verified (see ``count_tree``). One tree over a
 corpus would neither fit a task nor prune, so documents are first dealt into *neighbourhoods* such
 that any two similar ones share one, and each neighbourhood gets trees of its own:
 

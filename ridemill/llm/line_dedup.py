@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.llm.columns import WHITE_SPACE, let, whole_text
+from ridemill.llm.columns import WHITE_SPACE, let, texts
 from ridemill.operators.joins import salted_join
 from ridemill.scratch import materialize
 
@@ -24,8 +24,11 @@ def _lines(text: Column) -> Column:
 
 
 def _hashed_lines(docs: DataFrame, min_key_length: int) -> DataFrame:
-    """Per line with a long enough key: its row's ``doc_id`` and ``version``, ``position``, ``hash``."""
-    rows = docs.select("doc_id", F.xxhash64(whole_text()).alias("version"), whole_text().alias("text"))
+    """The ``position`` and ``hash`` of each line that can be dropped, with its ``doc_id``.
+
+    ``version``, a hash of the whole text, tells apart rows that share an id.
+    """
+    rows = texts(docs).withColumn("version", F.xxhash64("text"))
     lines = rows.select("*", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
     key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
@@ -35,7 +38,7 @@ def _hashed_lines(docs: DataFrame, min_key_length: int) -> DataFrame:
 
 
 def _rewritten(docs: DataFrame, min_documents: int, min_key_length: int) -> DataFrame:
-    """Each whole input row as ``doc``, with ``n_lines``, the ``dropped`` positions and the ``text``."""
+    """Each whole input row as ``doc``, with ``n_lines``, ``dropped`` and the new ``text``."""
     lines = materialize(_hashed_lines(docs, min_key_length), "lines")
     holders = lines.select("hash", "doc_id").distinct().groupBy("hash").count()
     common = holders.where(F.col("count") >= min_documents)
@@ -47,7 +50,7 @@ def _rewritten(docs: DataFrame, min_documents: int, min_key_length: int) -> Data
     )
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.coalesce(F.col("doc.text").cast("string"), F.lit(""))
-    is_own = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(text) == F.col("version"))
+    is_own = F.expr("doc.doc_id <=> doc_id") & (F.xxhash64(text) == F.col("version"))
 
     def reassemble(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")

@@ -49,7 +49,7 @@ def pack(
     first, window = F.col("first"), F.col("sequence_id") * sequence_tokens
     start = F.greatest(window - first, F.lit(0))
     length = F.least(window + sequence_tokens - first, F.col("n_tokens")) - start
-    ids = F.substring("ids", (start * ID.itemsize + 1).cast("int"), length.cast("int") * ID.itemsize)
+    ids = F.substring("ids", start.cast("int") * ID.itemsize + 1, length.cast("int") * ID.itemsize)
     return placed.withColumn("sequence_id", F.explode(F.expr(spanned))).select(
         "doc_id",
         start.alias("start"),

@@ -139,7 +139,7 @@ def plan_cascade(
     Each place goes to the rule that rejects the most of the remaining sample per second, so a rule
     that only repeats another's verdicts moves back. Measures in ``report`` cost a rule nothing.
     """
-    # The clock is read inside the task, between the rules, so scheduling adds nothing to their cost.
+    # The clock is read inside the task, between the rules, so scheduling costs them nothing.
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
 
     def trials(measures: Mapping[str, Column]) -> Column:
@@ -184,7 +184,7 @@ def assess(
     report: Sequence[str] = (),
     sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> DataFrame:
-    """Per row ``doc_id``, the ``MEASURES`` named in ``report``, and ``rejected_by``: a rule or null.
+    """Per row ``doc_id``, the ``MEASURES`` in ``report``, and ``rejected_by``: a rule or null.
 
     Whether a document is rejected never depends on the sample; which of several broken rules is
     named does. A null or empty text counts 0 of everything and is too short. Rows with a null or

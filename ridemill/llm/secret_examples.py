@@ -49,6 +49,10 @@ def _draw(rng: random.Random, alphabet: str, *lengths: int) -> str:
     return "".join(rng.choices(alphabet, k=rng.choice(lengths)))
 
 
+def _kind(rng: random.Random, **weights: int) -> str:
+    return rng.choices(list(weights), list(weights.values()))[0]
+
+
 def _opaque(rng: random.Random) -> str:
     """A random string that only its surroundings show to be secret or not."""
     alphabet = rng.choice([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64, None])
@@ -64,9 +68,8 @@ def _assigned(rng: random.Random, names: tuple[str, ...], value: str) -> tuple[s
 
 def _secret(rng: random.Random) -> tuple[str, str]:
     """A passage with a credential, and the credential."""
-    kind = rng.choices(["named", "password", "issued", "bearer", "address", "key"], [8, 3, 3, 1, 1, 1])
     password = _draw(rng, _ALPHANUMERIC + string.digits + "!#%*_", *range(8, 20))
-    match kind[0]:
+    match _kind(rng, named=8, password=3, issued=3, bearer=1, address=1, key=1):
         case "named":
             return _assigned(rng, _SECRET_NAMES, _opaque(rng))
         case "password":
@@ -75,7 +78,7 @@ def _secret(rng: random.Random) -> tuple[str, str]:
             prefix = rng.choice(ISSUER_PREFIXES)
             rest = _draw(rng, _ALPHANUMERIC, 24, 36, 60)
             value = prefix + (rest[:16].upper() if prefix.isupper() else rest)
-            return rng.choice([(value, value), (value, value), _assigned(rng, _SECRET_NAMES, value)])
+            return rng.choice([(value, value)] * 2 + [_assigned(rng, _SECRET_NAMES, value)])
         case "bearer":
             value = _opaque(rng)
             return f"Authorization: Bearer {value}", value
@@ -91,8 +94,7 @@ def _look_alike(rng: random.Random, words: list[str]) -> tuple[str, str]:
     plain = [word for word in words if word.isascii() and word.isalpha()] or _PLAIN_TEXT.split()
     compound = rng.choice(["", "", "", "_", "-", "/"]).join(rng.choices(plain, k=30)).lower()
     compound = rng.choice([str, str, str.upper, str.capitalize])(compound[: rng.randint(20, 36)])
-    kind = rng.choices(["named", "bare", "placeholder", "word", "setting", "number"], [4, 3, 3, 6, 2, 1])
-    match kind[0]:
+    match _kind(rng, named=4, bare=3, placeholder=3, word=6, setting=2, number=1):
         case "named":
             return _assigned(rng, _HARMLESS_NAMES, _opaque(rng))
         case "bare":
@@ -134,7 +136,7 @@ def starter_findings(
     examples: int = EXAMPLES,
     seed: int = 0,
 ) -> DataFrame:
-    """About ``examples`` labelled findings, set into at most ``host_documents`` of the documents."""
+    """About ``examples`` labelled findings, set into at most ``host_documents`` texts."""
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = sorted((row["text"], row["path"]) for batch in batches for row in batch.to_pylist())

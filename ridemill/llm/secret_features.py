@@ -34,11 +34,8 @@ _CANDIDATE = re.compile(CANDIDATE)
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\d_A-Z]+")
 _ASSIGNMENT = re.compile(r"""[=:][ \t]*["']?$""")
 # Character classes: 0 for anything else, then lower case, upper case and digits.
-_CLASS_OF = {
-    character: kind
-    for kind, members in enumerate([string.ascii_lowercase, string.ascii_uppercase, string.digits], 1)
-    for character in members
-}
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+_CLASS_OF = {character: kind for kind, members in enumerate(_CLASSES, 1) for character in members}
 _NEIGHBOURS = 3
 _DICTIONARY_WORDS, _NEIGHBOUR_WORDS, _PATH_WORDS = 20_000, 48, 12
 

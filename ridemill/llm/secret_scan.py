@@ -9,7 +9,7 @@ tasks, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,7 +62,7 @@ class SecretScanner:
     threshold: float = 0.5
 
     def scan_texts(self, texts: pa.Array, paths: pa.Array, describe: Callable) -> pa.Array:
-        """Per text its number of candidates, its secrets, and the text without them if it has any."""
+        """Per text its number of candidates, its secrets and, if there are any, what is left."""
         suspects = pc.indices_nonzero(pc.match_substring_regex(texts, CANDIDATE)).to_pylist()
         found = (
             (row, *candidate)
@@ -76,7 +76,9 @@ class SecretScanner:
                 counts[row] += 1
                 if probability >= self.threshold:
                     secrets[row].append((start, stop, probability))
-        redacted = [_redacted(text.as_py(), own) if own else None for text, own in zip(texts, secrets)]
+        redacted = [
+            _redacted(text.as_py(), own) if own else None for text, own in zip(texts, secrets)
+        ]
         columns = [counts, pa.array(secrets, pa.list_(_SPAN)), pa.array(redacted, pa.string())]
         return pa.StructArray.from_arrays(columns, ["n_candidates", "secrets", "redacted"])
 

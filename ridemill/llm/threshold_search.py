@@ -13,7 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
@@ -81,7 +81,7 @@ def threshold_algorithm(
 
 
 def _whole_numbers(columns: list[pa.ChunkedArray], scale: int) -> list[np.ndarray]:
-    """Each column of vectors as a matrix of ``floor(scale * x)``, in a type that keeps sums exact."""
+    """Each column as a matrix of ``floor(scale * x)``, in a type that keeps the sums exact."""
     lengths = [pc.list_value_length(column).to_numpy() for column in columns]
     width = max(1, *(own.max() for own in lengths))
     matrices = [np.zeros((len(column), width)) for column in columns]
@@ -110,7 +110,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     def is_finite(component: Column) -> Column:
         return component.isNotNull() & (F.abs(component.cast("double")) < math.inf)
 
-    vectors = rows.select(F.col("vec_id").cast("bigint").alias("id"), "embedding")
+    vectors = rows.select(F.col("vec_id").cast("bigint"), "embedding").toDF("id", "embedding")
     return vectors.where(F.col("id").isNotNull() & F.forall("embedding", is_finite))
 
 
@@ -139,10 +139,10 @@ def top_k(
         "shard": max(math.ceil(candidates.count() / shard_rows), 1),
     }
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(counts[own])))
         copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-        return copies.toDF(*copies.columns).groupBy("block", "shard")
+        return copies.groupBy("block", "shard")
 
     tiles = dealt(queries, "block", "shard").cogroup(dealt(candidates, "shard", "block"))
     found = tiles.applyInArrow(

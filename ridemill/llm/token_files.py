@@ -1,6 +1,6 @@
 """Token ids as compressed binary files, from which any one document can be read on its own.
 
-Short documents barely compress alone, so all share one trained Zstandard dictionary. A folder holds:
+Short documents barely compress alone, so all share a trained Zstandard dictionary. A folder holds:
 
 - ``dictionary.zdict``: the dictionary; empty if there was too little to train on.
 - ``shards/*.bin``: one Zstandard frame per document, in ascending order of ``doc_id``. A frame
@@ -51,7 +51,8 @@ SHORT_TEXT_BYTES = 4096
 
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zdict"
 _INDEX = """
-    doc_id bigint, start bigint, n_tokens bigint, shard string, byte_offset bigint, n_bytes bigint"""
+    doc_id bigint, start bigint, n_tokens bigint, shard string, byte_offset bigint, n_bytes bigint
+"""
 _BYTES_PER_READ = 1 << 20
 
 
@@ -168,7 +169,7 @@ def write_token_files(
     """
     spark, rows = docs.sparkSession, identified_texts(docs)
     folder = Folder(spark, path)
-    if folder.last_name("*") is not None:
+    if folder.names("*"):
         raise FileExistsError(f"{path} is not empty")
     vocabulary = plain_tokenizer(Path(tokenizer_path).read_text(encoding="utf-8")).get_vocab()
     id_type = "<u2" if max(end_id, *vocabulary.values()) < 1 << 16 else "<u4"

@@ -6,7 +6,6 @@ Ids travel as a binary column of little-endian unsigned 32-bit integers, which
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -115,7 +114,7 @@ def plain_tokenizer(definition: str) -> Tokenizer:
 def library_encoder(definition: str) -> Encode:
     """Encode texts with the ``tokenizers`` library, without adding special tokens.
 
-    A tokenizer that does not cut at white space is given whole texts, which is several times slower.
+    A tokenizer that does not cut at white space is given whole texts, which is slower.
     """
     tokenizer = plain_tokenizer(definition)
 

@@ -86,7 +86,7 @@ class TrieEncoder:
         }
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
-        """Whether two neighbouring tokens form without a merge across their border before ``until``.
+        """Whether two neighbouring tokens form with no merge across their border before ``until``.
 
         Undoes the merges on both sides from the last to the first, and checks each pair that ever
         faced across the border. Of two merges with one rank, the left one is made first.

@@ -74,7 +74,8 @@ def repetitive(seed: int) -> Rows:
     ]
     texts += [prose(rng, 300, n_syllables=1), prose(rng, 30_000) + originals[0] + originals[0]]
     rows = numbered(rng, texts)
-    return [*rows, rows[35], (rows[36][0], originals[1] + "more"), (None, originals[2]), (None, None)]
+    repeated_ids = [rows[35], (rows[36][0], originals[1] + "more")]
+    return [*rows, *repeated_ids, (None, originals[2]), (None, None)]
 
 
 def in_corpus_order(rows: Rows) -> list[tuple[int, str]]:

@@ -77,7 +77,8 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
     nodes = random.Random(1).sample(range(1000), 80)
     links = [*itertools.pairwise(nodes[:40]), *((nodes[40], node) for node in nodes[40:])] * 2
     result = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
-    assert_rows(result, [pair for pair in least_reachable(nodes, links).items() if len({*pair}) > 1])
+    least = least_reachable(nodes, links)
+    assert_rows(result, [(node, least[node]) for node in nodes if node != least[node]])
 
 
 @pytest.mark.parametrize(

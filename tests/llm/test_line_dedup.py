@@ -49,7 +49,7 @@ def test_documents_count_and_not_lines_and_all_columns_stay(spark):
     cleaned = drop_common_lines(docs, min_documents=3)
     assert cleaned.columns == docs.columns
     expected = [(1, "a\na\na"), (1, "a"), (2, "c\n"), (3, ""), (4, None)]
-    assert_rows(cleaned.select("doc_id", "text", "dropped"), [(*row, "dropped") for row in expected])
+    assert_rows(cleaned.where("dropped = 'dropped'").select("doc_id", "text"), expected)
 
 
 def test_an_empty_table_has_no_lines(spark):

@@ -15,7 +15,7 @@ def measured(text):
     lines = [line for line in text.split("\n") if words(line)]
     windows = list(zip(own, own[1:], own[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeated = {at + n for at, each in enumerate(windows) if counts[each] > 1 for n in range(3)}
     return {
         "n_words": len(own),
         "word_chars": sum(map(len, own)),
@@ -28,7 +28,8 @@ def measured(text):
 
 
 def test_measures_are_those_of_plain_python(spark):
-    extra = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "x\nx\n x\nx\r\n\n\nx", "#*$%&|<>!"]
+    extra = ["a a a", "a a a a", "a b c x a b c", "ab c d a bc d"]
+    extra += ["x\nx\n x\nx\r\n\n\nx", "#*$%&|<>!"]
     rows = [*repetitive(7), *enumerate(extra)]
     result = assess(documents(spark, rows), report=list(MEASURES)).drop("rejected_by")
     assert_rows(result, [(doc_id, *map(measured(text).get, MEASURES)) for doc_id, text in rows])

@@ -60,7 +60,9 @@ def test_stored_tokens(spark, small_dir, rows, losing_shuffles):
 
 def test_bpe_round_trip(spark, small_dir, rows):
     encoded = [(doc_id, packed_ids(queries.BYTE_TOKENIZER, text), text) for doc_id, text in rows]
-    expected = [(key, len(ids) // 4, sha256(ids), sha256(text.encode())) for key, ids, text in encoded]
+    expected = [
+        (doc_id, len(ids) // 4, sha256(ids), sha256(text.encode())) for doc_id, ids, text in encoded
+    ]
     assert_rows(queries.bpe_round_trip(spark, small_dir), expected)
 
 
@@ -75,7 +77,7 @@ def test_packed_pieces(spark, small_dir, rows):
 
 def test_leaked_secrets_are_exactly_those_of_the_sample(spark, sample_dir):
     found = records(queries.leaked_secrets(spark, sample_dir))
-    spans = {(row["doc_id"], span["start"], span["stop"]) for row in found for span in row["secrets"]}
+    spans = {(row["doc_id"], at["start"], at["stop"]) for row in found for at in row["secrets"]}
     assert spans == {
         (row["doc_id"], *match.span())
         for row in table_records(sample_dir, "documents")
@@ -104,11 +106,11 @@ def test_the_pipeline_does_what_its_stages_do_by_hand(spark, small_dir, rows):
     firsts = {component for *_, component in test_jaccard_join.brute_force(list(texts.items()))}
     assert len(firsts) < len(good) < len(rows)
 
-    packed = dict.fromkeys(firsts, b"")
-    for piece in sorted(records(corpus_pipeline.run(spark, small_dir)), key=lambda row: row["start"]):
+    packed, pieces = dict.fromkeys(firsts, b""), records(corpus_pipeline.run(spark, small_dir))
+    for piece in sorted(pieces, key=lambda row: row["start"]):
         packed[piece["doc_id"]] += piece["ids"]
     redacted = {doc_id: SAMPLE_SECRET.sub("[REDACTED]", texts[doc_id]) for doc_id in firsts}
-    assert packed == {key: packed_ids(queries.WORD_TOKENIZER, text, 2) for key, text in redacted.items()}
+    assert packed == {key: packed_ids(queries.WORD_TOKENIZER, redacted[key], 2) for key in firsts}
 
 
 @pytest.mark.parametrize("rows", [repetitive(9), []], ids=["odd", "empty"])

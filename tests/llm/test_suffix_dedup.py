@@ -52,7 +52,8 @@ def test_removes_what_brute_force_removes(spark, settings):
 
 def test_a_match_needs_all_its_bytes_within_one_document(spark):
     text = random.Random(1).randbytes(60).hex()
-    rows = [(1, text), (2, f"[{text[:99]}]"), (3, f"<{text[:100]}>"), (4, text[:60]), (5, text[60:])]
+    rows = [(1, text), (2, f"[{text[:99]}]"), (3, f"<{text[:100]}>")]
+    rows += [(4, text[:60]), (5, text[60:])]
     result = remove_repeated_bytes(documents(spark, rows)).where("size(spans) > 0")
     assert_rows(result, [(3, 102, [{"start": 1, "stop": 101}], b"<>")])
 

@@ -21,10 +21,10 @@ from ridemill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from ridemill.llm.token_files import DamagedTokenFilesError, TokenFiles, write_token_files
 from ridemill.llm.tokenizing import WordCache, library_encoder, tokenizer_file
 from tests.helpers import records
-from tests.llm.corpora import ODD_TEXTS, assert_rows, documents, prose, repetitive
+from tests.llm.corpora import ODD_TEXTS, assert_rows, documents, in_corpus_order, prose, repetitive
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́'.éΣİ7", "  ", "'s", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=5)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @cache
@@ -51,7 +51,7 @@ def packed_ids(name, text, *end):
     ],
 )
 @settings(max_examples=300, deadline=None)
-@given(texts=TEXTS)
+@given(texts=st.lists(TEXT, max_size=5))
 def test_encoding_word_by_word_changes_no_id(build, name, texts):
     encode = encoder(build, name)
     assert isinstance(encode, WordCache)
@@ -67,7 +67,7 @@ def test_the_trie_agrees_with_merging_for_any_merges(seed):
         if "".join(pair) not in vocabulary:
             merges.append(pair)
             vocabulary["".join(pair)] = len(vocabulary)
-    words = ["".join(word) for size in range(1, 11) for word in itertools.product("ab", repeat=size)]
+    words = ["".join(word) for n in range(1, 11) for word in itertools.product("ab", repeat=n)]
     merging = models.BPE(vocabulary, merges)
     expected = {word: [token.id for token in merging.tokenize(word)] for word in words}
     assert trie_bpe.TrieEncoder(vocabulary, merges).encode(words) == expected
@@ -114,13 +114,16 @@ def test_any_ids_decode_as_in_the_library(spark):
     assert_rows(result, [(ids, text) for (ids, _), text in zip(rows, expected)])
 
 
-@pytest.mark.parametrize("rows, end_id", [(repetitive(5), 1), ([(3, None), (1, "x")], 1 << 20), ([], 1)])
+@pytest.mark.parametrize(
+    "rows, end_id", [(repetitive(5), 1), ([(3, None), (1, "x")], 1 << 20), ([], 1)]
+)
 def test_token_files_give_back_every_document_in_order(spark, tmp_path, monkeypatch, rows, end_id):
     monkeypatch.setattr("ridemill.llm.token_files.partitions_for", lambda *_: 3)
     docs = documents(spark, rows)
     files = write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id)
     read = sorted(records(files.read()), key=lambda row: row["start"])
-    expected = [(key, packed_ids(WORD_TOKENIZER, text, end_id)) for key, text in rows if key is not None]
+    ordered = in_corpus_order(rows)
+    expected = [(key, packed_ids(WORD_TOKENIZER, text, end_id)) for key, text in ordered]
     assert sorted((row["doc_id"], row["ids"]) for row in read) == sorted(expected)
     assert [row["doc_id"] for row in read] == sorted(key for key, _ in expected)
     starts = itertools.accumulate((len(row["ids"]) // 4 for row in read), initial=0)
@@ -153,7 +156,8 @@ def test_another_dictionary_is_noticed(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "rows, size", [(repetitive(6), 4096), (list(enumerate(ODD_TEXTS)), 7), ([(1, "")] * 4, 2), ([], 8)]
+    "rows, size",
+    [(repetitive(6), 4096), (list(enumerate(ODD_TEXTS)), 7), ([(1, "")] * 4, 2), ([], 8)],
 )
 def test_pieces_hold_every_id_once_and_fill_the_sequences(spark, rows, size):
     result = pack(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 2, size)
@@ -167,11 +171,13 @@ def test_pieces_hold_every_id_once_and_fill_the_sequences(spark, rows, size):
         assert rebuilt[-1][0] == piece["doc_id"] and len(rebuilt[-1][2]) == 4 * piece["start"]
         rebuilt[-1][2] += piece["ids"]
         position += piece["length"]
-        boundaries[piece["sequence_id"]].append({k: piece[k] for k in ("offset", "length", "doc_id")})
+        boundary = {name: piece[name] for name in ("offset", "length", "doc_id")}
+        boundaries[piece["sequence_id"]].append(boundary)
     expected = [(doc_id, packed_ids(WORD_TOKENIZER, text, 2)) for doc_id, text in rows]
     whole = [[doc_id, len(ids) // 4, ids] for doc_id, ids in expected]
     assert sorted(rebuilt, key=repr) == sorted(whole, key=repr)
 
-    stream = b"".join(piece["ids"] for piece in pieces) + np.uint32([9] * (-position % size)).tobytes()
+    padding = np.uint32([9] * (-position % size)).tobytes()
+    stream = b"".join(piece["ids"] for piece in pieces) + padding
     cut = enumerate(map(bytes, itertools.batched(stream, 4 * size)))
     assert_rows(sequences(result, 9, size), [(key, ids, boundaries[key]) for key, ids in cut])

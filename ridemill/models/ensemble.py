@@ -1,17 +1,26 @@
-"""Using a forest that MLlib has fitted inside Python tasks, where its model cannot be called."""
+"""Forests that MLlib fits, and their use inside Python tasks, where its models cannot be called."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.errors import NotEnoughDataError
+from ridemill.models.forest import ForestSettings
 from ridemill.scratch import scratch_folder
+from ridemill.sources.files import locate
+
+# The split statistics that one task sums up in a pass over its rows.
+_STATISTICS_MEGABYTES = 64
 
 # Few enough for the working arrays to stay in the processor's cache.
 _DESCENTS_AT_ONCE = 50_000
@@ -22,8 +31,9 @@ def node_table(
 ) -> DataFrame:
     """Save the model on shared storage, and give one row per node of its trees.
 
-    ``value`` is a regressor's prediction, or a two-class classifier's share of the class 1.
-    Features up to ``threshold`` go ``left``. A leaf is both of its own children.
+    Rows whose ``feature`` exceeds a node's ``number`` go to the node ``right``, and the others to
+    the next node. A leaf is its own ``right``, and its ``number`` is a regressor's prediction or a
+    two-class classifier's share of the class 1.
     """
     folder = scratch_folder(spark, "model")
     model.save(folder)
@@ -32,38 +42,37 @@ def node_table(
     if isinstance(model, RandomForestClassificationModel):
         negative, positive = (F.zeroifnull(F.get("impurityStats", label)) for label in (0, 1))
         value = F.zeroifnull(F.try_divide(positive, negative + positive))
-    is_leaf = F.col("leftChild") < 0
+    is_leaf, threshold = F.col("leftChild") < 0, F.get("split.leftCategoriesOrThreshold", 0)
     return nodes.select(
         "tree_no",
         F.col("id").alias("node_no"),
         F.greatest("split.featureIndex", F.lit(0)).cast("smallint").alias("feature"),
-        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
+        F.when(is_leaf, value).otherwise(threshold).alias("number"),
         F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
-        value.alias("value"),
     )
 
 
 class Ensemble(NamedTuple):
-    """The trees of a node table, as one array per field."""
+    """The trees of a node table, as one array per field: 14 bytes a node."""
 
     roots: np.ndarray
     feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
+    number: np.ndarray
+    right: np.ndarray
 
     @classmethod
-    def of(cls, nodes: pa.Table) -> Ensemble:
-        """From the rows of ``node_table``, in any order."""
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        node_no, feature, threshold, left, right, value = (
-            nodes[name].to_numpy()
-            for name in ("node_no", "feature", "threshold", "left", "right", "value")
-        )
-        own_root = np.arange(len(nodes), dtype=np.int32) - node_no
-        children = np.column_stack([left, right]) + own_root[:, None]
-        return cls(np.flatnonzero(node_no == 0), feature, threshold, children.ravel(), value)
+    def of(cls, nodes: pa.Table | ds.Dataset) -> Ensemble:
+        """From the rows of ``node_table`` in any order, taken a batch at a time."""
+        nodes = nodes if isinstance(nodes, ds.Dataset) else ds.dataset(nodes)
+        sizes = np.bincount(nodes.to_table(columns=["tree_no"])["tree_no"].to_numpy())
+        roots = (sizes.cumsum() - sizes).astype(np.int32)
+        trees = cls(roots, *(np.empty(sizes.sum(), dtype) for dtype in (np.int16, float, np.int32)))
+        for batch in nodes.to_batches():
+            root = roots[batch["tree_no"].to_numpy()]
+            at = root + batch["node_no"].to_numpy()
+            trees.feature[at], trees.number[at] = batch["feature"], batch["number"]
+            trees.right[at] = root + batch["right"].to_numpy()
+        return trees
 
     def mean(self, features: np.ndarray) -> np.ndarray:
         """For each row of ``features``, the mean value of the leaves that it reaches."""
@@ -71,9 +80,53 @@ class Ensemble(NamedTuple):
         return np.concatenate([self._descend(piece).mean(axis=0) for piece in pieces])
 
     def _descend(self, features: np.ndarray) -> np.ndarray:
-        row_starts, flat = np.arange(len(features)) * features.shape[1], features.ravel()
-        node, above = np.repeat(self.roots[:, None], len(features), axis=1), None
-        while not np.array_equal(node, above):
-            goes_right = flat.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-            node, above = self.children.take(2 * node + goes_right), node
-        return self.value.take(node)
+        row_starts = np.tile(np.arange(len(features)) * features.shape[1], len(self.roots))
+        reached, flat = np.repeat(self.roots, len(features)), features.ravel()
+        moving = np.arange(len(reached))
+        while len(moving := moving[self.right.take(reached[moving]) != reached[moving]]):
+            node = reached[moving]
+            value = flat.take(row_starts[moving] + self.feature.take(node))
+            reached[moving] = np.where(value > self.number.take(node), self.right[node], node + 1)
+        return self.number.take(reached).reshape(len(self.roots), -1)
+
+
+def fit_regressor(
+    rows: DataFrame, features: Sequence[str], target: str, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    """Fit a forest on any number of rows, which stay in their partitions.
+
+    Every tree resamples all rows, and tasks exchange only the statistics of possible splits.
+    """
+    if rows.isEmpty():
+        raise NotEnoughDataError("There are no rows to grow a forest on")
+    learner = RandomForestRegressor(
+        labelCol=target,
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=settings.bins,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=_STATISTICS_MEGABYTES,
+    )
+    vectors = VectorAssembler(inputCols=list(features), outputCol=learner.getFeaturesCol())
+    return learner.fit(vectors.transform(rows.select(*features, target)))
+
+
+def predictor(
+    spark: SparkSession, model: RandomForestRegressionModel
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks, from rows of features to the model's predictions.
+
+    A task loads the nodes from shared storage when it first predicts.
+    """
+    folder, trees = scratch_folder(spark, "nodes"), None
+    node_table(spark, model).write.parquet(folder)
+
+    def predict(features: np.ndarray) -> np.ndarray:
+        nonlocal trees
+        if trees is None:
+            filesystem, path = locate(folder)
+            trees = Ensemble.of(ds.dataset(path, filesystem=filesystem))
+        return trees.mean(features)
+
+    return predict

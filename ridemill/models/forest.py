@@ -5,6 +5,9 @@ depth 16 means hundreds of passes. The models here have few features, so a short
 tree splits only between bins and cannot tell apart rows that share all their bins. Spark
 therefore sums the rows up into such *cells*, whose number is bounded by the bins and not by
 the data, and shares the trees out among tasks, which grow them on resamples of the cells.
+
+That suits the three trip features, and a single series with its one row per hour. Where the cells
+would grow with the data, as for all zones' hours, ``ensemble.fit_regressor`` is the learner.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from ridemill.scratch import checkpoint, scratch_folder
 from ridemill.sources.files import locate
 
 MAX_GRID_CELLS = 1_000_000
-_CELL_STATISTICS = ("avg", "stddev_pop", "min", "max")
+_CELL_STATISTICS = ("avg", "min", "max")
 
 # For each feature, the rising values at which a new bin begins.
 Cuts = Mapping[str, Sequence[float]]
@@ -37,17 +40,12 @@ Cuts = Mapping[str, Sequence[float]]
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Every split considers all features.
-
-    Beyond ``cells_per_task`` cells, they are dealt at random into shards of about that size and
-    each tree grows on one shard (Breiman's "pasting"). Every row still counts, in some trees.
-    """
+    """The size of a forest. Every split considers all features, each cut into ``bins``."""
 
     trees: int = 300
     depth: int = 16
     seed: int = SEED
-    bins: int = 64
-    cells_per_task: int = 500_000
+    bins: int = MAX_BINS
 
     def __post_init__(self):
         if not 2 <= self.bins <= MAX_BINS:
@@ -108,26 +106,19 @@ def with_cells(rows: DataFrame, cuts: Cuts) -> DataFrame:
     return binned.withColumn("cell", F.expr(cell)).drop(*bins)
 
 
-def _resample(cells: pa.Table, target: str) -> Callable:
+def resample(cells: pa.Table, target: str) -> Callable:
     """A function that draws one bootstrap sample: each cell's number of rows and their mean.
 
-    The numbers are those of drawing rows with replacement. The mean of a cell's draws comes from
-    the normal distribution of the right mean and variance, which for a single row is exact.
+    The numbers are those of drawing rows with replacement. The mean is always the cell's true one,
+    so the sample is unbiased however skewed the target is.
     """
-
-    def statistic(name: str) -> np.ndarray:
-        # The last bits of a sum depend on the order of the rows, and could tip a tied split.
-        mantissa, exponent = np.frexp(cells[f"{name}({target})"].to_numpy())
-        return np.ldexp(mantissa.astype(np.float32).astype(float), exponent)
-
     sizes = cells["n"].to_numpy()
-    mean, deviation, low, high = map(statistic, _CELL_STATISTICS)
+    # The last bits of a sum depend on the order of the rows, and could tip a tied split.
+    mantissa, exponent = np.frexp(cells[f"avg({target})"].to_numpy())
+    mean = np.ldexp(mantissa.astype(np.float32).astype(float), exponent)
 
     def draw(random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        weight = random.multinomial(sizes.sum(), sizes / sizes.sum()).astype(float)
-        noise = random.standard_normal(len(sizes)) / np.sqrt(np.maximum(weight, 1))
-        # Unlike clip, these also replace the NaN that comes of an overflowing variance.
-        return weight, np.fmin(np.fmax(mean + deviation * noise, low), high)
+        return random.multinomial(sizes.sum(), sizes / sizes.sum()).astype(float), mean
 
     return draw
 
@@ -199,30 +190,27 @@ class Forest:
 
 
 def _grow_trees(
-    cells: DataFrame, n_cells: int, cuts: Cuts, targets: Sequence[str], settings: ForestSettings
+    cells: DataFrame, cuts: Cuts, targets: Sequence[str], settings: ForestSettings
 ) -> DataFrame:
-    """Share the trees out among tasks, and send each task the shard of cells that its trees use."""
+    """Share the trees out among tasks, and send each task all cells."""
     shape = _grid_shape(cuts)
-    shards = min(math.ceil(n_cells / settings.cells_per_task), settings.trees)
-    cores = cells.sparkSession.sparkContext.defaultParallelism
-    tasks = shards * max(min(cores, settings.trees) // shards, 1)
+    tasks = min(cells.sparkSession.sparkContext.defaultParallelism, settings.trees)
 
-    def grow(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("cell")
-        bins = np.array(np.unravel_index(shard["cell"].to_numpy(), shape), np.uint8)
+    def grow(own: pa.Table) -> pa.Table:
+        own = own.sort_by("cell")
+        bins = np.array(np.unravel_index(own["cell"].to_numpy(), shape), np.uint8)
         by_bin = bins.argsort(axis=1, kind="stable")
         grown = []
         for target in targets:
-            draw = _resample(shard, target)
-            for tree_no in range(shard["task"][0].as_py(), settings.trees, tasks):
+            draw = resample(own, target)
+            for tree_no in range(own["task"][0].as_py(), settings.trees, tasks):
                 sample = draw(np.random.default_rng([settings.seed, tree_no]))
                 nodes = grow_tree(bins, by_bin, *sample, settings.depth)
                 grown.append({"target": target, "tree_no": tree_no, "nodes": nodes.tobytes()})
         return pa.Table.from_pylist(grown)
 
-    first_task = F.pmod(F.hash("cell"), F.lit(shards))
     return (
-        cells.withColumn("task", F.explode(F.sequence(first_task, F.lit(tasks - 1), F.lit(shards))))
+        cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
         .repartitionById(tasks, "task")
         .groupBy("task")
         .applyInArrow(grow, "target string, tree_no bigint, nodes binary")
@@ -246,5 +234,7 @@ def grow_forest(
     cells = checkpoint(by_cell.agg(F.count("*").alias("n"), *statistics))
     extremes = [F.array(F.min(f"min({target})"), F.max(f"max({target})")) for target in targets]
     n_cells, *ranges = cells.agg(F.count("*"), *extremes).first()
-    trees = _grow_trees(cells, n_cells, cuts, targets, settings)
+    if n_cells > MAX_GRID_CELLS:
+        raise ValueError(f"{n_cells} cells are too many for a task; use ensemble.fit_regressor")
+    trees = _grow_trees(cells, cuts, targets, settings)
     return Forest(trees, cuts, dict(zip(targets, map(tuple, ranges))), settings)

@@ -119,9 +119,12 @@ class TripModels:
 def fit_trip_models(
     trips: DataFrame, settings: ForestSettings = FULL_FOREST
 ) -> tuple[TripModels, DataFrame]:
-    """Fit both forests on one random 80% of the trips. Also returns the trips with ``is_test``."""
+    """Fit both forests on one random 80% of the trips. Also returns the trips with ``is_test``.
+
+    The trips are read several times, so they should be cheap to read, as a stored table is.
+    """
     require_columns(trips, ["trip_id", *TRIP_FEATURES, *TARGETS])
-    holdout = split(checkpoint(trips), "trip_id", seed=settings.seed)
+    holdout = split(trips, "trip_id", seed=settings.seed)
     forest = grow_forest(holdout.train, TRIP_FEATURES, TARGETS, settings)
     predictions = forest.tabulate().withColumnsRenamed(dict(TRIP_TARGETS.values()))
     return TripModels(forest.cuts, checkpoint(predictions)), holdout.rows

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ridemill.errors import NotEnoughDataError
 from ridemill.functions.numbers import finite
 from ridemill.functions.times import add_hours, minutes_between
-from ridemill.models import ridge
+from ridemill.models import ensemble, ridge
 from ridemill.models.demand import fit_demand_forest, forecast_recursively
-from ridemill.models.forest import FULL_FOREST, grow_forest
+from ridemill.models.forest import FULL_FOREST
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.ranking import latest_per_key
 from ridemill.operators.series import (
@@ -36,12 +36,12 @@ ZONE_FORECAST = KeyedTable("zone_demand_forecast", ["zone_name", "ts_hour"], by_
 
 
 def publish_forest_forecast(
-    series: DataFrame, transaction: Transaction
+    series: DataFrame, transaction: Transaction, horizon: int = WEEK
 ) -> tuple[DataFrame, Accuracy]:
-    """Fit the forest on one series, and upsert its recursive forecast of the next week."""
+    """Fit the forest on one series, and upsert its recursive forecast of ``horizon`` hours."""
     series = checkpoint(series)
     forest = fit_demand_forest(series)
-    forecast = checkpoint(forecast_recursively(series, forest.predict).drop("series"))
+    forecast = checkpoint(forecast_recursively(series, forest.predict, horizon).drop("series"))
     FOREST_FORECAST.upsert(transaction, forecast.drop("step"))
     return forecast, forest.accuracy
 
@@ -60,12 +60,12 @@ def _training_accuracy(series: DataFrame, model: DataFrame) -> Accuracy:
 
 
 def publish_ridge_forecast(
-    series: DataFrame, transaction: Transaction
+    series: DataFrame, transaction: Transaction, horizon: int = WEEK
 ) -> tuple[DataFrame, Accuracy]:
     """Fit the ridge model on one series, and upsert its forecast as whole numbers of trips."""
     series = checkpoint(series)
     model = _fit_ridge(series)
-    forecast = checkpoint(ridge.forecast_directly(series, model).drop("series", "alpha"))
+    forecast = checkpoint(ridge.forecast_directly(series, model, horizon).drop("series", "alpha"))
     whole_trips = F.floor("trips_pred").cast("int").alias("trips_pred")
     RIDGE_FORECAST.upsert(transaction, forecast.select("ts_hour", whole_trips))
     return forecast, _training_accuracy(series, model)
@@ -80,11 +80,12 @@ def _publish_zone_forecast(forecast: DataFrame, store: Store) -> DataFrame:
 
 @job
 def forecast_demand_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = WEEK
 ) -> DataFrame:
     """Forecast the city's next week hour by hour with a random forest, and upsert the forecast."""
+    series = clean_trip_demand(spark, data_dir)
     with Store(spark, output).transaction() as transaction:
-        forecast, _ = publish_forest_forecast(clean_trip_demand(spark, data_dir), transaction)
+        forecast, _ = publish_forest_forecast(series, transaction, horizon)
     return forecast
 
 
@@ -100,12 +101,12 @@ def demand_forest_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def forecast_demand_ridge(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = WEEK
 ) -> DataFrame:
     """Forecast the warehouse's next week at once with ridge, and upsert whole trip counts."""
-    store = Store(spark, output)
+    series, store = warehouse_demand(spark, data_dir), Store(spark, output)
     with store.transaction() as transaction:
-        forecast, _ = publish_ridge_forecast(warehouse_demand(spark, data_dir), transaction)
+        forecast, _ = publish_ridge_forecast(series, transaction, horizon)
     stored = store.read(RIDGE_FORECAST.name).withColumnRenamed("trips_pred", "trips_stored")
     return forecast.join(stored, "ts_hour")
 
@@ -140,32 +141,35 @@ def ridge_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def zone_forecast_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = WEEK
 ) -> DataFrame:
     """Forecast every zone's next week recursively with one forest that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
-    forest = grow_forest(checkpoint(padded_rows(series)), FEATURES, ["trips"], FULL_FOREST)
-    forecast = forecast_recursively(series, forest.predictor("trips"))
+    forest = ensemble.fit_regressor(checkpoint(padded_rows(series)), FEATURES, "trips", FULL_FOREST)
+    forecast = forecast_recursively(series, ensemble.predictor(spark, forest), horizon)
     return _publish_zone_forecast(forecast, Store(spark, output))
 
 
 @job
-def zone_forecast_ridge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def zone_forecast_ridge(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = WEEK
+) -> DataFrame:
     """Forecast every zone with a ridge model of its own, or its recent mean if it is too quiet."""
     series = checkpoint(zone_demand(spark, data_dir))
     models = checkpoint(ridge.fit_per_series(series))
-    quiet = future_hours(tail_stats(series).join(models, "series", "left_anti"))
+    quiet = future_hours(tail_stats(series).join(models, "series", "left_anti"), horizon)
     fallback = quiet.select("series", "ts_hour", "step", F.col("recent_mean").alias("trips_pred"))
-    modelled = ridge.forecast_directly(series.join(models, "series", "left_semi"), models)
+    modelled = ridge.forecast_directly(series.join(models, "series", "left_semi"), models, horizon)
     forecast = modelled.unionByName(fallback, allowMissingColumns=True)
     return _publish_zone_forecast(forecast, Store(spark, output))
 
 
 @job
-def zone_forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_forecast_recursive(spark: SparkSession, data_dir: str, horizon: int = WEEK) -> DataFrame:
     """Forecast every zone's next week recursively with one ridge model that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
-    return by_zone(forecast_recursively(series, ridge.fit_shared(padded_rows(series)).predict))
+    model = ridge.fit_shared(padded_rows(series))
+    return by_zone(forecast_recursively(series, model.predict, horizon))
 
 
 @job

@@ -1,12 +1,15 @@
 import dataclasses
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from ridemill.models.forest import ForestSettings, choose_cuts, grow_forest, with_cells
+from ridemill.models import ensemble
+from ridemill.models.forest import ForestSettings, choose_cuts, grow_forest, resample, with_cells
 from ridemill.models.trees import Trees, grow_tree
 from tests.brute_force import mean_error
 
@@ -77,12 +80,34 @@ def test_the_seed_decides_the_forest_and_partitioning_does_not(sample):
     assert not np.array_equal(first, predictions(train, x, dataclasses.replace(SMALL, seed=1)))
 
 
-def test_sharded_cells_still_give_every_tree_and_a_good_fit(sample):
+def test_every_tree_of_the_distributed_forest_draws_from_all_rows(spark, sample):
     train, x, truth = sample
-    sharded = dataclasses.replace(SMALL, cells_per_task=160)
-    forest = grow_forest(train, ["km", "hour", "one"], ["y"], sharded)
-    assert sorted(row.tree_no for row in forest.trees.collect()) == list(range(24))
-    assert mean_error(truth, forest.predictor("y")(x)) < 0.12 * mean_error(truth, truth.mean())
+    apart = train.repartitionByRange(5, "km")
+    model = ensemble.fit_regressor(apart, ["km", "hour", "one"], "y", SMALL)
+    roots = [tree._java_obj.rootNode().prediction() for tree in model.trees]
+    assert roots == pytest.approx([train.agg(F.avg("y")).first()[0]] * 24, rel=0.04)
+
+    predicted = ensemble.predictor(spark, model)(x)
+    assert predicted[:50] == pytest.approx([model.predict(Vectors.dense(row)) for row in x[:50]])
+    assert mean_error(truth, predicted) < 0.12 * mean_error(truth, truth.mean())
+
+
+def test_too_many_cells_are_refused_and_not_cut(sample, monkeypatch):
+    monkeypatch.setattr("ridemill.models.forest.MAX_GRID_CELLS", 160)
+    with pytest.raises(ValueError, match="too many"):
+        grow_forest(sample[0], ["km", "hour", "one"], ["y"], SMALL)
+
+
+def test_resampling_keeps_the_mean_of_skewed_cells(spark):
+    fare = F.when(F.col("id") % 10 == 0, 10_000).otherwise(100)
+    rows = spark.range(2000).select(F.floor(F.col("id") / 10).alias("km"), fare.alias("y"))
+    forest = grow_forest(rows, ["km"], ["y"], ForestSettings(trees=24))
+    assert len(forest.cuts["km"]) > 190
+    assert forest.predictor("y")(np.arange(200.0)[:, None]).mean() == pytest.approx(1090)
+
+    draw = resample(pa.table({"n": [9, 1], "avg(y)": [100.0, 10_000.0]}), "y")
+    samples = (draw(np.random.default_rng(seed)) for seed in range(4000))
+    assert np.mean([n @ mean / n.sum() for n, mean in samples]) == pytest.approx(1090, rel=0.03)
 
 
 def test_the_prediction_table_agrees_with_the_trees(spark, sample):

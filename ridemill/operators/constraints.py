@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+_EXACT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class Rule(NamedTuple):
@@ -53,11 +56,16 @@ def foreign_key(table: str, name: str, parent_table: str, parent_name: str) -> R
     return Rule(table, "foreign_key", [name], F.isnotnull(name), F.lit(0), parent)
 
 
-def _tally(rule_no: int, names: Sequence[str], uses: int, allowance: Column) -> Column:
-    value = F.col(names[0]).cast("string") if len(names) == 1 else F.to_json(F.struct(*names))
+def _tally(
+    rule_no: int, table: DataFrame, names: Sequence[str], uses: int, allowance: Column
+) -> Column:
+    """Ids, of which a fact table has one per row, are shuffled as numbers and not as text."""
+    is_id = len(names) == 1 and isinstance(table.schema[names[0]].dataType, IntegralType)
+    number, text = (F.col(names[0]), None) if is_id else (None, F.to_json(F.struct(*names), _EXACT))
     return F.named_struct(
         *(F.lit("rule_no"), F.lit(rule_no)),
-        *(F.lit("value"), value),
+        *(F.lit("number"), F.lit(number).cast("bigint")),
+        *(F.lit("text"), F.lit(text).cast("string")),
         *(F.lit("uses"), F.lit(uses)),
         *(F.lit("allowance"), allowance),
     )
@@ -71,16 +79,16 @@ def count_violations(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
     """
     tallies = defaultdict(list)
     for rule_no, rule in enumerate(rules):
-        use = _tally(rule_no, rule.columns, 1, rule.allowance)
+        use = _tally(rule_no, tables[rule.table], rule.columns, 1, rule.allowance)
         tallies[rule.table].append(F.when(rule.applies, use))
         if rule.parent is not None:
             table, name = rule.parent
-            tallies[table].append(_tally(rule_no, [name], 0, F.lit(sys.maxsize)))
+            tallies[table].append(_tally(rule_no, tables[table], [name], 0, F.lit(sys.maxsize)))
     scans = [tables[name].select(F.inline(F.array(*each))) for name, each in tallies.items()]
 
     excess = (
         functools.reduce(DataFrame.unionByName, scans)
-        .groupBy("rule_no", "value")
+        .groupBy("rule_no", "number", "text")
         .agg((F.sum("uses") - F.max("allowance")).alias("violations"))
         .where(F.col("violations") > 0)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,3 +22,15 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     kept = [name for name in stored.columns if name not in batch.columns]
     written = batch.join(stored.select(*key, *kept), list(key), "left") if kept else batch
     return stored.join(batch.select(*key), list(key), "left_anti").unionByName(written)
+
+
+def upsert_newer(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Like ``upsert``, but a stored row of a higher ``version`` stays. Null is the lowest."""
+    written = [name for name in batch.columns if name not in key]
+    both = stored.join(batch.select(*key, F.struct(*written).alias("_sent")), list(key), "full")
+    sent = F.col("_sent")
+    wins = sent.isNotNull() & (F.struct(*(sent[name] for name in version)) >= F.struct(*version))
+    merged = {name: F.when(wins, sent[name]).otherwise(F.col(name)) for name in written}
+    return both.withColumns(merged).drop("_sent")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -100,19 +100,35 @@ def dated(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.isnotnull("ts_exact"))
 
 
+def member_names(conformed: DataFrame) -> DataFrame:
+    """In one scan, each distinct natural key in a row of its own, whose other keys are null.
+
+    All three dimensions can be built from these few rows as from the bookings themselves.
+    """
+    keys = ("ts_hour", "pickup_name", "drop_name", "product_name")
+    grouped = conformed.groupingSets([[key] for key in keys], *keys)
+    return checkpoint(grouped.agg(F.count("*")).select(*keys))
+
+
+def with_calendar(times: DataFrame) -> DataFrame:
+    """Add or recompute the calendar attributes of ``ts_hour``."""
+    moment = F.col("ts_hour")
+    return times.withColumns(
+        {
+            "cal_date": moment.cast("date"),
+            "cal_year": F.year(moment),
+            "cal_month": F.month(moment),
+            "cal_day": F.day(moment),
+            "cal_hour": F.hour(moment),
+            "dow": weekday_from_sunday(moment),
+            "is_weekend": is_weekend(moment),
+        }
+    )
+
+
 def time_members(conformed: DataFrame) -> DataFrame:
     """The distinct ``ts_hour`` values with their calendar attributes."""
-    moment = F.col("ts_hour")
-    attributes = {
-        "cal_date": moment.cast("date"),
-        "cal_year": F.year(moment),
-        "cal_month": F.month(moment),
-        "cal_day": F.day(moment),
-        "cal_hour": F.hour(moment),
-        "dow": weekday_from_sunday(moment),
-        "is_weekend": is_weekend(moment),
-    }
-    return dated(conformed).select(moment).distinct().withColumns(attributes)
+    return with_calendar(conformed.select("ts_hour").dropna().distinct())
 
 
 def location_members(conformed: DataFrame) -> DataFrame:
@@ -125,7 +141,7 @@ def location_members(conformed: DataFrame) -> DataFrame:
 def product_members(conformed: DataFrame) -> DataFrame:
     """The distinct products, always including ``unknown``."""
     unknown = conformed.sparkSession.range(1, numPartitions=1).select(F.lit(UNKNOWN))
-    return conformed.select("product_name").union(unknown).distinct()
+    return conformed.select("product_name").dropna().union(unknown).distinct()
 
 
 def time_id(moment: Column) -> Column:
@@ -167,6 +183,33 @@ def new_members(
     return number_rows(new_rows(dimension, candidates, key), id_name, start=first_id)
 
 
+def with_kept_ids(members: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``kept_id``: the lowest id among the dimension's rows that share the row's key."""
+    lowest = members.groupBy(*key).agg(F.min(members.columns[0]).alias("kept_id"))
+    return checkpoint(lookup(members, lowest, *key).select(*members.columns, "kept_id"))
+
+
+def mend_references(facts: DataFrame, marked: Dimensions) -> DataFrame:
+    """Point each reference at its row's ``kept_id``, or at nothing if there is no such row.
+
+    ``n_redirected`` and ``n_cleared`` count the references of each fact that were so changed.
+    """
+    referred = (marked.times, marked.locations, marked.locations, marked.products)
+    rows, kept = facts, {name: F.col(f"kept_{name}") for name in FACT_KEYS}
+    for name, dimension in zip(FACT_KEYS, referred):
+        ids = dimension.select(dimension.columns[0], "kept_id").toDF(name, f"kept_{name}")
+        rows = lookup(rows, ids, name)
+
+    def count(is_changed: Callable[[Column, Column], Column]) -> Column:
+        return sum(F.when(is_changed(F.col(old), new), 1).otherwise(0) for old, new in kept.items())
+
+    return rows.select(
+        *(kept.get(name, F.col(name)).alias(name) for name in facts.columns),
+        count(lambda old, new: old != new).alias("n_redirected"),
+        count(lambda old, new: old.isNotNull() & new.isNull()).alias("n_cleared"),
+    )
+
+
 def _lowest_ids(dimension: DataFrame, key: str, booking_key: str, fact_id: str) -> Lookup:
     by_key = dimension.groupBy(F.col(key).alias(booking_key))
     return Lookup(checkpoint(by_key.agg(F.min(dimension.columns[0]).alias(fact_id))), [booking_key])

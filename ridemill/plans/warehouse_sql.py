@@ -125,3 +125,30 @@ CONSTRAINT_VIOLATIONS = f"""
     UNION ALL {stacked(_PARENTS, _foreign_key)}
     UNION ALL SELECT 'wh_location', 'check', 'location_type', count(*) FROM wh_location
         WHERE location_type NOT IN ('pickup', 'drop')"""
+
+REPAIRED_REFERENCES = """
+WITH times AS (
+    SELECT datetime_hour_id AS id, ts_hour,
+        min(datetime_hour_id) OVER (PARTITION BY ts_hour) AS kept
+    FROM wh_datetime WHERE ts_hour IS NOT NULL
+), places AS (
+    SELECT location_id AS id, location_name,
+        min(location_id) OVER (PARTITION BY location_name, location_type) AS kept
+    FROM wh_location WHERE location_name IS NOT NULL AND location_type IN ('pickup', 'drop')
+), products AS (
+    SELECT product_id AS id, min(product_id) OVER (PARTITION BY product_name) AS kept, product_name
+    FROM wh_product WHERE product_name IS NOT NULL
+), mended AS (
+    SELECT trip_id, ts_hour, p.location_name AS pickup_name, d.location_name AS drop_name,
+        product_name, [t.kept, p.kept, d.kept, v.kept] AS now,
+        [datetime_hour_id, pickup_location_id, drop_location_id, product_id] AS was
+    FROM wh_trip
+    LEFT JOIN times t ON t.id = datetime_hour_id LEFT JOIN products v ON v.id = product_id
+    LEFT JOIN places p ON p.id = pickup_location_id LEFT JOIN places d ON d.id = drop_location_id
+)
+SELECT trip_id, now[1] AS datetime_hour_id, now[2] AS pickup_location_id,
+    now[3] AS drop_location_id, now[4] AS product_id, ts_hour, dayofweek(ts_hour)::INTEGER AS dow,
+    pickup_name, drop_name, product_name,
+    len([n FOR n IN [1, 2, 3, 4] IF was[n] <> now[n]])::INTEGER AS n_redirected,
+    (list_count(was) - list_count(now))::INTEGER AS n_cleared
+FROM mended"""

@@ -14,6 +14,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from ridemill.functions.text import fingerprint
 from ridemill.scratch import checkpoint
 
 URL_SETTING = "spark.ridemill.jdbc.url"
@@ -97,8 +98,13 @@ class Database:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert or update rows with distinct keys in one transaction, creating an absent table.
 
-        Columns of the table that ``rows`` lacks keep their values.
+        Columns of the table that ``rows`` lacks keep their values. Exact copies count once, and
+        a key that comes with different values is refused before anything is written.
         """
+        content = fingerprint(F.struct("*")).alias("_content")
+        variants = rows.select(*key, content).distinct().groupBy(*key).count()
+        if conflict := variants.where("count > 1").select(*key).first():
+            raise ValueError(f"The rows for {table} disagree on the key {conflict.asDict()}")
         with self._staged(rows, key) as stage:
             if not self.has_table(table):
                 self._transact(*self._create_from(stage, table, rows, key))

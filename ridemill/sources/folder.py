@@ -19,20 +19,15 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
 
-    def size_bytes(self) -> int:
-        """The total length of all files at or below the folder's address."""
-        return self._filesystem.getContentSummary(self._path_class(self.uri)).getLength()
+    def exists(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._filesystem.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
         """The last path components of the entries that match a glob pattern, sorted."""
         matches = self._filesystem.globStatus(self._path(pattern)) or ()
         return [status.getPath().getName() for status in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, found without fetching the others."""
-        matches = self._filesystem.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._filesystem.open(self._path(name))
@@ -60,7 +55,11 @@ class Folder:
         return self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> bool:
-        """Rename an entry, unless that would replace another. True if it was renamed."""
+        """Rename an entry, unless that would replace another. True if it was renamed.
+
+        Of two renames at the same instant, only a file system whose rename never replaces, such as
+        HDFS, is sure to refuse one. Local disks and most object stores give no such promise.
+        """
         target = self._path(new_name)
         if self._filesystem.exists(target):
             return False

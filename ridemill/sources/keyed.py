@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridemill.operators.merging import new_rows, upsert
+from ridemill.operators.merging import new_rows, upsert, upsert_newer
 from ridemill.operators.ranking import latest_per_key
 from ridemill.scratch import checkpoint
 from ridemill.sources.store import Transaction
@@ -20,6 +20,11 @@ def by_month(name: str) -> str:
     return f"year({name}) * 12 + month({name})"
 
 
+def by_days(name: str, days: int = 1) -> str:
+    """Like ``by_month``, for large tables: a bucket for every so many days."""
+    return f"floor(unix_date(date({name})) / {days})"
+
+
 class KeyedTable(NamedTuple):
     """A table's name and key. ``bucket_by`` must depend on nothing but what the key determines.
 
@@ -40,6 +45,11 @@ class KeyedTable(NamedTuple):
         """The name of the table that holds the rows that this one could not take."""
         return f"{self.name}_rejected"
 
+    @property
+    def ledger(self) -> str:
+        """The name of the table that says which input rows this one has consumed."""
+        return f"{self.name}_consumed"
+
     def set_aside(self, transaction: Transaction, rows: DataFrame) -> None:
         """Keep rejected rows, as they were sent."""
         transaction.append(self.rejects, rows)
@@ -69,11 +79,11 @@ class KeyedTable(NamedTuple):
     def keep_latest(
         self, transaction: Transaction, batch: DataFrame, version: Sequence[str]
     ) -> None:
-        """Keep each key's row of the highest ``version``, in whatever order batches come."""
+        """Write the columns of each key's highest ``version``, in whatever order batches come."""
         self.merge(
             transaction,
-            batch,
-            lambda stored, rows: latest_per_key(stored.unionByName(rows), self.key, version),
+            latest_per_key(batch, self.key, version),
+            lambda stored, rows: upsert_newer(stored, rows, self.key, version),
         )
 
     def insert_new(self, transaction: Transaction, batch: DataFrame) -> None:

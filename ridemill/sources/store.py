@@ -7,8 +7,12 @@ then lists the folders that make up each table. Readers see only what the latest
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -25,8 +29,10 @@ from ridemill.session import COMPILABLE_STAGES, preferring, together
 from ridemill.sources.folder import Folder
 
 MAX_BUCKETS = 1024
+FOLDERS_PER_MERGE = 16
 _FEW_BUCKETS = 8
 _BUCKET = "store_bucket"
+_TIER = re.compile(r"-tier(\d+)")
 
 
 def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -36,15 +42,35 @@ def _write(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
         writer.parquet(path, partitionBy=partition_by)
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions count from 1 without gaps, so the last is found by bisection and not by listing."""
+
+    def is_free(version: int) -> bool:
+        return not folder.exists(_commit_file(version))
+
+    beyond = next(filter(is_free, (1 << power for power in itertools.count())))
+    return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+
+def _tier(folder: str) -> int | None:
+    """How often a folder's rows have been merged; None for an adopted one, which is left alone."""
+    if ":" in folder:
+        return None
+    return int(found[1]) if (found := _TIER.search(folder)) else 0
+
+
 class Snapshot:
     """The tables of a store as of one commit, and the small ``properties`` committed with them."""
 
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self._folder = folder
-        latest = folder.last_name("_commits/*.json")
-        commit = json.loads(folder.read_text(f"_commits/{latest}")) if latest else {}
-        self.version: int = commit.get("version", 0)
+        self.version = _latest_version(folder)
+        commit = json.loads(folder.read_text(_commit_file(self.version))) if self.version else {}
         self.properties: dict[str, Any] = commit.get("properties", {})
         self._tables: dict[str, dict] = commit.get("tables", {})
 
@@ -101,6 +127,10 @@ class Transaction(Snapshot):
             "bucket_by_folder": {},
         }
 
+    def drop(self, name: str) -> None:
+        """Let go of a table, if it exists."""
+        self._tables.pop(name, None)
+
     def adopt(self, name: str, path: str, schema: StructType, bucket_by: str | None = None) -> None:
         """Start a table from existing Parquet data, which is neither copied nor changed."""
         self.create(name, schema, bucket_by)
@@ -112,9 +142,14 @@ class Transaction(Snapshot):
         added = [field for field in schema.toNullable() if field.name not in stored.names]
         self._table(name)["schema"] = StructType([*stored, *added]).jsonValue()
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def hide_columns(self, name: str, *hidden: str) -> None:
+        """Take columns out of a table without rewriting its files."""
+        shown = [field for field in self._schema(name) if field.name not in hidden]
+        self._table(name)["schema"] = StructType(shown).jsonValue()
+
+    def replace(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
         """Create or replace a table, schema included, and return it as written."""
-        self.create(name, rows.schema)
+        self.create(name, rows.schema, bucket_by)
         self.append(name, rows)
         return self.read(name)
 
@@ -126,15 +161,26 @@ class Transaction(Snapshot):
         """``append`` to several tables at the same time."""
         together(self.spark, *(partial(self.append, *table) for table in tables.items()))
 
-    def append(self, name: str, rows: DataFrame, instead_of: Sequence[str] = ()) -> None:
-        """Add rows to a table, creating it if absent, and let go of the folders ``instead_of``."""
-        if not self.has(name):
-            self.create(name, rows.schema)
-        table, schema = self._table(name), self._schema(name)
-        if sorted(rows.columns) != sorted(schema.names):
-            raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
+    def append_apart(
+        self, rows: DataFrame, table_name: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """In one pass, add each row to the table without buckets that ``table_name`` gives for it.
 
-        part = f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        ``columns`` lists the columns of each table. The others should be null in its rows.
+        """
+        for name, own in columns.items():
+            self._expect(name, rows.select(*map(column, own)))
+        part = self._new_part(next(iter(columns)))
+        _write(rows.withColumn(_BUCKET, table_name), f"{self._folder.uri}/{part}", _BUCKET)
+        for child in self._folder.names(f"{part}/{_BUCKET}=*"):
+            self._table(child.partition("=")[2])["bucket_by_folder"][f"{part}/{child}"] = None
+
+    def append(
+        self, name: str, rows: DataFrame, instead_of: Sequence[str] = (), tier: int = 0
+    ) -> None:
+        """Add rows to a table, creating it if absent, and let go of the folders ``instead_of``."""
+        self._expect(name, rows)
+        table, schema, part = self._table(name), self._schema(name), self._new_part(name, tier)
         path = f"{self._folder.uri}/{part}"
         buckets = table["bucket_by_folder"]
         if table["bucket_by"] is None:
@@ -153,16 +199,43 @@ class Transaction(Snapshot):
             del buckets[folder]
 
     def compact(self, name: str) -> None:
-        """Rewrite a table in files of a good size, as is due after many small appends."""
+        """Rewrite a table as a whole, in files of a good size."""
         self.append(name, self.read(name).hint("rebalance"), instead_of=self.folders(name))
 
     def commit(self) -> None:
-        """Publish every change with one rename."""
+        """Merge the folders that have piled up, and publish every change with one rename."""
+        for name in self._tables:
+            self._merge_crowded_folders(name)
         version = self.version + 1
         commit = {"version": version, "properties": self.properties, "tables": self._tables}
-        if not self._folder.publish_text(f"_commits/{version:012d}.json", json.dumps(commit)):
+        if not self._folder.publish_text(_commit_file(version), json.dumps(commit)):
             raise ConcurrentWriteError(f"{self._folder.uri} changed during the transaction")
 
+    def _expect(self, name: str, rows: DataFrame) -> None:
+        if not self.has(name):
+            self.create(name, rows.schema)
+        if sorted(rows.columns) != sorted(names := self._schema(name).names):
+            raise ValueError(f"{name} has the columns {names}, not {rows.columns}")
+
+    def _new_part(self, name: str, tier: int = 0) -> str:
+        return f"{name}/{self.version + 1:08d}-{uuid.uuid4().hex}-tier{tier}"
+
+    def _merge_crowded_folders(self, name: str) -> None:
+        """Merge a bucket's folders of one tier into one of the next, once there are enough.
+
+        Both the number of folders and the rewrites of a row then grow only with the logarithm of
+        the number of appends.
+        """
+        for tier in itertools.count():
+            peers = defaultdict(list)
+            for folder, bucket in self._table(name)["bucket_by_folder"].items():
+                if _tier(folder) == tier:
+                    peers[bucket].append(folder)
+            full = [each for own in peers.values() if len(own) >= FOLDERS_PER_MERGE for each in own]
+            if not full:
+                return
+            self.append(name, self.read(name, full).hint("rebalance"), full, tier + 1)
+
 
 class Store:
     """A folder of output tables, written by one job at a time.

@@ -38,6 +38,12 @@ def test_upsert_keeps_other_columns_and_tolerates_rows_written_twice(spark, data
     assert_same_rows(database.read_table("t").collect(), expected)
 
 
+def test_a_key_with_different_values_is_refused(spark, database):
+    with pytest.raises(ValueError, match="disagree on the key"):
+        database.upsert("t", spark.sql("SELECT 1 AS id, id AS n FROM range(2)"), ["id"])
+    assert not database.has_table("t")
+
+
 def test_a_key_may_have_several_columns_and_hold_text(spark, database):
     forecast = "SELECT 'pier' AS zone, TIMESTAMP_NTZ '2024-01-01' AS hour, {}d AS trips"
     for trips in (1, 2):

@@ -67,6 +67,25 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, store):
     assert sorted(store.read("t").collect()) == [(n, "old" if n < 28 else "new") for n in range(32)]
 
 
+def test_recent_predictions_leave_the_older_ones_in_place(spark, store):
+    table, trips = upserts.TRIP_PREDICTIONS, spark.range(0, 500_000, 1000).toDF("trip_id")
+    with store.transaction() as first:
+        table.upsert(first, trips.withColumn("fare_pred", F.lit(1.0)))
+    with store.transaction() as second:
+        table.upsert(second, trips.where("trip_id > 450000").withColumn("fare_pred", F.lit(2.0)))
+    assert len(set(first.folders(table.name)) & set(second.folders(table.name))) == 4
+
+
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("ridemill.sources.store.FOLDERS_PER_MERGE", 3)
+    for number in range(11):
+        with store.transaction() as transaction:
+            assert transaction.version == number
+            transaction.append("t", spark.range(number, number + 1, numPartitions=1))
+        assert len(transaction.folders("t")) <= 4
+    assert sorted(row.id for row in store.read("t").collect()) == list(range(11))
+
+
 def test_a_scattered_batch_does_not_leave_a_file_per_task_and_bucket(spark, store):
     table = KeyedTable("t", ["id"], bucket_by="id div 100")
     with store.transaction() as transaction:
@@ -141,6 +160,36 @@ def test_increments_load_each_booking_once_and_keep_all_ids(spark, tables, store
     assert min(row.location_id for row in places) > FACT["drop_location_id"]
 
 
+def test_a_few_days_of_facts_are_read_from_their_own_weeks(spark, small_dir, store):
+    warehouse.build_star_hourly(spark, small_dir, store.location)
+    days, everything = (date(2024, 1, 10), date(2024, 1, 12)), store.read(warehouse.FACTS)
+    some = warehouse.read_facts(store.snapshot(), *days)
+    wanted = everything.where(F.to_date("ts_exact").between(*days))
+    assert_same_rows(some.collect(), wanted.collect())
+    assert 0 < len(some.inputFiles()) <= 2 < len(everything.inputFiles())
+
+
+def test_a_repaired_warehouse_keeps_its_rules_and_needs_no_second_repair(spark, tables, store):
+    places = [(1, "pier", "pickup"), (2, "pier", "pickup"), (3, "pier", "depot"), (4, None, "drop")]
+    references = {"datetime_hour_id": 8, "pickup_location_id": 2, "drop_location_id": 3}
+    data_dir = tables(
+        wh_location=[dict(zip(["location_id", *star.LOCATION_KEY], place)) for place in places],
+        wh_datetime=[{"datetime_hour_id": n, "ts_hour": datetime(2024, 3, 10, 2)} for n in (7, 8)],
+        wh_trip=[{**FACT, **references, "trip_id": 1}, {"trip_id": 2, "drop_location_id": 1}],
+    )
+    result = warehouse.repair_warehouse(spark, data_dir, store.location)
+    assert sorted(result.collect()) == [
+        (1, 7, 1, None, None, datetime(2024, 3, 10, 2), 0, "pier", None, None, 2, 2),
+        (2, None, None, 1, None, None, None, None, "pier", None, 0, 0),
+    ]
+    assert store.read(warehouse.FACTS).columns == read_table(spark, data_dir, "wh_trip").columns
+
+    names = [*warehouse.STORED_NAMES, f"{warehouse.LOCATIONS}_rejected"]
+    once = [sorted(store.read(name).collect()) for name in names]
+    warehouse.repair_warehouse(spark, data_dir, store.location)
+    assert [sorted(store.read(name).collect()) for name in names] == once and once[-1] == places[2:]
+
+
 def test_inserting_locations_again_changes_nothing(spark, small_dir, store):
     first = warehouse.insert_new_locations(spark, small_dir, store.location).collect()
     again = warehouse.insert_new_locations(spark, small_dir, store.location).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,17 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_labels(names: Sequence[str], taken: Collection[str]) -> list[str]:
+    """The names, with underscores appended to each that is taken until it is free."""
+    labels = []
+    for name in names:
+        label = name
+        while label in taken or (label != name and (label in names or label in labels)):
+            label += "_"
+        labels.append(label)
+    return labels
+
+
 def known_name(header: Column) -> Column:
     """The strict name of a header that is spelled exactly like a known one, else null."""
     pairs = ",".join(f"{known}:{name}" for known, name in STRICT_NAME_BY_HEADER.items())

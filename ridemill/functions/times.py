@@ -7,6 +7,8 @@ which pass through the zone and shift the hour that daylight saving skips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,26 @@ def read_timestamp(text: Column) -> Column:
     return at_time(read_date(F.substring(text, 1, 10)), time_text)
 
 
+def read_loose_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """``read_timestamp`` for files of unknown origin.
+
+    It also takes ``yyyy/MM/dd``, one-digit months and days, and fractions of a second. Further
+    ``formats`` are Spark's datetime patterns, such as ``d.M.yyyy``, and are tried first.
+    """
+    year_first = F.regexp_replace(text, rf"\A(\d\d?)/(\d\d?)/({_YEAR})(?!\d)", "$3/$1/$2")
+    time = rf"{_HOUR_MINUTE}(?:{_SECOND}(?:\.\d{{1,6}})?)?"
+    is_known = year_first.rlike(rf"\A{_YEAR}([-/])\d\d?\1\d\d?(?:[ Tt]{time})?\z")
+    known = F.when(is_known, F.translate(year_first, "/t", "-T")).try_cast("timestamp_ntz")
+
+    def as_written(pattern: str) -> Column:
+        # Spark can only try a pattern on a zoned timestamp, so the text is given a zone.
+        zoned = F.try_to_timestamp(F.concat(F.upper(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), epoch)
+
+    return F.coalesce(*map(as_written, formats), known)
+
+
 def add_hours(moment: Column, hours: Column | int) -> Column:
     """The timestamp that many clock hours later."""
     return F.timestamp_add("HOUR", F.lit(hours), moment)

@@ -5,18 +5,19 @@ from __future__ import annotations
 import functools
 import json
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.names import column
+from ridemill.functions.names import column, free_labels
 from ridemill.functions.numbers import read_money, read_number
 from ridemill.functions.text import FALSE_WORDS, NULL_WORDS, TRUE_WORDS, clean_text, read_boolean
-from ridemill.functions.times import read_time, read_timestamp
+from ridemill.functions.times import read_loose_timestamp, read_time
 from ridemill.operators.joins import lookup
 from ridemill.operators.profiling import filled_values, first_values, with_every_column
 from ridemill.operators.repair import WHOLE_TOLERANCE
-from ridemill.scratch import checkpoint
+from ridemill.scratch import checkpoint, materialize
 
 # A column is money if over 60% of its first 100 values, once cleaned, match this pattern.
 MONEY_PATTERN = r"[\s$/]*-?\d{1,3}([.,]\d{3})*([.,]\d+)?\s*"
@@ -140,13 +141,23 @@ def infer_types(
     )
 
 
-def _agreed_types(types: DataFrame) -> dict[str, str]:
-    """One type per column: that of the sources holding over 60% of its values, else string."""
-    kind = F.replace(F.col("inferred_type"), F.lit("bigint"), F.lit("double"))
-    votes = types.groupBy("column_name", kind.alias("kind")).agg(F.sum("n_values").alias("votes"))
-    is_clear = F.max("votes") > F.sum("votes") * MAJORITY
-    winner = F.when(is_clear, F.max_by("kind", "votes")).otherwise("string")
-    return dict(votes.groupBy("column_name").agg(winner).collect())
+class Converted(NamedTuple):
+    """Typed ``rows``, each source's inferred ``types``, and by column, where its other text is."""
+
+    rows: DataFrame
+    types: DataFrame
+    text_columns: dict[str, str]
+
+
+def _table_types(types: DataFrame) -> dict[str, str]:
+    """One type per column: a number if it is one in any source, else likewise a boolean."""
+    kind = F.col("inferred_type")
+    chosen = (
+        F.when(F.bool_or(kind.isin("bigint", "double")), "double")
+        .when(F.bool_or(kind == "boolean"), "boolean")
+        .otherwise("string")
+    )
+    return dict(types.groupBy("column_name").agg(chosen).collect())
 
 
 def _read_numbers_by_source(
@@ -175,21 +186,40 @@ def _read_numbers_by_source(
 
 
 def convert_by_source(
-    rows: DataFrame, names: Sequence[str], source: str, order_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Clean and type text columns of unknown content. Returns the rows and the inferred types.
-
-    Types are inferred for each ``source`` on its own, so one file may write ``1,234.50`` and
-    the next ``1.234,50``. The table then takes the type that most of a column's values have, so
-    a few odd files cannot turn a column of numbers into text. An empty column counts as numeric.
+    rows: DataFrame,
+    names: Sequence[str],
+    source: str,
+    order_by: Sequence[str],
+    timestamp_formats: Sequence[str] = (),
+) -> Converted:
+    """Clean and type text columns of unknown content, losing no value.
+
+    Types are inferred for each ``source`` on its own, so one file may write ``1,234.50`` and the
+    next ``1.234,50``. Values that their column's type cannot hold, such as words where another
+    source has numbers, move to a column ``<name>_text``. The sizes of the sources play no part.
+    An empty column counts as numeric.
     """
     types = checkpoint(infer_types(rows, names, order_by, by=[source]))
-    kinds = dict.fromkeys(names, "double") | _agreed_types(types) | _types_by_name(names)
-    readers = {"time": read_exact_time, "timestamp": read_timestamp, "boolean": read_boolean}
+    kinds = dict.fromkeys(names, "double") | _table_types(types) | _types_by_name(names)
+    converted = [name for name in names if kinds[name] != "string"]
+    spare = dict(zip(converted, free_labels([f"{name}_text" for name in converted], rows.columns)))
+    readers = {
+        "time": read_exact_time,
+        "timestamp": functools.partial(read_loose_timestamp, formats=timestamp_formats),
+        "boolean": read_boolean,
+    }
     typed = convert(
-        clean_columns(rows, names),
+        clean_columns(rows, names).withColumns({spare[name]: column(name) for name in spare}),
         {name: readers[kind] for name, kind in kinds.items() if kind in readers},
     )
     if numeric := [name for name, kind in kinds.items() if kind == "double"]:
         typed = _read_numbers_by_source(typed, numeric, source, types)
-    return typed, types
+
+    def if_unread(name: str) -> Column:
+        text = column(spare[name])
+        return F.when(column(name).isNull() & ~text.isin("", *NULL_WORDS), text)
+
+    typed = materialize(typed.withColumns({spare[name]: if_unread(name) for name in spare}))
+    _, *counts = typed.agg(F.count("*"), *(F.count(column(spare[name])) for name in spare)).first()
+    used = {name: spare[name] for name, count in zip(spare, counts) if count}
+    return Converted(typed.drop(*set(spare.values()) - set(used.values())), types, used)

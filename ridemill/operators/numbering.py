@@ -21,11 +21,17 @@ def total_before(rows: DataFrame, partition: Column, size: Column) -> Column:
     One total per partition is collected, so ``rows`` must give the same rows when read again.
     """
     totals = dict(rows.groupBy(partition).agg(F.sum(size)).collect())
-    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    offsets = json.dumps(list(itertools.accumulate(in_order, initial=0)))
+    earlier = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    offsets = json.dumps(list(itertools.accumulate(earlier, initial=0)))
     return F.get(F.from_json(F.lit(offsets), "array<bigint>"), partition)
 
 
+def in_order(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort across the cluster. The input partition breaks ties, which spreads equal rows."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_origin").drop("_origin")
+
+
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
 ) -> DataFrame:
@@ -35,9 +41,7 @@ def number_rows(
     sizes are collected, to shift each partition's numbers past those of the earlier ones.
     """
     if order_by:
-        # The input partition breaks ties, which spreads a flood of equal rows over many tasks.
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = tagged.orderBy(*order_by, "_origin").drop("_origin")
+        rows = in_order(rows, order_by)
     marked = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
 
     partition = F.shiftright(name, _POSITION_BITS).cast("int")

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from ridemill.fields import UNKNOWN
-from ridemill.functions.names import column
+from ridemill.functions.names import column, free_labels
 from ridemill.functions.numbers import clip, finite, negative_to_null
 from ridemill.functions.times import hour_start, is_weekend, minutes_between
 from ridemill.operators.profiling import melt
 from ridemill.operators.quantiles import summarize
-from ridemill.scratch import checkpoint
+from ridemill.scratch import materialize
 
 # Columns that cannot be negative.
 NON_NEGATIVE_COLUMNS = (
@@ -30,7 +30,7 @@ START_COLUMNS = (
 END_COLUMN = "dropoff_datetime"
 
 # Outliers are clipped to these quantiles, in columns with enough values to tell.
-CLIP_LOW, CLIP_HIGH = 0.01, 0.99
+CLIP_LOW, CLIP_HIGH = CLIP_QUANTILES = (0.01, 0.99)
 MIN_VALUES_TO_CLIP = 20
 
 # A number that exceeds its floor by no more than this counts as whole.
@@ -170,22 +170,32 @@ def narrow_integers(rows: DataFrame, exclude: Collection[str] = ()) -> DataFrame
     return rows.withColumns(dict(zip(names, map(narrowed, names, verdicts))))
 
 
-def repair(rows: DataFrame, row_id: str | None = None, exclude: Collection[str] = ()) -> Repaired:
+def repair(
+    rows: DataFrame,
+    row_id: str | None = None,
+    exclude: Collection[str] = (),
+    clip_quantiles: Sequence[float] = CLIP_QUANTILES,
+) -> Repaired:
     """The whole repairing recipe for typed rows.
 
     In order: drop repeats, blank impossible negatives, clip outliers, add time features (which
     are not clipped), fill gaps, and narrow whole numbers to integers. Dates, times and
     timestamps are never filled. Columns in ``exclude``, such as a model's target, are compared
-    but keep their outliers, gaps and types.
+    but keep their outliers, gaps and types. A column with the name of a time feature is kept,
+    with an underscore appended.
     """
-    untouched = {row_id, "time", *exclude}
-    distinct = checkpoint(drop_repeats(rows, row_id))
+    low, high = clip_quantiles
+    if not 0 <= low < 0.5 < high <= 1:
+        raise ValueError(f"The quantiles {low} and {high} must lie on both sides of the median")
+    features = time_features(rows)
+    labels = dict(zip(rows.columns, free_labels(rows.columns, features)))
+    untouched = {labels.get(name) for name in (row_id, "time", *exclude)}
+    distinct = materialize(drop_repeats(rows.toDF(*labels.values()), row_id), "distinct")
     repeats_removed = distinct.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
 
-    features = time_features(distinct)
     extended = blank_negatives(distinct.drop("_copies")).withColumns(features)
     # Clipping at the outer percentiles cannot move a median, so one scan serves both steps.
-    limits = column_limits(extended, numeric_columns(extended, untouched))
+    limits = column_limits(extended, numeric_columns(extended, untouched), low, high)
     clipped = winsorize(extended, {name: limits[name] for name in limits if name not in features})
     filled = impute(clipped, limits, untouched)
     return Repaired(narrow_integers(filled, untouched), repeats_removed)

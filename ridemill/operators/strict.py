@@ -31,7 +31,7 @@ from ridemill.functions.times import (
     read_date,
     read_time,
 )
-from ridemill.operators.numbering import number_rows
+from ridemill.operators.numbering import in_order, number_rows
 
 REQUIRED_COLUMNS = ("date", "time", "ride_distance_km", "booking_value", "avg_ctat_min")
 
@@ -111,6 +111,11 @@ def rejected_trips(bookings: DataFrame) -> DataFrame:
     )
 
 
+def is_clean_trip(bookings: DataFrame) -> Column:
+    """Whether a raw booking passes all ``trip_rules``."""
+    return _all_of(*trip_rules(bookings).values())
+
+
 def with_fallback_ids(bookings: DataFrame, input_order: Sequence[str]) -> DataFrame:
     """Give a feed without ``booking_id`` each record's 0-based input position as its id."""
     if "booking_id" in bookings.columns:
@@ -123,14 +128,14 @@ def staged_trips(bookings: DataFrame, input_order: Sequence[str]) -> DataFrame:
     """The whole strict recipe: clean trips, with a ``trip_id`` that is the same on every run.
 
     Trips are numbered 1..n by time, booking id and ``input_order``, which names columns that
-    order the records uniquely. Typing comes last, because a sort computes its input twice.
+    order the records uniquely. Typing follows the sort, which computes its input twice.
     """
-    is_clean = _all_of(*trip_rules(bookings).values())
-    trips = with_fallback_ids(bookings, input_order).where(is_clean)
+    trips = with_fallback_ids(bookings, input_order).where(is_clean_trip(bookings))
     moment = at_time(read_date(F.col("date")), F.col("time"))
     keys = {"_moment": moment, "_id": present(F.col("booking_id"))}
     order = ["_moment", F.asc_nulls_last("_id"), *input_order]
-    return typed_bookings(number_rows(trips.withColumns(keys), "trip_id", order).drop(*keys))
+    ordered = in_order(trips.withColumns(keys), order).drop(*keys)
+    return number_rows(typed_bookings(ordered), "trip_id")
 
 
 def cleaning_funnel(bookings: DataFrame, by: str, input_order: str) -> DataFrame:

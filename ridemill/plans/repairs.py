@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.errors import MissingColumnsError
 from ridemill.fields import FLAGS, LABELS, MEASURES, TABLE_FIELDS, TABLE_TO_GENERIC, TEXT_FIELDS
-from ridemill.functions.names import generic_name
+from ridemill.functions.names import column, generic_name
 from ridemill.functions.numbers import read_money, read_number
 from ridemill.functions.text import filled, fingerprint, read_boolean
 from ridemill.functions.times import read_date, read_timestamp
 from ridemill.operators import inference, repair
-from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
+from ridemill.plans.ingest import FILE_SUMMARY, MALFORMED, all_columns, open_csv_files
 from ridemill.plans.registry import job
 from ridemill.plans.validation import STAGING
 from ridemill.scratch import checkpoint
@@ -34,8 +35,8 @@ EXPORT_BOOLEANS = ("shared_ride", "paid_online")
 EXPORT_TEXT = ("pickup_zone", "child_seat", "gate_code", "driver_note")
 
 
-def _repaired(typed: DataFrame, row_id: str | None = None) -> DataFrame:
-    repaired = repair.repair(typed, row_id)
+def _repaired(typed: DataFrame, **options) -> DataFrame:
+    repaired = repair.repair(typed, **options)
     logger.info("Removed %d repeated rows", repaired.repeats_removed)
     return repaired.rows
 
@@ -45,7 +46,9 @@ def _as_doubles(*names: str) -> list[Column]:
     return [F.col(name).cast("double") for name in names]
 
 
-def repaired_bookings(bookings: DataFrame) -> DataFrame:
+def repaired_bookings(
+    bookings: DataFrame, clip_quantiles: Sequence[float] = repair.CLIP_QUANTILES
+) -> DataFrame:
     """Clean, type and repair raw text under the generic names. Further columns stay text."""
     readers = {
         "date": read_date,
@@ -53,16 +56,19 @@ def repaired_bookings(bookings: DataFrame) -> DataFrame:
         **dict.fromkeys(MEASURES + FLAGS, read_money),
     }
     cleaned = inference.clean_columns(bookings, bookings.columns)
-    return _repaired(inference.convert(cleaned, readers))
+    return _repaired(inference.convert(cleaned, readers), clip_quantiles=clip_quantiles)
 
 
 @job
 def clean_bookings_generic(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    clip_quantiles: Sequence[float] = repair.CLIP_QUANTILES,
 ) -> DataFrame:
     """Stage bookings of every status: text cleaned, repeats gone, outliers clipped, gaps filled."""
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True).select(*TABLE_FIELDS)
-    repaired = repaired_bookings(raw.withColumnsRenamed(TABLE_TO_GENERIC))
+    raw = read_table(spark, data_dir, "bookings_raw").select(*TABLE_FIELDS)
+    repaired = repaired_bookings(raw.withColumnsRenamed(TABLE_TO_GENERIC), clip_quantiles)
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
         "date",
@@ -76,22 +82,37 @@ def clean_bookings_generic(
 
 
 @job
-def clean_any_csv_tree(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def clean_any_csv_tree(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    timestamp_formats: Sequence[str] = (),
+    clip_quantiles: Sequence[float] = repair.CLIP_QUANTILES,
+) -> DataFrame:
     """Stage a tree of CSV files of unknown layout, inferring each file's column types.
 
-    The result has whatever columns the files hold, typed and repaired. What was decided for
-    each file and column is stored beside it, as are the malformed records.
+    The result has whatever columns the files hold, typed and repaired. A value that does not fit
+    its column's type is kept in ``<column>_text``, and its place is not filled. Stored beside the
+    result are the types of each file, its counts of columns and records, and the malformed ones.
     """
     csv = open_csv_files(spark, folder, recursive=True)
-    records = all_columns(csv, generic_name)
+    parsed = all_columns(csv, generic_name).saved()
     lineage = [*csv.origin, *POSITION]
-    names = [name for name in records.columns if name not in lineage]
+    names = [name for name in parsed.table.columns if name not in lineage]
     if not names:
         raise MissingColumnsError(f"All CSV files in {folder} are empty")
-    typed, types = inference.convert_by_source(checkpoint(records), names, "file_path", POSITION)
-    staging = _repaired(typed.drop(*lineage))
+    typed, types, text_columns = inference.convert_by_source(
+        parsed.table, names, "file_path", POSITION, timestamp_formats
+    )
+    repaired = _repaired(
+        typed.drop(*lineage), exclude=text_columns.values(), clip_quantiles=clip_quantiles
+    )
+    staging = repaired.withColumns(
+        {name: F.when(column(text).isNull(), column(name)) for name, text in text_columns.items()}
+    )
+    reports = {COLUMN_TYPES: types, FILE_SUMMARY: csv.summary(parsed), MALFORMED: parsed.malformed}
     with Store(spark, output).transaction() as transaction:
-        transaction.replace_all({STAGING: staging, COLUMN_TYPES: types, MALFORMED: csv.malformed()})
+        transaction.replace_all({STAGING: staging, **reports})
     return transaction.read(STAGING)
 
 
@@ -105,7 +126,7 @@ def clean_booking_text(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def drop_repeated_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the raw bookings that are equal once cleaned, with its number of copies."""
-    raw = read_table(spark, data_dir, "bookings_raw", spread=True)
+    raw = read_table(spark, data_dir, "bookings_raw")
     cleaned = inference.clean_columns(raw, TABLE_FIELDS)
     first = F.min(F.struct("row_id", "source_file", "booking_id")).alias("first")
     originals = checkpoint(
@@ -124,10 +145,12 @@ def _raw_measures(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
 
 
 @job
-def winsorize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip each measure of the raw bookings to its exact 1st and 99th percentile."""
+def winsorize_measures(
+    spark: SparkSession, data_dir: str, clip_quantiles: Sequence[float] = repair.CLIP_QUANTILES
+) -> DataFrame:
+    """Clip each measure of the raw bookings to exact quantiles, by default 1% and 99%."""
     measures = _raw_measures(spark, data_dir)
-    return repair.winsorize(measures, repair.column_limits(measures, MEASURES))
+    return repair.winsorize(measures, repair.column_limits(measures, MEASURES, *clip_quantiles))
 
 
 @job
@@ -175,10 +198,15 @@ def derive_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def clean_trip_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clean_trip_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    clip_quantiles: Sequence[float] = repair.CLIP_QUANTILES,
+) -> DataFrame:
     """Stage the trip exports after the whole repairing recipe."""
-    exports = read_table(spark, data_dir, "trip_exports", spread=True)
-    repaired = _repaired(_typed_exports(exports), "row_id")
+    exports = read_table(spark, data_dir, "trip_exports")
+    repaired = _repaired(_typed_exports(exports), row_id="row_id", clip_quantiles=clip_quantiles)
     staged = Store(spark, output).replace(STAGING, repaired)
     return staged.select(
         "row_id",

@@ -7,7 +7,7 @@ the same keys when they are repeated, so a run that was stopped is simply starte
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from ridemill.fields import GENERIC_FIELDS
 from ridemill.functions.names import generic_name, strict_name
 from ridemill.models.metrics import Accuracy
 from ridemill.operators.profiling import quality_report
-from ridemill.operators.series import clean_trip_series, fact_series
+from ridemill.operators.repair import CLIP_QUANTILES
+from ridemill.operators.series import WEEK, clean_trip_series, fact_series
 from ridemill.operators.star import hourly_demand
-from ridemill.operators.strict import REQUIRED_COLUMNS
+from ridemill.operators.strict import REQUIRED_COLUMNS, is_clean_trip
 from ridemill.plans import forecasts, predictions
-from ridemill.plans.ingest import MALFORMED, all_columns, open_csv_files
+from ridemill.plans.ingest import FILE_SUMMARY, MALFORMED, all_columns, open_csv_files
 from ridemill.plans.registry import job
 from ridemill.plans.repairs import repaired_bookings
 from ridemill.plans.validation import STAGING, stage_clean_trips
@@ -33,7 +34,6 @@ from ridemill.plans.warehouse import (
     rebuild_star,
     register_views,
 )
-from ridemill.scratch import checkpoint
 from ridemill.session import together
 from ridemill.sources.csv import POSITION
 from ridemill.sources.store import Store, Transaction
@@ -51,7 +51,9 @@ def _stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 @job
-def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def run_booking_etl(
+    spark: SparkSession, folder: str, output: str | None = None, horizon: int = WEEK
+) -> DataFrame:
     """Turn a folder of booking CSV files into clean trips, a demand forecast and trip predictions.
 
     Returns a row each for staging, demand, fare and duration: the stored rows, the time they
@@ -59,15 +61,21 @@ def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None)
     """
     store = Store(spark, output)
     csv = open_csv_files(spark, folder, recursive=False)
-    records = all_columns(csv, strict_name)
-    require_columns(records, REQUIRED_COLUMNS)
-    staged = stage_clean_trips(checkpoint(records), [*csv.origin, *POSITION], store)
+    parsed = all_columns(csv, strict_name)
+    require_columns(parsed.rows, REQUIRED_COLUMNS)
+    # Without booking ids, the rejected records still count towards the others' positions.
+    if "booking_id" in parsed.rows.columns:
+        is_needed = is_clean_trip(parsed.rows) | F.isnotnull("record")
+        parsed = parsed._replace(rows=parsed.rows.where(is_needed))
+    parsed = parsed.saved()
+    staged = stage_clean_trips(parsed.table, [*csv.origin, *POSITION], store)
+    series = clean_trip_series(staged)
     with store.transaction() as transaction:
         (_, demand), trips, _ = together(
             spark,
-            lambda: forecasts.publish_forest_forecast(clean_trip_series(staged), transaction),
+            lambda: forecasts.publish_forest_forecast(series, transaction, horizon),
             lambda: predictions.publish_clean_trip_predictions(staged, transaction),
-            lambda: transaction.replace(MALFORMED, csv.malformed()),
+            lambda: transaction.replace(MALFORMED, parsed.malformed),
         )
         accuracy = {"demand": demand, **trips}
         _record_accuracy(transaction, accuracy)
@@ -95,23 +103,30 @@ def run_booking_etl(spark: SparkSession, folder: str, output: str | None = None)
 
 @job
 def run_warehouse_workflow(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    horizon: int = WEEK,
+    clip_quantiles: Sequence[float] = CLIP_QUANTILES,
 ) -> DataFrame:
     """Turn a tree of CSV files, or else archives, into a warehouse, a forecast and predictions.
 
     Bookings are repaired and not dropped, profiled, and modelled as a star by the hour. Returns
-    the number of rows in each output.
+    the number of rows in each output. Each file's columns, records and malformed records are
+    counted in the table ``file_summary``.
     """
     store = Store(spark, output)
     csv = open_csv_files(spark, folder, recursive=True, or_archives=True)
-    records = all_columns(csv, generic_name, GENERIC_FIELDS).drop(*csv.origin, *POSITION)
+    parsed = all_columns(csv, generic_name, GENERIC_FIELDS).saved()
+    records = parsed.table.drop(*csv.origin, *POSITION)
     with store.transaction() as transaction:
-        staged = transaction.replace(STAGING, repaired_bookings(records))
+        staged = transaction.replace(STAGING, repaired_bookings(records, clip_quantiles))
         together(
             spark,
             lambda: rebuild_star(staged.select(*GENERIC_FIELDS), transaction, stable_ids=True),
             lambda: transaction.replace(QUALITY_REPORT, quality_report(staged)),
-            lambda: transaction.replace(MALFORMED, csv.malformed()),
+            lambda: transaction.replace(FILE_SUMMARY, csv.summary(parsed)),
+            lambda: transaction.replace(MALFORMED, parsed.malformed),
         )
     register_views(store.snapshot())
 
@@ -119,7 +134,7 @@ def run_warehouse_workflow(
         facts, times = transaction.read(FACTS), transaction.read(TIMES)
         (_, demand), (_, trips) = together(
             spark,
-            lambda: forecasts.publish_ridge_forecast(fact_series(facts), transaction),
+            lambda: forecasts.publish_ridge_forecast(fact_series(facts), transaction, horizon),
             lambda: predictions.publish_warehouse_predictions(facts, times, transaction),
         )
         _record_accuracy(transaction, {"demand": demand, **trips})

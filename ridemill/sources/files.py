@@ -9,15 +9,23 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from ridemill.scratch import checkpoint
 from ridemill.sources.folder import Folder
 
+MAX_LINE_BYTES = 64 << 20
+
+# Folders this deep in a tree are still dealt out anew; below, each task walks on by itself.
+_DEALT_LEVELS = 2
+_ENTRY = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -33,19 +41,42 @@ def list_files(spark: SparkSession, folder: str, suffix: str, recursive: bool) -
     """One row per file whose name ends in ``suffix``: ``file_path``, ``uri`` and ``size_bytes``.
 
     ``file_path`` is relative to the folder. Unlike Spark's file sources, this also finds empty
-    files and names that start with an underscore.
+    files and names that start with an underscore or a dot. Tasks list one folder at a time, and
+    the listing goes straight to shared storage.
     """
-    root = Folder(spark, folder).uri
+    root = Folder(spark, folder)
+    if not root.exists(""):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    uri, cores = root.uri, spark.sparkContext.defaultParallelism
+    entries = spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
+    schema = entries.schema.toNullable()
+    for _ in range(_DEALT_LEVELS if recursive else 0):
+        opened = entries.mapInArrow(partial(_open_folders, uri, suffix, False), schema)
+        entries = opened.repartition(cores, "file_path")
+    listed = entries.mapInArrow(partial(_open_folders, uri, suffix, recursive), schema)
+    address = F.concat(F.lit(f"{uri}/"), "file_path").alias("uri")
+    return checkpoint(listed.dropna().select("file_path", address, "size_bytes"))
+
+
+def _open_folders(
+    root: str, suffix: str, descend: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder, which has no size, by what is in or below it."""
     filesystem, base = locate(root)
-    entries = filesystem.get_file_info(fs.FileSelector(base, recursive=recursive))
-    files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
-    paths = [entry.path[len(base) :].lstrip("/") for entry in files]
-    listing = {
-        "file_path": pa.array(paths, pa.string()),
-        "uri": pa.array([f"{root}/{path}" for path in paths], pa.string()),
-        "size_bytes": pa.array([entry.size for entry in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+    for batch in batches:
+        yield batch.drop_null().cast(_ENTRY)
+        waiting = batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist()
+        while waiting:
+            parent, found = waiting.pop(), []
+            for entry in filesystem.get_file_info(fs.FileSelector(f"{base}/{parent}")):
+                path = parent + entry.base_name
+                if entry.is_file and path.endswith(suffix):
+                    found.append({"file_path": path, "size_bytes": entry.size})
+                elif entry.type == fs.FileType.Directory and descend:
+                    waiting.append(f"{path}/")
+                elif entry.type == fs.FileType.Directory:
+                    found.append({"file_path": f"{path}/"})
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
 def _whole_lines(uri: str, start: int, end: int) -> tuple[int, bytes]:
@@ -53,10 +84,13 @@ def _whole_lines(uri: str, start: int, end: int) -> tuple[int, bytes]:
     with io.BufferedReader(filesystem.open_input_file(path), 1 << 16) as file:
         if start > 0:
             file.seek(start - 1)
-            start += len(file.readline()) - 1
+            start += len(file.readline(end - start + 1)) - 1
         content = file.read(max(end - start, 0))
         if content and not content.endswith(b"\n"):
-            content += file.readline()
+            rest = file.readline(MAX_LINE_BYTES + 1)
+            if len(rest) > MAX_LINE_BYTES:
+                raise ValueError(f"{uri} has a line of over {MAX_LINE_BYTES} bytes")
+            content += rest
     return start, content
 
 
@@ -64,7 +98,8 @@ def read_lines(ranges: DataFrame) -> DataFrame:
     """Fetch, for each row, the lines of ``uri`` that begin in the bytes ``[start, end)``.
 
     Adds their bytes as ``content`` and the position of the first as ``offset``. Adjoining
-    ranges thus share out a file's lines without gap or overlap.
+    ranges thus share out a file's lines without gap or overlap. A line that runs on for more than
+    ``MAX_LINE_BYTES`` is an error, as the file can then hardly be made of lines.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from ridemill.scratch import checkpoint, scratch_folder
 from ridemill.session import overriding, preferring
-from ridemill.sources.folder import Folder
+from ridemill.sources.files import list_files
 from ridemill.sources.store import Store, Transaction
 from ridemill.sources.tables import SCHEMAS
 
+# A backlog is worked off in several batches, so that a stop loses little.
+BATCH_BYTES = 64 << 30
+BATCH_FILES = 100_000
+
 # Spark would skip files dated over a week before the newest, as copied backfills often are.
 _ANY_AGE = "36500d"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -22,29 +27,73 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
 
-def _watch(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+class WatchedFiles(NamedTuple):
+    """The files below a folder whose names end in ``suffix``, by the rule of ``list_files``."""
+
+    spark: SparkSession
+    folder: str
+    suffix: str
+    batch_files: int
 
 
-def watch_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """A stream of the Parquet files that land below a folder, with an input table's schema."""
-    return _watch(spark).schema(SCHEMAS[table]).parquet(folder)
+    limits = {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.options(recursiveFileLookup=True, **limits)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
+
+
+def watch_files(
+    spark: SparkSession, folder: str, suffix: str, batch_files: int = BATCH_FILES
+) -> WatchedFiles:
+    """The input of a ``FileJob``. Files must appear whole: upload as ``a.csv.part`` and rename."""
+    return WatchedFiles(spark, folder, suffix, batch_files)
 
 
-def watch_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """A stream with a row per file that lands below a folder, in the form of ``list_files``.
+def _trigger(every: str | None) -> dict:
+    return {"processingTime": every} if every else {"availableNow": True}
 
-    Files must appear whole. Spark ignores names that start with a dot or an underscore, so
-    senders can upload under such a name and then rename.
+
+class FileJob(NamedTuple):
+    """Watched files, and how each batch of new ones, as rows of ``list_files``, changes a store.
+
+    Spark's file source skips names that start with a dot or an underscore. So each trigger lists
+    the folder as a batch job would, and the paths taken are committed with the batch's changes.
     """
-    root = Folder(spark, folder).uri
-    schema = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-    found = _watch(spark).load(root, "binaryFile", schema, pathGlobFilter=f"*{suffix}")
-    return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("path").alias("uri"),
-        F.col("length").alias("size_bytes"),
-    )
+
+    name: str
+    files: WatchedFiles
+    apply_batch: Callable[[Transaction, DataFrame], None]
+
+    def start(self, store: Store, every: str | None = None) -> StreamingQuery:
+        """Look for new files at an interval such as ``"1 minute"``, or else once."""
+        ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return (
+            ticks.writeStream.option("checkpointLocation", scratch_folder(store.spark, "ticks"))
+            .foreachBatch(lambda *_: self._catch_up(store))
+            .trigger(**_trigger(every))
+            .start()
+        )
+
+    def run(self, store: Store, every: str | None = None) -> None:
+        """``start`` and wait. Without ``every``, that is to process what has arrived and return."""
+        self.start(store, every).awaitTermination()
+
+    def _catch_up(self, store: Store) -> None:
+        spark, folder, suffix, batch_files = self.files
+        listed, ledger = list_files(spark, folder, suffix, recursive=True), f"{self.name}_consumed"
+        snapshot = store.snapshot()
+        if snapshot.has(ledger):
+            listed = checkpoint(listed.join(snapshot.read(ledger), "file_path", "left_anti"))
+        # The very first batch runs even if it is empty, so that the tables exist.
+        n_batches = max(math.ceil(listed.count() / batch_files), int(not snapshot.has(ledger)))
+        for batch_no in range(n_batches):
+            batch = listed.where(f"pmod(hash(file_path), {n_batches}) = {batch_no}")
+            with store.transaction() as transaction:
+                self.apply_batch(transaction, batch)
+                transaction.append(ledger, batch.select("file_path"))
 
 
 class StreamJob(NamedTuple):
@@ -73,13 +122,12 @@ class StreamJob(NamedTuple):
                 self.apply_batch(transaction, batch)
                 transaction.properties[progress] = batch_no
 
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         with overriding(store.spark, _FEW_STATE_PARTITIONS if self.counts_hours else {}):
             return (
                 self.rows.writeStream.outputMode("update" if self.counts_hours else "append")
                 .option("checkpointLocation", f"{store.location}/_streams/{self.name}")
                 .foreachBatch(commit)
-                .trigger(**trigger)
+                .trigger(**_trigger(every))
                 .start()
             )
 

@@ -90,11 +90,56 @@ def test_folder_without_own_csv_files_is_refused(spark, tmp_path):
         ingest.ingest_csv_folder(spark, write_files(tmp_path, {"a.txt": b"", "sub/b.csv": b"x"}))
 
 
-def test_what_an_unclosed_quote_swallows_is_set_aside(spark, tmp_path, store):
-    folder = write_files(tmp_path / "in", {"cut.csv": b'Date,Time\na,"b"\nc,"d\ne,f\n'})
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, store):
+    content = b'Date,Time\na,"b"\nc,"d\ne,f\ng,"h\ni"\nj,"k\nl,m\n'
+    folder = write_files(tmp_path / "in", {"cut.csv": content})
     result = ingest.ingest_csv_folder(spark, folder, store.location)
-    assert [row.date for row in result.collect()] == ["a"]
-    assert [row["record"] for row in records(store.read(ingest.MALFORMED))] == ['c,"d\ne,f\n']
+    assert sorted(result.select("date", "time").collect()) == [
+        ("a", "b"), ("e", "f"), ("g", "h\ni"), ("l", "m"),
+    ]
+    assert [row["record"] for row in records(store.read(ingest.MALFORMED))] == ['c,"d', 'j,"k']
+
+
+def parsed_file(spark, tmp_path, content: bytes, block_bytes: int):
+    files = list_files(spark, write_files(tmp_path, {"one.csv": content}), ".csv", False)
+    return ingest.all_columns(CsvFiles(files, block_bytes), generic_name)
+
+
+@pytest.mark.parametrize("ending", [b"", b'3,"quoted"\n', b'3,5"\n'])
+def test_a_large_file_with_a_stray_quote_is_still_shared_out(spark, tmp_path, monkeypatch, ending):
+    monkeypatch.setattr("ridemill.sources.csv.MAX_FIELD_BYTES", 5000)
+    parsed = parsed_file(spark, tmp_path, b'a,b\n1,"stray\n' + b"2,fine\n" * 5000 + ending, 700)
+    per_task = [row[1] for row in parsed.table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 + bool(ending) and max(per_task) < 2500
+    assert [row.record for row in parsed.malformed.collect()] == ['1,"stray']
+
+
+def test_broken_quoting_reads_the_same_in_blocks_of_any_size(spark, tmp_path):
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "x", "word"]
+    content = b"a,b,c,d,e\n" + "".join(random.Random(1).choices(pieces, k=4000)).encode()
+    whole, *in_blocks = (
+        records(parsed_file(spark, tmp_path, content, size).rows.sort(*POSITION).drop(*POSITION))
+        for size in (1 << 20, 3, 40)
+    )
+    assert in_blocks == [whole, whole] and len(whole) > 500
+
+
+def test_a_header_may_cross_the_edges_of_blocks(spark, tmp_path):
+    parsed = parsed_file(spark, tmp_path, b'\n\n"first\nlong\nname",b\n1,2\n3,4\n', block_bytes=4)
+    assert sorted(parsed.table.select("first_long_name", "b").collect()) == [("1", "2"), ("3", "4")]
+
+
+def test_an_endless_line_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ridemill.sources.files.MAX_LINE_BYTES", 100)
+    with pytest.raises(Exception, match="line of over 100 bytes"):
+        parsed_file(spark, tmp_path, b"a,b\r" * 100, block_bytes=50)
+
+
+def test_a_tree_is_listed_to_any_depth(spark, tmp_path):
+    paths = ["a.csv", "_b/.c.csv", "d.csv/e/f.csv", "g/h/i/j.csv", "g/h/i/k/l/m.csv"]
+    folder = write_files(tmp_path, {**dict.fromkeys(paths, b"12"), "g/h/i/n.txt": b""})
+    listed = list_files(spark, folder, ".csv", recursive=True).select("file_path", "size_bytes")
+    assert sorted(listed.collect()) == sorted((path, 2) for path in paths)
 
 
 def random_file(seed: int) -> bytes:
@@ -115,7 +160,7 @@ def random_file(seed: int) -> bytes:
 def test_any_block_size_gives_the_same_records_in_order(spark, tmp_path, block_bytes):
     files = {f"{seed}.csv": random_file(seed) for seed in range(6)}
     csv = CsvFiles(list_files(spark, write_files(tmp_path, files), ".csv", False), block_bytes)
-    table = csv.table(generic_name, ["a", "b", "c"])
+    table = csv.parse(generic_name, ["a", "b", "c"]).table
     in_order = records(table.orderBy("file_path", *POSITION).drop(*POSITION))
     assert in_order == expected_records(files, brute_force.generic_name)
 
@@ -123,7 +168,7 @@ def test_any_block_size_gives_the_same_records_in_order(spark, tmp_path, block_b
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     content = b"a,b\n" + b'1,"two\nlines"\n' * 5000
     files = list_files(spark, write_files(tmp_path, {"big.csv": content}), ".csv", False)
-    table = CsvFiles(files, block_bytes=1400).table(generic_name, ["a", "b"])
+    table = CsvFiles(files, block_bytes=1400).parse(generic_name, ["a", "b"]).table
     per_task = [row[1] for row in table.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 5000 and max(per_task) < 2500
 

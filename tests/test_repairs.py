@@ -162,9 +162,12 @@ def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
             (datetime(2024, 1, 9, 0), 506.25, False, "7", 3, 0),
             (datetime(2024, 1, 7, 1), 1000.5, False, "unknown", 2, 1),
             (None, 7.5, False, "unknown", 4, 0),
-            (None, 506.25, False, "ask at desk", 3, 0),
+            (None, None, False, "ask at desk", 3, 0),
         ],
     )
+    assert [row.fare_text for row in result.dropna(subset="fare_text").collect()] == ["free"]
+    summary = {row[0]: row[1:] for row in store.read(repairs.FILE_SUMMARY).collect()}
+    assert (summary["us.csv"], summary["eu/junk.csv"], len(summary)) == ((4, 3, 0), (3, 1, 1), 4)
     assert dict(result.dtypes)["due_date"] == "timestamp_ntz"
     marks = records(store.read(repairs.COLUMN_TYPES).where("column_name = 'fare'"))
     assert {row["file_path"]: row["decimal_mark"] for row in marks} == {
@@ -173,3 +176,43 @@ def test_any_tree_is_typed_file_by_file(spark, tmp_path, store):
         "eu/copy.csv": ",",
         "eu/junk.csv": None,
     }
+
+
+@pytest.mark.parametrize("n_numbers", [1, 7])
+def test_files_that_disagree_on_a_column_keep_their_values(spark, tmp_path, n_numbers):
+    files = {
+        "digits.csv": b"id,code\n" + b"".join(b"a,%d\n" % code for code in range(n_numbers)),
+        "words.csv": b"id,code\nb,north\nb,south\nb,east\n",
+    }
+    result = repairs.clean_any_csv_tree(spark, write_files(tmp_path, files))
+    expected = [("a", code, None) for code in range(n_numbers)]
+    expected += [("b", None, word) for word in ("north", "south", "east")]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_unknown_files_may_write_timestamps_in_further_ways(spark, tmp_path):
+    read_as = {
+        "2024/03/01": datetime(2024, 3, 1),
+        "3/1/2024 7:05": datetime(2024, 3, 1, 7, 5),
+        "2024-3-10T02:30:00.25": datetime(2024, 3, 10, 2, 30, 0, 250_000),
+        "10.3.2024 02:30": datetime(2024, 3, 10, 2, 30),
+        "2024/03-01": None,
+        "2/30/2024": None,
+        "2024-03-01 10:00:00.1234567": None,
+    }
+    content = "\n".join(["n,due_date", *(f"{n},{text}" for n, text in enumerate(read_as))])
+    folder = write_files(tmp_path, {"a.csv": content.encode()})
+    result = repairs.clean_any_csv_tree(spark, folder, timestamp_formats=["d.M.yyyy HH:mm"])
+    expected = [(n, at, None if at else text) for n, (text, at) in enumerate(read_as.items())]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_a_column_named_like_a_time_feature_is_kept(spark):
+    rows = spark.sql("SELECT DATE '2024-03-01' AS date, 'fiscal-11' AS month, 'x' AS month_")
+    repaired = repair.repair(rows).rows.first()
+    assert (repaired.month, repaired.month_, repaired["month__"]) == (3, "x", "fiscal-11")
+
+
+def test_the_clipping_quantiles_can_be_chosen(spark):
+    repaired = repair.repair(spark.range(101), clip_quantiles=(0.1, 0.8)).rows
+    assert repaired.selectExpr("min(id)", "max(id)").first() == (10, 80)

@@ -57,8 +57,8 @@ def stream(spark, store, odd_dir, tmp_path):
 def test_csv_files_are_ingested_once_each(spark, store, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    job = bookings.ingest_csv_arrivals(watch_files(spark, str(folder), ".csv"))
-    files = [(name.lstrip("_"), content) for name, content in FILES.items()]
+    job = bookings.ingest_csv_arrivals(watch_files(spark, str(folder), ".csv", batch_files=3))
+    files = [*FILES.items(), ("_late/d.csv", b"Date\nlate\n"), (".c.csv", b"Date\ndot\n")]
     run_with_stops(job, store, lambda number: write_files(folder, dict(files[number::3])))
 
     at_once = ingest.ingest_csv_tree(spark, str(folder))
@@ -84,6 +84,13 @@ def test_hourly_counts_include_late_bookings(store, odd_dir, stream):
     assert_matches_sql(store.read(demand.HOURLY_TRIPS.name), odd_dir, demand_sql.HOURLY_COUNTS)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, store, odd_dir):
+    arrivals = watch_table(spark, f"{odd_dir}/bookings_raw.parquet", "bookings_raw", batch_bytes=1)
+    demand.count_hourly_trips(arrivals).run(store)
+    assert store.snapshot().version == 3
+    assert_matches_sql(store.read(demand.HOURLY_TRIPS.name), odd_dir, demand_sql.HOURLY_COUNTS)
+
+
 def test_copies_are_dropped_across_batches(store, odd_dir, stream):
     stream("staged_bookings", bookings.drop_repeats)
     distinct = store.read(bookings.DISTINCT_BOOKINGS.name).drop("fingerprint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -102,6 +103,23 @@ def top_values(rows: DataFrame, names: Sequence[str], limit: int = 10) -> DataFr
     return first_per_group(counts, ["column_name"], [F.desc("n_rows"), "value"], limit)
 
 
+def _cut_offs(rows: DataFrame, names: Sequence[str], position: str, limit: int) -> dict[str, int]:
+    """For each column with ``limit`` filled values, a ``position`` by which it has had them.
+
+    Values are counted in ranges that widen by half a percent each from the first position on, of
+    which there are at most 8,192.
+    """
+    first = rows.agg(F.min(position)).first()[0] or 0
+    range_no = F.floor(F.log2(F.col(position).cast("double") - float(first) + 1) * 128)
+    counts = F.array(*(F.count(filled(column(name))) for name in names))
+    ranges = rows.where(F.isnotnull(position)).groupBy(range_no).agg(F.max(position), counts)
+    cut_offs, seen = {}, Counter()
+    for _, last, in_range in sorted(ranges.collect()):
+        seen.update(dict(zip(names, in_range)))
+        cut_offs = {name: last for name in names if seen[name] >= limit} | cut_offs
+    return cut_offs
+
+
 def first_values(
     rows: DataFrame,
     names: Sequence[str],
@@ -109,6 +127,18 @@ def first_values(
     limit: int,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Each raw text column's first filled values, per group, numbered in ``value_no``."""
+    """Each raw text column's first filled values, per group, numbered in ``value_no``.
+
+    The first of ``order_by`` holds integers. Without groups, each column is first cut off near its
+    last wanted value, so that only the few values before that point are sorted.
+    """
+    if not by:
+        position, cut_offs = F.col(order_by[0]), _cut_offs(rows, names, order_by[0], limit)
+        rows = rows.withColumns(
+            {
+                name: F.when(position > last, None).otherwise(column(name))
+                for name, last in cut_offs.items()
+            }
+        )
     values = filled_values(rows, names, [*by, *order_by])
     return first_per_group(values, [*by, "column_name"], order_by, limit, "value_no")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Sequence
@@ -37,12 +38,21 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _option(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
-    spark, function = build_session(), JOBS[arguments.job]
-    if "output" in inspect.signature(function).parameters:
-        result = function(spark, arguments.input, arguments.output)
+    function, options = JOBS[arguments.job], dict(arguments.options)
+    _, _, *accepted = inspect.signature(function).parameters
+    if unknown := [name for name in options if name not in accepted or name == "output"]:
+        raise SystemExit(f"{arguments.job} has no option {', '.join(unknown)}")
+    spark = build_session()
+    if "output" in accepted:
+        result = function(spark, arguments.input, arguments.output, **options)
     else:
-        result = function(spark, arguments.input)
+        result = function(spark, arguments.input, **options)
         if arguments.output:
             result = Store(spark, arguments.output).replace(arguments.job, result)
     result.show(arguments.show, truncate=40)
@@ -83,6 +93,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="a landing folder of files, or a data folder of tables")
     run.add_argument("--output", help="the store to write to; without it, a scratch folder")
     run.add_argument("--show", type=int, default=20, help="how many rows to print")
+    run.add_argument(
+        "--set",
+        dest="options",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="NAME=JSON",
+        help="an argument of the job, such as horizon=48 or clip_quantiles=[0.05,0.95]",
+    )
     run.set_defaults(action=_run_job)
 
     stream = commands.add_parser("stream", help="process the files that land in a folder")

@@ -33,6 +33,14 @@ def test_a_published_forecast_keeps_older_hours(spark, small_dir, store, databas
     assert database.read_table("hourly_demand_forecast").count() == 169
 
 
+def test_a_job_takes_its_own_options(small_dir, store):
+    command = ["run", "forecast_demand_ridge", small_dir, "--output", store.location, "--set"]
+    main([*command, "horizon=48"])
+    assert store.read("hourly_demand_forecast").count() == 48
+    with pytest.raises(SystemExit, match="no option bins"):
+        main([*command, "bins=8"])
+
+
 def test_a_stream_catches_up_and_ends(small_dir, store, tmp_path):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{small_dir}/staged_bookings.parquet", tmp_path / "in")

@@ -19,7 +19,7 @@ from ridemill.sources.tables import EXPORT_FIELDS, read_table
 @job
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: type, filled and missing counts, and distinct values."""
-    return profiling.quality_report(read_table(spark, data_dir, "staged_bookings", spread=True))
+    return profiling.quality_report(read_table(spark, data_dir, "staged_bookings"))
 
 
 @job
@@ -27,7 +27,7 @@ def worst_columns(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFr
     """The emptiest columns across the raw feeds."""
 
     def profile(table: str, names: tuple[str, ...]) -> DataFrame:
-        feed = read_table(spark, data_dir, table, spread=True)
+        feed = read_table(spark, data_dir, table)
         counts = profiling.column_counts(feed, names, raw_text=True)
         return counts.select(F.lit(table).alias("table_name"), "*").drop("non_null")
 

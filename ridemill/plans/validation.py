@@ -27,7 +27,7 @@ _OTHER_FIELDS = [name for name in STRICT_FIELDS if name not in _MEASURES]
 STAGING_COLUMNS = ("trip_id", "row_id", *_OTHER_FIELDS, *_MEASURES, *_TIME_COLUMNS)
 
 
-def raw_bookings(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def raw_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw booking table under the strict field names.
 
     Its declared schema would read an absent column as nulls and so reject every booking. The
@@ -35,7 +35,7 @@ def raw_bookings(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
     """
     as_stored = spark.read.parquet(table_path(data_dir, "bookings_raw"))
     require_columns(strict.with_strict_names(as_stored), strict.REQUIRED_COLUMNS)
-    return strict.with_strict_names(read_table(spark, data_dir, "bookings_raw", spread))
+    return strict.with_strict_names(read_table(spark, data_dir, "bookings_raw"))
 
 
 def stage_clean_trips(bookings: DataFrame, input_order: Sequence[str], store: Store) -> DataFrame:
@@ -50,7 +50,7 @@ def clean_bookings_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stage the typed, completed, plausible trips with calendar columns and a stable number."""
-    bookings = raw_bookings(spark, data_dir, spread=True).select("row_id", *STRICT_FIELDS)
+    bookings = raw_bookings(spark, data_dir).select("row_id", *STRICT_FIELDS)
     return stage_clean_trips(bookings, ["row_id"], Store(spark, output)).select(*STAGING_COLUMNS)
 
 
@@ -73,5 +73,5 @@ def parse_booking_times(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a load: per source file, the rows read, left after each stage, and repeated."""
-    bookings = raw_bookings(spark, data_dir, spread=True)
+    bookings = raw_bookings(spark, data_dir)
     return strict.cleaning_funnel(bookings, "source_file", "row_id")

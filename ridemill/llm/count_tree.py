@@ -81,14 +81,18 @@ class CountTree:
             leaves = leaves[is_open[box_of_leaf]]
         return self._order[leaves]
 
-    def similar(self, probe: int, among: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """The ``candidates`` that prove similar when their tokens are compared."""
+    def similar(
+        self, probe: int, among: np.ndarray, threshold: Fraction
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``candidates`` that prove similar when their tokens are compared, and how similar."""
         found = self.candidates(probe, among, threshold)
         if not len(found):
-            return found
+            return found, np.empty(0)
         own = np.sort(self._tokens[self._bounds[probe] : self._bounds[probe + 1]])
         lengths = self._bounds[found + 1] - self._bounds[found]
         theirs = self._tokens[ranges(self._bounds[found], lengths)]
         is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
         overlap = np.add.reduceat(is_shared, bounds_of(lengths)[:-1], dtype=np.int64)
-        return found[is_similar(overlap, self._sizes[probe] + self._sizes[found], threshold)]
+        both_sizes = self._sizes[probe] + self._sizes[found]
+        passes = is_similar(overlap, both_sizes, threshold)
+        return found[passes], (overlap / (both_sizes - overlap))[passes]

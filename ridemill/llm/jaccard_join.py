@@ -20,6 +20,7 @@ import itertools
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,19 @@ TILE_DOCUMENTS = 1024
 _SHINGLES_PER_DOCUMENT = 1024
 _ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SETS = "doc_id bigint, n_shingles bigint, shared binary, prefix array<bigint>, n_leading bigint"
+_LINKS = "doc_id bigint, other_id bigint, similarity double"
+_LINKS_PER_BATCH = 10_000
+
+
+class JaccardJoin(NamedTuple):
+    """The ``groups`` of near duplicates, and verified ``links`` that suffice to connect each.
+
+    A link has ``doc_id``, ``other_id`` and their ``similarity``. Documents that are already
+    connected are not compared, so a group has about as many links as members and not all pairs.
+    """
+
+    groups: DataFrame
+    links: DataFrame
 
 
 def _shingles(block: Block, width: int, n_blocks: int) -> tuple[Inquiry, np.ndarray, np.ndarray]:
@@ -119,7 +133,8 @@ def _split_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = salted_join(digests, firsts, ["digest"]).where("doc_id != first")
     copies = materialize(copies, "copies")
     originals = sets.select("*", digest).join(copies, ["doc_id", "digest"], "left_anti")
-    return materialize(originals.drop("digest"), "originals"), copies.select("doc_id", "first")
+    links = copies.selectExpr("first AS doc_id", "doc_id AS other_id", "1d AS similarity")
+    return materialize(originals.drop("digest"), "originals"), links
 
 
 def _neighbourhoods(sets: DataFrame) -> DataFrame:
@@ -151,36 +166,37 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(parts)
 
 
-def _join_tile(tile: pa.Table, threshold: Fraction) -> np.ndarray:
-    """Merge the components of a tile's similar sets. Returns pairs of an old and a new component.
+def _join_tile(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """Find one link for each two components that a tile's similar sets join.
 
     Sets already known to be connected are not compared, so near copies cost one comparison each.
     """
     tree = CountTree(*from_binary(tile["shared"], np.uint64), tile["n_shingles"].to_numpy())
-    before = tile["component_id"].to_numpy()
-    component, is_indexed = before.copy(), tile["is_indexed"].to_numpy().copy()
+    doc_ids, component = tile["doc_id"].to_numpy(), tile["component_id"].to_numpy().copy()
+    is_indexed = tile["is_indexed"].to_numpy().copy()
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         is_indexed[probe] = False
-        strangers = is_indexed & (component != component[probe])
-        if strangers.any() and len(linked := tree.similar(probe, strangers, threshold)):
-            joined = np.append(component[linked], component[probe])
-            component[np.isin(component, joined)] = joined.min()
-    return np.column_stack([before, component])[before != component]
+        if (strangers := is_indexed & (component != component[probe])).any():
+            linked, similarity = tree.similar(probe, strangers, threshold)
+            reached, firsts = np.unique(component[linked], return_index=True)
+            for first in firsts:
+                yield doc_ids[probe], doc_ids[linked[first]], similarity[first]
+            component[np.isin(component, reached)] = component[probe]
 
 
 def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Bring each document's set to the tiles in which it has a seat, and join them there."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = (_join_tile(tile, threshold) for tile in _tiles(batches))
-        for several in itertools.batched(merges, 1000):
-            pairs = np.unique(np.concatenate(several), axis=0)
-            yield pa.record_batch({"one": pairs[:, 0].copy(), "other": pairs[:, 1].copy()})
+        links = (link for tile in _tiles(batches) for link in _join_tile(tile, threshold))
+        for several in itertools.batched(links, _LINKS_PER_BATCH):
+            yield pa.record_batch(list(zip(*several)), ["doc_id", "other_id", "similarity"])
 
     seats = seats.select("doc_id", "tile", "component_id", "is_indexed", "is_probe")
     rows = seats.join(sets.select("doc_id", "n_shingles", "shared").hint("merge"), "doc_id")
-    tiles = rows.drop("doc_id").repartition("tile").sortWithinPartitions("tile")
-    return materialize(tiles.mapInArrow(join, "one bigint, other bigint"), "links")
+    # The least id searches first, so most links already lead straight to it.
+    tiles = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    return materialize(tiles.mapInArrow(join, _LINKS), "links")
 
 
 def _share(count: str, deal: Column) -> Column:
@@ -227,19 +243,19 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def near_duplicate_groups(
+def jaccard_join(
     docs: DataFrame,
     similarity: float = SIMILARITY,
     shingle_words: int = SHINGLE_WORDS,
     tile_documents: int = TILE_DOCUMENTS,
     block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
+) -> JaccardJoin:
     """Group the documents that are linked, directly or not, by a Jaccard ``similarity`` or more.
 
     A document's set holds its runs of ``shingle_words`` words, with A to Z lower-cased, as 64-bit
     hashes. A shorter text is one shingle. A text without words has none and is linked with nothing.
 
-    Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the least id of its group.
+    ``groups`` has each ``doc_id``, its ``n_shingles`` and ``component_id``, its group's least id.
     Rows that share an id are each compared by their own text, and belong to one group. Rows
     without an id cannot be named in a link and are left out, as are further columns.
     """
@@ -257,22 +273,24 @@ def near_duplicate_groups(
     n_tiles = F.ceil(F.sum("weight") / tile_documents).alias("n_tiles")
     members = salted_join(members, members.groupBy("pivot").agg(n_tiles), ["pivot"])
     links = _links(_first_seats(members), originals, threshold)
-    components = connected_components(links)
+    components = connected_components(links.drop("similarity"))
 
     divided = materialize(_with_component(members.where("n_tiles > 1"), components), "divided")
+    further = copies
     if not divided.isEmpty():
-        links = _links(_outsider_seats(divided, tile_documents), originals, threshold)
-        components = components.union(links)
-    components = connected_components(components.union(copies))
-    return _with_component(sets.select("doc_id", "n_shingles"), components)
+        seats = _outsider_seats(divided, tile_documents)
+        further = further.union(_links(seats, originals, threshold))
+    components = connected_components(components.union(further.drop("similarity")))
+    groups = _with_component(sets.select("doc_id", "n_shingles"), components)
+    return JaccardJoin(groups, links.union(further).distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each group of near duplicates.
 
-    ``settings`` are those of ``near_duplicate_groups``. Rows that share an id stay or go together,
-    and rows without an id stay.
+    ``settings`` are those of ``jaccard_join``. Rows that share an id stay or go together, and
+    rows without an id stay.
     """
-    groups = near_duplicate_groups(docs, **settings)
+    groups = jaccard_join(docs, **settings).groups
     later = groups.where("doc_id != component_id").select(F.col("doc_id").alias("later_id"))
     return docs.join(later, docs["doc_id"] == later["later_id"], "left_anti")

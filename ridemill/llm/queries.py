@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridemill.llm import quality, secret_scan, trie_bpe
 from ridemill.llm.columns import words_of
-from ridemill.llm.jaccard_join import near_duplicate_groups
+from ridemill.llm.jaccard_join import jaccard_join
 from ridemill.llm.line_dedup import dedup_lines
 from ridemill.llm.packing import pack
 from ridemill.llm.secret_examples import starter_findings
@@ -119,7 +119,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles have a Jaccard similarity of 0.75 or more."""
-    return near_duplicate_groups(read_documents(spark, data_dir))
+    return jaccard_join(read_documents(spark, data_dir)).groups
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from ridemill.llm.arrays import bounds_of
 from ridemill.llm.components import connected_components
 from ridemill.llm.count_tree import CountTree
-from ridemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from ridemill.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpora import (
     assert_rows,
     documents,
@@ -34,11 +34,12 @@ def least_reachable(nodes, links):
     return {node: min(members) for node, members in group.items()}
 
 
-def brute_force(rows, threshold=THREE_QUARTERS, width=5):
-    def shingles(text):
-        own = [word.encode().lower() for word in words(text)]
-        return {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
+def shingles(text, width=5):
+    own = [word.encode().lower() for word in words(text)]
+    return {tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))}
 
+
+def brute_force(rows, threshold=THREE_QUARTERS):
     sets = [(doc_id, shingles(text)) for doc_id, text in in_corpus_order(rows)]
     links = [
         (one, other)
@@ -68,7 +69,7 @@ def test_the_tree_loses_no_similar_set_and_prunes_most_others():
     plain, everyone, n_candidates = [set(own.tolist()) for own in sets], np.ones(300, bool), 0
     for probe, a in enumerate(plain):
         expected = {at for at, b in enumerate(plain) if 4 * len(a & b) >= 3 * len(a | b)}
-        assert set(tree.similar(probe, everyone, THREE_QUARTERS)) == expected
+        assert set(tree.similar(probe, everyone, THREE_QUARTERS)[0]) == expected
         n_candidates += len(tree.candidates(probe, everyone, THREE_QUARTERS))
     assert n_candidates <= 300 * 10
 
@@ -90,12 +91,20 @@ def test_components_of_a_long_path_a_star_and_loops(spark):
     ],
 )
 def test_groups_are_those_of_all_pairs(spark, rows, settings):
-    assert_rows(near_duplicate_groups(documents(spark, rows), **settings), brute_force(rows))
+    groups, links = jaccard_join(documents(spark, rows), **settings)
+    expected, links = brute_force(rows), links.collect()
+    assert_rows(groups, expected)
+
+    component = {doc_id: least for doc_id, _, least in expected}
+    assert least_reachable(component, [link[:2] for link in links]) == component
+    for *ends, similarity in links:
+        sides = [[shingles(text) for doc_id, text in rows if doc_id == end] for end in ends]
+        assert similarity in [len(a & b) / len(a | b) for a, b in itertools.product(*sides)]
 
 
 def test_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "A B C"), (3, "k l m n o p"), (4, "k l m"), (5, "É"), (6, "é")]
-    result = near_duplicate_groups(documents(spark, rows), similarity=0.6, shingle_words=1)
+    result = jaccard_join(documents(spark, rows), similarity=0.6, shingle_words=1).groups
     assert_rows(result, [(1, 5, 1), (2, 3, 1), (3, 6, 3), (4, 3, 4), (5, 1, 5), (6, 1, 6)])
 
 
@@ -108,4 +117,4 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert_rows(near_duplicate_groups(documents(spark, [])), [])
+    assert_rows(jaccard_join(documents(spark, [])).groups, [])

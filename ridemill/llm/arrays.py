@@ -113,8 +113,12 @@ def from_binary(
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``size`` bytes of a column, beside its last row."""
+    """Cut batches so that each holds at most ``size`` bytes of a column, beside its last row.
+
+    Arrow would keep what the work on a slice has freed, so it is told to give that back.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in itertools.pairwise(run_bounds(bounds_of(lengths)[:-1] // size)):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()

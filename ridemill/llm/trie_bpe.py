@@ -25,7 +25,8 @@ from ridemill.llm.columns import texts
 from ridemill.llm.tokenizing import ID, SLICE_BYTES, Encode, WordCache, per_worker
 
 _WORDS_PER_TRIE = 10_000
-_REMEMBERED_PAIRS = 600_000
+_REMEMBERED_PAIRS = 300_000
+_DECODED_AT_ONCE = 1 << 18
 _WORD_ENDS_HERE = ""
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -222,7 +223,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     spellings = per_worker(rows.sparkSession, tokenizer_path, _spellings)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "ids", SLICE_BYTES):
+        for batch in sliced(batches, "ids", _DECODED_AT_ONCE):
             ids, bounds = from_binary(batch["ids"].fill_null(b""), ID)
             data, ends = from_binary(spellings().take(np.minimum(ids, len(spellings()) - 1)))
             spelled = to_binary(data, ends[bounds]).to_pylist()

@@ -9,7 +9,7 @@ tasks, so a scan is one pass without a shuffle.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -117,13 +117,13 @@ def fit_scanner(
 
 
 def _scanned(docs: DataFrame, scanner: SecretScanner, path_column: str) -> Column:
-    def scan_batches(batches):
+    @F.arrow_udf(_SCANNED)
+    def scan_column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         describe = scanner.vocabulary.describer()
-        for texts, paths in batches:
-            yield scanner.scan_texts(texts, paths, describe)
+        for batch in batches:
+            yield scanner.scan_texts(*batch.flatten(), describe)
 
-    scan_column = F.arrow_udf(scan_batches, _SCANNED, F.ArrowUDFType.SCALAR_ITER)
-    return scan_column(whole_text(), _path(docs, path_column))
+    return scan_column(F.struct(whole_text(), _path(docs, path_column)))
 
 
 def scan(docs: DataFrame, scanner: SecretScanner, path_column: str = "source") -> DataFrame:

@@ -20,7 +20,7 @@ from ridemill.scratch import scratch_folder
 from ridemill.sources.files import locate
 
 # The split statistics that one task sums up in a pass over its rows.
-_STATISTICS_MEGABYTES = 64
+_STATISTICS_MEGABYTES = 32
 
 # Few enough for the working arrays to stay in the processor's cache.
 _DESCENTS_AT_ONCE = 50_000
@@ -93,7 +93,7 @@ class Ensemble(NamedTuple):
 def fit_regressor(
     rows: DataFrame, features: Sequence[str], target: str, settings: ForestSettings
 ) -> RandomForestRegressionModel:
-    """Fit a forest on any number of rows, which stay in their partitions.
+    """Fit a forest on any number of rows, of which each task holds only its own partition.
 
     Every tree resamples all rows, and tasks exchange only the statistics of possible splits.
     """
@@ -109,7 +109,10 @@ def fit_regressor(
         maxMemoryInMB=_STATISTICS_MEGABYTES,
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol=learner.getFeaturesCol())
-    return learner.fit(vectors.transform(rows.select(*features, target)))
+    # MLlib also chooses the splits in one task per partition, so every core should have one.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.select(*features, target).repartition(max(cores, rows.rdd.getNumPartitions()))
+    return learner.fit(vectors.transform(dealt))
 
 
 def predictor(

@@ -245,20 +245,28 @@ class FactBuilder:
         return rows.select(*kept, *FACT_COLUMNS)
 
 
+def _place_names(locations: DataFrame) -> list[DataFrame]:
+    names = locations.select("location_id", "location_name")
+    return [names.toDF(f"{role}_location_id", f"{role}_name") for role in ROLES]
+
+
+def _with_all(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Look up each table by its first column. The tables are measured at the same time."""
+    steps = (partial(Lookup, table, table.columns[:1]) for table in tables)
+    for add_columns in together(rows.sparkSession, *steps):
+        rows = add_columns(rows)
+    return rows
+
+
 def with_place_names(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``pickup_name`` and ``drop_name`` for the two location ids, null where none matches."""
-    for role in ROLES:
-        key = f"{role}_location_id"
-        names = locations.select("location_id", "location_name").toDF(key, f"{role}_name")
-        rows = lookup(rows, names, key)
-    return rows
+    return _with_all(rows, _place_names(locations))
 
 
 def resolve(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add what the facts' ids stand for: ``ts_hour``, ``dow``, both places and the product."""
     times = dimensions.times.select("datetime_hour_id", "ts_hour", "dow")
-    rows = lookup(lookup(facts, times, "datetime_hour_id"), dimensions.products, "product_id")
-    return with_place_names(rows, dimensions.locations)
+    return _with_all(facts, [times, dimensions.products, *_place_names(dimensions.locations)])
 
 
 def hourly_demand(facts: DataFrame, times: DataFrame) -> DataFrame:

@@ -41,22 +41,28 @@ def grow_tree(
         if depth == max_depth:
             break
 
-        # How much the squared error falls if a node is cut after each position. Residuals sum
-        # to zero within a node, so their running sum starts afresh by itself.
-        left_weight = w.cumsum(axis=1) - (node_weight.cumsum() - node_weight)[owner]
-        balance = left_weight * (node_weight[owner] - left_weight)
-        left_residual = (w * (y - mean[owner])).cumsum(axis=1)
+        # A node can be cut after each position at which its bin changes.
         sorted_bins = bins.take(order + feature_starts)
-        next_bins = np.roll(sorted_bins, -1, axis=1)
-        gain = np.square(left_residual * scale) / np.maximum(balance, 1)
-        gain *= (balance > 0) & (sorted_bins < next_bins)
+        can_cut = np.empty(order.shape, bool)
+        np.less(sorted_bins[:, :-1], sorted_bins[:, 1:], out=can_cut[:, :-1])
+        can_cut[:, starts - 1] = False
+        at = np.flatnonzero(can_cut)
+        node = owner.take(at, mode="wrap")
+
+        # How much the squared error falls with each cut. Residuals sum to zero within a node, so
+        # their running sum starts afresh by itself.
+        left_weight = w.cumsum(axis=1).take(at) - (node_weight.cumsum() - node_weight).take(node)
+        balance = left_weight * (node_weight.take(node) - left_weight)
+        residual = y - mean.take(owner)
+        residual *= w
+        gain = np.square(residual.cumsum(axis=1).take(at) * scale) / balance
 
         # Each node's best cut, with the threshold half way between the two bins.
-        positions, best = np.arange(len(owner)), gain.max(axis=0)
-        node_best = np.maximum.reduceat(best, starts)
-        cut = np.maximum.reduceat(positions * (best == node_best[owner]), starts)
-        feature = gain[:, cut].argmax(axis=0)
-        threshold = (sorted_bins[feature, cut].astype(int) + next_bins[feature, cut]) // 2
+        node_best, best = np.zeros(len(sizes)), np.zeros(len(sizes), int)
+        np.maximum.at(node_best, node, gain)
+        np.maximum.at(best, node, at * (gain == node_best.take(node)))
+        positions, (feature, cut) = np.arange(len(owner)), np.divmod(best, len(owner))
+        threshold = sorted_bins.take([best, best + 1], mode="clip").sum(axis=0, dtype=int) // 2
         varies = np.minimum.reduceat(y[0], starts) < np.maximum.reduceat(y[0], starts)
         splits = (node_best > 0) & varies
         if not splits.any():
@@ -67,8 +73,8 @@ def grow_tree(
 
         # Cells are done (0), go left (1) or go right (2). All left children come first.
         side = np.zeros(n_cells, np.int8)
-        in_cut_order = order.take(feature[owner] * len(owner) + positions)
-        side[in_cut_order] = splits[owner].view(np.int8) << (positions > cut[owner])
+        in_cut_order = order.take(feature.take(owner) * len(owner) + positions)
+        side[in_cut_order] = splits.take(owner).view(np.int8) << (positions > cut.take(owner))
         sides = side.take(order).ravel()
         order = np.hstack([order.compress(sides == to).reshape(n_features, -1) for to in (1, 2)])
         left_sizes = (cut - starts + 1)[splits]

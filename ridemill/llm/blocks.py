@@ -98,7 +98,7 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         rows = identified_texts(docs)
         size = corpus_bytes(rows)
-        self.count = max(math.ceil(size / block_bytes), 1)
+        self.count, self.block_bytes = max(math.ceil(size / block_bytes), 1), block_bytes
         self._partitions = partitions_for(docs.sparkSession, size, block_bytes)
         block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
         self._rows = rows.select(block.alias("block"), "doc_id", F.col("text").cast("binary"))

@@ -2,26 +2,57 @@
 
 A corpus has about as many window hashes as words, and a shuffled row for each would outweigh the
 text several times. So a block sends each distinct hash once, packed into one row per range of
-hashes (a *bucket*), and gets a byte back for each in the same order. No positions travel, and a
-hash that fills a third of the corpus still adds only one entry per block to its bucket.
+hashes (a *bucket*), and gets a byte back for each in the same order. No positions travel.
+
+With very many buckets those rows would be nearly empty, and a hash that is in every block would
+reach its bucket from all of them. The rows then go through *relays*, each of which merges what some
+of the blocks have for some of the buckets. No task hears from or writes to more than a few times
+the square root of the number of blocks: some thousands at 100 TB. The answers are the same.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from ridemill.llm.arrays import first_of, from_binary, run_bounds, to_binary
+from ridemill.llm.arrays import first_of, from_binary, owners, run_bounds, to_binary
 from ridemill.llm.blocks import Blocks
 
-QUESTIONS = "bucket int, block int, keys binary, payload binary, memo binary"
+QUESTIONS = "bucket int, block int, keys binary, payload binary, memo binary, turns binary"
 
 _ANSWERS = "bucket int, block int, memo binary, answers binary"
 _BLOCKS_PER_BUCKET = 2
+# Rows that stand for less text than this cost more than a second shuffle of their content does.
+_LEAST_TEXT_PER_ROW = 128
+
+
+class Routes(NamedTuple):
+    """The number of buckets, and how many of them a relay serves: 1 if there are no relays."""
+
+    n_buckets: int
+    per_relay: int
+
+    @classmethod
+    def of(cls, blocks: Blocks, blocks_per_bucket: int = _BLOCKS_PER_BUCKET) -> Routes:
+        """Routes on which every bucket and relay gets about ``blocks_per_bucket`` blocks' worth."""
+        n_buckets = math.ceil(blocks.count / blocks_per_bucket)
+        is_direct = n_buckets * _LEAST_TEXT_PER_ROW <= blocks.block_bytes
+        return cls(n_buckets, 1 if is_direct else math.isqrt(n_buckets))
+
+    def buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """Cut 64-bit hashes into equal ranges by their upper half, which keeps them in order."""
+        return (hashes >> 32) * np.uint64(self.n_buckets) >> 32
+
+    def relays(self, blocks: Blocks, rows: DataFrame) -> GroupedData:
+        """Group by ``relay`` the rows that blocks have addressed to ``bucket // per_relay``."""
+        relay = F.col("bucket") * self.per_relay + F.col("block") % self.per_relay
+        return blocks.grouped(rows.withColumn("relay", relay), "relay")
 
 
 def parcels(block: int, buckets: np.ndarray) -> tuple[pa.Table, np.ndarray]:
@@ -31,9 +62,28 @@ def parcels(block: int, buckets: np.ndarray) -> tuple[pa.Table, np.ndarray]:
     return pa.table({"bucket": to, "block": np.full_like(to, block)}), bounds
 
 
-def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Cut the 64-bit hashes into equal ranges by their upper half, which keeps them in order."""
-    return (hashes >> 32) * np.uint64(n_buckets) >> 32
+def _questions(
+    sender: int,
+    buckets: np.ndarray,
+    keys: np.ndarray,
+    payload: np.ndarray,
+    memo: bytes | None = None,
+    per_relay: int = 1,
+) -> pa.Table:
+    """Pack entries sorted by bucket. ``turns`` tells a relay which of its buckets each is for."""
+    if per_relay > 1:
+        rows, bounds = parcels(sender, buckets // per_relay)
+        turns = to_binary((buckets % per_relay).astype(np.uint16), bounds)
+    else:
+        rows, bounds = parcels(sender, buckets)
+        turns = pa.nulls(len(rows), pa.binary())
+    memos = [None if row else memo for row in range(len(rows))]
+    return (
+        rows.append_column("keys", to_binary(keys, bounds))
+        .append_column("payload", to_binary(payload, bounds))
+        .append_column("memo", pa.array(memos, pa.binary()))
+        .append_column("turns", turns)
+    )
 
 
 class Inquiry:
@@ -42,16 +92,15 @@ class Inquiry:
     The same hashes give the same inquiry, so a later visit can make it again to read the answers.
     """
 
-    def __init__(self, block: int, hashes: np.ndarray, n_blocks: int):
+    def __init__(self, block: int, hashes: np.ndarray, routes: Routes):
         self.distinct, self.rank = np.unique(hashes, return_inverse=True)
-        n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
-        self._rows, self._bounds = parcels(block, bucket_of(self.distinct, n_buckets))
+        self._block, self._routes = block, routes
 
     def how_often(self, counts: np.ndarray | None = None, memo: bytes | None = None) -> pa.Table:
         """The questions for ``frequency_classes``. By default every given hash counts once."""
         counts = np.bincount(self.rank) if counts is None else counts
         counts = np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16)
-        return self._questions(self.distinct.astype(np.uint32), counts, memo)
+        return self._ask(self.distinct.astype(np.uint32), counts, memo)
 
     def who_is_first(self, checks: np.ndarray, doc_ids: np.ndarray, memo: bytes) -> pa.Table:
         """The questions for ``first_occurrences``, from hashes given in the order of the corpus.
@@ -60,15 +109,11 @@ class Inquiry:
         """
         first = np.full(len(self.distinct), len(self.rank))
         np.minimum.at(first, self.rank, np.arange(len(self.rank)))
-        return self._questions(checks[first], doc_ids[first], memo)
+        return self._ask(checks[first], doc_ids[first], memo)
 
-    def _questions(self, keys: np.ndarray, payload: np.ndarray, memo: bytes | None) -> pa.Table:
-        memos = [None if row else memo for row in range(len(self._rows))]
-        return (
-            self._rows.append_column("keys", to_binary(keys, self._bounds))
-            .append_column("payload", to_binary(payload, self._bounds))
-            .append_column("memo", pa.array(memos, pa.binary()))
-        )
+    def _ask(self, keys: np.ndarray, payload: np.ndarray, memo: bytes | None) -> pa.Table:
+        buckets = self._routes.buckets(self.distinct)
+        return _questions(self._block, buckets, keys, payload, memo, self._routes.per_relay)
 
 
 def answers_in(messages: pa.Table) -> np.ndarray:
@@ -81,19 +126,73 @@ def memo_in(messages: pa.Table) -> np.ndarray:
     return from_binary(messages["memo"].drop_null())[0]
 
 
-def _answer(
-    blocks: Blocks, questions: DataFrame, key_type: type, payload_type: type, decide: Callable
-) -> DataFrame:
+class _Poll(NamedTuple):
+    """One kind of question.
+
+    From each entry's group of equal keys and its payload, ``decide`` gives a bucket's answers, and
+    ``heirs`` marks the entries to which a relay passes its own. ``merge`` joins two payloads.
+    """
+
+    key_type: type
+    payload_type: type
+    merge: np.ufunc
+    decide: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    heirs: Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+def _replies(questions: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    addressed = questions.select(["bucket", "block", "memo"])
+    return addressed.append_column("answers", to_binary(answers.astype(np.uint8), bounds))
+
+
+class _Relay:
+    """The questions at one relay, merged in a way that does not depend on the order of its rows."""
+
+    def __init__(self, rows: pa.Table, poll: _Poll):
+        self._rows, self._poll = rows, poll
+        self._keys, self._bounds = from_binary(rows["keys"], poll.key_type)
+        self._payload = from_binary(rows["payload"], poll.payload_type)[0].astype(np.int64)
+        self._turns = from_binary(rows["turns"], np.uint16)[0]
+        self._order = np.lexsort([self._keys, self._turns])
+        self._runs = run_bounds(self._turns[self._order], self._keys[self._order])
+
+    def ask(self, per_relay: int) -> pa.Table:
+        """Ask about each distinct key once, in the relay's own name."""
+        starts = self._runs[:-1]
+        firsts = self._order[starts]
+        buckets = self._rows["bucket"][0].as_py() * per_relay + self._turns[firsts].astype(int)
+        merged = self._poll.merge.reduceat(self._payload[self._order], starts)
+        return _questions(self._rows["relay"][0].as_py(), buckets, self._keys[firsts], merged)
+
+    def pass_on(self, messages: pa.Table) -> pa.Table:
+        """Turn the answers to the relay into those to its blocks."""
+        groups = np.empty_like(self._order)
+        groups[self._order] = owners(self._runs)
+        answers = answers_in(messages)[groups] * self._poll.heirs(groups, self._payload)
+        return _replies(self._rows, answers, self._bounds)
+
+
+def _answer_in_buckets(blocks: Blocks, questions: DataFrame, poll: _Poll) -> DataFrame:
     def answer(bucket: pa.Table) -> pa.Table:
-        keys, bounds = from_binary(bucket["keys"], key_type)
-        payload, _ = from_binary(bucket["payload"], payload_type)
-        answers = decide(np.unique(keys, return_inverse=True)[1], payload).astype(np.uint8)
-        addressed = bucket.select(["bucket", "block", "memo"])
-        return addressed.append_column("answers", to_binary(answers, bounds))
+        keys, bounds = from_binary(bucket["keys"], poll.key_type)
+        payload, _ = from_binary(bucket["payload"], poll.payload_type)
+        groups = np.unique(keys, return_inverse=True)[1]
+        return _replies(bucket, poll.decide(groups, payload), bounds)
 
     return blocks.grouped(questions, "bucket").applyInArrow(answer, _ANSWERS)
 
 
+def _answer(blocks: Blocks, questions: DataFrame, poll: _Poll) -> DataFrame:
+    routes = Routes.of(blocks)
+    if routes.per_relay == 1:
+        return _answer_in_buckets(blocks, questions, poll)
+    relays = routes.relays(blocks, questions)
+    merged = relays.applyInArrow(lambda rows: _Relay(rows, poll).ask(routes.per_relay), QUESTIONS)
+    answers = _answer_in_buckets(blocks, merged, poll._replace(payload_type=np.int64))
+    pairs = relays.cogroup(blocks.grouped(answers, "block"))
+    return pairs.applyInArrow(lambda rows, own: _Relay(rows, poll).pass_on(own), _ANSWERS)
+
+
 def frequency_classes(blocks: Blocks, questions: DataFrame) -> DataFrame:
     """Answer with ``ceil(log2(count))``, so that 0 proves a hash to be the only one in the corpus.
 
@@ -104,7 +203,10 @@ def frequency_classes(blocks: Blocks, questions: DataFrame) -> DataFrame:
     def magnitude(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.ceil(np.log2(np.bincount(groups, counts))).astype(np.uint8)[groups]
 
-    return _answer(blocks, questions, np.uint32, np.uint16, magnitude)
+    def everyone(groups: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.ones(len(groups), bool)
+
+    return _answer(blocks, questions, _Poll(np.uint32, np.uint16, np.add, magnitude, everyone))
 
 
 def first_occurrences(blocks: Blocks, questions: DataFrame) -> DataFrame:
@@ -113,4 +215,4 @@ def first_occurrences(blocks: Blocks, questions: DataFrame) -> DataFrame:
     64 bits are compared within a bucket of about a million entries, so the chance of a mistake is
     under 1 in 10 ** 13 per entry whatever the size of the corpus.
     """
-    return _answer(blocks, questions, np.uint64, np.int64, first_of)
+    return _answer(blocks, questions, _Poll(np.uint64, np.int64, np.minimum, first_of, first_of))

@@ -38,7 +38,7 @@ from ridemill.llm.arrays import (
     window_hashes,
 )
 from ridemill.llm.blocks import BLOCK_BYTES, Block, Blocks
-from ridemill.llm.census import QUESTIONS, Inquiry, answers_in, frequency_classes
+from ridemill.llm.census import QUESTIONS, Inquiry, Routes, answers_in, frequency_classes
 from ridemill.llm.components import connected_components
 from ridemill.llm.count_tree import CountTree
 from ridemill.operators.joins import salted_join
@@ -67,7 +67,7 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
-def _shingles(block: Block, width: int, n_blocks: int) -> tuple[Inquiry, np.ndarray, np.ndarray]:
+def _shingles(block: Block, width: int, routes: Routes) -> tuple[Inquiry, np.ndarray, np.ndarray]:
     """The block's distinct shingles, and each distinct pair of a document and a shingle's rank."""
     words = block.words()
     sizes = np.diff(words.bounds)
@@ -77,26 +77,26 @@ def _shingles(block: Block, width: int, n_blocks: int) -> tuple[Inquiry, np.ndar
     spaced[ranges(starts[:-1], sizes)] = words.hashes(_ASCII_LOWER.take(block.data))
     counts = np.maximum(sizes - width + 1, sizes > 0)
     hashes = window_hashes(spaced, width)[ranges(starts[:-1], counts)]
-    inquiry = Inquiry(block.number, hashes, n_blocks)
+    inquiry = Inquiry(block.number, hashes, routes)
     pairs = np.sort(owners(bounds_of(counts)) << 32 | inquiry.rank)
     pairs = pairs[changes(pairs)]
     return inquiry, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_shingles(width: int, n_blocks: int, block: Block) -> pa.Table:
-    inquiry, _, ranks = _shingles(block, width, n_blocks)
+def _count_shingles(width: int, routes: Routes, block: Block) -> pa.Table:
+    inquiry, _, ranks = _shingles(block, width, routes)
     return inquiry.how_often(np.bincount(ranks))
 
 
 def _describe_sets(
-    width: int, threshold: Fraction, n_blocks: int, block: Block, messages: pa.Table
+    width: int, threshold: Fraction, routes: Routes, block: Block, messages: pa.Table
 ) -> pa.Table:
     """Give each document's set, less the shingles that no other document has.
 
     The smaller of two similar sets shares a greater part of itself, so their rarest common shingle
     is among the first ``n_leading`` of its ``prefix``. ``shared`` is empty if the prefix is.
     """
-    inquiry, document, ranks = _shingles(block, width, n_blocks)
+    inquiry, document, ranks = _shingles(block, width, routes)
     frequency = answers_in(messages).astype(np.int64)
     ranks = np.sort(document << 38 | frequency[ranks] << 32 | ranks) & 0xFFFFFFFF
     is_shared = frequency[ranks] > 0
@@ -263,8 +263,9 @@ def jaccard_join(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The similarity must lie in (0, 1], and a shingle needs at least one word")
     blocks = Blocks(docs, block_bytes)
-    questions = blocks.visit(partial(_count_shingles, shingle_words, blocks.count), QUESTIONS)
-    describe = partial(_describe_sets, shingle_words, threshold, blocks.count)
+    routes = Routes.of(blocks)
+    questions = blocks.visit(partial(_count_shingles, shingle_words, routes), QUESTIONS)
+    describe = partial(_describe_sets, shingle_words, threshold, routes)
     sets = blocks.visit_with(frequency_classes(blocks, questions), describe, _SETS)
     sets = materialize(sets, "sets")
 

@@ -29,6 +29,7 @@ from ridemill.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks
 from ridemill.llm.census import (
     QUESTIONS,
     Inquiry,
+    Routes,
     answers_in,
     first_occurrences,
     frequency_classes,
@@ -51,8 +52,8 @@ def doubling_lengths(window: int) -> list[int]:
 class _Windows:
     """The windows of one block at every level. A window is known by its first word's number."""
 
-    def __init__(self, block: Block, lengths: list[int], n_blocks: int):
-        self._block, self._lengths, self._n_blocks = block, lengths, n_blocks
+    def __init__(self, block: Block, lengths: list[int], routes: Routes):
+        self._block, self._lengths, self._routes = block, lengths, routes
         self._last_level = len(lengths) - 1
         self._words = block.words()
         self._document = owners(self._words.bounds)
@@ -94,7 +95,7 @@ class _Windows:
         return mix(left * weight + right)
 
     def _inquiry(self, level: int, windows: np.ndarray) -> Inquiry:
-        return Inquiry(self._block.number, self._names(level, windows), self._n_blocks)
+        return Inquiry(self._block.number, self._names(level, windows), self._routes)
 
     def _ask(self, level: int, windows: np.ndarray) -> pa.Table:
         is_asked = np.zeros(len(self._document), bool)
@@ -127,7 +128,7 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("A window needs at least one word")
     blocks, lengths = Blocks(docs, block_bytes), doubling_lengths(window)
-    windows = partial(_Windows, lengths=lengths, n_blocks=blocks.count)
+    windows = partial(_Windows, lengths=lengths, routes=Routes.of(blocks))
 
     def extend(level: int, block: Block, messages: pa.Table) -> pa.Table:
         return windows(block).extend(level, messages)

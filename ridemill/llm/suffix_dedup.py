@@ -37,14 +37,7 @@ from ridemill.llm.arrays import (
     window_hashes,
 )
 from ridemill.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks
-from ridemill.llm.census import (
-    QUESTIONS,
-    Inquiry,
-    answers_in,
-    bucket_of,
-    frequency_classes,
-    parcels,
-)
+from ridemill.llm.census import QUESTIONS, Inquiry, Routes, answers_in, frequency_classes, parcels
 
 MATCH_BYTES = 100
 CROWDED_PIECES = 1 << 15
@@ -53,8 +46,18 @@ _Q = 8
 # Few enough bytes for the working arrays to stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 16
 
-_ORIGIN = np.dtype([("anchor", "<u4"), ("start", "<i4"), ("size", "<i4"), ("doc_id", "<i8")])
-_PARCELS = "bucket int, block int, origins binary, content binary, copies binary"
+_ORIGIN = np.dtype(
+    [
+        ("bucket", "<i4"),
+        ("block", "<i4"),
+        ("anchor", "<u4"),
+        ("start", "<i4"),
+        ("size", "<i4"),
+        ("doc_id", "<i8"),
+    ]
+)
+# A row holds either pieces, or the spans of a block that are already known to be repeats.
+_PARCELS = "bucket int, block int, origins binary, content binary, spans binary"
 _REPEATS = "block int, spans binary"
 _RESULT = f"doc_id bigint, n_bytes bigint, spans {SPANS}, kept binary"
 
@@ -142,13 +145,45 @@ def _single_windows(pieces: _Pieces, text: bytes, length: int) -> _Pieces:
     return _Pieces(starts, starts + length, np.array(anchors, np.uint64))
 
 
-def _count_anchors(length: int, n_blocks: int, block: Block) -> pa.Table:
+def _count_anchors(length: int, census: Routes, block: Block) -> pa.Table:
     pieces, _ = _pieces(block, length).split_copies(block.data.tobytes())
-    return Inquiry(block.number, pieces.anchors, n_blocks).how_often()
+    return Inquiry(block.number, pieces.anchors, census).how_often()
+
+
+def _packed(
+    sender: int, origins: np.ndarray, content: np.ndarray, repeats: pa.Table, per_relay: int = 1
+) -> pa.Table:
+    """Address pieces that are sorted by bucket, and ``repeats`` that only travel along."""
+    rows, bounds = parcels(sender, origins["bucket"] // per_relay)
+    rows = rows.append_column("origins", to_binary(origins, bounds))
+    rows = rows.append_column("content", to_binary(content, bounds_of(origins["size"])[bounds]))
+    notes = repeats.append_column("bucket", pa.array(repeats["block"].to_numpy() // per_relay))
+    return pa.concat_tables([rows, notes], promote_options="default")
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, pa.Array, pa.Table]:
+    """The origins and the bytes of the pieces in some parcels, and the repeats that came along."""
+    sent = rows.select(["origins", "content"]).drop_null()
+    origins, _ = from_binary(sent["origins"], _ORIGIN)
+    pieces = to_binary(from_binary(sent["content"])[0], bounds_of(origins["size"]))
+    return origins, pieces, rows.select(["block", "spans"]).drop_null()
+
+
+def _repeats(blocks: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    """Gather spans into one row per block."""
+    order = np.argsort(blocks)
+    runs = run_bounds(blocks[order])
+    spans = to_binary(np.column_stack([starts, stops])[order].astype(np.int32).ravel(), 2 * runs)
+    return pa.table({"block": blocks[order[runs[:-1]]].astype(np.int32), "spans": spans})
 
 
 def _send_pieces(
-    length: int, n_blocks: int, crowded_pieces: int, block: Block, messages: pa.Table
+    length: int,
+    census: Routes,
+    routes: Routes,
+    crowded_pieces: int,
+    block: Block,
+    messages: pa.Table,
 ) -> pa.Table:
     """Address each distinct piece whose anchor repeats to the bucket of that anchor.
 
@@ -156,27 +191,41 @@ def _send_pieces(
     """
     text = block.data.tobytes()
     pieces, copies = _pieces(block, length).split_copies(text)
-    frequency = answers_in(messages)[Inquiry(block.number, pieces.anchors, n_blocks).rank]
+    frequency = answers_in(messages)[Inquiry(block.number, pieces.anchors, census).rank]
     is_crowded = frequency > math.log2(crowded_pieces)
     singles, more_copies = _single_windows(pieces.take(is_crowded), text, length).split_copies(text)
     sent = _Pieces(*map(np.concatenate, zip(pieces.take((frequency > 0) & ~is_crowded), singles)))
     sent = sent.take(np.argsort(sent.anchors))
 
     origins = np.empty(len(sent.starts), _ORIGIN)
+    origins["bucket"], origins["block"] = routes.buckets(sent.anchors), block.number
     origins["anchor"], origins["start"] = sent.anchors, sent.starts
     origins["size"] = sent.stops - sent.starts
     origins["doc_id"] = block.doc_ids[np.searchsorted(block.bounds, sent.starts, side="right") - 1]
     spans = zip(sent.starts.tolist(), sent.stops.tolist())
     content = np.frombuffer(b"".join([text[start:stop] for start, stop in spans]), np.uint8)
     copies = _Pieces(*map(np.concatenate, zip(copies, more_copies)))
-    copied = np.column_stack(merge_spans(copies.starts, copies.stops, block.bounds))
+    starts, stops = merge_spans(copies.starts, copies.stops, block.bounds)
+    copied = _repeats(np.full(len(starts), block.number), starts, stops)
+    return _packed(block.number, origins, content, copied, routes.per_relay)
+
+
+def _firsts_and_copies(origins: np.ndarray, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first piece with each content, anchor by anchor in corpus order, and the later ones."""
+    order = np.lexsort([origins["start"], origins["doc_id"], origins["anchor"]])
+    contents = pieces.dictionary_encode().indices.to_numpy()
+    is_first = first_of(contents[order], np.arange(len(order)))
+    return order[is_first], order[~is_first]
 
-    rows, bounds = parcels(block.number, bucket_of(sent.anchors, n_blocks))
-    rows = rows.append_column("origins", to_binary(origins, bounds))
-    rows = rows.append_column("content", to_binary(content, bounds_of(origins["size"])[bounds]))
-    note, _ = parcels(block.number, np.array([block.number]))
-    note = note.append_column("copies", pa.array([copied.astype(np.int32).tobytes()]))
-    return pa.concat_tables([rows, note], promote_options="default")
+
+def _relay_pieces(relay: pa.Table) -> pa.Table:
+    """Pass on only the first of identical pieces. The others are repeats from end to end."""
+    origins, pieces, known = _unpacked(relay)
+    distinct, copies = _firsts_and_copies(origins, pieces)
+    sent, later = distinct[np.argsort(origins["bucket"][distinct])], origins[copies]
+    copied = _repeats(later["block"], later["start"], later["start"] + later["size"])
+    content, repeats = from_binary(pieces.take(sent))[0], pa.concat_tables([known, copied])
+    return _packed(relay["relay"][0].as_py(), origins[sent], content, repeats)
 
 
 def _later_windows(pieces: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,16 +241,8 @@ def _later_windows(pieces: pa.Array, length: int) -> tuple[np.ndarray, np.ndarra
 
 def _sort_suffixes(length: int, bucket: pa.Table) -> pa.Table:
     """Find the repeats among a bucket's pieces, and address their spans to their blocks."""
-    notes = bucket.select(["block", "copies"]).drop_null().rename_columns(["block", "spans"])
-    rows = bucket.drop_columns("copies").drop_null()
-    origins, bounds = from_binary(rows["origins"], _ORIGIN)
-    pieces = to_binary(from_binary(rows["content"])[0], bounds_of(origins["size"]))
-
-    # Anchor by anchor in the order of the corpus. Identical pieces need only be sorted once.
-    order = np.lexsort([origins["start"], origins["doc_id"], origins["anchor"]])
-    contents = pieces.dictionary_encode().indices.to_numpy()
-    is_first = first_of(contents[order], np.arange(len(order)))
-    distinct, copies = order[is_first], order[~is_first]
+    origins, pieces, known = _unpacked(bucket)
+    distinct, copies = _firsts_and_copies(origins, pieces)
     found = [(copies, np.zeros_like(copies), origins["size"][copies])]
 
     anchors = run_bounds(origins["anchor"][distinct])
@@ -211,12 +252,8 @@ def _sort_suffixes(length: int, bucket: pa.Table) -> pa.Table:
         found.append((distinct[first + piece], starts, stops))
 
     piece, starts, stops = map(np.concatenate, zip(*found))
-    spans = (np.column_stack([starts, stops]) + origins["start"][piece, None]).astype(np.int32)
-    blocks = np.repeat(rows["block"].to_numpy(), np.diff(bounds))[piece]
-    by_block = np.argsort(blocks)
-    runs = run_bounds(blocks[by_block])
-    repeats = [blocks[by_block][runs[:-1]], to_binary(spans[by_block].ravel(), 2 * runs)]
-    return pa.concat_tables([pa.table(repeats, schema=notes.schema), notes])
+    blocks, offsets = origins["block"][piece], origins["start"][piece]
+    return pa.concat_tables([known, _repeats(blocks, offsets + starts, offsets + stops)])
 
 
 def _cut(block: Block, messages: pa.Table) -> pa.Table:
@@ -247,9 +284,13 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("A match needs at least one byte")
     blocks = Blocks(docs, block_bytes)
-    questions = blocks.visit(partial(_count_anchors, length, blocks.count), QUESTIONS)
-    send = partial(_send_pieces, length, blocks.count, crowded_pieces)
+    census, routes = Routes.of(blocks), Routes.of(blocks, blocks_per_bucket=1)
+    questions = blocks.visit(partial(_count_anchors, length, census), QUESTIONS)
+    send = partial(_send_pieces, length, census, routes, crowded_pieces)
     pieces = blocks.visit_with(frequency_classes(blocks, questions), send, _PARCELS)
+    if routes.per_relay > 1:
+        relays = routes.relays(blocks, pieces)
+        pieces = relays.applyInArrow(lambda relay: _relay_pieces(relay), _PARCELS)
     buckets = blocks.grouped(pieces, "bucket")
     repeats = buckets.applyInArrow(lambda bucket: _sort_suffixes(length, bucket), _REPEATS)
     return blocks.visit_with(repeats, _cut, _RESULT)

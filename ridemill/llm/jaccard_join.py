@@ -7,9 +7,11 @@ that any two similar ones share one, and each neighbourhood gets trees of its ow
 1. Shingles are ordered by their frequency in the corpus. Two similar sets must have a shingle in
    common among the rarest quarter or so of each, their *prefixes*. Most documents have only
    unique shingles there, and are done.
-2. The documents with a shingle in their prefix go to the neighbourhood of the least of them.
-3. A neighbourhood too large for a task is dealt into *tiles*, in two different ways. That
-   connects a flood of near copies with work in proportion to its size.
+2. The documents with a shingle in their prefix go to one neighbourhood, unless too little of them
+   comes after that shingle to make them similar to even the smallest of the others.
+3. A neighbourhood too large for a task is dealt into small *tiles*, in two different ways, and its
+   most central member, the *hub*, joins each. That connects a flood of near copies, or of pages
+   from one template, with work in proportion to its size.
 4. What is then still outside the neighbourhood's largest component is searched for in all of its
    tiles, so no link that could join two components is missed.
 """
@@ -50,8 +52,11 @@ TILE_DOCUMENTS = 1024
 
 # A document counts as one more towards a tile for each so many shingles.
 _SHINGLES_PER_DOCUMENT = 1024
+# The first pass over a divided neighbourhood need not find every link, so its tiles can be small.
+_SMALL_TILES_PER_TILE = 16
 _ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-_SETS = "doc_id bigint, n_shingles bigint, shared binary, prefix array<bigint>, n_leading bigint"
+_SETS = "doc_id bigint, n_shingles bigint, shared binary, prefix array<bigint>, n_shared bigint"
+_SEAT = ("doc_id", "tile", "component_id", "is_indexed", "is_probe")
 _LINKS = "doc_id bigint, other_id bigint, similarity double"
 _LINKS_PER_BATCH = 10_000
 
@@ -93,8 +98,7 @@ def _describe_sets(
 ) -> pa.Table:
     """Give each document's set, less the shingles that no other document has.
 
-    The smaller of two similar sets shares a greater part of itself, so their rarest common shingle
-    is among the first ``n_leading`` of its ``prefix``. ``shared`` is empty if the prefix is.
+    ``n_shared`` counts the others. ``shared`` holds them, unless the ``prefix`` is empty.
     """
     inquiry, document, ranks = _shingles(block, width, routes)
     frequency = answers_in(messages).astype(np.int64)
@@ -104,14 +108,11 @@ def _describe_sets(
     sizes = np.bincount(document, minlength=len(block.doc_ids))
     n_shared = np.bincount(document[is_shared], minlength=len(block.doc_ids))
 
-    def spare(part: Fraction) -> np.ndarray:
-        needed = -(-sizes * part.numerator // part.denominator)
-        return np.clip(n_shared - needed + 1, 0, n_shared)
-
     def first(counts: np.ndarray) -> np.ndarray:
         return hashes[ranges(bounds_of(n_shared)[:-1], counts)]
 
-    n_prefix = spare(threshold)
+    needed = -(-sizes * threshold.numerator // threshold.denominator)
+    n_prefix = np.clip(n_shared - needed + 1, 0, n_shared)
     n_sent = np.where(n_prefix > 0, n_shared, 0)
     return pa.table(
         {
@@ -119,7 +120,7 @@ def _describe_sets(
             "n_shingles": sizes,
             "shared": to_binary(first(n_sent), bounds_of(n_sent)),
             "prefix": pa.ListArray.from_arrays(bounds_of(n_prefix), first(n_prefix).view(np.int64)),
-            "n_leading": spare(2 * threshold / (1 + threshold)),
+            "n_shared": n_shared,
         }
     )
 
@@ -137,22 +138,35 @@ def _split_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(originals.drop("digest"), "originals"), links
 
 
-def _neighbourhoods(sets: DataFrame) -> DataFrame:
-    """The members of each neighbourhood: its ``pivot``, their ``doc_id`` and their ``weight``."""
-    postings = sets.select(
-        "doc_id",
-        F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT).alias("weight"),
-        "n_leading",
-        F.posexplode("prefix").alias("position", "shingle"),
+def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each neighbourhood's ``pivot``, and its members' ``doc_id``, ``weight`` and ``centrality``.
+
+    Two sets share at most the ``rest`` of either, from their rarest common shingle on. That leaves
+    a set ``room`` for partners up to some size. The smaller of two similar sets must have room for
+    its own size, and so *leads* the shingle, and both must have room for the smallest leader.
+    """
+    size, rest = F.col("n_shingles"), F.col("rest")
+    part, whole = threshold.as_integer_ratio()
+    room = F.expr(f"rest * {part + whole} div {part} - n_shingles")
+    places = F.posexplode("prefix").alias("position", "shingle")
+    postings = sets.select("doc_id", size, "n_shared", places).selectExpr(
+        "shingle", "doc_id", "n_shingles", "n_shared - position AS rest"
     )
-    leader = F.when(F.col("position") < F.col("n_leading"), F.col("doc_id"))
     pivots = (
         postings.groupBy("shingle")
-        .agg(F.min(leader).alias("pivot"), F.count("*").alias("n"))
-        .where("n > 1 AND pivot IS NOT NULL")
+        .agg(
+            F.min(F.when(room >= size, F.col("doc_id"))).alias("pivot"),
+            F.min(F.when(room >= size, size)).alias("smallest"),
+            F.count("*").alias("n_holders"),
+        )
+        .where("n_holders > 1 AND pivot IS NOT NULL")
+    )
+    return (
+        salted_join(postings, pivots, ["shingle"])
+        .where(room >= F.col("smallest"))
+        .groupBy("pivot", "doc_id", F.ceil(size / _SHINGLES_PER_DOCUMENT).alias("weight"))
+        .agg(F.max(rest / size * F.col("n_holders")).alias("centrality"))
     )
-    members = salted_join(postings.select("shingle", "doc_id", "weight"), pivots, ["shingle"])
-    return members.where("pivot IS NOT NULL").select("pivot", "doc_id", "weight").distinct()
 
 
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -192,30 +206,26 @@ def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
         for several in itertools.batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*several)), ["doc_id", "other_id", "similarity"])
 
-    seats = seats.select("doc_id", "tile", "component_id", "is_indexed", "is_probe")
     rows = seats.join(sets.select("doc_id", "n_shingles", "shared").hint("merge"), "doc_id")
-    # The least id searches first, so most links already lead straight to it.
-    tiles = rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
+    # A hub searches first, and else the least id, so most links lead straight to one of them.
+    tiles = rows.repartition("tile").sortWithinPartitions("tile", "is_indexed", "doc_id")
     return materialize(tiles.mapInArrow(join, _LINKS), "links")
 
 
-def _share(count: str, deal: Column) -> Column:
+def _share(count: Column, deal: Column) -> Column:
     """Which of ``count`` shares a document falls in, differently for each ``deal``."""
-    return F.pmod(F.xxhash64("doc_id", "pivot", deal), F.col(count))
+    return F.pmod(F.xxhash64("doc_id", "pivot", deal), count)
 
 
 def _first_seats(members: DataFrame) -> DataFrame:
-    """Seat each member in its neighbourhood's only tile, or else in two of its tiles."""
-    deal = F.col("deal")
-    deals = F.sequence(F.lit(0), (F.col("n_tiles") > 1).cast("int"))
-    return members.withColumn("deal", F.explode(deals)).withColumns(
-        {
-            "tile": F.xxhash64("pivot", deal, _share("n_tiles", deal)),
-            "component_id": F.col("doc_id"),
-            "is_indexed": F.lit(True),
-            "is_probe": F.lit(True),
-        }
-    )
+    """Seat each member in its neighbourhood's only tile, or else with the hub in two small ones."""
+    deal, is_divided = F.col("deal"), F.col("n_tiles") > 1
+    count = F.when(is_divided, F.col("n_tiles") * _SMALL_TILES_PER_TILE).otherwise(1)
+    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_divided.cast("int"))))
+    dealt = dealt.withColumn("tile", F.xxhash64("pivot", deal, _share(count, deal)))
+    hubs = dealt.where(is_divided).selectExpr("hub", "tile", "false").distinct()
+    seats = dealt.selectExpr("doc_id", "tile", "true AS is_indexed").union(hubs)
+    return seats.withColumns({"component_id": F.col("doc_id"), "is_probe": F.lit(True)})
 
 
 def _outsider_seats(members: DataFrame, tile_documents: int) -> DataFrame:
@@ -233,9 +243,10 @@ def _outsider_seats(members: DataFrame, tile_documents: int) -> DataFrame:
         return copies.withColumns({"tile": F.xxhash64("pivot", *place), **roles})
 
     each, outsiders = F.col("each"), members.where("component_id != largest")
-    hosts = seats(members, "n_parties", [_share("n_tiles", F.lit(0)), each], is_probe=False)
-    guests = seats(outsiders, "n_tiles", [each, _share("n_parties", F.lit(0))], is_probe=True)
-    return hosts.unionByName(guests)
+    own_tile, own_party = (_share(F.col(count), F.lit(0)) for count in ("n_tiles", "n_parties"))
+    hosts = seats(members, "n_parties", [own_tile, each], is_probe=False)
+    guests = seats(outsiders, "n_tiles", [each, own_party], is_probe=True)
+    return hosts.unionByName(guests).select(*_SEAT)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -270,20 +281,21 @@ def jaccard_join(
     sets = materialize(sets, "sets")
 
     originals, copies = _split_copies(sets.where(F.octet_length("shared") > 0))
-    members = materialize(_neighbourhoods(originals), "members")
+    members = materialize(_neighbourhoods(originals, threshold), "members")
     n_tiles = F.ceil(F.sum("weight") / tile_documents).alias("n_tiles")
-    members = salted_join(members, members.groupBy("pivot").agg(n_tiles), ["pivot"])
-    links = _links(_first_seats(members), originals, threshold)
+    hub = F.min(F.struct(-F.col("centrality"), "doc_id"))["doc_id"].alias("hub")
+    members = salted_join(members, members.groupBy("pivot").agg(n_tiles, hub), ["pivot"])
+    links = copies.union(_links(_first_seats(members), originals, threshold))
     components = connected_components(links.drop("similarity"))
 
     divided = materialize(_with_component(members.where("n_tiles > 1"), components), "divided")
-    further = copies
-    if not divided.isEmpty():
-        seats = _outsider_seats(divided, tile_documents)
-        further = further.union(_links(seats, originals, threshold))
-    components = connected_components(components.union(further.drop("similarity")))
+    seats = materialize(_outsider_seats(divided, tile_documents), "seats")
+    if not seats.isEmpty():
+        further = _links(seats, originals, threshold)
+        components = connected_components(components.union(further.drop("similarity")))
+        links = links.union(further)
     groups = _with_component(sets.select("doc_id", "n_shingles"), components)
-    return JaccardJoin(groups, links.union(further).distinct())
+    return JaccardJoin(groups, links.distinct())
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:

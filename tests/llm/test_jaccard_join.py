@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ridemill.llm import jaccard_join as joining
 from ridemill.llm.arrays import bounds_of
 from ridemill.llm.components import connected_components
 from ridemill.llm.count_tree import CountTree
@@ -102,6 +103,23 @@ def test_groups_are_those_of_all_pairs(spark, rows, settings):
         assert similarity in [len(a & b) / len(a | b) for a, b in itertools.product(*sides)]
 
 
+def test_pages_of_one_template_are_settled_without_a_second_pass(spark, monkeypatch):
+    rng = random.Random(4)
+    template = [f"common{at}" for at in range(104)]
+    tails = [2, *(rng.randint(18, 36) for _ in range(300))]
+    pages = [template + [f"own{page}.{at}" for at in range(n)] for page, n in enumerate(tails)]
+    rows = numbered(rng, list(map(" ".join, pages)))
+    seated, outsider_seats = [], joining._outsider_seats
+
+    def counted(*arguments):
+        seated.append(outsider_seats(*arguments))
+        return seated[-1]
+
+    monkeypatch.setattr(joining, "_outsider_seats", counted)
+    assert_rows(jaccard_join(documents(spark, rows), tile_documents=32).groups, brute_force(rows))
+    assert [seats.count() for seats in seated] == [0]
+
+
 def test_a_tie_with_the_threshold_links(spark):
     rows = [(1, "a b c d e"), (2, "A B C"), (3, "k l m n o p"), (4, "k l m"), (5, "É"), (6, "é")]
     result = jaccard_join(documents(spark, rows), similarity=0.6, shingle_words=1).groups

@@ -14,12 +14,15 @@ that any two similar ones share one, and each neighbourhood gets trees of its ow
    from one template, with work in proportion to its size.
 4. What is then still outside the neighbourhood's largest component is searched for in all of its
    tiles, so no link that could join two components is missed.
+
+``similar_pairs`` lists every link instead. After step 2, it lets each two tiles of a neighbourhood
+meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -60,6 +63,8 @@ _SEAT = ("doc_id", "tile", "component_id", "is_indexed", "is_probe")
 _LINKS = "doc_id bigint, other_id bigint, similarity double"
 _LINKS_PER_BATCH = 10_000
 
+_Link = tuple[int, int, float]
+
 
 class JaccardJoin(NamedTuple):
     """The ``groups`` of near duplicates, and verified ``links`` that suffice to connect each.
@@ -72,6 +77,26 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
+class SimilarPairs(NamedTuple):
+    """All ``pairs`` of similar but different sets, and the ``copies`` that each set stands for.
+
+    A set is named by the least id that has it. A pair has ``doc_id``, a greater ``other_id`` and
+    their ``similarity``. A copy has its own ``doc_id`` and the ``original_id`` that names its set.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
+class _Candidates(NamedTuple):
+    """All ``sets``, split into ``originals`` and links to ``copies``, and their neighbourhoods."""
+
+    sets: DataFrame
+    originals: DataFrame
+    copies: DataFrame
+    members: DataFrame
+
+
 def _shingles(block: Block, width: int, routes: Routes) -> tuple[Inquiry, np.ndarray, np.ndarray]:
     """The block's distinct shingles, and each distinct pair of a document and a shingle's rank."""
     words = block.words()
@@ -169,6 +194,27 @@ def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _candidates(
+    docs: DataFrame, threshold: Fraction, shingle_words: int, tile_documents: int, block_bytes: int
+) -> _Candidates:
+    """Describe the documents as sets, and give each neighbourhood its ``n_tiles`` and ``hub``."""
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("The similarity must lie in (0, 1], and a shingle needs at least one word")
+    blocks = Blocks(docs, block_bytes)
+    routes = Routes.of(blocks)
+    questions = blocks.visit(partial(_count_shingles, shingle_words, routes), QUESTIONS)
+    describe = partial(_describe_sets, shingle_words, threshold, routes)
+    sets = blocks.visit_with(frequency_classes(blocks, questions), describe, _SETS)
+    sets = materialize(sets, "sets")
+
+    originals, copies = _split_copies(sets.where(F.octet_length("shared") > 0))
+    members = materialize(_neighbourhoods(originals, threshold), "members")
+    n_tiles = F.ceil(F.sum("weight") / tile_documents).alias("n_tiles")
+    hub = F.min(F.struct(-F.col("centrality"), "doc_id"))["doc_id"].alias("hub")
+    members = salted_join(members, members.groupBy("pivot").agg(n_tiles, hub), ["pivot"])
+    return _Candidates(sets, originals, copies, members)
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Gather the rows of each tile from batches that are sorted by it."""
     runs = (
@@ -180,14 +226,17 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(parts)
 
 
-def _join_tile(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+def _tree_of(tile: pa.Table) -> CountTree:
+    return CountTree(*from_binary(tile["shared"], np.uint64), tile["n_shingles"].to_numpy())
+
+
+def _connect_tile(threshold: Fraction, tile: pa.Table) -> Iterator[_Link]:
     """Find one link for each two components that a tile's similar sets join.
 
     Sets already known to be connected are not compared, so near copies cost one comparison each.
     """
-    tree = CountTree(*from_binary(tile["shared"], np.uint64), tile["n_shingles"].to_numpy())
+    tree, is_indexed = _tree_of(tile), tile["is_indexed"].to_numpy().copy()
     doc_ids, component = tile["doc_id"].to_numpy(), tile["component_id"].to_numpy().copy()
-    is_indexed = tile["is_indexed"].to_numpy().copy()
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
         is_indexed[probe] = False
         if (strangers := is_indexed & (component != component[probe])).any():
@@ -198,11 +247,23 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, int,
             component[np.isin(component, reached)] = component[probe]
 
 
-def _links(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _pair_tile(threshold: Fraction, tile: pa.Table) -> Iterator[_Link]:
+    """Find every link between a tile's probes and its indexed sets, once."""
+    tree, is_indexed = _tree_of(tile), tile["is_indexed"].to_numpy().copy()
+    doc_ids = tile["doc_id"].to_numpy()
+    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
+        is_indexed[probe] = False
+        linked, similarity = tree.similar(probe, is_indexed, threshold)
+        yield from zip(itertools.repeat(doc_ids[probe]), doc_ids[linked], similarity)
+
+
+def _links(
+    seats: DataFrame, sets: DataFrame, join_tile: Callable[[pa.Table], Iterator[_Link]]
+) -> DataFrame:
     """Bring each document's set to the tiles in which it has a seat, and join them there."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (link for tile in _tiles(batches) for link in _join_tile(tile, threshold))
+        links = (link for tile in _tiles(batches) for link in join_tile(tile))
         for several in itertools.batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(zip(*several)), ["doc_id", "other_id", "similarity"])
 
@@ -249,6 +310,22 @@ def _outsider_seats(members: DataFrame, tile_documents: int) -> DataFrame:
     return hosts.unionByName(guests).select(*_SEAT)
 
 
+def _all_seats(members: DataFrame) -> DataFrame:
+    """Let each member meet every tile of its neighbourhood. Of two tiles, the later one probes."""
+    own, each = _share(F.col("n_tiles"), F.lit(0)), F.col("each")
+    return members.withColumn("each", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))).select(
+        "doc_id",
+        F.xxhash64("pivot", F.least(own, each), F.greatest(own, each)).alias("tile"),
+        (own <= each).alias("is_indexed"),
+        (own >= each).alias("is_probe"),
+    )
+
+
+def _threshold(similarity: float) -> Fraction:
+    """The simple fraction that was meant, such as 3/5 for 0.6, so that ties are decided exactly."""
+    return Fraction(similarity).limit_denominator(10_000)
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components, "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -270,34 +347,54 @@ def jaccard_join(
     Rows that share an id are each compared by their own text, and belong to one group. Rows
     without an id cannot be named in a link and are left out, as are further columns.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The similarity must lie in (0, 1], and a shingle needs at least one word")
-    blocks = Blocks(docs, block_bytes)
-    routes = Routes.of(blocks)
-    questions = blocks.visit(partial(_count_shingles, shingle_words, routes), QUESTIONS)
-    describe = partial(_describe_sets, shingle_words, threshold, routes)
-    sets = blocks.visit_with(frequency_classes(blocks, questions), describe, _SETS)
-    sets = materialize(sets, "sets")
-
-    originals, copies = _split_copies(sets.where(F.octet_length("shared") > 0))
-    members = materialize(_neighbourhoods(originals, threshold), "members")
-    n_tiles = F.ceil(F.sum("weight") / tile_documents).alias("n_tiles")
-    hub = F.min(F.struct(-F.col("centrality"), "doc_id"))["doc_id"].alias("hub")
-    members = salted_join(members, members.groupBy("pivot").agg(n_tiles, hub), ["pivot"])
-    links = copies.union(_links(_first_seats(members), originals, threshold))
+    threshold = _threshold(similarity)
+    sets, originals, copies, members = _candidates(
+        docs, threshold, shingle_words, tile_documents, block_bytes
+    )
+    connect = partial(_connect_tile, threshold)
+    links = copies.union(_links(_first_seats(members), originals, connect))
     components = connected_components(links.drop("similarity"))
 
     divided = materialize(_with_component(members.where("n_tiles > 1"), components), "divided")
     seats = materialize(_outsider_seats(divided, tile_documents), "seats")
     if not seats.isEmpty():
-        further = _links(seats, originals, threshold)
+        further = _links(seats, originals, connect)
         components = connected_components(components.union(further.drop("similarity")))
         links = links.union(further)
     groups = _with_component(sets.select("doc_id", "n_shingles"), components)
     return JaccardJoin(groups, links.distinct())
 
 
+def similar_pairs(
+    docs: DataFrame,
+    similarity: float = SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    tile_documents: int = TILE_DOCUMENTS,
+    block_bytes: int = BLOCK_BYTES,
+) -> SimilarPairs:
+    """List every link between different sets, where ``jaccard_join`` only connects the groups.
+
+    Copies cost one row each, but n near copies have about n * n / 2 links. No task gets more than
+    two tiles at a time, yet the total work grows as that result does: to group or drop near
+    duplicates, use ``jaccard_join``.
+
+    Sets are those of ``jaccard_join``, so a text without words is in neither table, and rows
+    without an id and further columns are left out. Rows that share an id are each compared by their
+    own text. Two ids then make one pair, with their highest similarity, and none pairs with itself.
+    """
+    threshold = _threshold(similarity)
+    found = _candidates(docs, threshold, shingle_words, tile_documents, block_bytes)
+    links = _links(_all_seats(found.members), found.originals, partial(_pair_tile, threshold))
+    ends = "doc_id", "other_id"
+    pairs = (
+        links.where("doc_id != other_id")
+        .groupBy(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    copies = found.copies.selectExpr("other_id AS doc_id", "doc_id AS original_id")
+    return SimilarPairs(pairs, copies.distinct())
+
+
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each group of near duplicates.
 

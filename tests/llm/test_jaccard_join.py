@@ -11,7 +11,7 @@ from ridemill.llm import jaccard_join as joining
 from ridemill.llm.arrays import bounds_of
 from ridemill.llm.components import connected_components
 from ridemill.llm.count_tree import CountTree
-from ridemill.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from ridemill.llm.jaccard_join import drop_near_duplicates, jaccard_join, similar_pairs
 from tests.llm.corpora import (
     assert_rows,
     documents,
@@ -103,6 +103,28 @@ def test_groups_are_those_of_all_pairs(spark, rows, settings):
         assert similarity in [len(a & b) / len(a | b) for a, b in itertools.product(*sides)]
 
 
+@pytest.mark.parametrize(
+    "rows, settings",
+    [(repetitive(5), {}), (crowded(3), {"block_bytes": 20_000, "tile_documents": 12}), ([], {})],
+)
+def test_no_pair_of_different_sets_is_lost(spark, rows, settings):
+    holders = {}
+    for doc_id, text in in_corpus_order(rows):
+        if own := frozenset(shingles(text)):
+            holders.setdefault(own, []).append(doc_id)
+    best = {}
+    for (a, (one, *_)), (b, (other, *_)) in itertools.combinations(holders.items(), 2):
+        similarity = Fraction(len(a & b), len(a) + len(b) - len(a & b))
+        if one != other and similarity >= THREE_QUARTERS:
+            best[one, other] = max(float(similarity), best.get((one, other), 0))
+    later = {(doc_id, ids[0]) for ids in holders.values() for doc_id in ids if doc_id != ids[0]}
+    assert bool(best) == bool(later) == bool(rows)
+
+    pairs, copies = similar_pairs(documents(spark, rows), **settings)
+    assert_rows(pairs, [(*ends, similarity) for ends, similarity in best.items()])
+    assert_rows(copies, later)
+
+
 def test_pages_of_one_template_are_settled_without_a_second_pass(spark, monkeypatch):
     rng = random.Random(4)
     template = [f"common{at}" for at in range(104)]

@@ -8,6 +8,9 @@ where rows without an id always stay. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from ridemill.llm.secret_examples import starter_findings
 from ridemill.llm.secret_scan import fit_scanner, redact_secrets
 from ridemill.llm.tokenizing import tokenizer_file
 from ridemill.scratch import materialize
+from ridemill.session import build_session
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -71,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir), name)
     return rows
+
+
+def main(command_line: Sequence[str] | None = None) -> None:
+    """Clean and pack a data folder's documents, and write the pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces")
+    arguments = parser.parse_args(command_line)
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,7 +7,7 @@ therefore sums the rows up into such *cells*, whose number is bounded by the bin
 the data, and shares the trees out among tasks, which grow them on resamples of the cells.
 
 That suits the three trip features, and a single series with its one row per hour. Where the cells
-would grow with the data, as for all zones' hours, ``ensemble.fit_regressor`` is the learner.
+would grow with the data, as for all zones' hours, ``large_forest`` has the learner.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -90,7 +91,8 @@ def choose_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> Cuts:
     return {feature: cuts_of(feature) for feature in features}
 
 
-def _grid_shape(cuts: Cuts) -> tuple[int, ...]:
+def grid_shape(cuts: Cuts) -> tuple[int, ...]:
+    """The number of bins of each feature."""
     return tuple(len(points) + 1 for points in cuts.values())
 
 
@@ -101,7 +103,7 @@ def with_cells(rows: DataFrame, cuts: Cuts) -> DataFrame:
     splits = [[-math.inf, *(points or [np.finfo(float).max]), math.inf] for points in cuts.values()]
     binned = Bucketizer(splitsArray=splits, inputCols=list(cuts), outputCols=bins).transform(rows)
     cell = "0"
-    for name, size in zip(bins, _grid_shape(cuts)):
+    for name, size in zip(bins, grid_shape(cuts)):
         cell = f"({cell}) * {size} + bigint({name})"
     return binned.withColumn("cell", F.expr(cell)).drop(*bins)
 
@@ -125,8 +127,38 @@ def resample(cells: pa.Table, target: str) -> Callable:
 
 def _load_trees(folder: str, depth: int) -> Trees:
     filesystem, path = locate(folder)
-    packed = pq.read_table(path, filesystem=filesystem).sort_by("tree_no")["nodes"].to_pylist()
-    return Trees.unpack(packed, depth)
+    stored = ds.dataset(path, filesystem=filesystem)
+    sizes = stored.to_table(columns=["tree_no", "n_bytes"]).sort_by("tree_no")["n_bytes"]
+    trees = Trees.allocate(sizes.to_pylist(), depth)
+    for name in stored.files:
+        with pq.ParquetFile(name, filesystem=filesystem, buffer_size=1 << 20) as file:
+            for batch in file.iter_batches(1, columns=["tree_no", "nodes"], use_threads=False):
+                trees.place(batch["tree_no"][0].as_py(), batch["nodes"][0].as_py())
+    return trees
+
+
+def predictor_of(
+    trees: DataFrame, cuts: Cuts, target_range: tuple[float, float], settings: ForestSettings
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function for use in tasks, from rows of features to their predictions.
+
+    The trees go from the tasks that grow them to shared storage, and a task loads them when
+    it first predicts. Each has under ``2 ** (depth + 1)`` nodes of 14 bytes, whatever the data.
+    Rows that share all their bins descend the trees once.
+    """
+    folder, loaded = scratch_folder(trees.sparkSession, "forest"), None
+    sized = trees.withColumn("n_bytes", F.length("nodes"))
+    # Parquet would otherwise put a hundred trees on a page, which is read whole.
+    sized.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+
+    def predict(features: np.ndarray) -> np.ndarray:
+        nonlocal loaded
+        loaded = loaded or _load_trees(folder, settings.depth)
+        bins = [np.searchsorted(*pair, side="right") for pair in zip(cuts.values(), features.T)]
+        cells, cell_no = np.unique(np.array(bins, np.uint8).T, axis=0, return_inverse=True)
+        return np.clip(loaded.total(cells)[cell_no.ravel()] / settings.trees, *target_range)
+
+    return predict
 
 
 @dataclass(frozen=True)
@@ -139,32 +171,16 @@ class Forest:
     settings: ForestSettings
 
     def predictor(self, target: str) -> Callable[[np.ndarray], np.ndarray]:
-        """A function for use in tasks, from rows of features to their predictions.
-
-        The trees go from the tasks that grow them to shared storage, and a task loads them when
-        it first predicts. Each has under ``2 ** (depth + 1)`` nodes of 14 bytes, whatever the data.
-        """
-        folder = scratch_folder(self.trees.sparkSession, "forest")
-        self.trees.where(F.col("target") == target).write.parquet(folder)
-        cuts, settings = list(self.cuts.values()), self.settings
-        low, high = self.target_ranges[target]
-        trees = None
-
-        def predict(features: np.ndarray) -> np.ndarray:
-            nonlocal trees
-            trees = trees or _load_trees(folder, settings.depth)
-            bins = [np.searchsorted(*pair, side="right") for pair in zip(cuts, features.T)]
-            total = trees.total(np.column_stack(bins).astype(np.uint8))
-            return np.clip(total / settings.trees, low, high)
-
-        return predict
+        """A function for use in tasks, from rows of features to their predictions."""
+        own = self.trees.where(F.col("target") == target)
+        return predictor_of(own, self.cuts, self.target_ranges[target], self.settings)
 
     def tabulate(self) -> DataFrame:
         """The predictions for every possible ``cell``, in a column per target.
 
         For a few features this table is far smaller than the trees, and scoring becomes a join.
         """
-        shape, depth = _grid_shape(self.cuts), self.settings.depth
+        shape, depth = grid_shape(self.cuts), self.settings.depth
         if math.prod(shape) > MAX_GRID_CELLS:
             raise ValueError(f"A grid of {shape} bins is too large to tabulate")
 
@@ -193,7 +209,7 @@ def _grow_trees(
     cells: DataFrame, cuts: Cuts, targets: Sequence[str], settings: ForestSettings
 ) -> DataFrame:
     """Share the trees out among tasks, and send each task all cells."""
-    shape = _grid_shape(cuts)
+    shape = grid_shape(cuts)
     tasks = min(cells.sparkSession.sparkContext.defaultParallelism, settings.trees)
 
     def grow(own: pa.Table) -> pa.Table:
@@ -235,6 +251,6 @@ def grow_forest(
     extremes = [F.array(F.min(f"min({target})"), F.max(f"max({target})")) for target in targets]
     n_cells, *ranges = cells.agg(F.count("*"), *extremes).first()
     if n_cells > MAX_GRID_CELLS:
-        raise ValueError(f"{n_cells} cells are too many for a task; use ensemble.fit_regressor")
+        raise ValueError(f"{n_cells} cells are too many for a task; use fit_large_forest")
     trees = _grow_trees(cells, cuts, targets, settings)
     return Forest(trees, cuts, dict(zip(targets, map(tuple, ranges))), settings)

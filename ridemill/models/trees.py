@@ -93,14 +93,27 @@ class Trees(NamedTuple):
     value: np.ndarray
     max_depth: int
 
+    @classmethod
+    def allocate(cls, n_bytes: list[int], max_depth: int) -> Trees:
+        """Room for trees of the given sizes, each of which must then be placed."""
+        sizes = np.array(n_bytes) // NODE.itemsize
+        roots = (sizes.cumsum() - sizes).astype(np.int32)
+        return cls(roots, *(np.empty(sizes.sum(), NODE[name]) for name in NODE.names), max_depth)
+
+    def place(self, tree_no: int, packed: bytes) -> None:
+        """Fill in one tree from the bytes of its nodes."""
+        nodes, root = np.frombuffer(packed, NODE), self.roots[tree_no]
+        for name in NODE.names:
+            getattr(self, name)[root : root + len(nodes)] = nodes[name]
+        self.child[root : root + len(nodes)] += root
+
     @classmethod
     def unpack(cls, packed: list[bytes], max_depth: int) -> Trees:
         """Join trees that are given as the bytes of their nodes."""
-        sizes = np.array([len(tree) // NODE.itemsize for tree in packed])
-        nodes = np.frombuffer(b"".join(packed), NODE)
-        roots = (sizes.cumsum() - sizes).astype(np.int32)
-        feature, threshold, child, value = (nodes[name].copy() for name in NODE.names)
-        return cls(roots, feature, threshold, child + np.repeat(roots, sizes), value, max_depth)
+        trees = cls.allocate([len(tree) for tree in packed], max_depth)
+        for tree_no, tree in enumerate(packed):
+            trees.place(tree_no, tree)
+        return trees
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each row of ``bins``, the sum of all trees' predictions."""

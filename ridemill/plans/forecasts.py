@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ridemill.errors import NotEnoughDataError
 from ridemill.functions.numbers import finite
 from ridemill.functions.times import add_hours, minutes_between
-from ridemill.models import ensemble, ridge
+from ridemill.models import ridge
 from ridemill.models.demand import fit_demand_forest, forecast_recursively
 from ridemill.models.forest import FULL_FOREST
+from ridemill.models.large_forest import fit_large_forest
 from ridemill.models.metrics import Accuracy, report_accuracy
 from ridemill.operators.ranking import latest_per_key
 from ridemill.operators.series import (
@@ -145,8 +146,8 @@ def zone_forecast_forest(
 ) -> DataFrame:
     """Forecast every zone's next week recursively with one forest that all zones share."""
     series = checkpoint(zone_demand(spark, data_dir))
-    forest = ensemble.fit_regressor(checkpoint(padded_rows(series)), FEATURES, "trips", FULL_FOREST)
-    forecast = forecast_recursively(series, ensemble.predictor(spark, forest), horizon)
+    predict = fit_large_forest(checkpoint(padded_rows(series)), FEATURES, "trips", FULL_FOREST)
+    forecast = forecast_recursively(series, predict, horizon)
     return _publish_zone_forecast(forecast, Store(spark, output))
 
 

@@ -38,6 +38,9 @@ _CELL_STATISTICS = ("avg", "min", "max")
 # For each feature, the rising values at which a new bin begins.
 Cuts = Mapping[str, Sequence[float]]
 
+# Trees as they grow: the number of each, and the bytes of its nodes.
+Grown = Iterator[tuple[int, bytes]]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -163,16 +166,21 @@ def predictor_of(
 
 @dataclass(frozen=True)
 class Forest:
-    """One forest per target. ``trees`` has a row per target and tree, and grows when it is used."""
+    """One forest per target. Its trees grow when they are used, and a task holds one at a time."""
 
-    trees: DataFrame
+    cells: DataFrame
     cuts: Cuts
     target_ranges: Mapping[str, tuple[float, float]]
     settings: ForestSettings
 
     def predictor(self, target: str) -> Callable[[np.ndarray], np.ndarray]:
         """A function for use in tasks, from rows of features to their predictions."""
-        own = self.trees.where(F.col("target") == target)
+
+        def pack(_: str, trees: Grown) -> Iterator[pa.RecordBatch]:
+            for tree_no, nodes in trees:
+                yield pa.record_batch({"tree_no": [tree_no], "nodes": [nodes]})
+
+        own = self._map_trees([target], pack, "tree_no bigint, nodes binary")
         return predictor_of(own, self.cuts, self.target_ranges[target], self.settings)
 
     def tabulate(self) -> DataFrame:
@@ -184,18 +192,15 @@ class Forest:
         if math.prod(shape) > MAX_GRID_CELLS:
             raise ValueError(f"A grid of {shape} bins is too large to tabulate")
 
-        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def descend(target: str, trees: Grown) -> Iterator[pa.RecordBatch]:
             cells = np.arange(math.prod(shape))
             bins = np.column_stack(np.unravel_index(cells, shape)).astype(np.uint8)
-            for batch in batches:
-                trees = batch.to_pylist()
-                for target in {tree["target"] for tree in trees}:
-                    own = [tree["nodes"] for tree in trees if tree["target"] == target]
-                    labels = pa.repeat(target, len(cells))
-                    total = Trees.unpack(own, depth).total(bins)
-                    yield pa.record_batch({"target": labels, "cell": cells, "total": total})
-
-        totals = self.trees.mapInArrow(descend, "target string, cell bigint, total double")
+            total = sum(Trees.unpack([nodes], depth).total(bins) for _, nodes in trees)
+            labels = pa.repeat(target, len(cells))
+            yield pa.record_batch({"target": labels, "cell": cells, "total": total})
+
+        schema = "target string, cell bigint, total double"
+        totals = self._map_trees(list(self.target_ranges), descend, schema)
         share = F.col("total") / self.settings.trees
         return totals.groupBy("cell").agg(
             *(
@@ -204,33 +209,34 @@ class Forest:
             )
         )
 
-
-def _grow_trees(
-    cells: DataFrame, cuts: Cuts, targets: Sequence[str], settings: ForestSettings
-) -> DataFrame:
-    """Share the trees out among tasks, and send each task all cells."""
-    shape = grid_shape(cuts)
-    tasks = min(cells.sparkSession.sparkContext.defaultParallelism, settings.trees)
-
-    def grow(own: pa.Table) -> pa.Table:
-        own = own.sort_by("cell")
-        bins = np.array(np.unravel_index(own["cell"].to_numpy(), shape), np.uint8)
-        by_bin = bins.argsort(axis=1, kind="stable")
-        grown = []
-        for target in targets:
-            draw = resample(own, target)
+    def _map_trees(
+        self,
+        targets: Sequence[str],
+        use: Callable[[str, Grown], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Share the trees out among tasks, send each all cells, and ``use`` trees as they grow."""
+        shape, settings = grid_shape(self.cuts), self.settings
+        tasks = min(self.cells.sparkSession.sparkContext.defaultParallelism, settings.trees)
+
+        def grow(own: pa.Table, target: str) -> Grown:
+            bins = np.array(np.unravel_index(own["cell"].to_numpy(), shape), np.uint8)
+            by_bin, draw = bins.argsort(axis=1, kind="stable"), resample(own, target)
             for tree_no in range(own["task"][0].as_py(), settings.trees, tasks):
                 sample = draw(np.random.default_rng([settings.seed, tree_no]))
-                nodes = grow_tree(bins, by_bin, *sample, settings.depth)
-                grown.append({"target": target, "tree_no": tree_no, "nodes": nodes.tobytes()})
-        return pa.Table.from_pylist(grown)
-
-    return (
-        cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .repartitionById(tasks, "task")
-        .groupBy("task")
-        .applyInArrow(grow, "target string, tree_no bigint, nodes binary")
-    )
+                yield tree_no, grow_tree(bins, by_bin, *sample, settings.depth).tobytes()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = pa.Table.from_batches(batches).sort_by("cell")
+            for target in targets:
+                yield from use(target, grow(own, target))
+
+        return (
+            self.cells.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+            .repartitionById(tasks, "task")
+            .groupBy("task")
+            .applyInArrow(run, schema)
+        )
 
 
 def grow_forest(
@@ -252,5 +258,4 @@ def grow_forest(
     n_cells, *ranges = cells.agg(F.count("*"), *extremes).first()
     if n_cells > MAX_GRID_CELLS:
         raise ValueError(f"{n_cells} cells are too many for a task; use fit_large_forest")
-    trees = _grow_trees(cells, cuts, targets, settings)
-    return Forest(trees, cuts, dict(zip(targets, map(tuple, ranges))), settings)
+    return Forest(cells, cuts, dict(zip(targets, map(tuple, ranges))), settings)

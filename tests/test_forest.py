@@ -12,6 +12,7 @@ from ridemill.models import ensemble
 from ridemill.models.forest import ForestSettings, choose_cuts, grow_forest, resample, with_cells
 from ridemill.models.trees import Trees, grow_tree
 from tests.brute_force import mean_error
+from tests.helpers import physical_plan
 
 SMALL = ForestSettings(trees=24, depth=7, bins=32)
 
@@ -121,6 +122,12 @@ def test_the_prediction_table_agrees_with_the_trees(spark, sample):
     assert looked_up[:, -1] == pytest.approx(forest.predictor("y")(looked_up[:, :-1]))
 
 
+def test_trees_are_tabulated_where_they_grow_and_never_gathered(sample):
+    table = grow_forest(sample[0], ["km", "hour", "one"], ["y"], SMALL).tabulate()
+    plan = physical_plan(table)
+    assert "nodes#" not in plan and plan.count("InArrow") == 1
+
+
 def test_an_absurd_target_gives_no_missing_predictions(spark, sample):
     train, x, _ = sample
     absurd = train.limit(2).withColumn("y", F.lit(1e300))

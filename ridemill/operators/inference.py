@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.names import column, free_labels
 from ridemill.functions.numbers import read_money, read_number
-from ridemill.functions.text import FALSE_WORDS, NULL_WORDS, TRUE_WORDS, clean_text, read_boolean
+from ridemill.functions.text import NULL_WORDS, clean_text, read_boolean
 from ridemill.functions.times import read_loose_timestamp, read_time
 from ridemill.operators.joins import lookup
-from ridemill.operators.profiling import filled_values, first_values, with_every_column
-from ridemill.operators.repair import WHOLE_TOLERANCE
+from ridemill.operators.profiling import first_values
+from ridemill.operators.tallies import MONEY_PATTERN, TALLIES, tally_values
 from ridemill.scratch import checkpoint, materialize
 
-# A column is money if over 60% of its first 100 values, once cleaned, match this pattern.
-MONEY_PATTERN = r"[\s$/]*-?\d{1,3}([.,]\d{3})*([.,]\d+)?\s*"
+# A column is money if over 60% of its first 100 values, once cleaned, match ``MONEY_PATTERN``.
 MONEY_SAMPLE_SIZE = 100
 MAJORITY = 0.6
 
@@ -70,39 +69,37 @@ def _money_share(
 ) -> DataFrame:
     sample = first_values(rows, names, order_by, MONEY_SAMPLE_SIZE, by)
     is_money = clean_text(F.col("value")).rlike(rf"\A{MONEY_PATTERN}\z")
-    return sample.select(*by, "column_name", is_money.cast("int").alias("sampled_money"))
+    return sample.groupBy(*by, "column_name").agg(F.avg(is_money.cast("int")).alias("money_share"))
 
 
 def _evidence(
     rows: DataFrame, names: Sequence[str], order_by: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """One row per group and column, with everything that the choice of its type depends on."""
-    cleaned = F.col("cleaned")
+    """One row per group and column, with everything that the choice of its type depends on.
 
-    def has_fraction(number: Column) -> Column:
-        return F.coalesce(F.max(F.pmod(number, F.lit(1.0))) > WHOLE_TOLERANCE, F.lit(False))
-
-    def as_money(mark: str) -> Column:
-        return F.when(cleaned.contains(mark), read_money(cleaned, mark))
-
-    values = filled_values(rows, names, by).withColumns(
-        {"cleaned": clean_text(F.col("value")), "number": read_number(F.col("value"))}
+    The tallies bound the share of money among the first values, and ``money_share`` is the lower
+    bound. Only where the majority lies between the bounds are values sorted to find the true share.
+    """
+    n_values, n_money = F.col("n_values"), F.col("n_money")
+    sampled = F.least(n_values, F.lit(MONEY_SAMPLE_SIZE))
+    at_least = F.try_divide(sampled - (n_values - n_money), sampled)
+    totals = checkpoint(tally_values(rows, names, by)).withColumn("money_share", at_least)
+    doubtful = totals.where(
+        (F.col("n_numbers") < n_values)
+        & (at_least <= MAJORITY)
+        & (F.try_divide(n_money, sampled) > MAJORITY)
     )
-    if not by:
-        values = with_every_column(values, names)
+    mixed = [row.column_name for row in doubtful.select("column_name").distinct().collect()]
+    if not mixed:
+        return totals
+    if by:
+        group = F.struct(*by).alias("_group")
+        groups = doubtful.select(group, F.lit(True).alias("_doubtful")).distinct()
+        rows = lookup(rows.select("*", group), groups, "_group").where("_doubtful")
     return (
-        values.unionByName(_money_share(rows, names, order_by, by), allowMissingColumns=True)
+        totals.unionByName(_money_share(rows, mixed, order_by, by), allowMissingColumns=True)
         .groupBy(*by, "column_name")
-        .agg(
-            F.count(cleaned).alias("n_values"),
-            F.count("number").alias("n_numbers"),
-            F.avg("sampled_money").alias("money_share"),
-            F.bool_and(cleaned.isin(*TRUE_WORDS, *FALSE_WORDS, *NULL_WORDS)).alias("yes_no"),
-            _decimal_mark(cleaned).alias("mark"),
-            has_fraction(F.col("number")).alias("plain_fraction"),
-            has_fraction(as_money(".")).alias("point_fraction"),
-            has_fraction(as_money(",")).alias("comma_fraction"),
-        )
+        .agg(*(F.max(name).alias(name) for name in (*TALLIES, "money_share")))
     )
 
 
@@ -121,14 +118,15 @@ def infer_types(
     by_name = F.try_element_at(settled, name)
     is_plain = F.col("n_numbers") == F.col("n_values")
     is_money = F.isnull(by_name) & ~is_plain & (F.col("money_share") > MAJORITY)
-    fractional = (
-        F.when(is_plain, F.col("plain_fraction"))
-        .when(F.col("mark") == ".", F.col("point_fraction"))
-        .otherwise(F.col("comma_fraction"))
+    mark = F.when(F.col("excess_commas") > 0, ",").otherwise(".")
+    fractions = (
+        F.when(is_plain, F.col("plain_fractions"))
+        .when(mark == ".", F.col("point_fractions"))
+        .otherwise(F.col("comma_fractions"))
     )
     by_values = (
-        F.when(is_plain | is_money, F.when(fractional, "double").otherwise("bigint"))
-        .when(F.col("yes_no"), "boolean")
+        F.when(is_plain | is_money, F.when(fractions > 0, "double").otherwise("bigint"))
+        .when(F.col("n_yes_no") == F.col("n_values"), "boolean")
         .otherwise("string")
     )
     return _evidence(rows, names, order_by, by).select(
@@ -136,7 +134,7 @@ def infer_types(
         name,
         F.coalesce(by_name, by_values).alias("inferred_type"),
         is_money.alias("is_money"),
-        F.when(is_money, F.col("mark")).alias("decimal_mark"),
+        F.when(is_money, mark).alias("decimal_mark"),
         "n_values",
     )
 

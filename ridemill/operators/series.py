Stop shuffling empty hours in zone_demand_gap_filled

Symptom: zone_demand_gap_filled shuffled and sorted every hour of every zone, so its cost followed zones times hours instead of the bookings.
Evidence: On 900,000 bookings, 4.4 million generated hours made up 73 of 97 MB of shuffle; making, joining and writing them took 15 of 21 CPU seconds.
Fix: Shuffle only the counts and one row per zone and week, find the gaps with one window per zone and week, and generate the empty hours last. The number of tasks grows with the counts. Results are unchanged.
Effect: at 1 GB of input CPU 430 -> 264 s, shuffle 1.15 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 294 -> 67 MB; at 6 GB of input CPU 1493 -> 653 s, shuffle 6.84 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 369 -> 101 MB; with hot keys, at 1 GB of input CPU 400 -> 252 s, shuffle 1.09 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 285 -> 67 MB.

@@ -8,6 +8,7 @@ small and evenly sized at any volume of bookings.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,11 +24,15 @@ from ridemill.scratch import checkpoint
 DAY, WEEK = 24, 168
 CITY = "city"
 FOLDS = 5
+# A task that fills gaps sorts three rows for each of its counts, about 30 MB in all.
+COUNTS_PER_TASK = 100_000
 
 CALENDAR_FEATURES = ("hour", "dow", "is_weekend", "month")
 HISTORY_FEATURES = ("trips_lag24", "trips_lag168", "trips_roll24")
 FEATURES = CALENDAR_FEATURES + HISTORY_FEATURES
 
+_DELAYS = {"trips": 0, "trips_day_before": DAY, "trips_week_before": WEEK}
+
 
 def _in_time_order() -> WindowSpec:
     return Window.partitionBy("series").orderBy("ts_hour")
@@ -212,54 +217,90 @@ def fold_summary(series: DataFrame, folds: int = FOLDS) -> DataFrame:
     ).where(F.col("fold_no") >= 0)
 
 
-def _every_hour(series: DataFrame) -> DataFrame:
-    """Each series' hours from its ``first_hour`` to its last, on days when any series has a row.
+def _with_hour_no(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep the rows on the numbered ``days``, and add ``hour_no``, which counts those days' hours.
 
-    Series step through the numbered active days, so a stray booking centuries away adds one day
-    and not all those between.
+    A stray booking centuries away thus adds one day and not all those between.
     """
-    dated = series.withColumn("day", F.col("ts_hour").cast("date"))
-    days = number_rows(dated.select("day").distinct(), "day_no", ["day"])
-    spans = (
-        lookup(dated, days, "day")
-        .groupBy("series")
-        .agg(
-            F.min("ts_hour").alias("first_hour"),
-            F.max("ts_hour").alias("last_hour"),
-            F.explode(F.sequence(F.min("day_no"), F.max("day_no"))).alias("day_no"),
-        )
-        .repartition(series.sparkSession.sparkContext.defaultParallelism)
+    dated = lookup(rows.withColumn("day", F.col("ts_hour").cast("date")), days, "day")
+    hour_no = F.col("day_no") * DAY + F.hour("ts_hour")
+    return dated.where(F.isnotnull("day_no")).withColumn("hour_no", hour_no)
+
+
+def _week_of(hour_no: str) -> Column:
+    return F.floor(F.col(hour_no) / WEEK)
+
+
+def _every_week(series: DataFrame) -> DataFrame:
+    """Each series' weeks from its ``first_hour`` to its last, as ``hour_no`` to ``last_no``."""
+    spans = series.groupBy("series").agg(
+        F.min("ts_hour").alias("first_hour"),
+        F.min("hour_no").alias("first_no"),
+        F.max("hour_no").alias("last_no"),
     )
-    return (
-        lookup(spans, days, "day_no")
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1))))
-        .withColumn("ts_hour", add_hours(F.col("day").cast("timestamp_ntz"), F.col("hour")))
-        .where(F.col("ts_hour").between(F.col("first_hour"), F.col("last_hour")))
+    week = F.explode(F.sequence(_week_of("first_no"), _week_of("last_no")))
+    week_start = F.col("week") * WEEK
+    return spans.withColumn("week", week).select(
+        "series",
+        "first_hour",
+        F.greatest("first_no", week_start).alias("hour_no"),
+        F.least("last_no", week_start + WEEK - 1).alias("last_no"),
     )
 
 
+def _runs(weeks: DataFrame, counts: DataFrame, tasks: int) -> DataFrame:
+    """Cut weeks at the hours that show a count, into runs from ``start_no`` to ``end_no``.
+
+    A run has the counts of its start, and as ``<count>_from`` the hour from which each is known.
+    Each week is cut on its own, so a long or busy series spreads over many tasks.
+    """
+    keys = [F.col("series"), _week_of("hour_no")]
+    rows = weeks.unionByName(counts, allowMissingColumns=True).repartition(tasks, *keys)
+    in_order = Window.partitionBy(*keys).orderBy("hour_no")
+    same_hour = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    first_hour, last_no = F.max("first_hour").over(in_order), F.max("last_no").over(in_order)
+    columns = {
+        "start_no": F.col("hour_no"),
+        "end_no": F.least(F.lead("hour_no").over(in_order) - 1, last_no),
+        "is_in_series": F.col("hour_no") <= last_no,
+    }
+    for name, delay in _DELAYS.items():
+        columns[name] = F.max(F.when(F.col("delay") == delay, F.col("trips"))).over(same_hour)
+        columns[f"{name}_from"] = add_hours(first_hour, delay)
+    runs = rows.withColumns(columns).select("series", *columns)
+    # Of the rows that share an hour, only the last has a run that is not empty.
+    return runs.where(F.col("is_in_series") & (F.col("start_no") <= F.col("end_no")))
+
+
+def _every_hour(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """Repeat each run for its hours, as ``hour_no`` and ``ts_hour``."""
+    hour_no = F.col("hour_no")
+    hours = runs.withColumn("hour_no", F.explode(F.sequence("start_no", "end_no")))
+    dated = lookup(hours.withColumn("day_no", F.floor(hour_no / DAY)), days, "day_no")
+    return dated.withColumn("ts_hour", add_hours(F.col("day").cast("timestamp_ntz"), hour_no % DAY))
+
+
 def fill_gaps(series: DataFrame) -> DataFrame:
     """Give each series its empty hours as 0, and lags of exactly one day and one week.
 
-    Days on which no series has a row are outages, and are left out.
+    Days on which no series has a row are outages, and are left out. Empty hours can far outnumber
+    the counts, so they are made last, when nothing is left to shuffle or sort.
     """
     series = checkpoint(series)
-    # Each count is sent ahead to the three hours that show it, so one join fills all columns.
-    delays = {"trips": 0, "trips_day_before": DAY, "trips_week_before": WEEK}
-    counts = (
-        series.withColumn("delay", F.explode(F.lit(list(delays.values()))))
-        .groupBy("series", add_hours(F.col("ts_hour"), F.col("delay")).alias("ts_hour"))
-        .agg(
-            *(
-                F.max(F.when(F.col("delay") == delay, F.col("trips"))).alias(name)
-                for name, delay in delays.items()
-            )
-        )
-    )
+    active = series.select(F.col("ts_hour").cast("date").alias("day")).distinct()
+    days = number_rows(active, "day_no", ["day"])
+    # Each count is sent ahead to the three hours that show it, so one sort fills all columns.
+    delayed = series.withColumn("delay", F.explode(F.lit(list(_DELAYS.values()))))
+    sent = delayed.withColumn("ts_hour", add_hours(F.col("ts_hour"), F.col("delay")))
+    counts = _with_hour_no(sent, days).select("series", "hour_no", "delay", "trips").dropna()
+    # Left to itself, Spark would size the tasks by the few bytes that they read.
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(series.count() / COUNTS_PER_TASK))
+    runs = _runs(_every_week(_with_hour_no(series, days)), counts, tasks)
 
     def count_or_zero(name: str) -> Column:
-        has_begun = F.col("ts_hour") >= add_hours(F.col("first_hour"), delays[name])
-        return F.when(has_begun, F.zeroifnull(name)).alias(name)
+        has_begun = F.col("ts_hour") >= F.col(f"{name}_from")
+        count = F.when(F.col("hour_no") == F.col("start_no"), F.col(name))
+        return F.when(has_begun, F.zeroifnull(count)).alias(name)
 
-    filled = _every_hour(series).join(counts, ["series", "ts_hour"], "left")
-    return filled.select("series", "ts_hour", *map(count_or_zero, delays))
+    return _every_hour(runs, days).select("series", "ts_hour", *map(count_or_zero, _DELAYS))
